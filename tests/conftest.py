@@ -62,6 +62,12 @@ def _norm(v):
     return v
 
 
+def _plain(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
@@ -73,8 +79,8 @@ def rows_of(df) -> list[tuple]:
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
     """Order-free comparison with a relative tolerance for floats."""
     assert len(actual) == len(expected), (len(actual), len(expected))
-    a = sorted((_norm(r) for r in actual), key=_key)
-    e = sorted((_norm(r) for r in expected), key=_key)
+    a = sorted((_plain(r) for r in actual), key=lambda r: _key(_norm(r)))
+    e = sorted((_plain(r) for r in expected), key=lambda r: _key(_norm(r)))
     for x, y in zip(a, e):
         assert len(x) == len(y)
         for u, v in zip(x, y):
