@@ -114,6 +114,10 @@ SELECT DISTINCT rid, item FROM (
   FROM (SELECT row_number() OVER () AS rid, items FROM browse_sessions))
 """
 
+ITEM_SESSION_COUNTS_SQL = f"""
+SELECT item, count(*) AS sessions FROM ({BASKET_ITEMS_SQL}) GROUP BY item
+"""
+
 PARSE_BASKETS_SQL = f"""
 SELECT session_id, regexp_extract_all(items, '{_TOKEN_RE}') AS items FROM browse_sessions
 """

@@ -11,9 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
-from quarry.operators.latest import latest_requests
+from quarry.operators.latest import LATEST_COLUMNS, latest_requests, merge_latest
+from quarry.session import fresh_dir
+from quarry.sources import jdbc, snapshots
+from quarry.sources.exports import null_if_empty, read_request_export
+from quarry.sources.files import write_csv
 from quarry.sources.tables import service_requests
 
+EXTRACT_COLUMNS = ["unique_key", "agency_name", "complaint_type", "borough"]
+# An embedded, in-memory Derby database (shipped with Spark) used when no database URL is
+# given; it lives inside the Spark driver's JVM, so it suits local-mode runs only.
+EMBEDDED_DATABASE_URL = "jdbc:derby:memory:quarry;create=true"
+DATABASE_TABLE = "SERVICE_REQUESTS"
+
 
 def complaint_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per complaint type; null is one group."""
@@ -91,6 +101,57 @@ def top_complaint_types_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fq.top_k(fq.value_counts(latest, "complaint_type"), "complaint_type", 10)
 
 
+def load_request_export(spark: SparkSession, csv_path: str, table: str, multiline: bool = False) -> DataFrame:
+    """Replace the request table with every row of a CSV export (41 text columns, header).
+
+    Repeated rows and keys are kept. The table is a new version under ``table``; the result
+    is that version read back.
+    """
+    return snapshots.replace(read_request_export(spark, csv_path, multiline), table)
+
+
+def extract_request_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The four-column extract (key, agency name, complaint type, borough), written as a CSV
+    folder with a header; values are written exactly, blanks included."""
+    extract = service_requests(spark, data_dir).select(*EXTRACT_COLUMNS)
+    write_csv(extract, out_dir or fresh_dir(spark, "request_extract"))
+    return extract
+
+
+def apply_request_updates(updates: DataFrame, table: str) -> int:
+    """Upsert a batch of request rows into the request table; returns the version written.
+
+    The merge keeps the newest version of each key over the table and the batch, so a batch
+    applied twice, or split differently, leaves the same table.
+    """
+    spark = updates.sparkSession
+    current = snapshots.latest(spark, table)
+    version = 0 if current is None else current + 1
+    empty = spark.createDataFrame([], updates.select(*LATEST_COLUMNS).schema)
+    snapshots.upsert(updates.select(*LATEST_COLUMNS), table, version, empty, merge_latest)
+    return version
+
+
+def merge_request_updates(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The request table after upserting the export: one row per key, newest version."""
+    table = table or fresh_dir(spark, "request_table")
+    apply_request_updates(service_requests(spark, data_dir), table)
+    return snapshots.read(spark, table)
+
+
+def database_request_counts(spark: SparkSession, data_dir: str, url: str = EMBEDDED_DATABASE_URL,
+                            table: str = DATABASE_TABLE) -> DataFrame:
+    """Top complaint types answered from a database table that the request rows replace.
+
+    The load drops and recreates the table and inserts every row (empty text as null); the
+    table is read back in eleven parallel partitions split by the key's last character, and
+    the counting runs on Spark.
+    """
+    jdbc.replace_table(null_if_empty(service_requests(spark, data_dir)), url, table)
+    back = jdbc.read_partitioned(spark, url, table, jdbc.last_character_predicates("unique_key"))
+    return fq.top_k(fq.value_counts(back, "complaint_type"), "complaint_type", 10)
+
+
 # DuckDB statements of the same results.
 
 COMPLAINT_TYPE_COUNTS_SQL = """
@@ -204,6 +265,23 @@ FROM (
 ) WHERE rn = 1
 """
 
+EXTRACT_REQUEST_COLUMNS_SQL = """
+SELECT unique_key, agency_name, complaint_type, borough FROM service_requests
+"""
+
+MERGE_REQUEST_UPDATES_SQL = LATEST_REQUESTS_SQL
+
+DATABASE_REQUEST_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY ct DESC, complaint_type ASC NULLS LAST) AS INTEGER) AS rank,
+         complaint_type, ct
+  FROM (SELECT complaint_type, count(*) AS ct
+        FROM (SELECT CASE WHEN complaint_type = '' THEN NULL ELSE complaint_type END AS complaint_type
+              FROM service_requests)
+        GROUP BY complaint_type)
+) WHERE rank <= 10
+"""
+
 TOP_COMPLAINT_TYPES_LATEST_SQL = f"""
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY ct DESC, complaint_type ASC NULLS LAST) AS INTEGER) AS rank,

@@ -136,6 +136,19 @@ SELECT city, CAST(DATE '2021-01-01' + CAST(day_of_year - 11 AS INTEGER) AS DATE)
 ) WHERE n = 21 AND ok = 21
 """
 
+# Daily means over readings that arrived at most three days after their day ended.
+ACCEPTED_DAILY_MEANS_SQL = """
+SELECT city, CAST(datetime AS DATE) AS date,
+       avg(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END) AS temperature,
+       avg(CASE WHEN isnan(humidity) THEN NULL ELSE humidity END) AS humidity,
+       avg(CASE WHEN isnan(pressure) THEN NULL ELSE pressure END) AS pressure,
+       avg(CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END) AS wind_speed,
+       avg(CASE WHEN isnan(wind_direction) THEN NULL ELSE wind_direction END) AS wind_direction,
+       count(*) AS readings
+FROM weather_readings WHERE received_at < CAST(CAST(datetime AS DATE) + 4 AS TIMESTAMP)
+GROUP BY 1, 2
+"""
+
 _LATEST_READINGS = """
 (SELECT city, datetime, temperature, humidity, pressure, wind_speed, wind_direction FROM (
   SELECT city, datetime,

@@ -79,3 +79,49 @@ def test_agency_code_and_name(small_requests):
     assert rows_of(by_code.orderBy("rank")) == [(1, "H", 4), (2, "P", 4)]
     by_name = fq.top_k(fq.value_counts(small_requests, "agency_name"), "agency_name", 10)
     assert rows_of(by_name.orderBy("rank")) == [(1, "Housing", 4), (2, "Police", 3), (3, "Precinct 9", 1)]
+
+
+LOAD_CASES = [
+    (rq.extract_request_columns, rq.EXTRACT_REQUEST_COLUMNS_SQL),
+    (rq.merge_request_updates, rq.MERGE_REQUEST_UPDATES_SQL),
+    (rq.database_request_counts, rq.DATABASE_REQUEST_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LOAD_CASES, ids=[c[0].__name__ for c in LOAD_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_loads_match_oracle(spark, request, which, query, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(rows_of(query(spark, data_dir)), oracle(data_dir, sql))
+
+
+def test_upsert_is_order_and_batch_free(spark, odd_dir, tmp_path):
+    from quarry.sources import snapshots
+    from quarry.sources.tables import service_requests
+    rows = service_requests(spark, odd_dir)
+    whole = str(tmp_path / "whole")
+    rq.apply_request_updates(rows, whole)
+    rq.apply_request_updates(rows, whole)
+    split = str(tmp_path / "split")
+    for part in rows.randomSplit([0.3, 0.3, 0.4], seed=7):
+        rq.apply_request_updates(part, split)
+    assert sorted(rows_of(snapshots.read(spark, whole)), key=str) == sorted(rows_of(snapshots.read(spark, split)), key=str)
+    assert snapshots.versions(spark, whole) == [0, 1]
+
+
+def test_load_export_round_trip(spark, tmp_path):
+    from quarry.sources.tables import REQUEST_COLUMNS
+    # Made-up request rows for the test: a quoted comma, a doubled quote, blanks kept.
+    rows = [tuple(f"{c}-{i}" for c in REQUEST_COLUMNS) for i in range(3)]
+    rows[1] = ("7", " lead", "trail ", 'say "hi", ok', *rows[1][4:])
+    rows[2] = ("7", "", *rows[2][2:])
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in REQUEST_COLUMNS))
+    csv_dir = str(tmp_path / "export")
+    from quarry.sources.files import write_csv
+    write_csv(df, csv_dir)
+    table = str(tmp_path / "table")
+    got = rq.load_request_export(spark, csv_dir, table)
+    expected = [tuple(None if v == "" else v for v in r) for r in rows]
+    assert sorted(rows_of(got), key=str) == sorted(expected, key=str)
+    again = rq.load_request_export(spark, csv_dir, table)
+    assert again.count() == 3
