@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from quarry.functions.combos import sorted_pairs
 from quarry.functions.tokens import BLANK_TAB_TOKEN, token_set, tokens
 from quarry.operators import itemsets as its
+from quarry.operators.sketches import lossy_counts
 from quarry.session import fresh_dir
 from quarry.sources.files import write_lines
 from quarry.sources.tables import browse_sessions
 
 MIN_COUNT = 100
 RELATED_ITEMS = 10
+APPROX_EPSILON = 0.0005
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +105,17 @@ def item_copurchase_recommendations(spark: SparkSession, data_dir: str) -> DataF
     return its.top_partners(together, RELATED_ITEMS, item="item", partner="related", score="together")
 
 
+def approx_frequent_items(spark: SparkSession, data_dir: str, epsilon: float = APPROX_EPSILON) -> DataFrame:
+    """Items in at least 100 baskets, estimated in one pass with lossy counting.
+
+    Estimates undercount by at most epsilon times the number of baskets; keeping those that
+    reach 100 returns every item held by 100 + epsilon N baskets and none below 100 - epsilon N.
+    """
+    estimates = lossy_counts(baskets(spark, data_dir), "basket", epsilon)
+    return (estimates.filter(F.col("estimate") >= MIN_COUNT)
+            .select(F.col("item"), F.col("estimate").alias("freq")))
+
+
 # DuckDB statements of the same results. Baskets are numbered, split into distinct tokens, and
 # itemsets are counted by self-joins on the basket number.
 

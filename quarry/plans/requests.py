@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
 from quarry.operators.latest import LATEST_COLUMNS, latest_requests, merge_latest
+from quarry.operators.sketches import decode_key, encode_key, lossy_counts
 from quarry.session import fresh_dir
 from quarry.sources import jdbc, snapshots
 from quarry.sources.exports import null_if_empty, read_request_export
@@ -23,6 +24,7 @@ EXTRACT_COLUMNS = ["unique_key", "agency_name", "complaint_type", "borough"]
 # given; it lives inside the Spark driver's JVM, so it suits local-mode runs only.
 EMBEDDED_DATABASE_URL = "jdbc:derby:memory:quarry;create=true"
 DATABASE_TABLE = "SERVICE_REQUESTS"
+APPROX_EPSILON = 0.001
 
 
 def complaint_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +154,19 @@ def database_request_counts(spark: SparkSession, data_dir: str, url: str = EMBED
     return fq.top_k(fq.value_counts(back, "complaint_type"), "complaint_type", 10)
 
 
+def approx_top_complaint_types(spark: SparkSession, data_dir: str, epsilon: float = APPROX_EPSILON,
+                               k: int = 10) -> DataFrame:
+    """The ten most frequent complaint types (null a group) from a one-pass lossy count.
+
+    Counts undercount by at most epsilon times the row count, so every type more than
+    2 epsilon N above the true tenth count is listed and none more than that below it.
+    """
+    keys = service_requests(spark, data_dir).select(F.array(encode_key("complaint_type")).alias("keys"))
+    estimates = lossy_counts(keys, "keys", epsilon).select(
+        decode_key("item").alias("complaint_type"), F.col("estimate").alias("ct"))
+    return estimates.orderBy(*fq.ranking_order("complaint_type")).limit(k)
+
+
 # DuckDB statements of the same results.
 
 COMPLAINT_TYPE_COUNTS_SQL = """
