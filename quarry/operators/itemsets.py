@@ -5,6 +5,10 @@ all of its items, and an itemset is frequent when its count reaches ``min_count`
 looks at items that survived level k-1: baskets are pruned to those items before pairs or
 triples are generated, and triples are only counted when all three of their pairs are
 frequent. Every level is a DataFrame aggregate, so counts combine map-side before shuffling.
+
+A finished level is checkpointed before the next one starts: it is small (only frequent
+itemsets survive), the next level reads it several times (size check, pruning, candidates),
+and the checkpoint keeps the baskets from being rescanned for each read.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.combos import sorted_pairs, sorted_triples
 from quarry.operators.ranking import global_rank
-from quarry.session import broadcast_if_small
+from quarry.session import broadcast_if_small, checkpoint_frame
 
 # Frequent-itemset tables up to this many rows are broadcast in the joins below.
 BROADCAST_ROWS = 200_000
@@ -47,7 +51,7 @@ def frequent_pairs(baskets: DataFrame, min_count: int, items: DataFrame | None =
                    col: str = "basket") -> DataFrame:
     """Frequent pairs (item_a < item_b, freq), counted only over frequent items."""
     if items is None:
-        items = frequent_items(baskets, min_count, col)
+        items = checkpoint_frame(frequent_items(baskets, min_count, col))
     pruned = prune_baskets(baskets, items, col)
     pairs = sorted_pairs(pruned, col, keep=[], a="item_a", b="item_b")
     return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("freq"))
@@ -67,11 +71,11 @@ def frequent_triples(baskets: DataFrame, min_count: int, pairs: DataFrame | None
                      col: str = "basket") -> DataFrame:
     """Frequent triples (item_a < item_b < item_c, freq)."""
     if pairs is None:
-        pairs = frequent_pairs(baskets, min_count, col=col)
+        pairs = checkpoint_frame(frequent_pairs(baskets, min_count, col=col))
     pair_items = (pairs.select(F.col("item_a").alias("item"))
                   .union(pairs.select(F.col("item_b").alias("item"))).distinct())
     pruned = prune_baskets(baskets, pair_items, col)
-    candidates = broadcast_if_small(triple_candidates(pairs), BROADCAST_ROWS)
+    candidates = broadcast_if_small(checkpoint_frame(triple_candidates(pairs)), BROADCAST_ROWS)
     triples = sorted_triples(pruned, col, a="a", b="b", c="c").join(candidates, ["a", "b", "c"], "left_semi")
     return (triples.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("freq"))
             .filter(F.col("freq") >= min_count)

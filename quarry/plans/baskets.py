@@ -14,7 +14,7 @@ from quarry.functions.combos import sorted_pairs
 from quarry.functions.tokens import BLANK_TAB_TOKEN, token_set, tokens
 from quarry.operators import itemsets as its
 from quarry.operators.sketches import lossy_counts
-from quarry.session import fresh_dir
+from quarry.session import checkpoint_frame, fresh_dir
 from quarry.sources.files import write_lines
 from quarry.sources.tables import browse_sessions
 
@@ -49,9 +49,11 @@ def frequent_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _levels(spark: SparkSession, data_dir: str):
+    """Baskets, and the frequent items and pairs checkpointed once: both are small next to
+    the baskets, and every rule query reuses them several times."""
     b = baskets(spark, data_dir)
-    items = its.frequent_items(b, MIN_COUNT)
-    return b, items, its.frequent_pairs(b, MIN_COUNT, items)
+    items = checkpoint_frame(its.frequent_items(b, MIN_COUNT))
+    return b, items, checkpoint_frame(its.frequent_pairs(b, MIN_COUNT, items))
 
 
 def pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def triple_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules {x, y} -> z from every frequent triple, ranked by confidence."""
     b, _, pairs = _levels(spark, data_dir)
-    return its.triple_rules(pairs, its.frequent_triples(b, MIN_COUNT, pairs))
+    return its.triple_rules(pairs, checkpoint_frame(its.frequent_triples(b, MIN_COUNT, pairs)))
 
 
 def association_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,8 +75,8 @@ def association_rules(spark: SparkSession, data_dir: str, out_dir: str | None =
     one line per rule in rank order, under ``out_dir`` (a fresh folder by default).
     """
     b, items, pairs = _levels(spark, data_dir)
-    two = its.pair_rules(items, pairs)
-    three = its.triple_rules(pairs, its.frequent_triples(b, MIN_COUNT, pairs))
+    two = checkpoint_frame(its.pair_rules(items, pairs))
+    three = checkpoint_frame(its.triple_rules(pairs, checkpoint_frame(its.frequent_triples(b, MIN_COUNT, pairs))))
     out = out_dir or fresh_dir(spark, "association_rules")
     conf = F.col("confidence").cast("string")
     write_lines(two, F.concat_ws(" ", "antecedent", F.concat(F.lit("["), "consequent", F.lit("]")), conf),

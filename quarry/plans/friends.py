@@ -57,8 +57,11 @@ def recommendations_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_friend_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``user<TAB>id,id`` lines in user order and return (user_id, line)."""
     lines = g.recommendation_lines(g.recommend(merged_lists(spark, data_dir), TOP_N))
-    write_lines(lines, F.col("line"), out_dir or fresh_dir(spark, "friend_recommendations"), [F.col("user_id")])
-    return lines
+    out = out_dir or fresh_dir(spark, "friend_recommendations")
+    write_lines(lines, F.col("line"), out, [F.col("user_id")])
+    written = spark.read.text(out)
+    return written.select(F.substring_index("value", "\t", 1).cast("bigint").alias("user_id"),
+                          F.col("value").alias("line"))
 
 
 # DuckDB statements of the same results.

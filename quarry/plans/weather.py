@@ -15,7 +15,7 @@ from quarry.operators import weather as wx
 from quarry.operators.day_clusters import cluster_means, grouped_day_clusters, mllib_day_clusters
 from quarry.operators.scaling import min_max_scaled
 from quarry.session import fresh_dir
-from quarry.sources.files import write_csv
+from quarry.sources.files import read_csv, write_csv
 from quarry.sources.tables import WEATHER_MEASURES, weather_readings
 
 COMFORT_DAYS = 21
@@ -45,8 +45,9 @@ def comfort_windows(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Start dates of comfortable 21-day stretches, also written as a CSV folder with a header."""
     normals = wx.day_of_year_normals(wx.daily_means(weather_readings(spark, data_dir)))
     starts = wx.comfort_windows(normals, COMFORT_DAYS, TARGET_YEAR)
-    write_csv(starts.orderBy("city", "start_date"), out_dir or fresh_dir(spark, "comfort_windows"))
-    return starts
+    out = out_dir or fresh_dir(spark, "comfort_windows")
+    write_csv(starts.orderBy("city", "start_date"), out)
+    return read_csv(spark, out, "city string, start_date date")
 
 
 def clean_daily_weather_means(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:

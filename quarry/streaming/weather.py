@@ -105,4 +105,7 @@ def upsert_daily_means(readings: DataFrame, table: str, period: str = "month") -
 
 
 def upsert_daily_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_daily_means(weather_readings(spark, data_dir), fresh_dir(spark, "daily_weather_table"))
+    """Replays the whole reading history as quarterly arrival batches (a backfill; live use
+    applies one batch per arrival day as it closes)."""
+    return upsert_daily_means(weather_readings(spark, data_dir), fresh_dir(spark, "daily_weather_table"),
+                              period="quarter")

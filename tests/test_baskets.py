@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, oracle, rows_of
+from compare import assert_same_rows, oracle, rows_of
 from pyspark.sql import functions as F
 
 from quarry.functions.combos import sorted_pairs, sorted_triples

@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows, oracle, rows_of
+from compare import assert_same_rows, oracle, rows_of
 
 from quarry.operators import kmeans as km
 from quarry.plans import points as pt

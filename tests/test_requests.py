@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, oracle, rows_of
+from compare import assert_same_rows, oracle, rows_of
 
 from quarry.operators import frequency as fq
 from quarry.plans import requests as rq

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import oracle, rows_of
+from compare import oracle, rows_of
 from pyspark.sql import functions as F
 
 from quarry.functions.tokens import token_set

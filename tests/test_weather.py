@@ -7,7 +7,7 @@ import os
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows, oracle, rows_of
+from compare import assert_same_rows, oracle, rows_of
 
 from quarry.operators import weather as wx
 from quarry.operators.day_clusters import cluster_means, grouped_day_clusters
