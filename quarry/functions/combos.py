@@ -14,6 +14,9 @@ work in stages:
 Lists that fit in one block skip the repartition, so the common case adds no shuffle.
 Inputs must be sorted ascending and distinct, which makes every pair come out as (a, b) with
 a < b and every triple as (a, b, c) with a < b < c.
+
+``grouped_pairs`` starts from (group, item) rows instead of arrays, for groups that only
+exist after merging many rows (a user's friend lines): no group is ever gathered whole.
 """
 
 from __future__ import annotations
@@ -74,3 +77,41 @@ def sorted_triples(df: DataFrame, col: str, keep: Sequence[str] = (), spread_ove
                           (F.col("_i") + 2).alias("_base"))
     tail = F.slice("_xs", F.col("_base") + F.col("_j") + 1, F.size("_xs"))
     return second.select(*keep, a, b, F.explode(tail).alias(c))
+
+
+def _pairs_within(df: DataFrame, keep: Sequence[str], xs: str, a: str, b: str) -> DataFrame:
+    first = df.select(*keep, xs, F.posexplode(xs).alias("_i", a))
+    return first.select(*keep, a, F.explode(F.slice(xs, F.col("_i") + 2, F.size(xs))).alias(b))
+
+
+def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
+                  a: str = "a", b: str = "b") -> DataFrame:
+    """Every pair a < b of distinct items that share a group, from (group, item) rows.
+
+    Group sizes come from a partial aggregate. A group of n items is hashed into
+    ceil(n / block) sub-lists, each collected as one short sorted array. Small groups pair
+    their single sub-list in place. A large group's sub-lists are matched by an equi-join
+    on (group, i, j) for i <= j, so each sub-list pair meets in its own task; the join's
+    build side for a hot group is split by adaptive skew handling.
+    """
+    items = df.select(group, item).distinct()
+    sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    parts = F.ceil(F.col("_n") / F.lit(block)).cast("int")
+    tagged = (items.join(sizes, group)
+              .withColumn("_parts", parts)
+              .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
+    subs = tagged.groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs"))
+    single = _pairs_within(subs.filter(F.col("_parts") == 1), [group], "_xs", a, b)
+    multi = subs.filter(F.col("_parts") > 1)
+    left = multi.select(group, F.col("_sub").alias("_i"),
+                        F.explode(F.sequence(F.col("_sub"), F.col("_parts") - 1)).alias("_j"),
+                        F.col("_xs").alias("_l"))
+    right = multi.select(group, F.explode(F.sequence(F.lit(0), F.col("_sub"))).alias("_i"),
+                         F.col("_sub").alias("_j"), F.col("_xs").alias("_r"))
+    blocks = left.join(right, [group, "_i", "_j"])
+    diagonal = _pairs_within(blocks.filter(F.col("_i") == F.col("_j")), [group], "_l", a, b)
+    across = (blocks.filter(F.col("_i") < F.col("_j"))
+              .select(group, F.explode("_l").alias("_x"), "_r")
+              .select(group, "_x", F.explode("_r").alias("_y"))
+              .select(group, F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b)))
+    return single.unionByName(diagonal).unionByName(across)

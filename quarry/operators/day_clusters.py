@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
+
 MAX_STEPS = 500
 
 
@@ -73,6 +75,7 @@ def _lloyd(x: np.ndarray, k: int, seed: int) -> np.ndarray:
 def grouped_day_clusters(days: DataFrame, groups: Sequence[str], k: int = 5, seed: int = 1337,
                          features: str = "features", order: str = "day_of_year") -> DataFrame:
     """(groups..., day_of_year, cluster_id) for every group, clustered independently."""
+    ship_package(days.sparkSession)
     groups = list(groups)
     schema_fields = [days.schema[g] for g in groups] + [days.schema[order]]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema_fields) + ", cluster_id int"

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.combos import sorted_pairs
+from quarry.functions.combos import DEFAULT_BLOCK, grouped_pairs
 from quarry.session import broadcast_if_small
 
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -40,40 +40,45 @@ def parse_lines(raw: DataFrame, user: str = "user_id", friends: str = "friends")
     return accepted, quarantined
 
 
-def merge_lists(accepted: DataFrame) -> DataFrame:
-    """One row per user: the distinct friend ids in ascending order, own id removed.
+def user_ids(accepted: DataFrame) -> DataFrame:
+    """Every user with at least one accepted line."""
+    return accepted.select("user_id").distinct()
+
 
-    Rows are exploded and regrouped rather than concatenated, so a user listed on many lines
-    merges with partial aggregation; ``collect_set`` rebuilds at most that user's own list.
+def links(accepted: DataFrame) -> DataFrame:
+    """Distinct (user_id, friend) pairs over all of a user's lines, own id removed.
+
+    ``distinct`` is a partial aggregate spread by (user, friend), so a user with very many
+    lines is merged across tasks rather than gathered in one.
     """
-    users = accepted.select("user_id").distinct()
-    links = (accepted.select("user_id", F.explode("ids").alias("friend"))
-             .filter(F.col("friend") != F.col("user_id")))
-    lists = links.groupBy("user_id").agg(F.sort_array(F.collect_set("friend")).alias("friends"))
-    return (users.join(lists, "user_id", "left")
-            .select("user_id", F.coalesce("friends", F.array().cast("array<bigint>")).alias("friends")))
+    return (accepted.select("user_id", F.explode("ids").alias("friend"))
+            .filter(F.col("friend") != F.col("user_id")).distinct())
 
 
-def directed_links(lists: DataFrame) -> DataFrame:
-    """(user_id, friend) for every id in every merged list."""
-    return lists.select("user_id", F.explode("friends").alias("friend"))
+def merge_lists(accepted: DataFrame) -> DataFrame:
+    """One row per user: the distinct friend ids in ascending order (the parsed-list output).
+
+    Only this report builds whole lists; the graph jobs below work from ``links``.
+    """
+    lists = links(accepted).groupBy("user_id").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
+    return (user_ids(accepted).join(lists, "user_id", "left")
+            .select("user_id", F.coalesce("friends", F.array().cast("array<bigint>")).alias("friends")))
 
 
-def friend_edges(lists: DataFrame) -> DataFrame:
+def friend_edges(link_rows: DataFrame) -> DataFrame:
     """Undirected friendships (a < b); one-sided listing is enough."""
-    links = directed_links(lists)
-    return (links.select(F.least("user_id", "friend").alias("a"), F.greatest("user_id", "friend").alias("b"))
+    return (link_rows.select(F.least("user_id", "friend").alias("a"), F.greatest("user_id", "friend").alias("b"))
             .distinct())
 
 
-def mutual_counts(lists: DataFrame) -> DataFrame:
+def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """(a, b, n) for every pair with a < b listed together by n >= 1 users.
 
-    Each list contributes every pair within it. The pairs of a long list are generated in
-    blocks spread over many tasks (``sorted_pairs``) and counted with a map-side partial
-    aggregate before the shuffle.
+    Each user's list contributes every pair within it. Pairs are generated from the links in
+    sub-list blocks spread over many tasks (``grouped_pairs``) and counted with a map-side
+    partial aggregate before the shuffle.
     """
-    pairs = sorted_pairs(lists, "friends", keep=["user_id"], a="a", b="b")
+    pairs = grouped_pairs(link_rows, "user_id", "friend", block, a="a", b="b")
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -98,42 +103,42 @@ def top_candidates(scored: DataFrame, n: int) -> DataFrame:
                     lambda s: s["candidate_id"]).alias("recommendations"))
 
 
-def complete_users(recommendations: DataFrame, lists: DataFrame) -> DataFrame:
+def complete_users(recommendations: DataFrame, users: DataFrame) -> DataFrame:
     """Every user with a line (an empty list when there is no candidate), plus users seen only
     inside lists who have a candidate: a full outer join on the user."""
-    users = lists.select("user_id")
-    return (users.join(recommendations, "user_id", "full_outer")
+    return (users.select("user_id").join(recommendations, "user_id", "full_outer")
             .select("user_id", F.coalesce("recommendations", F.array().cast("array<bigint>")).alias("recommendations")))
 
 
-def recommend(lists: DataFrame, n: int = 10) -> DataFrame:
-    """Top-n friend recommendations for every user."""
-    scored = candidates(mutual_counts(lists), friend_edges(lists))
-    return complete_users(top_candidates(scored, n), lists)
+def recommend(accepted: DataFrame, n: int = 10) -> DataFrame:
+    """Top-n friend recommendations for every user, from accepted lines."""
+    link_rows = links(accepted)
+    scored = candidates(mutual_counts(link_rows), friend_edges(link_rows))
+    return complete_users(top_candidates(scored, n), user_ids(accepted))
 
 
-def recommend_for(lists: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+def recommend_for(accepted: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     """Top-n recommendations for the users in ``users`` (column ``user_id``) only.
 
     Only lists that hold a chosen user are expanded, and only into pairs that involve that
     user, so the work follows the chosen users' neighbourhoods instead of the whole graph.
     """
     chosen = broadcast_if_small(users.select(F.col("user_id").alias("chosen")).distinct(), 100_000)
-    links = directed_links(lists)
-    holders = links.join(chosen, links["friend"] == chosen["chosen"]).select(
+    link_rows = links(accepted)
+    holders = link_rows.join(chosen, link_rows["friend"] == chosen["chosen"]).select(
         F.col("user_id").alias("owner"), "chosen")
-    partners = (holders.join(lists.select(F.col("user_id").alias("owner"), "friends"), "owner")
-                .select("chosen", F.explode("friends").alias("candidate_id"))
+    partners = (holders.join(link_rows.select(F.col("user_id").alias("owner"), F.col("friend").alias("candidate_id")),
+                             "owner")
                 .filter(F.col("candidate_id") != F.col("chosen")))
     mutual = partners.groupBy(F.col("chosen").alias("user_id"), "candidate_id").agg(
         F.count(F.lit(1)).alias("mutual"))
-    own = links.join(chosen, links["user_id"] == chosen["chosen"]).select(
+    own = link_rows.join(chosen, link_rows["user_id"] == chosen["chosen"]).select(
         F.col("user_id"), F.col("friend").alias("candidate_id"))
-    listed_by = links.join(chosen, links["friend"] == chosen["chosen"]).select(
+    listed_by = link_rows.join(chosen, link_rows["friend"] == chosen["chosen"]).select(
         F.col("friend").alias("user_id"), F.col("user_id").alias("candidate_id"))
     scored = mutual.join(own.unionByName(listed_by), ["user_id", "candidate_id"], "left_anti")
     recs = top_candidates(scored, n)
-    listed = lists.join(chosen, lists["user_id"] == chosen["chosen"], "left_semi")
+    listed = user_ids(accepted).join(chosen, F.col("user_id") == chosen["chosen"], "left_semi")
     return complete_users(recs, listed)
 
 

@@ -26,6 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
+
 METRICS = ("L2", "L1")
 # The centroid table travels to the driver and into every task's closure; refuse anything large.
 MAX_CENTROID_VALUES = 1_000_000
@@ -108,6 +110,7 @@ def _matrix(pdf: pd.DataFrame, col: str) -> np.ndarray:
 
 def partial_sums(points: DataFrame, runs: Sequence[Run], dims: int, col: str = "features") -> DataFrame:
     """Per-partition (seed_set, metric, cluster_id, n, cost, s0..s{dims-1}) partial totals."""
+    ship_package(points.sparkSession)
     specs = _specs(runs)
     names = ["seed_set", "metric", "cluster_id", "n", "cost"] + [f"s{i}" for i in range(dims)]
     schema = "seed_set string, metric string, cluster_id int, n long, cost double, " + \
@@ -148,6 +151,7 @@ def step_totals(points: DataFrame, runs: Sequence[Run], dims: int, col: str = "f
 def assign(points: DataFrame, runs: Sequence[Run], col: str = "features", key: str = "point_id") -> DataFrame:
     """One row per point and run: (seed_set, metric, point_id, cluster_id, cost), where cost
     is the squared distance under L2 and the L1 distance under L1."""
+    ship_package(points.sparkSession)
     specs = _specs(runs)
     schema = f"seed_set string, metric string, {key} long, cluster_id int, cost double"
 

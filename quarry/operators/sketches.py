@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ship_package
+
 
 def encode_key(c: str | Column) -> Column:
     """Text key with null kept as its own value: 'v' + text, or 'n' for null."""
@@ -65,6 +67,7 @@ def _partition_summary(epsilon: float, items_col: str):
 
 def lossy_counts(transactions: DataFrame, items_col: str, epsilon: float) -> DataFrame:
     """(item, estimate) for every item some partition kept; see the module notes for bounds."""
+    ship_package(transactions.sparkSession)
     partial = transactions.select(items_col).mapInPandas(_partition_summary(epsilon, items_col),
                                                           "item string, f long")
     return partial.groupBy("item").agg(F.sum("f").alias("estimate"))

@@ -19,9 +19,9 @@ TOP_N = 10
 SPOT_CHECK_USERS = [1000 + 7 * i for i in range(20)]
 
 
-def merged_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, _ = g.parse_lines(friend_lists(spark, data_dir))
-    return g.merge_lists(accepted)
+    return accepted
 
 
 def parse_friend_lists(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -32,31 +32,31 @@ def parse_friend_lists(spark: SparkSession, data_dir: str, quarantine_dir: str |
 
 
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.friend_edges(merged_lists(spark, data_dir))
+    return g.friend_edges(g.links(accepted_lines(spark, data_dir)))
 
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.mutual_counts(merged_lists(spark, data_dir))
+    return g.mutual_counts(g.links(accepted_lines(spark, data_dir)))
 
 
 def friend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    lists = merged_lists(spark, data_dir)
-    return g.candidates(g.mutual_counts(lists), g.friend_edges(lists))
+    link_rows = g.links(accepted_lines(spark, data_dir))
+    return g.candidates(g.mutual_counts(link_rows), g.friend_edges(link_rows))
 
 
 def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.recommend(merged_lists(spark, data_dir), TOP_N)
+    return g.recommend(accepted_lines(spark, data_dir), TOP_N)
 
 
 def recommendations_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations of the spot-check users only, computed from their neighbourhoods."""
     users = spark.createDataFrame([(u,) for u in SPOT_CHECK_USERS], "user_id bigint")
-    return g.recommend_for(merged_lists(spark, data_dir), users, TOP_N)
+    return g.recommend_for(accepted_lines(spark, data_dir), users, TOP_N)
 
 
 def write_friend_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``user<TAB>id,id`` lines in user order and return (user_id, line)."""
-    lines = g.recommendation_lines(g.recommend(merged_lists(spark, data_dir), TOP_N))
+    lines = g.recommendation_lines(g.recommend(accepted_lines(spark, data_dir), TOP_N))
     out = out_dir or fresh_dir(spark, "friend_recommendations")
     write_lines(lines, F.col("line"), out, [F.col("user_id")])
     written = spark.read.text(out)

@@ -29,15 +29,14 @@ def test_matches_oracle(spark, request, which, query, sql):
     assert_same_rows(rows_of(query(spark, data_dir)), oracle(data_dir, sql))
 
 
-def _lists(spark, rows):
+def _parsed(spark, rows):
     raw = spark.createDataFrame(rows, "user_id bigint, friends string")
-    accepted, quarantined = g.parse_lines(raw)
-    return g.merge_lists(accepted), quarantined
+    return g.parse_lines(raw)
 
 
 def _recommend(spark, rows, n=10):
-    lists, _ = _lists(spark, rows)
-    return dict(rows_of(g.recommend(lists, n)))
+    accepted, _ = _parsed(spark, rows)
+    return dict(rows_of(g.recommend(accepted, n)))
 
 
 def test_ranking_case(spark):
@@ -56,8 +55,8 @@ def test_list_only_users_and_tie_break(spark):
 
 def test_repeated_and_own_ids_and_dirt(spark):
     assert _recommend(spark, [(1, "2,2")]) == {1: []}
-    lists, quarantined = _lists(spark, [(1, " 2, 3,,1,"), (1, "4"), (2, "x,3"), (3, "1 ")])
-    assert dict(rows_of(lists)) == {1: [2, 3, 4], 3: [1]}
+    accepted, quarantined = _parsed(spark, [(1, " 2, 3,,1,"), (1, "4"), (2, "x,3"), (3, "1 ")])
+    assert dict(rows_of(g.merge_lists(accepted))) == {1: [2, 3, 4], 3: [1]}
     assert [(r.user_id, r.raw) for r in quarantined.collect()] == [(2, "x,3")]
 
 
@@ -67,16 +66,16 @@ def test_top_n_cut(spark):
 
 
 def test_recommend_for_matches_full(spark, sf001):
-    lists = fr.merged_lists(spark, sf001)
+    accepted = fr.accepted_lines(spark, sf001)
     users = spark.createDataFrame([(u,) for u in [1000, 1007, 5, 123456789]], "user_id bigint")
-    full = dict(rows_of(g.recommend(lists, 10).join(users, "user_id", "left_semi")))
-    assert dict(rows_of(g.recommend_for(lists, users, 10))) == full
+    full = dict(rows_of(g.recommend(accepted, 10).join(users, "user_id", "left_semi")))
+    assert dict(rows_of(g.recommend_for(accepted, users, 10))) == full
 
 
 def test_no_self_or_friend_recommended(spark, sf001):
-    lists = fr.merged_lists(spark, sf001)
-    recs = g.recommend(lists, 10)
-    edges = g.friend_edges(lists)
+    accepted = fr.accepted_lines(spark, sf001)
+    recs = g.recommend(accepted, 10)
+    edges = g.friend_edges(g.links(accepted))
     bad = (recs.select("user_id", F.explode("recommendations").alias("c"))
            .select(F.least("user_id", "c").alias("a"), F.greatest("user_id", "c").alias("b"))
            .join(edges, ["a", "b"], "left_semi"))
@@ -84,6 +83,22 @@ def test_no_self_or_friend_recommended(spark, sf001):
     assert recs.filter(F.array_contains("recommendations", F.col("user_id"))).count() == 0
 
 
+@pytest.mark.parametrize("block", [2, 3, 5, 256])
+def test_grouped_pairs_brute_force(spark, block):
+    from quarry.functions.combos import grouped_pairs
+    groups = {1: list(range(0, 23, 2)), 2: [5], 3: [], 4: [7, 3, 9, 3]}
+    rows = [(k, x) for k, xs in groups.items() for x in xs]
+    df = spark.createDataFrame(rows, "k int, x int")
+    got = sorted((r.k, r.a, r.b) for r in grouped_pairs(df, "k", "x", block).collect())
+    expected = sorted((k, a, b) for k, xs in groups.items() for a in set(xs) for b in set(xs) if a < b)
+    assert got == expected
+
+
+def test_mutual_counts_with_small_blocks_match(spark, sf001):
+    link_rows = g.links(fr.accepted_lines(spark, sf001))
+    assert sorted(rows_of(g.mutual_counts(link_rows, block=16))) == sorted(rows_of(g.mutual_counts(link_rows)))
+
+
 def test_lines_written_in_user_order(spark, sf001, tmp_path):
     out = str(tmp_path / "recs")
     lines = fr.write_friend_recommendations(spark, sf001, out)
