@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from quarry.operators import kmeans as km
 from quarry.session import fresh_dir
 from quarry.sources.files import write_lines
-from quarry.sources.tables import centroid_seeds, kmeans_points
+from quarry.sources.tables import centroid_seeds, fingerprint, kmeans_points
 
 DIMS = 58
 ITERATIONS = 20
 RANDOM_INIT_K = 10
 RANDOM_INIT_SEED = 1337
 
+# Trained seeded models by (application, input folder, input fingerprint): the cost traces,
+# final centroids and final assignments all come from the same 20-step runs, so one
+# application trains them once. Only k centroids and 21 costs per run are kept.
+_TRAINED: dict[tuple, list[km.Run]] = {}
+
 
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, _ = km.validate_points(kmeans_points(spark, data_dir).select("point_id", "features"), DIMS)
@@ -71,8 +76,17 @@ def _trace(spark: SparkSession, runs: list[km.Run]) -> DataFrame:
     return spark.createDataFrame(rows, "seed_set string, metric string, iteration int, cost double")
 
 
+def trained_runs(spark: SparkSession, data_dir: str) -> list[km.Run]:
+    """Both seed sets under both metrics after ITERATIONS steps (copies of the cached runs)."""
+    key = (spark.sparkContext.applicationId, data_dir,
+           fingerprint(spark, data_dir, ["kmeans_points", "centroid_seeds"]), ITERATIONS)
+    if key not in _TRAINED:
+        _TRAINED[key] = km.run_kmeans(valid_points(spark, data_dir), _runs(spark, data_dir), ITERATIONS, DIMS)
+    return [km.Run(r.seed_set, r.metric, dict(r.centroids), list(r.costs)) for r in _TRAINED[key]]
+
+
 def _costs(spark: SparkSession, data_dir: str, metric: str, out_dir: str | None) -> DataFrame:
-    runs = km.run_kmeans(valid_points(spark, data_dir), _runs(spark, data_dir, [metric]), ITERATIONS, DIMS)
+    runs = [r for r in trained_runs(spark, data_dir) if r.metric == metric]
     trace = _trace(spark, runs).select("seed_set", "iteration", "cost")
     out = out_dir or fresh_dir(spark, f"kmeans_costs_{metric.lower()}")
     for r in runs:
@@ -91,19 +105,15 @@ def kmeans_manhattan_costs(spark: SparkSession, data_dir: str, out_dir: str | No
     return _costs(spark, data_dir, "L1", out_dir)
 
 
-def _final_runs(spark: SparkSession, data_dir: str) -> list[km.Run]:
-    return km.run_kmeans(valid_points(spark, data_dir), _runs(spark, data_dir), ITERATIONS, DIMS)
-
-
 def kmeans_final_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids left after 20 steps, per seed set and metric."""
-    rows = [(r.seed_set, r.metric, j, c) for r in _final_runs(spark, data_dir) for j, c in sorted(r.centroids.items())]
+    rows = [(r.seed_set, r.metric, j, c) for r in trained_runs(spark, data_dir) for j, c in sorted(r.centroids.items())]
     return spark.createDataFrame(rows, "seed_set string, metric string, cluster_id int, centroid array<double>")
 
 
 def kmeans_final_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster of every point under the centroids left after 20 steps."""
-    runs = _final_runs(spark, data_dir)
+    runs = trained_runs(spark, data_dir)
     return km.assign(valid_points(spark, data_dir), runs).select("seed_set", "metric", "point_id", "cluster_id")
 
 
