@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The request export writes times as 12-hour clock text, for example "01/08/2016 01:08:05 PM".
-REQUEST_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+# The request export writes times as 12-hour clock text, for example "01/08/2016 01:08:05 PM":
+# month/day/year, hour (01-12), minute, second, AM or PM.
+REQUEST_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
 
 
 def request_time(col: str | Column) -> Column:
-    """Parse request time text; text that does not parse becomes null instead of failing."""
+    """Parse request time text into a zone-free timestamp; anything else becomes null.
+
+    The parts are assembled with ``try_make_timestamp_ntz``, so the result never depends on
+    the session time zone (no daylight-saving gaps or repeated hours) and impossible dates
+    give null instead of an error.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_timestamp(c, F.lit(REQUEST_TIME_FORMAT))
+    part = [F.regexp_extract(c, REQUEST_TIME_PATTERN, i) for i in range(1, 8)]
+    month, day, year, hour12, minute, second = (p.try_cast("int") for p in part[:6])
+    hour = F.pmod(hour12, F.lit(12)) + F.when(part[6] == "PM", F.lit(12)).otherwise(F.lit(0))
+    valid = c.rlike(REQUEST_TIME_PATTERN) & hour12.between(1, 12)
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def calendar_year(col: str | Column) -> Column:

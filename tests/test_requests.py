@@ -125,3 +125,15 @@ def test_load_export_round_trip(spark, tmp_path):
     assert sorted(rows_of(got), key=str) == sorted(expected, key=str)
     again = rq.load_request_export(spark, csv_dir, table)
     assert again.count() == 3
+
+
+def test_request_time_parsing(spark):
+    import datetime as dt
+
+    from quarry.functions.dates import request_time
+    texts = ["01/08/2016 01:08:05 PM", "12/31/2020 12:00:00 AM", "12/31/2020 12:30:00 PM", "garbage",
+             "13/45/2020 01:02:03 PM", "02/30/2016 12:00:00 AM", "01/01/2016 00:00:00 AM", None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(request_time("t")).collect()]
+    assert got == [dt.datetime(2016, 1, 8, 13, 8, 5), dt.datetime(2020, 12, 31, 0, 0), dt.datetime(2020, 12, 31, 12, 30),
+                   None, None, None, None, None, None]
