@@ -30,8 +30,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Complete version numbers of a table, ascending."""
+def _numbered(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers with a folder, complete or not, descending."""
     p, fs = _fs(spark, table)
     if not fs.exists(p):
         return []
@@ -39,19 +39,33 @@ def versions(spark: SparkSession, table: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if _exists(spark, f"{table}/{name}/_SUCCESS"):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
+            found.append(int(name[len(_PREFIX):]))
+    return sorted(found, reverse=True)
 
 
 def version_path(table: str, version: int) -> str:
     return f"{table}/{_PREFIX}{version:012d}"
 
 
+def is_complete(spark: SparkSession, table: str, version: int) -> bool:
+    return _exists(spark, f"{version_path(table, version)}/_SUCCESS")
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Complete version numbers of a table, ascending."""
+    return sorted(v for v in _numbered(spark, table) if is_complete(spark, table, v))
+
+
 def latest(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """The newest complete version (below ``before`` when given), or None."""
-    vs = [v for v in versions(spark, table) if before is None or v < before]
-    return vs[-1] if vs else None
+    """The newest complete version (below ``before`` when given), or None.
+
+    One listing, then completion checks from the newest down, so the cost does not grow
+    with the table's history.
+    """
+    for v in _numbered(spark, table):
+        if (before is None or v < before) and is_complete(spark, table, v):
+            return v
+    return None
 
 
 def read(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
@@ -68,7 +82,7 @@ def write(df: DataFrame, table: str, version: int) -> bool:
     own writer left behind, and ``overwrite`` replaces it.
     """
     spark = df.sparkSession
-    if version in versions(spark, table):
+    if is_complete(spark, table, version):
         return False
     df.write.mode("overwrite").parquet(version_path(table, version))
     return True
@@ -91,7 +105,7 @@ def upsert(batch: DataFrame, table: str, version: int, empty: DataFrame,
     batch produce the same version again instead of merging twice.
     """
     spark = batch.sparkSession
-    if version in versions(spark, table):
+    if is_complete(spark, table, version):
         return
     base_version = latest(spark, table, before=version)
     base = empty if base_version is None else read(spark, table, base_version)

@@ -80,7 +80,7 @@ def test_daily_means_stream_with_late_side_table(spark, odd_dir, tmp_path):
     assert late_rows == expected_late
 
 
-@pytest.mark.parametrize("period", ["year", "month"])
+@pytest.mark.parametrize("period", ["year", "quarter"])
 def test_upsert_daily_means_batches_and_resume(spark, sf001, tmp_path, period):
     readings = read_table(spark, sf001, "weather_readings")
     table = str(tmp_path / "daily")
@@ -88,3 +88,22 @@ def test_upsert_daily_means_batches_and_resume(spark, sf001, tmp_path, period):
     sw.upsert_daily_means(early, table, period)
     got = sw.upsert_daily_means(readings, table, period)
     assert_same_rows(rows_of(got), oracle(sf001, wp.DAILY_WEATHER_MEANS_SQL))
+
+
+def test_upsert_daily_means_in_other_time_zone(spark, sf0001, tmp_path):
+    readings = read_table(spark, sf0001, "weather_readings")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sw.upsert_daily_means(readings, str(tmp_path / "daily"), "month")
+        rows = rows_of(got)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(rows, oracle(sf0001, wp.DAILY_WEATHER_MEANS_SQL))
+
+
+def test_batch_bounds_cover_periods():
+    import datetime as dt
+    assert sw._batch_bounds("quarter", 20164) == (dt.date(2016, 10, 1), dt.date(2017, 1, 1))
+    assert sw._batch_bounds("month", 201612) == (dt.date(2016, 12, 1), dt.date(2017, 1, 1))
+    assert sw._batch_bounds("day", 20160229) == (dt.date(2016, 2, 29), dt.date(2016, 3, 1))
+    assert sw._batch_bounds("year", 2016) == (dt.date(2016, 1, 1), dt.date(2017, 1, 1))
