@@ -117,6 +117,15 @@ def kmeans_final_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return km.assign(valid_points(spark, data_dir), runs).select("seed_set", "metric", "point_id", "cluster_id")
 
 
+def kmeans_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every final cluster and the mean distance of its points to the centroid, per
+    seed set and metric (Euclidean for L2, sum of absolute differences for L1)."""
+    assigned = km.assign(valid_points(spark, data_dir), trained_runs(spark, data_dir))
+    distance = F.when(F.col("metric") == "L2", F.sqrt("cost")).otherwise(F.col("cost"))
+    return assigned.groupBy("seed_set", "metric", "cluster_id").agg(
+        F.count(F.lit(1)).alias("points"), F.avg(distance).alias("mean_distance"))
+
+
 def kmeans_random_init_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means with MLlib's randomised k-means|| start instead of stored seeds."""
     points = valid_points(spark, data_dir).withColumn("_vec", array_to_vector("features"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
 from quarry.operators.latest import LATEST_COLUMNS, latest_requests, merge_latest
+from quarry.functions.dates import request_time
 from quarry.operators.sketches import decode_key, encode_key, lossy_counts
 from quarry.session import fresh_dir
 from quarry.sources import jdbc, snapshots
@@ -167,6 +168,28 @@ def approx_top_complaint_types(spark: SparkSession, data_dir: str, epsilon: floa
     return estimates.orderBy(*fq.ranking_order("complaint_type")).limit(k)
 
 
+def complaint_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long requests of each complaint type stay open: closed requests, mean and maximum
+    hours from creation to closing, each request counted once in its latest version.
+
+    Requests whose times do not parse, or that close before they open, are left out.
+    """
+    latest = latest_requests(service_requests(spark, data_dir))
+    hours = F.timestamp_diff("SECOND", request_time("created_date"), request_time("closed_date")) / 3600.0
+    closed = latest.select("complaint_type", hours.alias("hours")).filter(F.col("hours") >= 0)
+    return closed.groupBy("complaint_type").agg(
+        F.count(F.lit(1)).alias("closed_requests"), F.avg("hours").alias("mean_hours"),
+        F.max("hours").alias("max_hours"))
+
+
+def borough_monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per borough and month of creation ("YYYY-MM"), each request once in its latest
+    version; null borough and unparseable creation times are groups of their own."""
+    latest = latest_requests(service_requests(spark, data_dir))
+    month = F.date_format(request_time("created_date"), "yyyy-MM")
+    return latest.groupBy("borough", month.alias("month")).agg(F.count(F.lit(1)).alias("requests"))
+
+
 # DuckDB statements of the same results.
 
 COMPLAINT_TYPE_COUNTS_SQL = """
@@ -304,3 +327,17 @@ SELECT * FROM (
   FROM (SELECT complaint_type, count(*) AS ct FROM ({LATEST_REQUESTS_SQL}) GROUP BY complaint_type)
 ) WHERE rank <= 10
 """
+
+COMPLAINT_RESOLUTION_HOURS_SQL = f"""
+SELECT complaint_type, count(*) AS closed_requests, avg(hours) AS mean_hours, max(hours) AS max_hours FROM (
+  SELECT complaint_type,
+         (epoch(try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p'))
+          - epoch(try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p'))) / 3600.0 AS hours
+  FROM ({LATEST_REQUESTS_SQL}))
+WHERE hours >= 0 GROUP BY complaint_type
+"""
+
+BOROUGH_MONTHLY_COMPLAINTS_SQL = f"""
+SELECT borough, strftime(try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p'), '%Y-%m') AS month, count(*) AS requests
+FROM ({LATEST_REQUESTS_SQL}) GROUP BY 1, 2
+"""

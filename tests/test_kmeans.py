@@ -138,3 +138,13 @@ def test_quarantine_reasons(spark):
     assert [r.point_id for r in ok.collect()] == [1]
     assert sorted((r.point_id, r.reason) for r in bad.collect()) == [
         (2, "length"), (3, "non-finite value"), (4, "non-finite value")]
+
+
+def test_cluster_sizes_agree_with_assignments(spark, sf001):
+    sizes = rows_of(pt.kmeans_cluster_sizes(spark, sf001))
+    assigned = rows_of(pt.kmeans_final_assignments(spark, sf001))
+    counts = {}
+    for s, m, _, j in assigned:
+        counts[(s, m, j)] = counts.get((s, m, j), 0) + 1
+    assert {(s, m, j): n for s, m, j, n, _ in sizes} == counts
+    assert all(d >= 0 for *_, d in sizes)

@@ -22,6 +22,8 @@ CASES = [
     (rq.top_complaint_per_borough_nonnull, rq.TOP_COMPLAINT_PER_BOROUGH_NONNULL_SQL),
     (rq.top_complaint_per_borough_null_zero, rq.TOP_COMPLAINT_PER_BOROUGH_NULL_ZERO_SQL),
     (rq.top_complaint_types_latest, rq.TOP_COMPLAINT_TYPES_LATEST_SQL),
+    (rq.complaint_resolution_hours, rq.COMPLAINT_RESOLUTION_HOURS_SQL),
+    (rq.borough_monthly_complaints, rq.BOROUGH_MONTHLY_COMPLAINTS_SQL),
 ]
 
 
