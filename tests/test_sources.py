@@ -54,3 +54,40 @@ def test_global_rank_matches_sort(spark):
     expected = sorted(((r.g, r.x) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [(g, x) for _, g, x in got] == expected
     assert [r for r, _, _ in got] == list(range(1, 5001))
+
+
+def test_text_scans_round_trip(spark, sf001, tmp_path):
+    from quarry.functions.tokens import tokens
+    from quarry.operators import graph as g
+    from quarry.sources import text
+    from quarry.sources.tables import browse_sessions, centroid_seeds, friend_lists, kmeans_points
+
+    adj = tmp_path / "adjacency"
+    friends = friend_lists(spark, sf001)
+    line = F.when(F.col("friends").isNull(), F.col("user_id").cast("string")).otherwise(
+        F.concat(F.col("user_id").cast("string"), F.lit("\t"), F.col("friends")))
+    friends.select(line.alias("value")).write.text(str(adj))
+    back = text.adjacency_scan(spark, str(adj))
+    assert sorted(rows_of(g.merge_lists(g.parse_lines(back)[0]))) == sorted(
+        rows_of(g.merge_lists(g.parse_lines(friends)[0])))
+
+    pts = tmp_path / "points"
+    points = kmeans_points(spark, sf001)
+    points.select(F.array_join(F.transform("features", lambda x: x.cast("string")), " ").alias("value")) \
+        .coalesce(1).write.text(str(pts))
+    def key(values):
+        return tuple("nan" if v != v else v for v in values)
+    vectors = sorted((key(r.features) for r in text.vector_scan(spark, str(pts)).collect()), key=str)
+    assert vectors == sorted((key(r.features) for r in points.collect()), key=str)
+
+    seeds = centroid_seeds(spark, sf001).filter("seed_set = 'spread'").orderBy("cluster_id")
+    seed_file = tmp_path / "seeds.txt"
+    seed_file.write_text("\n".join(" ".join(repr(v) for v in r.centroid) for r in seeds.collect()), encoding="utf-8")
+    got = {r.cluster_id: list(r.centroid) for r in text.centroid_scan(spark, str(seed_file)).collect()}
+    assert got == {r.cluster_id: list(r.centroid) for r in seeds.collect()}
+
+    bsk = tmp_path / "baskets"
+    sessions = browse_sessions(spark, sf001)
+    sessions.select(F.col("items").alias("value")).write.text(str(bsk))
+    assert sorted(map(tuple, (r[0] for r in text.basket_scan(spark, str(bsk)).select(tokens("items")).collect()))) == \
+        sorted(map(tuple, (r[0] for r in sessions.select(tokens("items")).collect())))
