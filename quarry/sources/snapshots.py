@@ -1,10 +1,11 @@
 """Tables kept as numbered Parquet versions, for replacing loads and upserts.
 
-``<table>/v=<n>/`` holds version n, and a version counts once Spark's ``_SUCCESS`` marker is
-in it. Readers take the highest complete version. Writing version n again after a crash
-replaces only that unfinished folder, and a completed version is never rewritten, so rerunning
-a load or re-executing a streaming batch under the same number leaves the table unchanged.
-Older versions stay in place as the table's history.
+``<table>/v=<n>/a=<attempt>/`` holds one write of version n, and the version counts once an
+attempt carries Spark's ``_SUCCESS`` marker. Readers take the highest complete version. A
+version that is complete is never written again, so rerunning a load or re-executing a
+streaming batch under the same number leaves the table unchanged; a write that died half way
+left only Spark's temporary files, which readers ignore, and the next attempt writes beside
+it. Nothing is ever deleted: older versions stay in place as the table's history.
 
 Folders are listed through the Hadoop file system of the path, so the same code works on
 local disk, HDFS or an object store.
@@ -12,11 +13,13 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v="
+_VERSION = "v="
+_ATTEMPT = "a="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,30 +28,36 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
 
 def _numbered(spark: SparkSession, table: str) -> list[int]:
     """Version numbers with a folder, complete or not, descending."""
-    p, fs = _fs(spark, table)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            found.append(int(name[len(_PREFIX):]))
-    return sorted(found, reverse=True)
+    names = _children(spark, table, _VERSION)
+    return sorted((int(n[len(_VERSION):]) for n in names if n[len(_VERSION):].isdigit()), reverse=True)
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table}/{_PREFIX}{version:012d}"
+def _version_dir(table: str, version: int) -> str:
+    return f"{table}/{_VERSION}{version:012d}"
+
+
+def complete_path(spark: SparkSession, table: str, version: int) -> str | None:
+    """The folder of a finished write of ``version``, or None."""
+    folder = _version_dir(table, version)
+    for name in sorted(_children(spark, folder, _ATTEMPT)):
+        p, fs = _fs(spark, f"{folder}/{name}/_SUCCESS")
+        if fs.exists(p):
+            return f"{folder}/{name}"
+    return None
 
 
 def is_complete(spark: SparkSession, table: str, version: int) -> bool:
-    return _exists(spark, f"{version_path(table, version)}/_SUCCESS")
+    return complete_path(spark, table, version) is not None
 
 
 def versions(spark: SparkSession, table: str) -> list[int]:
@@ -70,21 +79,28 @@ def latest(spark: SparkSession, table: str, before: int | None = None) -> int |
 
 def read(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
     v = latest(spark, table) if version is None else version
-    if v is None:
-        raise FileNotFoundError(f"table {table} has no complete version")
-    return spark.read.parquet(version_path(table, v))
+    path = None if v is None else complete_path(spark, table, v)
+    if path is None:
+        raise FileNotFoundError(f"table {table} has no complete version {'' if v is None else v}")
+    return spark.read.parquet(path)
+
+
+def read_all(spark: SparkSession, table: str) -> DataFrame | None:
+    """Every complete version together, for append-only side tables (one version per batch)."""
+    paths = [complete_path(spark, table, v) for v in versions(spark, table)]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def write(df: DataFrame, table: str, version: int) -> bool:
     """Write ``df`` as version ``version`` unless that version is already complete.
 
-    Returns True when it wrote. An unfinished folder of the same version is one this table's
-    own writer left behind, and ``overwrite`` replaces it.
+    Returns True when it wrote. Each attempt goes to a new folder, so no earlier file is
+    replaced or removed.
     """
     spark = df.sparkSession
     if is_complete(spark, table, version):
         return False
-    df.write.mode("overwrite").parquet(version_path(table, version))
+    df.write.parquet(f"{_version_dir(table, version)}/{_ATTEMPT}{uuid.uuid4().hex}")
     return True
 
 

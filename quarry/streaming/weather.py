@@ -50,7 +50,10 @@ def means_from_sums(table: DataFrame, keys: list[str], with_count: bool = True)
 
 def stream_daily_means(spark: SparkSession, folder: str, table: str, late_table: str, checkpoint: str,
                        file_glob: str = READING_FILES, max_files: int = 1) -> DataFrame:
-    """Run the stream to the end of the available files; return (city, date, means, readings)."""
+    """Run the stream to the end of the available files; return (city, date, means, readings).
+
+    Late readings go to ``late_table``, one version per batch (``snapshots.read_all``).
+    """
     keys = ["city", "date"]
     merge = add_by_key(keys, SUM_COLUMNS)
 
@@ -58,7 +61,7 @@ def stream_daily_means(spark: SparkSession, folder: str, table: str, late_table:
         rows = batch.withColumn("_ok", accepted()).persist()
         try:
             late = rows.filter(~F.col("_ok")).drop("_ok")
-            late.write.mode("overwrite").parquet(f"{late_table}/batch_id={batch_id}")
+            snapshots.write(late, late_table, batch_id)
             sums = partial_sums(rows.filter(F.col("_ok")).withColumn("date", F.to_date("datetime")), keys)
             empty = spark.createDataFrame([], sums.schema)
             snapshots.upsert(sums, table, batch_id, empty, merge)

@@ -74,7 +74,8 @@ def test_daily_means_stream_with_late_side_table(spark, odd_dir, tmp_path):
     got = sw.stream_daily_means(spark, folder, str(tmp_path / "t"), late, str(tmp_path / "ck"),
                                 file_glob="weather_readings-*.parquet")
     assert_same_rows(rows_of(got), oracle(odd_dir, STREAM_MEANS_SQL))
-    late_rows = spark.read.parquet(late).count()
+    from quarry.sources import snapshots
+    late_rows = snapshots.read_all(spark, late).count()
     expected_late = oracle(odd_dir, "SELECT count(*) FROM weather_readings "
                                     "WHERE NOT (received_at < CAST(CAST(datetime AS DATE) + 4 AS TIMESTAMP))")[0][0]
     assert late_rows == expected_late
