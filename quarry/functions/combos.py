@@ -85,16 +85,17 @@ def _pairs_within(df: DataFrame, keep: Sequence[str], xs: str, a: str, b: str) -
 
 
 def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
-                  a: str = "a", b: str = "b") -> DataFrame:
+                  a: str = "a", b: str = "b", distinct_rows: bool = False) -> DataFrame:
     """Every pair a < b of distinct items that share a group, from (group, item) rows.
 
     Group sizes come from a partial aggregate. A group of n items is hashed into
     ceil(n / block) sub-lists, each collected as one short sorted array. Small groups pair
     their single sub-list in place. A large group's sub-lists are matched by an equi-join
     on (group, i, j) for i <= j, so each sub-list pair meets in its own task; the join's
-    build side for a hot group is split by adaptive skew handling.
+    build side for a hot group is split by adaptive skew handling. Pass ``distinct_rows``
+    when (group, item) rows are already unique to skip the deduplicating shuffle.
     """
-    items = df.select(group, item).distinct()
+    items = df.select(group, item) if distinct_rows else df.select(group, item).distinct()
     sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
     parts = F.ceil(F.col("_n") / F.lit(block)).cast("int")
     tagged = (items.join(sizes, group)

@@ -72,13 +72,14 @@ def friend_edges(link_rows: DataFrame) -> DataFrame:
 
 
 def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """(a, b, n) for every pair with a < b listed together by n >= 1 users.
+    """(a, b, n) for every pair with a < b listed together by n >= 1 users; ``link_rows``
+    must be distinct (user_id, friend) rows as ``links`` gives.
 
     Each user's list contributes every pair within it. Pairs are generated from the links in
     sub-list blocks spread over many tasks (``grouped_pairs``) and counted with a map-side
     partial aggregate before the shuffle.
     """
-    pairs = grouped_pairs(link_rows, "user_id", "friend", block, a="a", b="b")
+    pairs = grouped_pairs(link_rows, "user_id", "friend", block, a="a", b="b", distinct_rows=True)
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
 
