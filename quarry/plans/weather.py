@@ -9,7 +9,6 @@ date. The clustering jobs group the days of a city-year by scaled weather.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import weather as wx
 from quarry.operators.day_clusters import cluster_means, grouped_day_clusters, mllib_day_clusters

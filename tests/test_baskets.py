@@ -6,7 +6,6 @@ import os
 
 import pytest
 from compare import assert_same_rows, oracle, rows_of
-from pyspark.sql import functions as F
 
 from quarry.functions.combos import sorted_pairs, sorted_triples
 from quarry.functions.tokens import token_set, tokens
@@ -117,4 +116,3 @@ def test_top_partners_tie_break(spark):
                                   "item_a string, item_b string, together long")
     got = dict(rows_of(its.top_partners(pairs, 2)))
     assert got == {"a": ["d", "b"], "b": ["a", "c"], "c": ["a", "b"], "d": ["a"]}
-    assert F is not None
