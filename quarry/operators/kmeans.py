@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from quarry.session import ship_package
 
 METRICS = ("L2", "L1")
+# Partial rows (partitions x runs x k) up to this many are added on the driver; beyond it the
+# addition runs as a Spark aggregate. Either way the driver only ever receives per-cluster rows.
+DRIVER_MERGE_ROWS = 50_000
 # The centroid table travels to the driver and into every task's closure; refuse anything large.
 MAX_CENTROID_VALUES = 1_000_000
 
@@ -177,21 +180,43 @@ def spread_points(points: DataFrame) -> DataFrame:
     return points
 
 
+def _totals_on_driver(points: DataFrame, runs: Sequence[Run], dims: int, col: str) -> dict:
+    """{(seed_set, metric): {cluster_id: (n, cost, sums)}} from collected partial rows."""
+    out: dict = {}
+    for row in partial_sums(points, runs, dims, col).collect():
+        run = out.setdefault((row["seed_set"], row["metric"]), {})
+        n, cost, sums = run.get(row["cluster_id"], (0, 0.0, np.zeros(dims)))
+        run[row["cluster_id"]] = (n + row["n"], cost + row["cost"], sums + np.array(row[5:], dtype=float))
+    return out
+
+
+def _totals_on_spark(points: DataFrame, runs: Sequence[Run], dims: int, col: str) -> dict:
+    out: dict = {}
+    for row in step_totals(points, runs, dims, col).collect():
+        n = row["n"]
+        out.setdefault((row["seed_set"], row["metric"]), {})[row["cluster_id"]] = (
+            n, row["cost"], np.array(row["centroid"], dtype=float) * n)
+    return out
+
+
 def run_kmeans(points: DataFrame, runs: Sequence[Run], iterations: int, dims: int,
                col: str = "features") -> list[Run]:
-    """Advance every run ``iterations`` steps, recording iterations + 1 costs per run."""
+    """Advance every run ``iterations`` steps, recording iterations + 1 costs per run.
+
+    Each step's per-cluster totals are added on the driver when the partial rows are few
+    (checked from the partition count, runs and k), otherwise by a Spark aggregate.
+    """
     cached = spread_points(points.select(col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        partial_rows = cached.rdd.getNumPartitions() * sum(max(len(r.centroids), 1) for r in runs)
+        totals = _totals_on_driver if partial_rows <= DRIVER_MERGE_ROWS else _totals_on_spark
         for it in range(iterations + 1):
-            totals = step_totals(cached, runs, dims, col).collect()
-            by_run: dict[tuple, list] = {}
-            for t in totals:
-                by_run.setdefault((t["seed_set"], t["metric"]), []).append(t)
+            by_run = totals(cached, runs, dims, col)
             for r in runs:
-                rows = by_run.get((r.seed_set, r.metric), [])
-                r.costs.append(float(sum(t["cost"] for t in rows)))
+                clusters = by_run.get((r.seed_set, r.metric), {})
+                r.costs.append(float(sum(cost for _, cost, _ in clusters.values())))
                 if it < iterations:
-                    r.centroids = {int(t["cluster_id"]): list(t["centroid"]) for t in rows}
+                    r.centroids = {int(j): (sums / n).tolist() for j, (n, _, sums) in sorted(clusters.items())}
     finally:
         cached.unpersist()
     return list(runs)

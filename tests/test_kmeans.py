@@ -148,3 +148,16 @@ def test_cluster_sizes_agree_with_assignments(spark, sf001):
         counts[(s, m, j)] = counts.get((s, m, j), 0) + 1
     assert {(s, m, j): n for s, m, j, n, _ in sizes} == counts
     assert all(d >= 0 for *_, d in sizes)
+
+
+def test_driver_and_spark_merges_agree(spark, sf001, monkeypatch):
+    points = pt.valid_points(spark, sf001)
+    seeds = {0: [0.0] * 58, 1: [1.0] * 58, 2: [5.0] * 58}
+    small = km.run_kmeans(points, [km.Run("s", "L2", dict(seeds)), km.Run("s", "L1", dict(seeds))], 3, 58)
+    monkeypatch.setattr(km, "DRIVER_MERGE_ROWS", 0)
+    large = km.run_kmeans(points, [km.Run("s", "L2", dict(seeds)), km.Run("s", "L1", dict(seeds))], 3, 58)
+    for a, b in zip(small, large):
+        assert a.costs == pytest.approx(b.costs, rel=1e-12)
+        assert sorted(a.centroids) == sorted(b.centroids)
+        for j in a.centroids:
+            assert a.centroids[j] == pytest.approx(b.centroids[j], rel=1e-12, abs=1e-12)
