@@ -58,25 +58,27 @@ def frequent_pairs(baskets: DataFrame, min_count: int, items: DataFrame | None =
             .filter(F.col("freq") >= min_count))
 
 
-def triple_candidates(pairs: DataFrame) -> DataFrame:
-    """Triples a < b < c whose three pairs are all frequent (the Apriori join and prune)."""
-    p = pairs.select(F.col("item_a").alias("a"), F.col("item_b").alias("b"))
-    q = pairs.select(F.col("item_a").alias("a"), F.col("item_b").alias("c"))
-    bc = pairs.select(F.col("item_a").alias("b"), F.col("item_b").alias("c"))
-    joined = p.join(q, "a").filter(F.col("b") < F.col("c"))
-    return joined.join(bc, ["b", "c"], "left_semi").select("a", "b", "c")
-
-
 def frequent_triples(baskets: DataFrame, min_count: int, pairs: DataFrame | None = None,
                      col: str = "basket") -> DataFrame:
-    """Frequent triples (item_a < item_b < item_c, freq)."""
+    """Frequent triples (item_a < item_b < item_c, freq).
+
+    Baskets are pruned to items that occur in a frequent pair. When the frequent pairs fit
+    a broadcast (checked by counting them), each generated triple is kept only if all three
+    of its pairs are frequent (Apriori's prune, as map-side lookups) before the counts are
+    shuffled. Otherwise the triples are counted directly: a triple that reaches ``min_count``
+    has frequent pairs anyway, so the result is the same either way. No candidate set is
+    built by joining pairs, which would expand every item's partner list against itself.
+    """
     if pairs is None:
         pairs = checkpoint_frame(frequent_pairs(baskets, min_count, col=col))
     pair_items = (pairs.select(F.col("item_a").alias("item"))
                   .union(pairs.select(F.col("item_b").alias("item"))).distinct())
     pruned = prune_baskets(baskets, pair_items, col)
-    candidates = broadcast_if_small(checkpoint_frame(triple_candidates(pairs)), BROADCAST_ROWS)
-    triples = sorted_triples(pruned, col, a="a", b="b", c="c").join(candidates, ["a", "b", "c"], "left_semi")
+    triples = sorted_triples(pruned, col, a="a", b="b", c="c")
+    if pairs.count() <= BROADCAST_ROWS:
+        for x, y in (("a", "b"), ("a", "c"), ("b", "c")):
+            sub = F.broadcast(pairs.select(F.col("item_a").alias(x), F.col("item_b").alias(y)))
+            triples = triples.join(sub, [x, y], "left_semi")
     return (triples.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("freq"))
             .filter(F.col("freq") >= min_count)
             .select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), F.col("c").alias("item_c"), "freq"))

@@ -116,3 +116,12 @@ def test_top_partners_tie_break(spark):
                                   "item_a string, item_b string, together long")
     got = dict(rows_of(its.top_partners(pairs, 2)))
     assert got == {"a": ["d", "b"], "b": ["a", "c"], "c": ["a", "b"], "d": ["a"]}
+
+
+def test_triples_without_broadcast_prune_agree(spark, sf001, monkeypatch):
+    b = bk.baskets(spark, sf001)
+    pairs = its.frequent_pairs(b, 59)
+    pruned = sorted(rows_of(its.frequent_triples(b, 59, pairs)))
+    monkeypatch.setattr(its, "BROADCAST_ROWS", 0)
+    direct = sorted(rows_of(its.frequent_triples(b, 59, pairs)))
+    assert pruned == direct and len(direct) > 0
