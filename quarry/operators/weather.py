@@ -103,21 +103,18 @@ def comfort_windows(normals: DataFrame, days: int = 21, year: int = 2021, keys:
 def latest_readings(readings: DataFrame, keys: Sequence[str] = ("city", "datetime"),
                     measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
     """One reading per (city, datetime): the latest ``received_at``; remaining ties go to the
-    greatest measures in order, null lowest. NaN is treated as null.
+    greatest stored measures in order, null lowest (NaN orders above every number). Values
+    are kept as stored; the daily means skip NaN.
 
     A ``max`` over a struct combines map-side, so repeated and corrected readings of one
     instant never have to meet in a sort.
     """
     keys = list(keys)
-    best = F.max(F.struct(F.col("received_at"), *[finite_or_null(m).alias(m) for m in measures]))
+    best = F.max(F.struct(F.col("received_at"), *[F.col(m) for m in measures]))
     return (readings.groupBy(*keys).agg(best.alias("_v"))
             .select(*keys, *[F.col(f"_v.{m}").alias(m) for m in measures], F.col("_v.received_at").alias("received_at")))
 
 
-def city_year_days(daily: DataFrame, city: str, year: int) -> DataFrame:
-    return daily.filter((F.col("city") == city) & (F.col("year") == year))
-
-
 def city_year_readings(readings: DataFrame, city: str, year: int, ts: str = "datetime") -> DataFrame:
     """Readings of one city in one calendar year, written as a range on the raw timestamp so
     the Parquet scan can skip row groups by their statistics."""

@@ -151,13 +151,7 @@ GROUP BY 1, 2
 
 _LATEST_READINGS = """
 (SELECT city, datetime, temperature, humidity, pressure, wind_speed, wind_direction FROM (
-  SELECT city, datetime,
-         CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
-         CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
-         CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS pressure,
-         CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS wind_speed,
-         CASE WHEN isnan(wind_direction) THEN NULL ELSE wind_direction END AS wind_direction,
-         row_number() OVER (PARTITION BY city, datetime ORDER BY received_at DESC,
+  SELECT *, row_number() OVER (PARTITION BY city, datetime ORDER BY received_at DESC,
              temperature DESC NULLS LAST, humidity DESC NULLS LAST, pressure DESC NULLS LAST,
              wind_speed DESC NULLS LAST, wind_direction DESC NULLS LAST) AS rn
   FROM weather_readings) WHERE rn = 1)

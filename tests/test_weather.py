@@ -77,6 +77,15 @@ def test_latest_reading_wins(spark):
     assert [(r.temperature, r.received_at) for r in got] == [(281.0, dt.datetime(2016, 5, 3))]
 
 
+def test_latest_reading_ties_use_stored_values(spark):
+    t, r = dt.datetime(2016, 5, 1, 12), dt.datetime(2016, 5, 1, 13)
+    rows = [("C", t, 280.0, 50.0, r), ("C", t, float("nan"), 40.0, r), ("C", t, None, 90.0, r)]
+    df = spark.createDataFrame(rows, "city string, datetime timestamp_ntz, temperature double, "
+                                     "humidity double, received_at timestamp_ntz")
+    [got] = wx.latest_readings(df, measures=["temperature", "humidity"]).collect()
+    assert got.humidity == 40.0 and got.temperature != got.temperature
+
+
 def _assert_nearest_centre(labelled, groups, dims=5):
     centres = {}
     for r in cluster_means(labelled, groups, dims=dims).collect():
