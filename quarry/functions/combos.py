@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_frame
+
 DEFAULT_BLOCK = 256
 
 
@@ -89,11 +91,11 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
     """Every pair a < b of distinct items that share a group, from (group, item) rows.
 
     Group sizes come from a partial aggregate. A group of n items is hashed into
-    ceil(n / block) sub-lists, each collected as one short sorted array. Small groups pair
-    their single sub-list in place. A large group's sub-lists are matched by an equi-join
-    on (group, i, j) for i <= j, so each sub-list pair meets in its own task; the join's
-    build side for a hot group is split by adaptive skew handling. Pass ``distinct_rows``
-    when (group, item) rows are already unique to skip the deduplicating shuffle.
+    ceil(n / block) sub-lists, each collected as one short sorted array, and the sub-lists
+    are checkpointed once. Pairs inside a sub-list are expanded in place; pairs across two
+    sub-lists of a large group are matched by an equi-join on (group, i, j) for i < j, so
+    each sub-list pair meets in its own task and a hot group is spread over many. Pass
+    ``distinct_rows`` when (group, item) rows are already unique to skip the deduplication.
     """
     items = df.select(group, item) if distinct_rows else df.select(group, item).distinct()
     sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
@@ -101,18 +103,16 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
     tagged = (items.join(sizes, group)
               .withColumn("_parts", parts)
               .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
-    subs = tagged.groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs"))
-    single = _pairs_within(subs.filter(F.col("_parts") == 1), [group], "_xs", a, b)
+    subs = checkpoint_frame(
+        tagged.groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs")))
+    within = _pairs_within(subs, [group], "_xs", a, b)
     multi = subs.filter(F.col("_parts") > 1)
     left = multi.select(group, F.col("_sub").alias("_i"),
-                        F.explode(F.sequence(F.col("_sub"), F.col("_parts") - 1)).alias("_j"),
-                        F.col("_xs").alias("_l"))
-    right = multi.select(group, F.explode(F.sequence(F.lit(0), F.col("_sub"))).alias("_i"),
-                         F.col("_sub").alias("_j"), F.col("_xs").alias("_r"))
-    blocks = left.join(right, [group, "_i", "_j"])
-    diagonal = _pairs_within(blocks.filter(F.col("_i") == F.col("_j")), [group], "_l", a, b)
-    across = (blocks.filter(F.col("_i") < F.col("_j"))
+                        F.explode(F.sequence(F.col("_sub") + 1, F.col("_parts") - 1)).alias("_j"),
+                        F.col("_xs").alias("_l")).filter(F.col("_j") > F.col("_i"))
+    right = multi.select(group, F.col("_sub").alias("_j"), F.col("_xs").alias("_r"))
+    across = (left.join(right, [group, "_j"])
               .select(group, F.explode("_l").alias("_x"), "_r")
               .select(group, "_x", F.explode("_r").alias("_y"))
               .select(group, F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b)))
-    return single.unionByName(diagonal).unionByName(across)
+    return within.unionByName(across)

@@ -84,11 +84,15 @@ def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame
 
 
 def candidates(mutual: DataFrame, edges: DataFrame) -> DataFrame:
-    """Scored non-friend candidates in both directions: (user_id, candidate_id, mutual)."""
+    """Scored non-friend candidates in both directions: (user_id, candidate_id, mutual).
+
+    Both directions come from one pass (``inline`` of a two-element array) rather than a
+    union, which would compute the mutual counts twice.
+    """
     kept = mutual.join(edges, ["a", "b"], "left_anti")
-    forward = kept.select(F.col("a").alias("user_id"), F.col("b").alias("candidate_id"), F.col("n").alias("mutual"))
-    backward = kept.select(F.col("b").alias("user_id"), F.col("a").alias("candidate_id"), F.col("n").alias("mutual"))
-    return forward.unionByName(backward)
+    both = F.array(F.struct(F.col("a").alias("user_id"), F.col("b").alias("candidate_id"), F.col("n").alias("mutual")),
+                   F.struct(F.col("b").alias("user_id"), F.col("a").alias("candidate_id"), F.col("n").alias("mutual")))
+    return kept.select(F.inline(both))
 
 
 def top_candidates(scored: DataFrame, n: int) -> DataFrame:

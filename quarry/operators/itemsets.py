@@ -141,11 +141,12 @@ def top_partners(pairs: DataFrame, n: int, item: str = "item", partner: str = "r
     """For each item, up to n partners by score descending, then partner ascending, as an array.
 
     ``pairs`` holds one row per unordered pair (item_a, item_b, score); both directions are
-    ranked. ``row_number() <= n`` lets Spark cut each item's candidates to n before and after
+    ranked, produced in one pass so the pair counts are computed once. ``row_number() <= n`` lets Spark cut each item's candidates to n before and after
     the shuffle (WindowGroupLimit), so a popular item never ships all of its partners.
     """
-    both = (pairs.select(F.col("item_a").alias(item), F.col("item_b").alias(partner), score)
-            .union(pairs.select(F.col("item_b").alias(item), F.col("item_a").alias(partner), score)))
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias(item), F.col("item_b").alias(partner), F.col(score).alias(score)),
+        F.struct(F.col("item_b").alias(item), F.col("item_a").alias(partner), F.col(score).alias(score)))))
     w = Window.partitionBy(item).orderBy(F.col(score).desc(), F.col(partner).asc())
     best = both.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
     return best.groupBy(item).agg(
