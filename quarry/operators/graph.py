@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.combos import DEFAULT_BLOCK, grouped_pairs
-from quarry.session import broadcast_if_small
+from quarry.session import broadcast_if_small, checkpoint_frame
 
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -129,7 +129,7 @@ def recommend_for(accepted: DataFrame, users: DataFrame, n: int = 10) -> DataFra
     user, so the work follows the chosen users' neighbourhoods instead of the whole graph.
     """
     chosen = broadcast_if_small(users.select(F.col("user_id").alias("chosen")).distinct(), 100_000)
-    link_rows = links(accepted)
+    link_rows = checkpoint_frame(links(accepted))
     holders = link_rows.join(chosen, link_rows["friend"] == chosen["chosen"]).select(
         F.col("user_id").alias("owner"), "chosen")
     partners = (holders.join(link_rows.select(F.col("user_id").alias("owner"), F.col("friend").alias("candidate_id")),
@@ -139,8 +139,7 @@ def recommend_for(accepted: DataFrame, users: DataFrame, n: int = 10) -> DataFra
         F.count(F.lit(1)).alias("mutual"))
     own = link_rows.join(chosen, link_rows["user_id"] == chosen["chosen"]).select(
         F.col("user_id"), F.col("friend").alias("candidate_id"))
-    listed_by = link_rows.join(chosen, link_rows["friend"] == chosen["chosen"]).select(
-        F.col("friend").alias("user_id"), F.col("user_id").alias("candidate_id"))
+    listed_by = holders.select(F.col("chosen").alias("user_id"), F.col("owner").alias("candidate_id"))
     scored = mutual.join(own.unionByName(listed_by), ["user_id", "candidate_id"], "left_anti")
     recs = top_candidates(scored, n)
     listed = user_ids(accepted).join(chosen, F.col("user_id") == chosen["chosen"], "left_semi")

@@ -39,12 +39,14 @@ def prune_baskets(baskets: DataFrame, keep_items: DataFrame, col: str = "basket"
 
     Baskets are tagged, exploded, semi-joined to the kept items and regrouped, so the kept
     set never travels to the driver. Regrouping restores at most one input row per basket.
+    The pruned baskets are checkpointed: the next level reads them more than once, and the
+    checkpoint fixes the basket tags so a recomputation cannot regroup differently.
     """
     tagged = (baskets.select(F.monotonically_increasing_id().alias("_basket"), col)
               .select("_basket", F.explode(col).alias("item")))
     kept = tagged.join(broadcast_if_small(keep_items.select("item"), BROADCAST_ROWS), "item", "left_semi")
-    return (kept.groupBy("_basket").agg(F.sort_array(F.collect_list("item")).alias(col))
-            .filter(F.size(col) >= 2))
+    return checkpoint_frame(kept.groupBy("_basket").agg(F.sort_array(F.collect_list("item")).alias(col))
+                            .filter(F.size(col) >= 2))
 
 
 def frequent_pairs(baskets: DataFrame, min_count: int, items: DataFrame | None = None,
