@@ -92,7 +92,11 @@ def comfort_windows(normals: DataFrame, days: int = 21, year: int = 2021, keys:
     keys = list(keys)
     lo, _ = frame_bounds(days)
     flagged = comfort_flags(normals, bounds)
-    all_ok = F.coalesce(F.least(*[F.col(FLAG_NAMES[m]) for m in bounds]) == 1, F.lit(False)).cast("int")
+    inside = [F.coalesce(F.col(FLAG_NAMES[m]) == 1, F.lit(False)) for m in bounds]
+    all_ok = inside[0]
+    for flag in inside[1:]:
+        all_ok = all_ok & flag
+    all_ok = all_ok.cast("int")  # a null normal (null flag) fails every window holding it
     w = centered_window(days, keys)
     framed = flagged.select(*keys, "day_of_year", F.count(F.lit(1)).over(w).alias("_rows"),
                             F.sum(all_ok).over(w).alias("_ok"))

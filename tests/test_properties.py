@@ -73,3 +73,24 @@ def test_top_value_per_group_matches_brute_force(spark, rows):
         best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[0]
         expected[g] = best
     assert got == expected
+
+
+@SETTINGS
+@given(days=st.lists(st.tuples(st.integers(1, 40), st.sampled_from([295.0, 305.0, None])), min_size=1, max_size=30,
+                     unique_by=lambda t: t[0]),
+       length=st.integers(1, 6))
+def test_comfort_windows_match_brute_force(spark, days, length):
+    import datetime as dt
+
+    from quarry.operators import weather as wx
+    rows = sorted(days)
+    df = spark.createDataFrame([("C", d, t, 70.0, 1.0) for d, t in rows],
+                               "city string, day_of_year int, temperature double, humidity double, wind_speed double")
+    got = sorted(r.start_date for r in wx.comfort_windows(df, length, 2021).collect())
+    lo, hi = (length - 1) // 2, length // 2
+    expected = []
+    for i, (d, _) in enumerate(rows):
+        if i - lo >= 0 and i + hi < len(rows) and all(
+                t is not None and 290 < t < 300 for _, t in rows[i - lo:i + hi + 1]):
+            expected.append(dt.date(2021, 1, 1) + dt.timedelta(days=d - lo - 1))
+    assert got == sorted(expected)
