@@ -94,3 +94,55 @@ def test_comfort_windows_match_brute_force(spark, days, length):
                 t is not None and 290 < t < 300 for _, t in rows[i - lo:i + hi + 1]):
             expected.append(dt.date(2021, 1, 1) + dt.timedelta(days=d - lo - 1))
     assert got == sorted(expected)
+
+
+@SETTINGS
+@given(days=st.lists(st.tuples(st.integers(1, 30), st.sampled_from([295.0, 305.0, None])), min_size=1, max_size=25,
+                     unique_by=lambda t: t[0]),
+       length=st.integers(1, 5))
+def test_comfort_window_sums_match_brute_force(spark, days, length):
+    from quarry.operators import weather as wx
+    rows = sorted(days)
+    df = spark.createDataFrame([("C", d, t, 70.0, 1.0) for d, t in rows],
+                               "city string, day_of_year int, temperature double, humidity double, wind_speed double")
+    got = {r.day_of_year: (r.temperature_ok, r.temperature_sum) for r in wx.comfort_window_sums(df, length).collect()}
+    lo, hi = (length - 1) // 2, length // 2
+    flags = [None if t is None else int(290 < t < 300) for _, t in rows]
+    for i, (d, _) in enumerate(rows):
+        frame = [f for f in flags[max(0, i - lo):i + hi + 1] if f is not None]
+        assert got[d] == (flags[i], sum(frame) if frame else None)
+
+
+# Made-up adjacency text for the test, with blanks, empty pieces, signs and non-integers.
+piece = st.one_of(st.integers(1, 9).map(str), st.sampled_from(["", " 3", "4 ", "x", "+2", "-1", "1.5"]))
+
+
+@SETTINGS
+@given(lines=st.lists(st.tuples(st.integers(1, 5), st.one_of(st.none(), st.lists(piece, max_size=5).map(",".join))),
+                      min_size=1, max_size=12))
+def test_friend_parsing_matches_python(spark, lines):
+    import re
+
+    from quarry.operators import graph as g
+    df = spark.createDataFrame(lines, "user_id bigint, friends string")
+    accepted, quarantined = g.parse_lines(df)
+    got = dict(rows_of(g.merge_lists(accepted)))
+    merged, bad = {}, 0
+    for user, text in lines:
+        pieces = [p.strip(" ") for p in (text or "").split(",") if p.strip(" ") != ""]
+        if any(not re.fullmatch(r"[+-]?[0-9]+", p) for p in pieces):
+            bad += 1
+            continue
+        merged.setdefault(user, set()).update(int(p) for p in pieces if int(p) != user)
+    assert got == {u: sorted(v) for u, v in merged.items()}
+    assert quarantined.count() == bad
+
+
+@SETTINGS
+@given(text=st.text(alphabet=st.sampled_from(list("ab \t\n\r\x0b\x0c é")), max_size=20))
+def test_tokens_split_on_ascii_whitespace_only(spark, text):
+    import re
+
+    from quarry.functions.tokens import tokens
+    df = spark.createDataFrame([(text,)], "items string")
+    assert df.select(tokens("items")).collect()[0][0] == re.findall(r"[^ \t\n\x0b\x0c\r]+", text)
