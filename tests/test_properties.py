@@ -146,3 +146,66 @@ def test_tokens_split_on_ascii_whitespace_only(spark, text):
     from quarry.functions.tokens import tokens
     df = spark.createDataFrame([(text,)], "items string")
     assert df.select(tokens("items")).collect()[0][0] == re.findall(r"[^ \t\n\x0b\x0c\r]+", text)
+
+
+@SETTINGS
+@given(graph=st.dictionaries(st.integers(1, 9), st.lists(st.integers(1, 12), max_size=6), min_size=1, max_size=8),
+       n=st.integers(1, 3))
+def test_recommendations_match_brute_force(spark, graph, n):
+    from quarry.operators import graph as g
+    rows = [(u, ",".join(map(str, fs))) for u, fs in graph.items()]
+    accepted, _ = g.parse_lines(spark.createDataFrame(rows, "user_id bigint, friends string"))
+    got = dict(rows_of(g.recommend(accepted, n)))
+    lists = {u: {f for f in fs if f != u} for u, fs in graph.items()}
+    mutual = Counter(pair for fs in lists.values() for pair in itertools.combinations(sorted(fs), 2))
+    friends = {(min(u, f), max(u, f)) for u, fs in lists.items() for f in fs}
+    cands = {}
+    for (a, b), c in mutual.items():
+        if (a, b) not in friends:
+            cands.setdefault(a, []).append((-c, b))
+            cands.setdefault(b, []).append((-c, a))
+    expected = {u: [] for u in graph}
+    for u, cs in cands.items():
+        expected[u] = [v for _, v in sorted(cs)[:n]]
+    assert got == expected
+    small = sorted(rows_of(g.mutual_counts(g.links(accepted), block=2)))
+    assert small == sorted((a, b, c) for (a, b), c in mutual.items())
+
+
+request_time_text = st.one_of(st.none(), st.sampled_from(["01/02/2016 10:00:00 AM", "01/02/2016 10:00:00 PM",
+                                                          "12/30/2015 11:59:59 PM", "02/30/2016 01:00:00 AM",
+                                                          "garbage"]))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["k1", "k2"]), request_time_text, request_time_text,
+                               st.sampled_from(["Open", "Closed", None])), min_size=1, max_size=10))
+def test_latest_version_matches_brute_force(spark, rows):
+    import datetime as dt
+
+    from quarry.operators.latest import latest_requests
+
+    def parse(t):
+        try:
+            return dt.datetime.strptime(t, "%m/%d/%Y %I:%M:%S %p") if t else None
+        except ValueError:
+            return None
+
+    def rank(r):
+        key, updated, closed, status = r
+        texts = (None, closed, status, None, None, None, updated)
+        return (parse(updated) is not None, parse(updated) or dt.datetime.min,
+                parse(closed) is not None, parse(closed) or dt.datetime.min,
+                tuple((t is not None, t or "") for t in texts))
+
+    full = [(k, None, c, s, None, None, None, u) for k, u, c, s in rows]
+    df = spark.createDataFrame(full, "unique_key string, created_date string, closed_date string, status string, "
+                                     "agency string, complaint_type string, borough string, "
+                                     "resolution_action_updated_date string")
+    got = {r.unique_key: (r.resolution_action_updated_date, r.closed_date, r.status)
+           for r in latest_requests(df).collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        best = max((r for r in rows if r[0] == k), key=rank)
+        expected[k] = (best[1], best[2], best[3])
+    assert got == expected
