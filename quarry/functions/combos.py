@@ -107,11 +107,13 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
         tagged.groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs")))
     within = _pairs_within(subs, [group], "_xs", a, b)
     multi = subs.filter(F.col("_parts") > 1)
-    left = multi.select(group, F.col("_sub").alias("_i"),
-                        F.explode(F.sequence(F.col("_sub") + 1, F.col("_parts") - 1)).alias("_j"),
-                        F.col("_xs").alias("_l")).filter(F.col("_j") > F.col("_i"))
-    right = multi.select(group, F.col("_sub").alias("_j"), F.col("_xs").alias("_r"))
-    across = (left.join(right, [group, "_j"])
+    # Sub-list i meets every later sub-list j: the left copy is keyed (i, j) for each j > i,
+    # the right copy (i, j) for each i < j, so every join key holds exactly one row per side.
+    later = F.when(F.col("_sub") < F.col("_parts") - 1, F.sequence(F.col("_sub") + 1, F.col("_parts") - 1))
+    earlier = F.when(F.col("_sub") > 0, F.sequence(F.lit(0), F.col("_sub") - 1))
+    left = multi.select(group, F.col("_sub").alias("_i"), F.explode(later).alias("_j"), F.col("_xs").alias("_l"))
+    right = multi.select(group, F.explode(earlier).alias("_i"), F.col("_sub").alias("_j"), F.col("_xs").alias("_r"))
+    across = (left.join(right, [group, "_i", "_j"])
               .select(group, F.explode("_l").alias("_x"), "_r")
               .select(group, "_x", F.explode("_r").alias("_y"))
               .select(group, F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b)))
