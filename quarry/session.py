@@ -60,11 +60,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder under the work root for a table that reruns replace or upsert."""
-    return f"{work_root(spark)}/tables/{name}"
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger sides keep a shuffle join.
 

@@ -33,11 +33,6 @@ def write_lines(df: DataFrame, line: Column, path: str, order: Sequence[Column]
     out.select(F.col("_line").alias("value")).write.text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text folder as one ``value`` column."""
-    return spark.read.text(path)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
