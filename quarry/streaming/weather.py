@@ -10,13 +10,11 @@ accepted readings.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.weather import finite_or_null
-from quarry.session import fresh_dir
+from quarry.session import checkpoint_frame, fresh_dir
 from quarry.sources import snapshots
 from quarry.sources.tables import WEATHER_MEASURES, weather_readings
 from quarry.streaming.common import add_by_key, file_stream, run_until_caught_up
@@ -93,50 +91,34 @@ def _batch_key(period: str, ts: str = "received_at") -> Column:
     return (y * 100 + F.month(ts)) * 100 + F.dayofmonth(ts)
 
 
-def _batch_bounds(period: str, key: int) -> tuple[dt.date, dt.date]:
-    if period == "year":
-        return dt.date(key, 1, 1), dt.date(key + 1, 1, 1)
-    if period == "quarter":
-        y, q = divmod(key, 10)
-        first = dt.date(y, 3 * q - 2, 1)
-        return first, (dt.date(y + 1, 1, 1) if q == 4 else dt.date(y, 3 * q + 1, 1))
-    if period == "month":
-        y, m = divmod(key, 100)
-        return dt.date(y, m, 1), (dt.date(y + 1, 1, 1) if m == 12 else dt.date(y, m + 1, 1))
-    day = dt.date(key // 10000, key // 100 % 100, key % 100)
-    return day, day + dt.timedelta(days=1)
-
-
-def _midnight(d: dt.date) -> Column:
-    return F.make_timestamp_ntz(F.lit(d.year), F.lit(d.month), F.lit(d.day), F.lit(0), F.lit(0), F.lit(0))
-
-
 def upsert_daily_means(readings: DataFrame, table: str, period: str = "month") -> DataFrame:
     """Apply readings in arrival batches (one per ``period`` of ``received_at``) to a daily
     means table keyed by (city, year, day_of_year); late readings update earlier days.
 
-    Each batch reads only its arrival range, so the Parquet scan can skip row groups, and
-    writes one table version numbered by the batch (for example 201607 for July 2016).
-    A restart skips batches whose version is complete, so no reading is counted twice; a
-    batch is applied once its period has closed. Returns the final means.
+    The readings are scanned once: partial sums per (batch, city, year, day_of_year) are
+    aggregated and checkpointed, whatever order the rows are stored in. Each batch then
+    writes one table version, numbered by the batch (for example 201607 for July 2016), as
+    the previous version plus that batch's sums. A restart skips batches whose version is
+    complete, so no reading is counted twice; a batch is applied once its period has closed.
+    Returns the final means.
     """
     if period not in _PERIODS:
         raise ValueError(f"period must be one of {_PERIODS}")
     spark = readings.sparkSession
     keys = ["city", "year", "day_of_year"]
-    batches = [r[0] for r in readings.select(_batch_key(period).alias("b")).distinct().orderBy("b").collect()]
+    dated = (readings.withColumn("_batch", _batch_key(period))
+             .withColumn("year", F.year("datetime").cast("int"))
+             .withColumn("day_of_year", F.dayofyear("datetime").cast("int")))
+    partials = checkpoint_frame(partial_sums(dated, ["_batch", *keys]))
+    batches = [r[0] for r in partials.select("_batch").distinct().orderBy("_batch").collect()]
     done = snapshots.latest(spark, table)
     merge = add_by_key(keys, SUM_COLUMNS)
-    arrival = F.col("received_at")
+    empty = spark.createDataFrame([], partials.drop("_batch").schema)
     for key in batches:
         if done is not None and key <= done:
             continue
-        first, after = _batch_bounds(period, key)
-        rows = readings.filter((arrival >= _midnight(first)) & (arrival < _midnight(after)))
-        rows = rows.withColumn("year", F.year("datetime").cast("int")).withColumn(
-            "day_of_year", F.dayofyear("datetime").cast("int"))
-        sums = partial_sums(rows, keys)
-        snapshots.upsert(sums, table, key, spark.createDataFrame([], sums.schema), merge)
+        sums = partials.filter(F.col("_batch") == key).drop("_batch")
+        snapshots.upsert(sums, table, key, empty, merge)
     result = snapshots.read(spark, table)
     return means_from_sums(result, keys, with_count=False)
 

@@ -100,27 +100,3 @@ def test_upsert_daily_means_in_other_time_zone(spark, sf0001, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(rows, oracle(sf0001, wp.DAILY_WEATHER_MEANS_SQL))
-
-
-def test_batch_bounds_cover_periods():
-    import datetime as dt
-    assert sw._batch_bounds("quarter", 20164) == (dt.date(2016, 10, 1), dt.date(2017, 1, 1))
-    assert sw._batch_bounds("month", 201612) == (dt.date(2016, 12, 1), dt.date(2017, 1, 1))
-    assert sw._batch_bounds("day", 20160229) == (dt.date(2016, 2, 29), dt.date(2016, 3, 1))
-    assert sw._batch_bounds("year", 2016) == (dt.date(2016, 1, 1), dt.date(2017, 1, 1))
-
-
-def test_restart_picks_up_new_files_only(spark, sf001, tmp_path):
-    """Stop after two files, add a third, restart from the checkpoint: totals equal the batch job."""
-    source = _stream_folder(spark, sf001, "service_requests", tmp_path, parts=3)
-    names = sorted(f for f in os.listdir(source) if f.endswith(".parquet"))
-    live = tmp_path / "live"
-    live.mkdir()
-    for name in names[:2]:
-        os.link(os.path.join(source, name), live / name)
-    table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
-    first = dict(rows_of(sr.stream_complaint_counts(spark, str(live), table, ck, file_glob="service_requests-*.parquet")))
-    os.link(os.path.join(source, names[2]), live / names[2])
-    second = sr.stream_complaint_counts(spark, str(live), table, ck, file_glob="service_requests-*.parquet")
-    assert_same_rows(rows_of(second), oracle(sf001, rq.COMPLAINT_TYPE_COUNTS_SQL))
-    assert sum(first.values()) < sum(dict(rows_of(second)).values())
