@@ -91,3 +91,14 @@ def test_text_scans_round_trip(spark, sf001, tmp_path):
     sessions.select(F.col("items").alias("value")).write.text(str(bsk))
     assert sorted(map(tuple, (r[0] for r in text.basket_scan(spark, str(bsk)).select(tokens("items")).collect()))) == \
         sorted(map(tuple, (r[0] for r in sessions.select(tokens("items")).collect())))
+
+
+def test_adjacency_scan_skips_blank_lines_and_keeps_missing_lists(spark, tmp_path):
+    from quarry.operators import graph as g
+    from quarry.sources import text
+    path = tmp_path / "adjacency.txt"
+    path.write_text("1\t2,3\n\n   \n5\t\n6\n7\t 8, 9 ,\n", encoding="utf-8")
+    raw = text.adjacency_scan(spark, str(path))
+    assert sorted(rows_of(raw), key=str) == sorted([(1, "2,3"), (5, ""), (6, None), (7, " 8, 9 ,")], key=str)
+    accepted, _ = g.parse_lines(raw)
+    assert dict(rows_of(g.merge_lists(accepted))) == {1: [2, 3], 5: [], 6: [], 7: [8, 9]}
