@@ -3,8 +3,8 @@
 A basket is the set of its tokens. The count of an itemset is the number of baskets that hold
 all of its items, and an itemset is frequent when its count reaches ``min_count``. Level k only
 looks at items that survived level k-1: baskets are pruned to those items before pairs or
-triples are generated, and triples are only counted when all three of their pairs are
-frequent. Every level is a DataFrame aggregate, so counts combine map-side before shuffling.
+triples are generated, and a generated triple is dropped before counting when one of its
+pairs is not frequent (when the pair table is small enough to broadcast). Every level is a DataFrame aggregate, so counts combine map-side before shuffling.
 
 A finished level is checkpointed before the next one starts: it is small (only frequent
 itemsets survive), the next level reads it several times (size check, pruning, candidates),
