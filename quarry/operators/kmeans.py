@@ -7,12 +7,12 @@ Iteration i's cost is the cost of the assignment to the centroids after i steps.
 
 Execution: the valid points are persisted once. A step is one Spark job: ``mapInPandas``
 assigns each Arrow batch of points for every run (seed set x metric) with numpy against the
-few centroids, and folds the batch into per-cluster partial sums, so a partition emits at most
-runs x k rows. The partial rows are added per (run, cluster) on the driver when partitions x runs
-x k is small (checked before the loop), otherwise by a Spark aggregate whose per-cluster
-totals reach the driver, where the next centroids are formed. Distances computed with JVM expressions were
-measured first: unrolled literals recompile a huge expression every step and higher-order
-array functions are interpreted, both several times slower than the Arrow batches.
+few centroids and folds the batch into per-cluster partial sums, so a partition emits at
+most runs x k rows. Those rows are added per (run, cluster) on the driver when partitions x
+runs x k is small (checked before the loop), and by a Spark aggregate otherwise; either way
+the driver forms the next centroids from per-cluster totals. Distances computed with JVM
+expressions were measured first: unrolled literals recompile a huge expression every step
+and higher-order array functions are interpreted, both several times slower.
 """
 
 from __future__ import annotations
