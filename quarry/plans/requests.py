@@ -182,6 +182,26 @@ def complaint_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("hours").alias("max_hours"))
 
 
+PERCENTILE_ACCURACY = 10_000
+
+
+def complaint_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of hours to close per complaint type, each
+    request once in its latest version.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per group, so no group's values
+    are gathered in one place; with accuracy 10,000 the returned value's rank is within
+    0.01% of the group's size from the exact one.
+    """
+    latest = latest_requests(service_requests(spark, data_dir))
+    hours = F.timestamp_diff("SECOND", request_time("created_date"), request_time("closed_date")) / 3600.0
+    closed = latest.select("complaint_type", hours.alias("hours")).filter(F.col("hours") >= 0)
+    q = F.percentile_approx("hours", [0.5, 0.9], PERCENTILE_ACCURACY)
+    return (closed.groupBy("complaint_type").agg(F.count(F.lit(1)).alias("closed_requests"), q.alias("_q"))
+            .select("complaint_type", "closed_requests", F.col("_q")[0].alias("median_hours"),
+                    F.col("_q")[1].alias("p90_hours")))
+
+
 def borough_monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per borough and month of creation ("YYYY-MM"), each request once in its latest
     version; null borough and unparseable creation times are groups of their own."""

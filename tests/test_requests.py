@@ -139,3 +139,24 @@ def test_request_time_parsing(spark):
     got = [r[0] for r in df.select(request_time("t")).collect()]
     assert got == [dt.datetime(2016, 1, 8, 13, 8, 5), dt.datetime(2020, 12, 31, 0, 0), dt.datetime(2020, 12, 31, 12, 30),
                    None, None, None, None, None, None]
+
+
+def test_resolution_percentiles_close_to_exact(spark, sf001):
+    import math
+    got = {r[0]: r[1:] for r in rows_of(rq.complaint_resolution_percentiles(spark, sf001))}
+    exact_sql = f"""
+        SELECT complaint_type, list(hours ORDER BY hours) FROM (
+          SELECT complaint_type,
+                 (epoch(try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p'))
+                  - epoch(try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p'))) / 3600.0 AS hours
+          FROM ({rq.LATEST_REQUESTS_SQL})) WHERE hours >= 0 GROUP BY complaint_type"""
+    exact = {k: v for k, v in oracle(sf001, exact_sql)}
+    assert set(got) == set(exact)
+    for key, values in exact.items():
+        n, med, p90 = got[key]
+        assert n == len(values)
+        for q, value in ((0.5, med), (0.9, p90)):
+            slack = max(1, math.ceil(n / rq.PERCENTILE_ACCURACY))
+            target = max(0, math.ceil(q * n) - 1)
+            low, high = values[max(0, target - slack)], values[min(n - 1, target + slack)]
+            assert low - 1e-9 <= value <= high + 1e-9
