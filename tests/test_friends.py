@@ -110,3 +110,19 @@ def test_lines_written_in_user_order(spark, sf001, tmp_path):
     expected = [line for _, line in sorted(rows_of(lines))]
     assert written == expected
     assert all("\t" in w for w in written)
+
+
+def test_hub_list_spanning_several_sub_lists(spark):
+    import itertools
+    from collections import Counter
+    # Made-up graph for the test: one hub listing 600 users, plus a user spread over many lines.
+    lines = [(1, ",".join(str(i) for i in range(100, 700)))]
+    lines += [(2, ",".join(str(i) for i in range(k, k + 5))) for k in range(100, 400, 5)]
+    lines += [(3, "100,101"), (4, "")]
+    accepted, _ = g.parse_lines(spark.createDataFrame(lines, "user_id bigint, friends string"))
+    got = dict(((a, b), n) for a, b, n in rows_of(g.mutual_counts(g.links(accepted))))
+    lists = {}
+    for u, text in lines:
+        lists.setdefault(u, set()).update(int(x) for x in text.split(",") if x)
+    expected = Counter(p for fs in lists.values() for p in itertools.combinations(sorted(fs), 2))
+    assert got == dict(expected)
