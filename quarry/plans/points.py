@@ -90,8 +90,8 @@ def _costs(spark: SparkSession, data_dir: str, metric: str, out_dir: str | None)
     trace = _trace(spark, runs).select("seed_set", "iteration", "cost")
     out = out_dir or fresh_dir(spark, f"kmeans_costs_{metric.lower()}")
     for r in runs:
-        write_lines(trace.filter(F.col("seed_set") == r.seed_set).coalesce(1), F.col("cost").cast("string"),
-                    f"{out}/{r.seed_set}", [F.col("iteration")])
+        write_lines(trace.filter(F.col("seed_set") == r.seed_set), F.col("cost").cast("string"),
+                    f"{out}/{r.seed_set}", [F.col("iteration")], files=1)
     return trace
 
 

@@ -24,13 +24,19 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_lines(df: DataFrame, line: Column, path: str, order: Sequence[Column] = ()) -> None:
+def write_lines(df: DataFrame, line: Column, path: str, order: Sequence[Column] = (),
+                files: int | None = None) -> None:
     """Write one text line per row. With ``order`` the part files, read in name order, hold
-    the lines in that order: the global sort range-partitions, so no single task sorts all."""
+    the lines in that order: the global sort range-partitions, so no single task sorts all.
+    ``files`` merges the sorted partitions into at most that many files, keeping the order;
+    use it only for outputs known to be small."""
     out = df.withColumn("_line", line)
     if order:
         out = out.orderBy(*order)
-    out.select(F.col("_line").alias("value")).write.text(path)
+    out = out.select(F.col("_line").alias("value"))
+    if files is not None:
+        out = out.coalesce(files)
+    out.write.text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
