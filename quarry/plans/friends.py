@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
-from quarry.session import fresh_dir
+from quarry.session import checkpoint_frame, fresh_dir
 from quarry.sources.files import write_lines
 from quarry.sources.tables import friend_lists
 
@@ -55,8 +55,12 @@ def recommendations_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_friend_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``user<TAB>id,id`` lines in user order and return (user_id, line)."""
-    lines = g.recommendation_lines(g.recommend(accepted_lines(spark, data_dir), TOP_N))
+    """Write ``user<TAB>id,id`` lines in user order and return (user_id, line).
+
+    The lines are checkpointed first: the ordered write samples its input for range bounds
+    and then reads it again, which would otherwise run the recommendation twice.
+    """
+    lines = checkpoint_frame(g.recommendation_lines(g.recommend(accepted_lines(spark, data_dir), TOP_N)))
     out = out_dir or fresh_dir(spark, "friend_recommendations")
     write_lines(lines, F.col("line"), out, [F.col("user_id")])
     written = spark.read.text(out)
