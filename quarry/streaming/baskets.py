@@ -14,7 +14,7 @@ SESSION_FILES = "browse_sessions.parquet"
 
 
 def stream_item_counts(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                       file_glob: str = SESSION_FILES, max_files: int = 1) -> DataFrame:
+                       file_glob: str = SESSION_FILES, max_files: int = 100) -> DataFrame:
     """Number of sessions holding each item, kept in the state store and upserted after each
     batch. A session counts an item once however often the line repeats it."""
     items = (file_stream(spark, folder, file_glob, max_files)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quarry.sources import snapshots
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, file_glob: str, max_files: int = 100) -> DataFrame:
     """Parquet files of ``folder`` matching ``file_glob`` as a stream, ``max_files`` per batch.
 
     The schema is taken from the files present; new files appearing later are picked up by

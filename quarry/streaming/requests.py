@@ -15,7 +15,7 @@ REQUEST_FILES = "service_requests.parquet"
 
 
 def stream_complaint_counts(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                            file_glob: str = REQUEST_FILES, max_files: int = 1) -> DataFrame:
+                            file_glob: str = REQUEST_FILES, max_files: int = 100) -> DataFrame:
     """Running requests per complaint type (null a group), kept in the streaming state store.
 
     After each batch the updated counts replace their rows in ``table``. Returns the table.
@@ -29,7 +29,7 @@ def stream_complaint_counts(spark: SparkSession, folder: str, table: str, checkp
 
 
 def stream_top_complaint_per_borough(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                                     file_glob: str = REQUEST_FILES, max_files: int = 1) -> DataFrame:
+                                     file_glob: str = REQUEST_FILES, max_files: int = 100) -> DataFrame:
     """Most frequent complaint type per borough, updated after every batch.
 
     (borough, complaint_type) counts live in the state store; each batch upserts the changed
@@ -50,7 +50,7 @@ def stream_top_complaint_per_borough(spark: SparkSession, folder: str, table: st
 
 
 def stream_request_upsert(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                          file_glob: str = REQUEST_FILES, max_files: int = 1) -> DataFrame:
+                          file_glob: str = REQUEST_FILES, max_files: int = 100) -> DataFrame:
     """Merge each batch of request rows into ``table`` by unique key, keeping the newest
     version; arrival order never decides, so the table equals the batch upsert's."""
     rows = file_stream(spark, folder, file_glob, max_files).select(*LATEST_COLUMNS)

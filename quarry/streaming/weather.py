@@ -47,7 +47,7 @@ def means_from_sums(table: DataFrame, keys: list[str], with_count: bool = True)
 
 
 def stream_daily_means(spark: SparkSession, folder: str, table: str, late_table: str, checkpoint: str,
-                       file_glob: str = READING_FILES, max_files: int = 1) -> DataFrame:
+                       file_glob: str = READING_FILES, max_files: int = 100) -> DataFrame:
     """Run the stream to the end of the available files; return (city, date, means, readings).
 
     Late readings go to ``late_table``, one version per batch (``snapshots.read_all``).

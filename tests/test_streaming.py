@@ -36,31 +36,31 @@ def _stream_folder(spark, data_dir, name, tmp_path, parts=3):
 def test_complaint_counts_multi_batch_and_restart(spark, sf001, tmp_path):
     folder = _stream_folder(spark, sf001, "service_requests", tmp_path, parts=3)
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
-    got = sr.stream_complaint_counts(spark, folder, table, ck, file_glob="service_requests-*.parquet")
+    got = sr.stream_complaint_counts(spark, folder, table, ck, file_glob="service_requests-*.parquet", max_files=1)
     expected = oracle(sf001, rq.COMPLAINT_TYPE_COUNTS_SQL)
     assert_same_rows(rows_of(got), expected)
-    again = sr.stream_complaint_counts(spark, folder, table, ck, file_glob="service_requests-*.parquet")
+    again = sr.stream_complaint_counts(spark, folder, table, ck, file_glob="service_requests-*.parquet", max_files=1)
     assert_same_rows(rows_of(again), expected)
 
 
 def test_top_per_borough_stream(spark, sf001, tmp_path):
     folder = _stream_folder(spark, sf001, "service_requests", tmp_path, parts=2)
     got = sr.stream_top_complaint_per_borough(spark, folder, str(tmp_path / "t"), str(tmp_path / "ck"),
-                                              file_glob="service_requests-*.parquet")
+                                              file_glob="service_requests-*.parquet", max_files=1)
     assert_same_rows(rows_of(got), oracle(sf001, rq.TOP_COMPLAINT_PER_BOROUGH_SQL))
 
 
 def test_request_upsert_stream(spark, odd_dir, tmp_path):
     folder = _stream_folder(spark, odd_dir, "service_requests", tmp_path, parts=3)
     got = sr.stream_request_upsert(spark, folder, str(tmp_path / "t"), str(tmp_path / "ck"),
-                                   file_glob="service_requests-*.parquet")
+                                   file_glob="service_requests-*.parquet", max_files=1)
     assert_same_rows(rows_of(got), oracle(odd_dir, rq.LATEST_REQUESTS_SQL))
 
 
 def test_item_counts_stream(spark, odd_dir, tmp_path):
     folder = _stream_folder(spark, odd_dir, "browse_sessions", tmp_path, parts=3)
     got = sb.stream_item_counts(spark, folder, str(tmp_path / "t"), str(tmp_path / "ck"),
-                                file_glob="browse_sessions-*.parquet")
+                                file_glob="browse_sessions-*.parquet", max_files=1)
     expected = oracle(odd_dir, bk.ITEM_SESSION_COUNTS_SQL)
     assert_same_rows(rows_of(got), expected)
 
@@ -72,7 +72,7 @@ def test_daily_means_stream_with_late_side_table(spark, odd_dir, tmp_path):
     folder = _stream_folder(spark, odd_dir, "weather_readings", tmp_path, parts=3)
     late = str(tmp_path / "late")
     got = sw.stream_daily_means(spark, folder, str(tmp_path / "t"), late, str(tmp_path / "ck"),
-                                file_glob="weather_readings-*.parquet")
+                                file_glob="weather_readings-*.parquet", max_files=1)
     assert_same_rows(rows_of(got), oracle(odd_dir, STREAM_MEANS_SQL))
     from quarry.sources import snapshots
     late_rows = snapshots.read_all(spark, late).count()
