@@ -129,6 +129,8 @@ def test_random_init_labels_every_point(spark, sf001):
     got = pt.kmeans_random_init_points(spark, sf001)
     assert got.count() == pt.valid_points(spark, sf001).count()
     assert {r[0] for r in got.select("cluster_id").distinct().collect()} <= set(range(pt.RANDOM_INIT_K))
+    again = pt.kmeans_random_init_points(spark, sf001)
+    assert sorted(rows_of(got)) == sorted(rows_of(again))
 
 
 def test_quarantine_reasons(spark):
