@@ -20,6 +20,7 @@ SPOT_CHECK_USERS = [1000 + 7 * i for i in range(20)]
 
 
 def accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friend lines whose pieces are all integers, as (user_id, ids)."""
     accepted, _ = g.parse_lines(friend_lists(spark, data_dir))
     return accepted
 
@@ -32,19 +33,23 @@ def parse_friend_lists(spark: SparkSession, data_dir: str, quarantine_dir: str |
 
 
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is friends with whom: undirected pairs (a < b), either side listing the other."""
     return g.friend_edges(g.links(accepted_lines(spark, data_dir)))
 
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of users, how many users list both of them."""
     return g.mutual_counts(g.links(accepted_lines(spark, data_dir)))
 
 
 def friend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-friend sharing at least one friend with a user, with the count, both ways."""
     link_rows = g.links(accepted_lines(spark, data_dir))
     return g.candidates(g.mutual_counts(link_rows), g.friend_edges(link_rows))
 
 
 def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the ten non-friends sharing the most friends (ties by smaller id)."""
     return g.recommend(accepted_lines(spark, data_dir), TOP_N)
 
 

@@ -28,6 +28,7 @@ _TRAINED: dict[tuple, list[km.Run]] = {}
 
 
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points holding exactly 58 finite values."""
     accepted, _ = km.validate_points(kmeans_points(spark, data_dir).select("point_id", "features"), DIMS)
     return accepted
 

@@ -28,14 +28,17 @@ DAY_FEATURES = ["day_of_year", "temperature", "humidity", "pressure", "wind_spee
 
 
 def daily_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every measure per city and calendar day."""
     return wx.daily_means(weather_readings(spark, data_dir))
 
 
 def day_of_year_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical temperature, humidity and wind per city and day of year (mean of daily means)."""
     return wx.day_of_year_normals(wx.daily_means(weather_readings(spark, data_dir)))
 
 
 def comfort_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normal row: which measures are comfortable, and how many of the 21 rows around are."""
     normals = wx.day_of_year_normals(wx.daily_means(weather_readings(spark, data_dir)))
     return wx.comfort_window_sums(normals, COMFORT_DAYS)
 

@@ -26,5 +26,6 @@ def stream_item_counts(spark: SparkSession, folder: str, table: str, checkpoint:
 
 
 def streaming_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running number of sessions holding each item over the session stream."""
     work = fresh_dir(spark, "streaming_item_counts")
     return stream_item_counts(spark, data_dir, f"{work}/table", f"{work}/checkpoint")

@@ -60,15 +60,18 @@ def stream_request_upsert(spark: SparkSession, folder: str, table: str, checkpoi
 
 
 def streaming_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running requests per complaint type over the request files read as a stream."""
     work = fresh_dir(spark, "streaming_complaint_counts")
     return stream_complaint_counts(spark, data_dir, f"{work}/table", f"{work}/checkpoint")
 
 
 def streaming_top_complaint_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent complaint type per borough, kept current over the request stream."""
     work = fresh_dir(spark, "streaming_top_complaint_per_borough")
     return stream_top_complaint_per_borough(spark, data_dir, f"{work}/table", f"{work}/checkpoint")
 
 
 def streaming_request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request table kept at each request's newest version as the export streams in."""
     work = fresh_dir(spark, "streaming_request_upsert")
     return stream_request_upsert(spark, data_dir, f"{work}/table", f"{work}/checkpoint")

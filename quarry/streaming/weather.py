@@ -72,6 +72,7 @@ def stream_daily_means(spark: SparkSession, folder: str, table: str, late_table:
 
 
 def streaming_daily_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means per city and date over the reading stream, late readings set aside."""
     work = fresh_dir(spark, "streaming_daily_weather_means")
     return stream_daily_means(spark, data_dir, f"{work}/table", f"{work}/late", f"{work}/checkpoint")
 
