@@ -108,6 +108,17 @@ def top_candidates(scored: DataFrame, n: int) -> DataFrame:
                     lambda s: s["candidate_id"]).alias("recommendations"))
 
 
+def top_candidates_scored(scored: DataFrame, n: int) -> DataFrame:
+    """(user_id, recommendations) with each entry a struct(candidate_id, mutual), ranked as
+    ``top_candidates`` ranks them."""
+    w = Window.partitionBy("user_id").orderBy(F.col("mutual").desc(), F.col("candidate_id").asc())
+    best = scored.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
+    entries = F.sort_array(F.collect_list(F.struct("_r", "candidate_id", "mutual")))
+    return best.groupBy("user_id").agg(
+        F.transform(entries, lambda e: F.struct(e["candidate_id"].alias("candidate_id"),
+                                                e["mutual"].alias("mutual"))).alias("recommendations"))
+
+
 def complete_users(recommendations: DataFrame, users: DataFrame) -> DataFrame:
     """Every user with a line (an empty list when there is no candidate), plus users seen only
     inside lists who have a candidate: a full outer join on the user."""

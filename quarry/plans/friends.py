@@ -53,6 +53,14 @@ def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.recommend(accepted_lines(spark, data_dir), TOP_N)
 
 
+def friend_recommendations_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-ten recommendations of every user who has one, with each candidate's number
+    of shared friends beside its id."""
+    link_rows = g.links(accepted_lines(spark, data_dir))
+    scored = g.candidates(g.mutual_counts(link_rows), g.friend_edges(link_rows))
+    return g.top_candidates_scored(scored, TOP_N)
+
+
 def recommendations_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations of the spot-check users only, computed from their neighbourhoods."""
     users = spark.createDataFrame([(u,) for u in SPOT_CHECK_USERS], "user_id bigint")
@@ -128,6 +136,13 @@ SELECT * FROM ({RECOMMEND_FRIENDS_SQL})
 WHERE user_id IN ({", ".join(str(u) for u in SPOT_CHECK_USERS)})
 """
 
+FRIEND_RECOMMENDATIONS_WITH_SCORES_SQL = f"""
+WITH c AS ({FRIEND_CANDIDATES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mutual DESC, candidate_id) AS rn FROM c)
+SELECT user_id, list({{'candidate_id': candidate_id, 'mutual': mutual}} ORDER BY rn) AS recommendations
+FROM r WHERE rn <= {TOP_N} GROUP BY user_id
+"""
+
 WRITE_FRIEND_RECOMMENDATIONS_SQL = f"""
 SELECT user_id, CAST(user_id AS VARCHAR) || chr(9) || array_to_string(recommendations, ',') AS line
 FROM ({RECOMMEND_FRIENDS_SQL})

@@ -21,6 +21,8 @@ def oracle(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         return round(v, 6) if math.isfinite(v) else v
     if isinstance(v, (list, tuple)):
@@ -29,6 +31,9 @@ def _norm(v):
 
 
 def _plain(v):
+    """Lists, Spark rows and DuckDB structs (dicts, in field order) become plain tuples."""
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_plain(x) for x in v)
     return v
