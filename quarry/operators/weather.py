@@ -125,3 +125,29 @@ def city_year_readings(readings: DataFrame, city: str, year: int, ts: str = "dat
     start = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     end = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     return readings.filter((F.col("city") == city) & (F.col(ts) >= start) & (F.col(ts) < end))
+
+
+def comfort_windows_by_length(normals: DataFrame, lengths: Sequence[int], year: int = 2021,
+                              keys: Sequence[str] = ("city",),
+                              bounds: Mapping[str, tuple[float, float]] = COMFORT_BOUNDS) -> DataFrame:
+    """``comfort_windows`` for several window lengths at once: (keys..., days, start_date).
+
+    All frames share one partitioning and order, so Spark sorts each key's normals once and
+    evaluates every frame over that sort; each row then emits one start per length it centres.
+    """
+    keys = list(keys)
+    flagged = comfort_flags(normals, bounds)
+    inside = [F.coalesce(F.col(FLAG_NAMES[m]) == 1, F.lit(False)) for m in bounds]
+    all_ok = inside[0]
+    for flag in inside[1:]:
+        all_ok = all_ok & flag
+    cols = []
+    for days in lengths:
+        w = centered_window(days, keys)
+        lo, _ = frame_bounds(days)
+        centre = (F.count(F.lit(1)).over(w) == days) & (F.sum(all_ok.cast("int")).over(w) == days)
+        cols.append(F.when(centre, F.struct(F.lit(days).alias("days"),
+                                            start_of_window(year, "day_of_year", lo).alias("start_date"))))
+    starts = flagged.select(*keys, F.array(*cols).alias("_starts"))
+    return (starts.select(*keys, F.explode("_starts").alias("_s")).filter(F.col("_s").isNotNull())
+            .select(*keys, F.col("_s.days").alias("days"), F.col("_s.start_date").alias("start_date")))

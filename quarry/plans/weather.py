@@ -52,6 +52,15 @@ def comfort_windows(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_csv(spark, out, "city string, start_date date")
 
 
+COMFORT_LENGTHS = [7, 14, 21]
+
+
+def comfort_windows_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start dates of comfortable stretches of 7, 14 and 21 normal days, in one pass."""
+    normals = wx.day_of_year_normals(wx.daily_means(weather_readings(spark, data_dir)))
+    return wx.comfort_windows_by_length(normals, COMFORT_LENGTHS, TARGET_YEAR)
+
+
 def clean_daily_weather_means(spark: SparkSession, data_dir: str, readings_dir: str | None = None) -> DataFrame:
     """Daily means after keeping one reading per instant (latest arrival, corrections applied).
 

@@ -129,3 +129,11 @@ def test_grouped_clusters_small_groups(spark):
     got = sorted(rows_of(grouped_day_clusters(df, ["g"], k=5, seed=1)))
     assert [r[:2] for r in got] == [("a", 1), ("a", 2), ("b", 1)]
     assert got[0][2] != got[1][2]
+
+
+def test_windows_by_length_equal_single_lengths(spark, odd_dir):
+    normals = wx.day_of_year_normals(wx.daily_means(spark.read.parquet(f"{odd_dir}/weather_readings.parquet")))
+    got = sorted(rows_of(wx.comfort_windows_by_length(normals, [2, 7, 21], 2021)))
+    expected = sorted((r.city, days, r.start_date) for days in (2, 7, 21)
+                      for r in wx.comfort_windows(normals, days, 2021).collect())
+    assert got == expected and expected
