@@ -143,15 +143,16 @@ def merge_request_updates(spark: SparkSession, data_dir: str, table: str | None
 
 
 def database_request_counts(spark: SparkSession, data_dir: str, url: str = EMBEDDED_DATABASE_URL,
-                            table: str = DATABASE_TABLE) -> DataFrame:
+                            table: str = DATABASE_TABLE, key_digits: int = 1) -> DataFrame:
     """Top complaint types answered from a database table that the request rows replace.
 
     The load drops and recreates the table and inserts every row (empty text as null); the
-    table is read back in eleven parallel partitions split by the key's last character, and
-    the counting runs on Spark.
+    table is read back in 10^key_digits + 1 parallel partitions split by the key's last
+    characters (11 by default; 3 digits give 1,001 reads for a large table), and the
+    counting runs on Spark.
     """
     jdbc.replace_table(null_if_empty(service_requests(spark, data_dir)), url, table)
-    back = jdbc.read_partitioned(spark, url, table, jdbc.last_character_predicates("unique_key"))
+    back = jdbc.read_partitioned(spark, url, table, jdbc.last_character_predicates("unique_key", key_digits))
     return fq.top_k(fq.value_counts(back, "complaint_type"), "complaint_type", 10)
 
 

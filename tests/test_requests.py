@@ -160,3 +160,19 @@ def test_resolution_percentiles_close_to_exact(spark, sf001):
             target = max(0, math.ceil(q * n) - 1)
             low, high = values[max(0, target - slack)], values[min(n - 1, target + slack)]
             assert low - 1e-9 <= value <= high + 1e-9
+
+
+def test_database_read_with_two_digit_partitions(spark, odd_dir):
+    got = rq.database_request_counts(spark, odd_dir, key_digits=2)
+    assert_same_rows(rows_of(got), oracle(odd_dir, rq.DATABASE_REQUEST_COUNTS_SQL))
+
+
+def test_last_character_predicates_cover_every_key(spark):
+    from quarry.sources.jdbc import last_character_predicates
+    preds = last_character_predicates("k", 2)
+    assert len(preds) == 101
+    keys = ["17", "7", "", None, "ab", "1x", "300"]
+    url = "jdbc:derby:memory:predicates;create=true"
+    spark.createDataFrame([(k,) for k in keys], "k string").write.jdbc(url, "KEYS", mode="overwrite")
+    back = spark.read.jdbc(url, "KEYS", predicates=preds)
+    assert sorted(rows_of(back), key=str) == sorted([(k,) for k in keys], key=str)
