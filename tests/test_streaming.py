@@ -100,3 +100,39 @@ def test_upsert_daily_means_in_other_time_zone(spark, sf0001, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(rows, oracle(sf0001, wp.DAILY_WEATHER_MEANS_SQL))
+
+
+def _two_then_three(spark, data_dir, name, tmp_path, run, check):
+    source = _stream_folder(spark, data_dir, name, tmp_path, parts=3)
+    names = sorted(f for f in os.listdir(source) if f.endswith(".parquet"))
+    live = tmp_path / "live"
+    live.mkdir()
+    for f in names[:2]:
+        os.link(os.path.join(source, f), live / f)
+    run(str(live))
+    os.link(os.path.join(source, names[2]), live / names[2])
+    check(run(str(live)))
+
+
+def test_top_per_borough_restart(spark, odd_dir, tmp_path):
+    table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
+
+    def run(folder):
+        return sr.stream_top_complaint_per_borough(spark, folder, table, ck, "service_requests-*.parquet", 1)
+
+    _two_then_three(spark, odd_dir, "service_requests", tmp_path, run,
+                    lambda df: assert_same_rows(rows_of(df), oracle(odd_dir, rq.TOP_COMPLAINT_PER_BOROUGH_SQL)))
+
+
+def test_daily_means_restart(spark, odd_dir, tmp_path):
+    from quarry.sources import snapshots
+    table, late, ck = str(tmp_path / "t"), str(tmp_path / "late"), str(tmp_path / "ck")
+
+    def run(folder):
+        return sw.stream_daily_means(spark, folder, table, late, ck, "weather_readings-*.parquet", 1)
+
+    _two_then_three(spark, odd_dir, "weather_readings", tmp_path, run,
+                    lambda df: assert_same_rows(rows_of(df), oracle(odd_dir, wp.ACCEPTED_DAILY_MEANS_SQL)))
+    expected_late = oracle(odd_dir, "SELECT count(*) FROM weather_readings "
+                                    "WHERE NOT (received_at < CAST(CAST(datetime AS DATE) + 4 AS TIMESTAMP))")[0][0]
+    assert snapshots.read_all(spark, late).count() == expected_late
