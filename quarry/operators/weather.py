@@ -46,6 +46,17 @@ def daily_means(readings: DataFrame, keys: Sequence[str] = ("city",), ts: str =
             .agg(*[F.avg(finite_or_null(m)).alias(m) for m in measures]))
 
 
+def monthly_normals(readings: DataFrame, keys: Sequence[str] = ("city",), ts: str = "datetime",
+                    measures: Sequence[str] = NORMAL_MEASURES) -> DataFrame:
+    """Mean over years of each calendar month's mean, per key and month (1-12): every year
+    weighs the same, as for the day-of-year normals."""
+    keys = list(keys)
+    monthly = (readings.select(*keys, F.year(ts).cast("int").alias("year"), F.month(ts).cast("int").alias("month"),
+                               *[finite_or_null(m).alias(m) for m in measures])
+               .groupBy(*keys, "year", "month").agg(*[F.avg(m).alias(m) for m in measures]))
+    return monthly.groupBy(*keys, "month").agg(*[F.avg(m).alias(m) for m in measures])
+
+
 def day_of_year_normals(daily: DataFrame, keys: Sequence[str] = ("city",),
                         measures: Sequence[str] = NORMAL_MEASURES) -> DataFrame:
     """Mean over years of the daily means, per key and day of year."""

@@ -37,6 +37,12 @@ def day_of_year_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.day_of_year_normals(wx.daily_means(weather_readings(spark, data_dir)))
 
 
+def weather_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical temperature, humidity and wind per city and calendar month (mean of monthly
+    means over years)."""
+    return wx.monthly_normals(weather_readings(spark, data_dir))
+
+
 def comfort_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normal row: which measures are comfortable, and how many of the 21 rows around are."""
     normals = wx.day_of_year_normals(wx.daily_means(weather_readings(spark, data_dir)))
@@ -122,6 +128,17 @@ SELECT city, day_of_year, avg(temperature) AS temperature, avg(humidity) AS humi
 FROM ({DAILY_WEATHER_MEANS_SQL}) GROUP BY 1, 2
 """
 
+WEATHER_MONTHLY_NORMALS_SQL = """
+SELECT city, month, avg(temperature) AS temperature, avg(humidity) AS humidity, avg(wind_speed) AS wind_speed
+FROM (
+  SELECT city, CAST(year(datetime) AS INTEGER) AS year, CAST(month(datetime) AS INTEGER) AS month,
+         avg(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END) AS temperature,
+         avg(CASE WHEN isnan(humidity) THEN NULL ELSE humidity END) AS humidity,
+         avg(CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END) AS wind_speed
+  FROM weather_readings GROUP BY 1, 2, 3)
+GROUP BY 1, 2
+"""
+
 _FLAGS = f"""
 SELECT city, day_of_year,
        CAST(temperature > 290 AND temperature < 300 AS INTEGER) AS temperature_ok,

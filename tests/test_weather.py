@@ -21,6 +21,7 @@ CASES = [
     (wp.comfort_windows, wp.COMFORT_WINDOWS_SQL),
     (wp.clean_daily_weather_means, wp.CLEAN_DAILY_WEATHER_MEANS_SQL),
     (wp.scaled_daily_features, wp.SCALED_DAILY_FEATURES_SQL),
+    (wp.weather_monthly_normals, wp.WEATHER_MONTHLY_NORMALS_SQL),
 ]
 
 
