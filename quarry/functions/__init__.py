@@ -1,0 +1 @@
+"""Column expressions: tokens, request times, calendar parts, and pair/triple generators."""

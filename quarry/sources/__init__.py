@@ -1,0 +1 @@
+"""Readers, writers and table helpers: Parquet tables, CSV and text lines, JDBC, versioned tables."""
