@@ -31,6 +31,13 @@ from quarry.session import checkpoint_frame
 DEFAULT_BLOCK = 256
 
 
+def _spread_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count. Repartitioning to an explicit count keeps
+    adaptive execution from merging the (small) block rows back into a few tasks before they
+    expand into many pairs."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _spread(df: DataFrame, big: F.Column, *keys: str) -> DataFrame:
     """Rows where ``big`` holds are hash-repartitioned on ``keys``; the rest stay in place.
 
@@ -38,7 +45,7 @@ def _spread(df: DataFrame, big: F.Column, *keys: str) -> DataFrame:
     has no list identifier, and a retried task sees the same placement.
     """
     small_rows = df.filter(~big)
-    big_rows = df.filter(big).repartition(F.xxhash64(*[F.col(k) for k in keys]))
+    big_rows = df.filter(big).repartition(_spread_partitions(df), F.xxhash64(*[F.col(k) for k in keys]))
     return small_rows.unionByName(big_rows)
 
 
@@ -81,21 +88,17 @@ def sorted_triples(df: DataFrame, col: str, keep: Sequence[str] = (), spread_ove
     return second.select(*keep, a, b, F.explode(tail).alias(c))
 
 
-def _pairs_within(df: DataFrame, keep: Sequence[str], xs: str, a: str, b: str) -> DataFrame:
-    first = df.select(*keep, xs, F.posexplode(xs).alias("_i", a))
-    return first.select(*keep, a, F.explode(F.slice(xs, F.col("_i") + 2, F.size(xs))).alias(b))
-
-
 def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
                   a: str = "a", b: str = "b", distinct_rows: bool = False) -> DataFrame:
     """Every pair a < b of distinct items that share a group, from (group, item) rows.
 
     Group sizes come from a partial aggregate. A group of n items is hashed into
     ceil(n / block) sub-lists, each collected as one short sorted array, and the sub-lists
-    are checkpointed once. Pairs inside a sub-list are expanded in place; pairs across two
-    sub-lists of a large group are matched by an equi-join on (group, i, j) for i < j, so
-    each sub-list pair meets in its own task and a hot group is spread over many. Pass
-    ``distinct_rows`` when (group, item) rows are already unique to skip the deduplication.
+    are checkpointed once. Block rows are then formed: one per sub-list (its inner pairs) and
+    one per pair of sub-lists i < j of a large group, matched by an equi-join on
+    (group, i, j) that holds exactly one row per side. The block rows are spread over an
+    explicit number of partitions before they expand, so a hot group's pairs are produced by
+    many tasks. Pass ``distinct_rows`` when (group, item) rows are already unique.
     """
     items = df.select(group, item) if distinct_rows else df.select(group, item).distinct()
     sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
@@ -105,7 +108,8 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
               .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
     subs = checkpoint_frame(
         tagged.groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs")))
-    within = _pairs_within(subs, [group], "_xs", a, b)
+    inner = subs.select(group, F.col("_sub").alias("_i"), F.col("_sub").alias("_j"),
+                        F.col("_xs").alias("_l"), F.lit(None).cast(subs.schema["_xs"].dataType).alias("_r"))
     multi = subs.filter(F.col("_parts") > 1)
     # Sub-list i meets every later sub-list j: the left copy is keyed (i, j) for each j > i,
     # the right copy (i, j) for each i < j, so every join key holds exactly one row per side.
@@ -113,8 +117,10 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
     earlier = F.when(F.col("_sub") > 0, F.sequence(F.lit(0), F.col("_sub") - 1))
     left = multi.select(group, F.col("_sub").alias("_i"), F.explode(later).alias("_j"), F.col("_xs").alias("_l"))
     right = multi.select(group, F.explode(earlier).alias("_i"), F.col("_sub").alias("_j"), F.col("_xs").alias("_r"))
-    across = (left.join(right, [group, "_i", "_j"])
-              .select(group, F.explode("_l").alias("_x"), "_r")
-              .select(group, "_x", F.explode("_r").alias("_y"))
-              .select(group, F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b)))
-    return within.unionByName(across)
+    across = left.join(right, [group, "_i", "_j"]).select(group, "_i", "_j", "_l", "_r")
+    blocks = inner.unionByName(across).repartition(
+        _spread_partitions(subs), F.xxhash64(F.col(group), F.col("_i"), F.col("_j")))
+    first = blocks.select(group, "_i", "_j", "_l", "_r", F.posexplode("_l").alias("_p", "_x"))
+    partners = F.when(F.col("_r").isNull(), F.slice("_l", F.col("_p") + 2, F.size("_l"))).otherwise(F.col("_r"))
+    expanded = first.select(group, "_x", F.explode(partners).alias("_y"))
+    return expanded.select(group, F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b))
