@@ -25,6 +25,18 @@ def request_time(col: str | Column) -> Column:
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Wall-clock seconds from ``start`` to ``end`` (zone-free timestamps).
+
+    Built from calendar parts, so no session time zone (and no daylight-saving shift) enters
+    the difference, as it would through a cast to a zoned timestamp.
+    """
+    def second_of_day(c: Column) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return (F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 86400
+            + second_of_day(end) - second_of_day(start))
+
+
 def calendar_year(col: str | Column) -> Column:
     return F.year(col).cast("int")
 

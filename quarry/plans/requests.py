@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
 from quarry.operators.latest import LATEST_COLUMNS, latest_requests, merge_latest
-from quarry.functions.dates import request_time
+from quarry.functions.dates import request_time, seconds_between
 from quarry.operators.sketches import decode_key, encode_key, lossy_counts
 from quarry.session import fresh_dir
 from quarry.sources import jdbc, snapshots
@@ -176,7 +176,7 @@ def complaint_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     Requests whose times do not parse, or that close before they open, are left out.
     """
     latest = latest_requests(service_requests(spark, data_dir))
-    hours = F.timestamp_diff("SECOND", request_time("created_date"), request_time("closed_date")) / 3600.0
+    hours = seconds_between(request_time("created_date"), request_time("closed_date")) / 3600.0
     closed = latest.select("complaint_type", hours.alias("hours")).filter(F.col("hours") >= 0)
     return closed.groupBy("complaint_type").agg(
         F.count(F.lit(1)).alias("closed_requests"), F.avg("hours").alias("mean_hours"),
@@ -195,7 +195,7 @@ def complaint_resolution_percentiles(spark: SparkSession, data_dir: str) -> Data
     0.01% of the group's size from the exact one.
     """
     latest = latest_requests(service_requests(spark, data_dir))
-    hours = F.timestamp_diff("SECOND", request_time("created_date"), request_time("closed_date")) / 3600.0
+    hours = seconds_between(request_time("created_date"), request_time("closed_date")) / 3600.0
     closed = latest.select("complaint_type", hours.alias("hours")).filter(F.col("hours") >= 0)
     q = F.percentile_approx("hours", [0.5, 0.9], PERCENTILE_ACCURACY)
     return (closed.groupBy("complaint_type").agg(F.count(F.lit(1)).alias("closed_requests"), q.alias("_q"))

@@ -176,3 +176,16 @@ def test_last_character_predicates_cover_every_key(spark):
     spark.createDataFrame([(k,) for k in keys], "k string").write.jdbc(url, "KEYS", mode="overwrite")
     back = spark.read.jdbc(url, "KEYS", predicates=preds)
     assert sorted(rows_of(back), key=str) == sorted([(k,) for k in keys], key=str)
+
+
+def test_seconds_between_ignores_daylight_saving(spark):
+    from quarry.functions.dates import request_time, seconds_between
+    # Made-up times around the March 2016 change to summer time in New York.
+    df = spark.createDataFrame([("03/13/2016 01:30:00 AM", "03/13/2016 03:30:00 AM"),
+                                ("03/12/2016 11:00:00 PM", "03/14/2016 01:00:00 AM")], "a string, b string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(seconds_between(request_time("a"), request_time("b"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [7200, 26 * 3600]
