@@ -30,8 +30,9 @@ ANCHORS = 32
 ALONE = 31  # the most frequent tokens are classes of their own
 CLASSES = ALONE + ANCHORS + 1  # and all other words share the last
 BUCKETS = 1 << 13
-CHUNK = 1 << 14
+CHUNK = 1 << 12
 SLICES = 64
+TABLE_BITS = 20
 PARTS = ["_row", "_word", "_times", "_tokens", "_known", "_base", "_own"]
 
 
@@ -48,28 +49,44 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Vocabulary:
-    """The head words by hash, with counts and classes. Unlisted words have place -1."""
+    """The head words by hash, with counts and classes. Unlisted words have place -1.
+
+    Each word stands in one of two tables of ``1 << TABLE_BITS`` places, addressed by different bits of
+    its hash. The few that find both places taken by more frequent words are left out of the head.
+    """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, n_tokens: int, n_words: int):
-        by_hash = np.argsort(hashes)
-        self.hashes, self.counts = hashes[by_hash], counts[by_hash]
+        order = np.lexsort([hashes, -counts])
+        self.tables = np.full((2, 1 << TABLE_BITS), len(order), np.int32)
+        left = np.arange(len(order))
+        for table, slots in zip(self.tables, self._slots(hashes[order])):
+            _, first = np.unique(slots[left], return_index=True)
+            table[slots[left[first]]] = left[first]
+            left = np.delete(left, first)
+        listed = np.delete(np.arange(len(order)), left)
+        new = np.full(len(order) + 1, len(listed), np.int32)
+        new[listed] = np.arange(len(listed))
+        self.tables = new[self.tables]
+        self.hashes, self.counts = np.append(hashes[order][listed], np.uint64(0)), counts[order][listed]
         self.n_tokens, self.n_words = n_tokens, n_words
-        self.by_count = np.lexsort([self.hashes, -self.counts])
-        self.rank = np.empty(len(by_hash), np.int64)
-        self.rank[self.by_count] = np.arange(len(by_hash))
-        self.classes = np.where(self.rank < ALONE, self.rank, CLASSES - 1).astype(np.int64)
+        self.classes = np.where(np.arange(len(listed)) < ALONE, np.arange(len(listed)), CLASSES - 1)
+
+    @staticmethod
+    def _slots(stream: np.ndarray) -> list[np.ndarray]:
+        return [((stream >> np.uint64(shift)) & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64) for shift in (0, TABLE_BITS)]
 
     def places(self, stream: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.hashes, stream), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == stream, at, -1)
+        """The rank by frequency of each token, or -1."""
+        one, two = (table[slots] for table, slots in zip(self.tables, self._slots(stream)))
+        return np.where(self.hashes[one] == stream, one, np.where(self.hashes[two] == stream, two, -1))
 
     def group(self, after: np.ndarray) -> None:
         """Class the words up to rank GROUPED by the anchor that stands before them most beyond
         chance; ``after`` counts (rank of the word, rank of the anchor)."""
         share = (after + 0.05) / (after.sum(axis=0) + 1.0)
-        for rank in range(ALONE, min(GROUPED, len(self.by_count))):
+        for rank in range(ALONE, min(GROUPED, len(self.counts))):
             if after[rank].any():
-                self.classes[self.by_count[rank]] = ALONE + int(share[rank].argmax())
+                self.classes[rank] = ALONE + int(share[rank].argmax())
 
     def within(self) -> tuple[np.ndarray, float]:
         """log10 of each head word's share of its class, and of the divisor of the last class, which
@@ -101,17 +118,18 @@ def contexts(rows: np.ndarray, stream: np.ndarray, classes: np.ndarray) -> np.nd
 
 def class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The softmax over classes for each column of ``features``; the last row of ``weights`` is the bias."""
-    raw = weights[features[0]] + weights[-1]
+    raw = weights.take(features[0], axis=0)
+    raw += weights[-1]
     for f in features[1:]:
-        raw += weights[f]
-    np.exp(raw - raw.max(axis=1, keepdims=True), out=raw)
+        raw += weights.take(f, axis=0)
+    np.exp(raw, out=raw)  # trained weights are small enough for exp
     raw /= raw.sum(axis=1, keepdims=True)
     return raw
 
 
 def gradient(vocabulary: Vocabulary, weights: np.ndarray, blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """For each feature bucket, how often each class was seen and how often the model expected it."""
-    seen, expected = np.zeros(BUCKETS * CLASSES), np.zeros((BUCKETS, CLASSES))
+    seen, expected = np.zeros(BUCKETS * CLASSES), np.zeros((BUCKETS, CLASSES), np.float32)
     for data, offsets in blocks:
         rows, stream = tokens(data, offsets)
         at = vocabulary.places(stream)
@@ -123,9 +141,12 @@ def gradient(vocabulary: Vocabulary, weights: np.ndarray, blocks: Iterator[tuple
             some = features[:, first: first + CHUNK]
             chances = class_chances(weights, some)
             for f in some:
-                order = np.argsort(f, kind="stable")
-                starts = np.flatnonzero(np.diff(f[order], prepend=-1))
-                expected[f[order][starts]] += np.add.reduceat(chances[order], starts)
+                order = np.argsort(f.astype(np.uint16), kind="stable")  # a radix sort
+                ends = np.flatnonzero(np.diff(f[order], append=-1))
+                running = chances.take(order, axis=0)
+                running = np.add.accumulate(running, axis=0, out=running).take(ends, axis=0)
+                running[1:] -= running[:-1].copy()
+                expected[f[order][ends]] += running
     return np.hstack([seen.reshape(BUCKETS, CLASSES), expected])
 
 
@@ -193,9 +214,8 @@ def train(docs: DataFrame, counts: DataFrame, rounds: int = 4) -> tuple[Vocabula
         after = np.zeros(GROUPED * ANCHORS)
         for data, offsets in blocks:
             rows, stream = tokens(data, offsets)
-            at = shared.value.places(stream)
-            rank = np.where(at >= 0, shared.value.rank[at], GROUPED)
-            use = (rank[1:] < GROUPED) & (rank[:-1] < ANCHORS) & (rows[1:] == rows[:-1])
+            rank = shared.value.places(stream)
+            use = (rank[1:] >= 0) & (rank[1:] < GROUPED) & (rank[:-1] >= 0) & (rank[:-1] < ANCHORS) & (rows[1:] == rows[:-1])
             after += np.bincount(rank[1:][use] * ANCHORS + rank[:-1][use], minlength=len(after))
         return after.reshape(GROUPED, ANCHORS)
 
@@ -241,7 +261,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
             for first, last, data, offsets in text_blocks(batch.column("text")):
                 n = last - first
                 rows, stream = tokens(data, offsets)
-                if len(vocabulary.hashes):
+                if len(vocabulary.counts):
                     at = vocabulary.places(stream)
                     listed = at >= 0
                     classes = np.where(listed, vocabulary.classes[at], CLASSES - 1)
