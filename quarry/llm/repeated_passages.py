@@ -25,6 +25,7 @@ from quarry.sources.tables import read_table
 
 ANCHOR = 16
 LAST = np.iinfo(np.int64).max
+LOTS = 64  # parts of a range of anchors whose suffixes are sorted one after another, to hold fewer at once
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -133,6 +134,11 @@ def first_of_each(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[~late], order[late]
 
 
+def stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The given stretches of ``data``, one after another."""
+    return data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
 def pack(values: list[np.ndarray]) -> list[bytes]:
     return [np.ascontiguousarray(v).tobytes() for v in values]
 
@@ -146,7 +152,7 @@ def unpack(table: pa.Table, name: str, kind) -> np.ndarray:
 
 
 SHARED = {"shard": "long", "hashes": "binary"}
-AROUND = {"range": "long", "row": "binary", "doc": "binary", "start": "binary", "size": "binary", "text": "binary", "gone": "binary"}
+AROUND = {"range": "long", "row": "binary", "doc": "binary", "start": "binary", "size": "binary", "lot": "binary", "text": "binary", "gone": "binary"}
 GONE = {"shard": "long", "gone": "binary"}
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -155,7 +161,7 @@ def ddl(kinds: dict[str, str]) -> str:
     return ", ".join(f"`{k}` {v}" for k, v in kinds.items())
 
 
-def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 24) -> DataFrame:
+def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 23) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of each document once every byte is removed that
     a string of ``length`` bytes covers which also starts in a document with a smaller doc_id.
 
@@ -174,7 +180,7 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
     ranges = np.uint64(shards)
 
     def blocks(table: pa.Table):
-        for first, last, data, offsets in text_blocks(table.column("text")):
+        for first, last, data, offsets in text_blocks(table.column("text"), 1 << 20):
             yield first, last, data, offsets, *anchors(data, offsets, length)
 
     def listed(table: pa.Table) -> pa.Table:
@@ -210,38 +216,42 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
                 content = stretch_hash(running_hash(data), start, end)
                 pick, late = first_of_each(hashes, content, place - start, ids[first + own])
                 size = end - start
-                raw = data[np.repeat(start[pick] - np.cumsum(size[pick]) + size[pick], size[pick]) + np.arange(size[pick].sum())]
+                raw = stretches(data, start[pick], size[pick])
                 at = start - offsets[own]
                 gone = np.stack([rows[first + own[late]], at[late], at[late] + size[late]], axis=1).astype(np.int64)
                 target = (hashes[pick] % ranges).astype(np.int64)
+                lot = (hashes[pick] // ranges % np.uint64(LOTS)).astype(np.uint8)
                 of_byte = np.repeat(target, size[pick])
                 order = np.argsort(of_byte, kind="stable")
                 cuts = np.searchsorted(of_byte[order], np.arange(shards + 1))
                 for r in np.unique(target):
                     t = target == r
-                    parts.append((int(r), *pack([rows[first + own[pick]][t], ids[first + own[pick]][t], at[pick][t], size[pick][t],
+                    parts.append((int(r), *pack([rows[first + own[pick]][t], ids[first + own[pick]][t], at[pick][t], size[pick][t], lot[t],
                                                  raw[order[cuts[r]: cuts[r + 1]]]]), b""))
                 if len(gone):
-                    parts.append((int(rows[0] % shards), b"", b"", b"", b"", b"", gone.tobytes()))
+                    parts.append((int(rows[0] % shards), b"", b"", b"", b"", b"", b"", gone.tobytes()))
         return pa.table([pa.array([p[i] for p in parts], f.type) for i, f in enumerate(packed(AROUND))], schema=packed(AROUND))
 
     def judge(table: pa.Table) -> pa.Table:
         row, doc, start, size = (unpack(table, k, np.int64) for k in ("row", "doc", "start", "size"))
         data, gone = unpack(table, "text", np.uint8), [unpack(table, "gone", np.int64).reshape(-1, 3)]
-        if len(size):
-            ends = np.cumsum(size)
-            content = stretch_hash(running_hash(data), ends - size, ends)
-            pick, late = first_of_each(content, size, doc)
+        before, lots = np.cumsum(size) - size, unpack(table, "lot", np.uint8)
+        for lot in np.unique(lots):
+            some = np.flatnonzero(lots == lot)
+            raw = stretches(data, before[some], size[some])
+            ends = np.cumsum(size[some])
+            content = stretch_hash(running_hash(raw), ends - size[some], ends)
+            pick, late = first_of_each(content, size[some], doc[some])
+            late = some[late]
             gone.append(np.stack([row[late], start[late], start[late] + size[late]], axis=1))
-            if len(pick) > 1:
-                raw = data[np.repeat((ends - size)[pick] - np.cumsum(size[pick]) + size[pick], size[pick]) + np.arange(size[pick].sum())]
-                owner, at = repeated_strings(raw, size[pick], doc[pick], length)
-                order = np.lexsort([at, owner])
-                owner, at = owner[order], at[order]
-                new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-                last = np.append(new[1:], len(at))[: len(new)] - 1
-                who = pick[owner[new]]
-                gone.append(np.stack([row[who], start[who] + at[new], start[who] + at[last] + length], axis=1))
+            pick = some[pick]
+            owner, at = repeated_strings(stretches(data, before[pick], size[pick]), size[pick], doc[pick], length)
+            order = np.lexsort([at, owner])
+            owner, at = owner[order], at[order]
+            new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
+            last = np.append(new[1:], len(at))[: len(new)] - 1
+            who = pick[owner[new]]
+            gone.append(np.stack([row[who], start[who] + at[new], start[who] + at[last] + length], axis=1))
         found = np.concatenate(gone).astype(np.int64)
         home = found[:, 0] % shards
         order = np.argsort(home, kind="stable")
