@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import fresh_dir
@@ -12,12 +12,8 @@ from quarry.sources.tables import read_table
 
 SLICE_BITS = 51  # the leading 12 of a 63-bit position number a slice of an epoch
 
-#: A document's place in the tree. A domain is the name of a source without its number.
-LEVELS = {
-    "domain": F.regexp_extract("source", r"^([^0-9]*)", 1),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
-}
+#: A document's place in the tree, as SQL. A domain is the name of a source without its number.
+LEVELS = {"domain": "regexp_extract(source, '^([^0-9]*)', 1)", "lang": "lang", "source": "source"}
 
 TARGET_WEIGHTS = {"lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}}
 
@@ -58,7 +54,7 @@ def leaf_quotas(leaves: DataFrame, levels: list[str], weights: Mapping[str, Mapp
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], budget: float | None = None,
-                max_epochs: int = 4, seed: int = 5, levels: Mapping[str, Column] = LEVELS) -> DataFrame:
+                max_epochs: int = 4, seed: int = 5, levels: Mapping[str, str] = LEVELS) -> DataFrame:
     """Draw documents until each leaf of the tree ``levels`` holds its share of ``budget`` words.
 
     ``weights`` gives, by level, the weight of a value among its siblings; others weigh 1, and a
@@ -75,7 +71,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], bud
     names = [f"_{x}" for x in levels]
     kept = [c for c in docs.columns if c not in ("n_words", "epoch")]
     n_words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
-    docs = docs.withColumns({f"_{k}": F.coalesce(v.cast("string"), F.lit("")) for k, v in levels.items()}).withColumn("n_words", n_words)
+    docs = docs.withColumns({f"_{k}": F.coalesce(F.expr(v).cast("string"), F.lit("")) for k, v in levels.items()}).withColumn("n_words", n_words)
 
     def settle(df: DataFrame) -> DataFrame:
         """A row for each leaf, written so that Spark plans the joins with documents by its real size."""

@@ -167,8 +167,10 @@ def fit_selector(docs: DataFrame, sample: int = 4000, precision: float = 0.95) -
                                    pa.array([y[i] for i in keep], pa.int32())], names=["x", "y"])
 
     found = some.mapInArrow(examples, "x array<double>, y int").toPandas()
-    order = np.lexsort([found["x"].map(hash_row), found["y"]]) if len(found) else []
-    x = np.array(found["x"].tolist(), float).reshape(len(found), -1)
+    if not len(found):
+        return Selector(np.zeros((0, 1)), np.zeros(0), precision)
+    order = np.lexsort([found["x"].map(hash_row), found["y"]])
+    x = np.array(found["x"].tolist(), float)
     return Selector(x[order], found["y"].to_numpy()[order], precision)
 
 
