@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The request export writes times as 12-hour clock text, for example "01/08/2016 01:08:05 PM":
 # month/day/year, hour (01-12), minute, second, AM or PM.
-REQUEST_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+REQUEST_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):([0-5]\d):([0-5]\d) (AM|PM)$"
 
 
 def request_time(col: str | Column) -> Column:

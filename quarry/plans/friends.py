@@ -48,9 +48,21 @@ def friend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.candidates(g.mutual_counts(link_rows), g.friend_edges(link_rows))
 
 
-def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every user, the ten non-friends sharing the most friends (ties by smaller id)."""
-    return g.recommend(accepted_lines(spark, data_dir), TOP_N)
+def _write_recommendations(recommended: DataFrame, out: str) -> None:
+    """One text line per user, in user order: the id, a tab and the recommended ids, comma-joined."""
+    write_lines(g.recommendation_lines(recommended), F.col("line"), out, [F.col("user_id")])
+
+
+def recommend_friends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every user, the ten non-friends sharing the most friends (ties by smaller id), also
+    written as text lines in user order.
+
+    The recommendations are checkpointed first: the ordered write samples its input for range
+    bounds and then reads it again, which would otherwise compute them twice.
+    """
+    recommended = checkpoint_frame(g.recommend(accepted_lines(spark, data_dir), TOP_N))
+    _write_recommendations(recommended, out_dir or fresh_dir(spark, "friend_recommendations"))
+    return recommended
 
 
 def friend_recommendations_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +74,15 @@ def friend_recommendations_with_scores(spark: SparkSession, data_dir: str) -> Da
 
 
 def recommendations_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations of the spot-check users only, computed from their neighbourhoods."""
+    """Recommendations of the spot-check users only, computed from their neighbourhoods, by id."""
     users = spark.createDataFrame([(u,) for u in SPOT_CHECK_USERS], "user_id bigint")
-    return g.recommend_for(accepted_lines(spark, data_dir), users, TOP_N)
+    return g.recommend_for(accepted_lines(spark, data_dir), users, TOP_N).orderBy("user_id")
 
 
 def write_friend_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``user<TAB>id,id`` lines in user order and return (user_id, line).
-
-    The lines are checkpointed first: the ordered write samples its input for range bounds
-    and then reads it again, which would otherwise run the recommendation twice.
-    """
-    lines = checkpoint_frame(g.recommendation_lines(g.recommend(accepted_lines(spark, data_dir), TOP_N)))
+    """Write ``user<TAB>id,id`` lines in user order and return (user_id, line) as written."""
     out = out_dir or fresh_dir(spark, "friend_recommendations")
-    write_lines(lines, F.col("line"), out, [F.col("user_id")])
+    recommend_friends(spark, data_dir, out)
     written = spark.read.text(out)
     return written.select(F.substring_index("value", "\t", 1).cast("bigint").alias("user_id"),
                           F.col("value").alias("line"))

@@ -14,12 +14,15 @@ from quarry.sources import snapshots
 def file_stream(spark: SparkSession, folder: str, file_glob: str, max_files: int = 100) -> DataFrame:
     """Parquet files of ``folder`` matching ``file_glob`` as a stream, ``max_files`` per batch.
 
-    The schema is taken from the files present; new files appearing later are picked up by
-    the next run, and the checkpoint remembers which files were already read.
+    A match may be a file or a folder of part files. The schema is taken from the files present;
+    new files appearing later are picked up by the next run, and the checkpoint remembers which
+    files were already read.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", str(max_files)).parquet(folder))
+    path = f"{folder.rstrip('/')}/{file_glob}"
+    if not any(c in file_glob for c in "*?[{"):  # Spark streams single files only through a pattern
+        path = f"{path[:-1]}[{path[-1]}]"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files)).parquet(path)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:

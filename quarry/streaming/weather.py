@@ -92,40 +92,46 @@ def _batch_key(period: str, ts: str = "received_at") -> Column:
     return (y * 100 + F.month(ts)) * 100 + F.dayofmonth(ts)
 
 
+def newest_sums(spark: SparkSession, table: str) -> DataFrame | None:
+    """The sums of every arrival batch as the last run that wrote it left them; None before any run."""
+    rows = snapshots.read_all(spark, table)
+    if rows is None:
+        return None
+    return rows.join(rows.groupBy("batch").agg(F.max("run").alias("run")), ["batch", "run"])
+
+
 def upsert_daily_means(readings: DataFrame, table: str, period: str = "month") -> DataFrame:
-    """Apply readings in arrival batches (one per ``period`` of ``received_at``) to a daily
-    means table keyed by (city, year, day_of_year); late readings update earlier days.
-
-    The readings are scanned once: partial sums per (batch, city, year, day_of_year) are
-    aggregated and checkpointed, whatever order the rows are stored in. Each batch then
-    writes one table version, numbered by the batch (for example 201607 for July 2016), as
-    the previous version plus that batch's sums. A restart skips batches whose version is
-    complete, so no reading is counted twice; a batch is applied once its period has closed.
-    Returns the final means.
+    """Keep daily means per (city, year, day_of_year) current, given all readings so far.
+
+    Readings are summed by arrival batch (one per ``period`` of ``received_at``) and day. A run
+    writes the day sums of those batches only that have got readings since they were last
+    written, all in one pass, and they take the place of the batch's earlier sums. So a batch may
+    be applied while its period still runs, and no reading is lost or counted twice whenever runs
+    stop and resume. A day's means are totals over its batches. Returns the means.
     """
     if period not in _PERIODS:
         raise ValueError(f"period must be one of {_PERIODS}")
     spark = readings.sparkSession
     keys = ["city", "year", "day_of_year"]
-    dated = (readings.withColumn("_batch", _batch_key(period))
+    dated = (readings.withColumn("batch", _batch_key(period))
              .withColumn("year", F.year("datetime").cast("int"))
              .withColumn("day_of_year", F.dayofyear("datetime").cast("int")))
-    partials = checkpoint_frame(partial_sums(dated, ["_batch", *keys]))
-    batches = [r[0] for r in partials.select("_batch").distinct().orderBy("_batch").collect()]
-    done = snapshots.latest(spark, table)
-    merge = add_by_key(keys, SUM_COLUMNS)
-    empty = spark.createDataFrame([], partials.drop("_batch").schema)
-    for key in batches:
-        if done is not None and key <= done:
-            continue
-        sums = partials.filter(F.col("_batch") == key).drop("_batch")
-        snapshots.upsert(sums, table, key, empty, merge)
-    result = snapshots.read(spark, table)
-    return means_from_sums(result, keys, with_count=False)
+    sums = checkpoint_frame(partial_sums(dated, ["batch", *keys]))
+    stored = newest_sums(spark, table)
+    run = snapshots.latest(spark, table)
+    if stored is not None:
+        def sizes(df: DataFrame) -> DataFrame:
+            return df.groupBy("batch").agg(F.sum("readings").alias("n"))
+        changed = sizes(sums).join(sizes(stored), ["batch", "n"], "left_anti").select("batch")
+        sums = checkpoint_frame(sums.join(changed, "batch", "left_semi"))
+    if stored is None or not sums.isEmpty():
+        run = 0 if run is None else run + 1
+        snapshots.write(sums.withColumn("run", F.lit(run)), table, run)
+    days = newest_sums(spark, table).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+    return means_from_sums(days, keys, with_count=False)
 
 
 def upsert_daily_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replays the whole reading history as quarterly arrival batches (a backfill; live use
-    applies one batch per arrival day as it closes)."""
+    """Daily means from the whole reading history, kept by quarterly arrival batches."""
     return upsert_daily_means(weather_readings(spark, data_dir), fresh_dir(spark, "daily_weather_table"),
                               period="quarter")

@@ -127,3 +127,16 @@ def test_hub_list_spanning_several_sub_lists(spark):
         lists.setdefault(u, set()).update(int(x) for x in text.split(",") if x)
     expected = Counter(p for fs in lists.values() for p in itertools.combinations(sorted(fs), 2))
     assert got == dict(expected)
+
+
+def test_recommendations_are_written_in_user_order(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "lines")
+    got = {r["user_id"]: r["recommendations"] for r in fr.recommend_friends(spark, odd_dir, out).collect()}
+    files = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    lines = [line.rstrip("\n") for f in files for line in open(os.path.join(out, f), encoding="utf-8")]
+    assert lines == [f"{u}\t{','.join(map(str, got[u]))}" for u in sorted(got)]
+
+
+def test_recommendations_for_users_come_by_id(spark, sf001):
+    users = [r["user_id"] for r in fr.recommendations_for_users(spark, sf001).collect()]
+    assert users == sorted(users) and users

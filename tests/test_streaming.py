@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.plans import baskets as bk
 from quarry.plans import requests as rq
 from quarry.plans import weather as wp
+from quarry.sources import snapshots
 from quarry.sources.tables import read_table
 from quarry.streaming import baskets as sb
 from quarry.streaming import requests as sr
@@ -74,7 +75,6 @@ def test_daily_means_stream_with_late_side_table(spark, odd_dir, tmp_path):
     got = sw.stream_daily_means(spark, folder, str(tmp_path / "t"), late, str(tmp_path / "ck"),
                                 file_glob="weather_readings-*.parquet", max_files=1)
     assert_same_rows(rows_of(got), oracle(odd_dir, STREAM_MEANS_SQL))
-    from quarry.sources import snapshots
     late_rows = snapshots.read_all(spark, late).count()
     expected_late = oracle(odd_dir, "SELECT count(*) FROM weather_readings "
                                     "WHERE NOT (received_at < CAST(CAST(datetime AS DATE) + 4 AS TIMESTAMP))")[0][0]
@@ -91,6 +91,29 @@ def test_upsert_daily_means_batches_and_resume(spark, sf001, tmp_path, period):
     assert_same_rows(rows_of(got), oracle(sf001, wp.DAILY_WEATHER_MEANS_SQL))
 
 
+def test_upsert_daily_means_resumes_inside_a_period(spark, sf001, tmp_path):
+    readings = read_table(spark, sf001, "weather_readings")
+    table = str(tmp_path / "daily")
+    sw.upsert_daily_means(readings.filter(F.col("received_at") < F.lit("2017-11-10").cast("timestamp_ntz")), table, "quarter")
+    got = sw.upsert_daily_means(readings, table, "quarter")
+    assert_same_rows(rows_of(got), oracle(sf001, wp.DAILY_WEATHER_MEANS_SQL))
+    written = snapshots.versions(spark, table)
+    again = sw.upsert_daily_means(readings, table, "quarter")
+    assert snapshots.versions(spark, table) == written == [0, 1]
+    assert_same_rows(rows_of(again), oracle(sf001, wp.DAILY_WEATHER_MEANS_SQL))
+    assert snapshots.read(spark, table, 1).agg(F.min("batch")).first()[0] == 20174  # earlier quarters stay as they are
+
+
+@pytest.mark.parametrize("name, job, sql", [
+    ("service_requests", sr.streaming_complaint_counts, rq.COMPLAINT_TYPE_COUNTS_SQL),
+    ("browse_sessions", sb.streaming_item_counts, bk.ITEM_SESSION_COUNTS_SQL),
+    ("weather_readings", sw.streaming_daily_weather_means, wp.ACCEPTED_DAILY_MEANS_SQL),
+])
+def test_streams_read_tables_stored_as_folders(spark, odd_dir, tmp_path, name, job, sql):
+    read_table(spark, odd_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_same_rows(rows_of(job(spark, str(tmp_path))), oracle(odd_dir, sql))
+
+
 def test_upsert_daily_means_in_other_time_zone(spark, sf0001, tmp_path):
     readings = read_table(spark, sf0001, "weather_readings")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -125,7 +148,6 @@ def test_top_per_borough_restart(spark, odd_dir, tmp_path):
 
 
 def test_daily_means_restart(spark, odd_dir, tmp_path):
-    from quarry.sources import snapshots
     table, late, ck = str(tmp_path / "t"), str(tmp_path / "late"), str(tmp_path / "ck")
 
     def run(folder):
