@@ -40,7 +40,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
 
 
 def signatures(docs: DataFrame, size: int, trees: int, depth: int) -> DataFrame:
-    """(doc_id, content, paths): a digest of the shingle set and the start of its path in each tree."""
+    """(doc_id, content, n, paths): a digest and the size of the shingle set, and the start of its path in each tree."""
     factors = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches):
@@ -56,11 +56,12 @@ def signatures(docs: DataFrame, size: int, trees: int, depth: int) -> DataFrame:
                 content = [np.add.reduceat(x, starts) for x in (grams, mix(grams ^ np.uint64(1)))]
                 ids = batch.column("doc_id").slice(first, last - first).take(pa.array(filled))
                 ends = pa.array(np.arange(0, paths.size + 1, trees), pa.int32())
-                yield pa.record_batch([ids, *(pa.array(c.view(np.int64)) for c in content),
+                count = np.diff(np.append(starts, len(rows)))
+                yield pa.record_batch([ids, *(pa.array(c.view(np.int64)) for c in content), pa.array(count, pa.int64()),
                                        pa.ListArray.from_arrays(ends, pa.array(paths.ravel().view(np.int64)))],
-                                      names=["doc_id", "content", "content2", "paths"])
+                                      names=["doc_id", "content", "content2", "n", "paths"])
 
-    return docs.mapInArrow(sign, "doc_id long, content long, content2 long, paths array<long>")
+    return docs.mapInArrow(sign, "doc_id long, content long, content2 long, n long, paths array<long>")
 
 
 def stretch_hash_rows(values: np.ndarray) -> np.ndarray:
@@ -75,12 +76,18 @@ def similarities(size: int):
 
     def measure(batches):
         for batch in batches:
-            a, b = batch.column("text"), batch.column("text2")
+            known: dict[bytes, np.ndarray] = {}  # a text often stands in many pairs of a batch
+
+            def grams(column: str, i: int) -> np.ndarray:
+                (_, _, data, ends), = text_blocks(batch.column(column).slice(i, 1))
+                key = data.tobytes()
+                if key not in known:
+                    known[key] = shingle_sets(data, ends, size)[1]
+                return known[key]
+
             out = []
             for i in range(batch.num_rows):
-                (_, _, x, ends_x), = text_blocks(a.slice(i, 1))
-                (_, _, y, ends_y), = text_blocks(b.slice(i, 1))
-                left, right = shingle_sets(x, ends_x, size)[1], shingle_sets(y, ends_y, size)[1]
+                left, right = grams("text", i), grams("text2", i)
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 out.append(shared / max(1, len(left) + len(right) - shared))
             yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(out, pa.float64())], names=["a", "b", "jaccard"])
@@ -113,6 +120,30 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
+def alike(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) -> DataFrame:
+    """The distinct pairs (a, b), a < b, whose texts have at least the wanted similarity."""
+    pairs = settle(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    wanted = settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    involved = settle(texts.join(wanted, "doc_id"), "texts")
+    compared = (pairs.join(involved.withColumnsRenamed({"doc_id": "a"}), "a")
+                .join(involved.withColumnsRenamed({"doc_id": "b", "text": "text2"}), "b").select("a", "b", "text", "text2"))
+    return settle(compared.mapInArrow(similarities(size), "a long, b long, jaccard double")
+                  .where(F.col("jaccard") >= similarity).select("a", "b").distinct(), "links")
+
+
+def apart(met: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that share a path prefix but no group, and whose numbers of shingles allow the similarity."""
+    group = F.coalesce("group", "first")
+    placed = met.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn("group", group)
+    heads = groups.select(F.col("id").alias("low"), F.col("group").alias("main"))
+    placed = settle(placed.join(heads, "low", "left").withColumn("main", F.coalesce("main", "low"))
+                    .select("tree", "path", "first", "n", "group", "main"), "placed")
+    strays = placed.where("group != main").select("tree", "path", F.col("first").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"))
+    return (placed.join(strays, ["tree", "path"])
+            .where((F.col("group") != F.col("group_a")) & (F.least("n", "n_a") >= F.greatest("n", "n_a") * similarity))
+            .select("a", F.col("first").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, trees: int = 16, deepest: int = 8,
                     recall: float = 0.99) -> DataFrame:
     """(doc_id, class_id, n_links) for every document with an id.
@@ -124,9 +155,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
     with the same doc_id count as one document with several texts.
 
     Copies collapse into one text first. In each tree, texts that share a path prefix are compared
-    with the smallest and the largest id among them instead of with each other, so the work for a
-    group of any size grows with its members. Trees group texts differently, which connects those
-    that one such comparison leaves apart.
+    with the smallest and the largest id among them, so a group of any size is joined by work that
+    grows with its members. What this leaves apart from the smallest id's class is then compared
+    with every other text of the prefix that lies in another class and is not too long or too short
+    to be alike, so no link between two classes is lost.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -134,22 +166,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
     depth = prefix_length(trees, deepest, similarity, recall)
     signed = settle(signatures(texts, size, trees, depth), "signatures")
     content = ["content", "content2"]
-    originals = signed.groupBy(*content).agg(F.min("doc_id").alias("first"), F.min("paths").alias("paths"))
-    prefixes = originals.select("first", F.posexplode("paths").alias("tree", "path"))
+    originals = signed.groupBy(*content).agg(F.min("doc_id").alias("first"), F.min(F.struct("paths", "n")).alias("kept"))
+    prefixes = originals.select("first", "kept.n", F.posexplode("kept.paths").alias("tree", "path"))
     meets = (prefixes.groupBy("tree", "path").agg(F.min("first").alias("low"), F.max("first").alias("high"))
              .where("low < high"))
-    met = prefixes.join(meets, ["tree", "path"])
-    pairs = settle(met.select(F.col("first").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = settle(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    involved = settle(texts.join(wanted, "doc_id"), "texts")
-    compared = (pairs.join(involved.withColumnsRenamed({"doc_id": "a"}), "a")
-                .join(involved.withColumnsRenamed({"doc_id": "b", "text": "text2"}), "b").select("a", "b", "text", "text2"))
-    links = settle(compared.mapInArrow(similarities(size), "a long, b long, jaccard double")
-                   .where(F.col("jaccard") >= similarity).select("a", "b").distinct(), "links")
-    degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
-    copies = signed.join(originals.drop("paths"), content).select("doc_id", "first")
+    met = settle(prefixes.join(meets, ["tree", "path"]), "met")
+    near_ends = met.select(F.col("first").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
+    links = alike(texts, near_ends, similarity, size)
+    copies = signed.join(originals.drop("kept"), content).select("doc_id", "first")
     own = copies.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    links = links.union(alike(texts, apart(met, connected(links), similarity), similarity, size))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
     groups = connected(links.union(own))
     linked = copies.join(degrees, "first").groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     return (texts.select("doc_id").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

@@ -144,6 +144,18 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_a_chain_of_small_changes_is_one_class(spark):
+    pick = random.Random(4)
+    words = texts(1, 150, seed=10)[0].split()
+    chain = []
+    for _ in range(40):
+        chain.append(" ".join(words))
+        words[pick.randrange(len(words))] = "changed"
+    pick.shuffle(chain)
+    got = near_duplicates.near_duplicates(frame(spark, enumerate(chain))).collect()
+    assert len(got) == len(chain) and {r["class_id"] for r in got} == {0}
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert near_duplicates.prefix_length(16, 8, 0.8, 0.99) == 6
     assert near_duplicates.prefix_length(1, 8, 0.5, 0.99) == 1
