@@ -1,11 +1,11 @@
 """Removal of byte strings that an earlier document also holds, by suffix arrays over shared stretches.
 
 Any two equal strings of ``length`` bytes contain the same anchor: the piece of ANCHOR bytes with the
-smallest hash. So only the surroundings of anchors that occur twice can hold repeats:
+smallest hash. So only strings whose anchor occurs twice can be repeats:
 
 1. each shard of documents lists its anchors; the sorted lists are merged by binary search to find the
    anchors that occur more than once;
-2. the surroundings of these go to one task for each range of anchors, which sorts their suffixes and
+2. the stretches of text around these that hold their strings go to one task for each range of anchors, which sorts their suffixes and
    takes from neighbours' common prefixes which strings are equal, and the first document of each;
 3. the repeated bytes go back to the shard of their document.
 """
@@ -38,22 +38,25 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(place, hash) of every piece that has the smallest hash in some string of ``length`` bytes within
-    one text. Equal smallest pieces all count, so equal strings have theirs at the same places."""
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, place, hash) of every anchor: the piece with the smallest hash, the leftmost if several
+    have it, in some string of ``length`` bytes within one text. ``start`` and ``end`` bound the strings whose
+    anchor it is. These follow one another, and equal strings have their anchors at the same places."""
+    none = np.zeros(0, np.int64)
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    width = length - ANCHOR + 1
+        return none, none, none, np.zeros(0, np.uint64)
     starts = np.arange(len(data) - ANCHOR + 1)
     pieces = stretch_hash(running_hash(data), starts, starts + ANCHOR)
-    order = (pieces >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    least = sliding(order, width, np.minimum)
+    low = np.uint64(0xFFFFFFFF)
+    least = sliding(pieces & ~low | starts.astype(np.uint64), length - ANCHOR + 1, np.minimum)
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
-    least[np.arange(len(least)) + length > ends] = 0  # strings that leave their text have no anchor
-    edge = np.zeros(width - 1, np.uint32)
-    most = sliding(np.concatenate([edge, least, edge]), width, np.maximum)
-    place = np.flatnonzero(most == order)
-    return place, pieces[place]
+    inside = np.flatnonzero(starts[: len(least)] + length <= ends)
+    if not len(inside):
+        return none, none, none, np.zeros(0, np.uint64)
+    chosen = (least[inside] & low).astype(np.int64)
+    new = np.flatnonzero(np.diff(chosen, prepend=-1))
+    place = chosen[new]
+    return inside[new], inside[np.append(new[1:], len(inside)) - 1] + length, place, pieces[place]
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -139,8 +142,18 @@ def stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
+def planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then all second ones and so on: small numbers shuffle as runs of zeros."""
+    return np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def values_of(planes_: pa.Buffer, kind) -> np.ndarray:
+    wide = np.frombuffer(planes_, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(wide.T).view(kind).ravel()
+
+
 def pack(values: list[np.ndarray]) -> list[bytes]:
-    return [np.ascontiguousarray(v).tobytes() for v in values]
+    return [planes(v) for v in values]
 
 
 def packed(kinds: dict[str, str]) -> pa.Schema:
@@ -148,7 +161,7 @@ def packed(kinds: dict[str, str]) -> pa.Schema:
 
 
 def unpack(table: pa.Table, name: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    return np.concatenate([np.zeros(0, kind), *(values_of(x.as_buffer(), kind) for x in table.column(name))])
 
 
 SHARED = {"shard": "long", "hashes": "binary"}
@@ -179,6 +192,11 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
                          F.pmod(row, F.lit(shards)).alias("shard")).repartition(shards, "shard"))
     ranges = np.uint64(shards)
 
+    def numbered(table: pa.Table) -> np.ndarray:
+        """A small number for each row of a shard, from which the shard follows; equal rows share one."""
+        rank = np.unique(table.column("row").to_numpy(), return_inverse=True)[1]
+        return rank * shards + table.column("shard")[0].as_py()
+
     def blocks(table: pa.Table):
         for first, last, data, offsets in text_blocks(table.column("text"), 1 << 20):
             yield first, last, data, offsets, *anchors(data, offsets, length)
@@ -191,12 +209,12 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
             {"range": pa.int64(), "shard": pa.int64(), "hashes": pa.binary(), "twice": pa.binary()}.items())})
 
     def shared(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x, np.uint64) for x in table.column("hashes").to_pylist()]
-        twice = [np.frombuffer(x, bool) for x in table.column("twice").to_pylist()]
+        lists = [values_of(x.as_buffer(), np.uint64) for x in table.column("hashes")]
+        twice = [values_of(x.as_buffer(), bool) for x in table.column("twice")]
         merged, n = np.unique(np.concatenate(lists), return_counts=True)
         for hashes, more in zip(lists, twice):
             n[np.searchsorted(merged, hashes)] += more
-        kept = [x[n[np.searchsorted(merged, x)] > 1].tobytes() for x in lists]
+        kept = pack([x[n[np.searchsorted(merged, x)] > 1] for x in lists])
         return pa.table([table.column("shard"), pa.array(kept, pa.binary())], schema=packed(SHARED))
 
     def around(table: pa.Table, flags: pa.Table) -> pa.Table:
@@ -206,13 +224,11 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
         parts = []
         if table.num_rows and len(wanted):
             ids = table.column("doc_id").combine_chunks().fill_null(LAST).to_numpy()
-            rows = table.column("row").to_numpy()
-            for first, _, data, offsets, place, hashes in blocks(table):
+            rows = numbered(table)
+            for first, _, data, offsets, start, end, place, hashes in blocks(table):
                 known = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
-                place, hashes = place[known], hashes[known]
+                start, end, place, hashes = start[known], end[known], place[known], hashes[known]
                 own = np.searchsorted(offsets, place, side="right") - 1
-                start = np.maximum(offsets[own], place - (length - ANCHOR))
-                end = np.minimum(offsets[own + 1], place + length)
                 content = stretch_hash(running_hash(data), start, end)
                 pick, late = first_of_each(hashes, content, place - start, ids[first + own])
                 size = end - start
@@ -229,7 +245,7 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
                     parts.append((int(r), *pack([rows[first + own[pick]][t], ids[first + own[pick]][t], at[pick][t], size[pick][t], lot[t],
                                                  raw[order[cuts[r]: cuts[r + 1]]]]), b""))
                 if len(gone):
-                    parts.append((int(rows[0] % shards), b"", b"", b"", b"", b"", b"", gone.tobytes()))
+                    parts.append((int(rows[0] % shards), b"", b"", b"", b"", b"", b"", planes(gone)))
         return pa.table([pa.array([p[i] for p in parts], f.type) for i, f in enumerate(packed(AROUND))], schema=packed(AROUND))
 
     def judge(table: pa.Table) -> pa.Table:
@@ -256,13 +272,13 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
         home = found[:, 0] % shards
         order = np.argsort(home, kind="stable")
         homes, first = np.unique(home[order], return_index=True)
-        parts = [x.tobytes() for x in np.split(found[order], first[1:])] if len(homes) else []
+        parts = pack(np.split(found[order], first[1:])) if len(homes) else []
         return pa.table([pa.array(homes, pa.int64()), pa.array(parts, pa.binary())], schema=packed(GONE))
 
     def cut(table: pa.Table, removals: pa.Table) -> pa.Table:
         gone = unpack(removals, "gone", np.int64).reshape(-1, 3) if removals.num_rows else np.zeros((0, 3), np.int64)
         gone = gone[np.argsort(gone[:, 0], kind="stable")]
-        rows = table.column("row").to_numpy() if table.num_rows else np.zeros(0, np.int64)
+        rows = numbered(table) if table.num_rows else np.zeros(0, np.int64)
         low, high = (np.searchsorted(gone[:, 0], rows, side=s) for s in ("left", "right"))
         out = []
         for first, last, data, offsets in text_blocks(table.column("text")):
