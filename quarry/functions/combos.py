@@ -88,6 +88,21 @@ def sorted_triples(df: DataFrame, col: str, keep: Sequence[str] = (), spread_ove
     return second.select(*keep, a, b, F.explode(tail).alias(c))
 
 
+def sub_lists(items: DataFrame, group: str, item: str, block: int) -> DataFrame:
+    """(group, _parts, _sub, _xs): each group of two or more items cut by hash into short sorted lists.
+
+    The join with the group sizes leaves a whole group in one task, so rows are dealt out by group and
+    sub-list before the lists are collected.
+    """
+    sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    parts = F.ceil(F.col("_n") / F.lit(block)).cast("int")
+    tagged = (items.join(sizes, group)
+              .withColumn("_parts", parts)
+              .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
+    return (tagged.repartition(_spread_partitions(items), group, "_sub")
+            .groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs")))
+
+
 def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
                   a: str = "a", b: str = "b", distinct_rows: bool = False) -> DataFrame:
     """Every pair a < b of distinct items that share a group, from (group, item) rows.
@@ -101,13 +116,7 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
     many tasks. Pass ``distinct_rows`` when (group, item) rows are already unique.
     """
     items = df.select(group, item) if distinct_rows else df.select(group, item).distinct()
-    sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    parts = F.ceil(F.col("_n") / F.lit(block)).cast("int")
-    tagged = (items.join(sizes, group)
-              .withColumn("_parts", parts)
-              .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
-    subs = checkpoint_frame(
-        tagged.groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs")))
+    subs = checkpoint_frame(sub_lists(items, group, item, block))
     inner = subs.select(group, F.col("_sub").alias("_i"), F.col("_sub").alias("_j"),
                         F.col("_xs").alias("_l"), F.lit(None).cast(subs.schema["_xs"].dataType).alias("_r"))
     multi = subs.filter(F.col("_parts") > 1)

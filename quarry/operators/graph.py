@@ -140,7 +140,10 @@ def recommend_for(accepted: DataFrame, users: DataFrame, n: int = 10) -> DataFra
     user, so the work follows the chosen users' neighbourhoods instead of the whole graph.
     """
     chosen = broadcast_if_small(users.select(F.col("user_id").alias("chosen")).distinct(), 100_000)
-    link_rows = checkpoint_frame(links(accepted))
+    all_links = links(accepted)
+    owners = (all_links.join(chosen, all_links["friend"] == chosen["chosen"], "left_semi").select("user_id")
+              .union(chosen.select("chosen")).distinct())
+    link_rows = checkpoint_frame(all_links.join(owners, "user_id", "left_semi"))
     holders = link_rows.join(chosen, link_rows["friend"] == chosen["chosen"]).select(
         F.col("user_id").alias("owner"), "chosen")
     partners = (holders.join(link_rows.select(F.col("user_id").alias("owner"), F.col("friend").alias("candidate_id")),

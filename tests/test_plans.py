@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from quarry.functions.combos import sub_lists
+from quarry.operators.graph import recommend
 from quarry.plans import friends as fr
 from quarry.plans import requests as rq
 from quarry.plans import weather as wp
@@ -32,6 +34,17 @@ def test_city_year_filters_reach_the_scan(spark, sf001):
 
 
 def test_per_user_top_n_is_limited_before_the_shuffle(spark, sf001):
-    plan = _plan(fr.recommend_friends(spark, sf001))
+    plan = _plan(recommend(fr.accepted_lines(spark, sf001)))
     assert "WindowGroupLimit" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_large_groups_are_dealt_out_before_their_lists_are_collected(spark):
+    items = spark.range(2000).selectExpr("id % 3 AS owner", "id AS item")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sub_lists(items, "owner", "item", 256)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    between = plan[plan.index("collect_list"): plan.index("SortMergeJoin")]
+    assert "Exchange hashpartitioning(owner" in between and "_sub" in between
