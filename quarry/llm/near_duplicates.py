@@ -131,17 +131,65 @@ def alike(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) -> D
                   .where(F.col("jaccard") >= similarity).select("a", "b").distinct(), "links")
 
 
-def apart(met: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) that share a path prefix but no group, and whose numbers of shingles allow the similarity."""
+def unsettled(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, group) of the texts that share a path prefix with texts of another group."""
     group = F.coalesce("group", "first")
     placed = met.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn("group", group)
     heads = groups.select(F.col("id").alias("low"), F.col("group").alias("main"))
     placed = settle(placed.join(heads, "low", "left").withColumn("main", F.coalesce("main", "low"))
-                    .select("tree", "path", "first", "n", "group", "main"), "placed")
-    strays = placed.where("group != main").select("tree", "path", F.col("first").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"))
-    return (placed.join(strays, ["tree", "path"])
-            .where((F.col("group") != F.col("group_a")) & (F.least("n", "n_a") >= F.greatest("n", "n_a") * similarity))
-            .select("a", F.col("first").alias("b")))
+                    .select("tree", "path", "first", "group", "main"), "placed")
+    mixed = placed.where("group != main").select("tree", "path").distinct()
+    return placed.join(mixed, ["tree", "path"], "left_semi").select(F.col("first").alias("doc_id"), "group").distinct()
+
+
+def set_members(size: int):
+    """A mapInArrow function from texts to the members of their shingle sets."""
+
+    def split(batches):
+        for batch in batches:
+            for first, last, data, offsets in text_blocks(batch.column("text")):
+                rows, grams = shingle_sets(data, offsets, size)
+                starts = np.flatnonzero(np.diff(rows, prepend=-1))
+                if not len(starts):
+                    continue
+                count = np.diff(np.append(starts, len(rows)))
+                content = np.repeat(np.add.reduceat(grams, starts), count)
+                given = [batch.column(c).slice(first, last - first).take(pa.array(rows)) for c in ("doc_id", "group")]
+                yield pa.record_batch([*given, pa.array(content.view(np.int64)), pa.array(np.repeat(count, count), pa.int64()),
+                                       pa.array(grams.view(np.int64))], names=["doc_id", "group", "content", "n", "gram"])
+
+    return split
+
+
+def apart(texts: DataFrame, open_texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """Pairs (a, b) of ``open_texts`` in different groups, among them all that have the similarity.
+
+    Each set is put in order from its rarest shingle to its most frequent. Two similar sets share a
+    shingle so early that enough of both is left behind it to reach the similarity. What is peculiar to
+    each of many variants of one text comes first, so variants that differ too much never meet.
+    """
+    members = settle(texts.join(open_texts, "doc_id").select("doc_id", "group", "text").mapInArrow(
+        set_members(size), "doc_id long, group long, content long, n long, gram long"), "members")
+    shared = members.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    ordered = (members.join(shared, "gram").groupBy("doc_id", "group", "content", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("grams"))
+               .withColumn("alone", F.col("n") - F.size("grams")))
+
+    def at_least(x):  # the whole number from which x is reached, whatever the rounding of x
+        return F.ceil(x - 1e-6)
+
+    last = F.col("n") - at_least(F.col("n") * similarity)
+    early = F.slice("grams", F.lit(1), F.greatest(F.lit(0), last + 1 - F.col("alone")).cast("int"))
+    left = F.col("n") - F.col("alone") - F.col("place")
+    early = settle(ordered.select("doc_id", "group", "n", "alone", F.posexplode(early).alias("place", "member"))
+                   .select("doc_id", "group", "n", F.col("member.gram").alias("gram"), left.alias("left")), "early")
+    both = 2 * similarity / (1 + similarity)
+    shorter = early.where(F.col("left") >= at_least(F.col("n") * both)).select(
+        "gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "group", "n", "left")))
+    enough = F.least("left", "left_b") >= at_least((F.col("n") + F.col("n_b")) * both / 2)
+    other = (F.col("group") != F.col("group_b")) & (F.col("n_b") <= F.col("n"))
+    return (early.join(shorter, (early["gram"] == shorter["gram"]) & other & enough)
+            .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, trees: int = 16, deepest: int = 8,
@@ -156,9 +204,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
 
     Copies collapse into one text first. In each tree, texts that share a path prefix are compared
     with the smallest and the largest id among them, so a group of any size is joined by work that
-    grows with its members. What this leaves apart from the smallest id's class is then compared
-    with every other text of the prefix that lies in another class and is not too long or too short
-    to be alike, so no link between two classes is lost.
+    grows with its members. Where this leaves several classes under one prefix, their texts are
+    joined once more by their rarest shingles, so no link between two of these classes is lost.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -175,7 +222,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
     links = alike(texts, near_ends, similarity, size)
     copies = signed.join(originals.drop("kept"), content).select("doc_id", "first")
     own = copies.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    links = links.union(alike(texts, apart(met, connected(links), similarity), similarity, size))
+    links = links.union(alike(texts, apart(texts, unsettled(met, connected(links)), similarity, size), similarity, size))
     degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
     groups = connected(links.union(own))
     linked = copies.join(degrees, "first").groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))

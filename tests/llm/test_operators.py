@@ -156,6 +156,23 @@ def test_a_chain_of_small_changes_is_one_class(spark):
     assert len(got) == len(chain) and {r["class_id"] for r in got} == {0}
 
 
+def test_rare_shingles_join_all_similar_variants_of_one_text(spark):
+    pick = random.Random(12)
+    base, listed = texts(1, 120, seed=13)[0].split(), []
+    for i in range(60):
+        words = list(base)
+        for k in range(pick.choice([1, 2, 3, 4])):
+            words[pick.randrange(len(words))] = f"own{i}x{k}"
+        listed.append(" ".join(words[: pick.choice([120, 120, 112])]))
+    runs = [{tuple(t.split()[k: k + 5]) for k in range(len(t.split()) - 4)} for t in listed]
+    pairs = [(a, b) for a in range(60) for b in range(a)]
+    similar = {(a, b) for a, b in pairs if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])}
+    docs = frame(spark, enumerate(listed))
+    found = near_duplicates.apart(docs, docs.select("doc_id", F.col("doc_id").alias("group")), 0.8, 5)
+    got = {(max(r), min(r)) for r in found.collect()}
+    assert similar and similar <= got and len(got) < len(pairs) / 2
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert near_duplicates.prefix_length(16, 8, 0.8, 0.99) == 6
     assert near_duplicates.prefix_length(1, 8, 0.5, 0.99) == 1
