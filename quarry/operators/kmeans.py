@@ -8,9 +8,8 @@ Iteration i's cost is the cost of the assignment to the centroids after i steps.
 Execution: the valid points are persisted once. A step is one Spark job: ``mapInPandas``
 assigns each Arrow batch of points for every run (seed set x metric) with numpy against the
 few centroids and folds the batch into per-cluster partial sums, so a partition emits at
-most runs x k rows. Those rows are added per (run, cluster) on the driver when partitions x
-runs x k is small (checked before the loop), and by a Spark aggregate otherwise; either way
-the driver forms the next centroids from per-cluster totals. Distances computed with JVM
+most runs x k rows. Spark adds those rows per (run, cluster), and the driver receives one row
+per cluster, whose mean is the next centroid. Distances computed with JVM
 expressions were measured first: unrolled literals recompile a huge expression every step
 and higher-order array functions are interpreted, both several times slower.
 """
@@ -30,9 +29,6 @@ from pyspark.sql import functions as F
 from quarry.session import ship_package
 
 METRICS = ("L2", "L1")
-# Partial rows (partitions x runs x k) up to this many are added on the driver; beyond it the
-# addition runs as a Spark aggregate. Either way the driver only ever receives per-cluster rows.
-DRIVER_MERGE_ROWS = 50_000
 # The centroid table travels to the driver and into every task's closure; refuse anything large.
 MAX_CENTROID_VALUES = 1_000_000
 
@@ -113,43 +109,40 @@ def _matrix(pdf: pd.DataFrame, col: str) -> np.ndarray:
 
 
 def partial_sums(points: DataFrame, runs: Sequence[Run], dims: int, col: str = "features") -> DataFrame:
-    """Per-partition (seed_set, metric, cluster_id, n, cost, s0..s{dims-1}) partial totals."""
+    """Per-partition partial totals (seed_set, metric, cluster_id, totals); ``totals`` holds the
+    number of points, their cost and their sum in each dimension."""
     ship_package(points.sparkSession)
     specs = _specs(runs)
-    names = ["seed_set", "metric", "cluster_id", "n", "cost"] + [f"s{i}" for i in range(dims)]
-    schema = "seed_set string, metric string, cluster_id int, n long, cost double, " + \
-        ", ".join(f"s{i} double" for i in range(dims))
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = {(s, m): [np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros((len(ids), dims)), ids]
-               for s, m, ids, _ in specs}
+        acc = [np.zeros((len(ids), dims + 2)) for _, _, ids, _ in specs]
         for pdf in batches:
             x = _matrix(pdf, col)
             if not len(x):
                 continue
-            for s, m, ids, c in specs:
+            for (_, m, ids, c), total in zip(specs, acc):
                 pick, cost = _nearest(x, ids, c, m)
                 onehot = np.zeros((len(ids), len(x)))
                 onehot[pick, np.arange(len(x))] = 1.0
-                a = acc[(s, m)]
-                a[0] += np.bincount(pick, minlength=len(ids))
-                a[1] += np.bincount(pick, weights=cost, minlength=len(ids))
-                a[2] += onehot @ x
-        rows = [[s, m, int(ids[j]), int(n[j]), float(cs[j]), *sums[j].tolist()]
-                for (s, m), (n, cs, sums, ids) in acc.items() for j in range(len(ids)) if n[j]]
-        yield pd.DataFrame(rows, columns=names)
+                total += onehot @ np.column_stack([np.ones(len(x)), cost, x])
+        rows = [(s, m, int(j), total[i]) for (s, m, ids, _), total in zip(specs, acc)
+                for i, j in enumerate(ids) if total[i, 0]]
+        yield pd.DataFrame(rows, columns=["seed_set", "metric", "cluster_id", "totals"])
 
-    return points.select(col).mapInPandas(fold, schema)
+    return points.select(col).mapInPandas(fold, "seed_set string, metric string, cluster_id int, totals array<double>")
 
 
 def step_totals(points: DataFrame, runs: Sequence[Run], dims: int, col: str = "features") -> DataFrame:
     """(seed_set, metric, cluster_id, n, cost, centroid): the points' totals per cluster, with
     the new centroid as their mean."""
-    parts = partial_sums(points, runs, dims, col)
-    summed = parts.groupBy("seed_set", "metric", "cluster_id").agg(
-        F.sum("n").alias("n"), F.sum("cost").alias("cost"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)])
-    return summed.select("seed_set", "metric", "cluster_id", "n", "cost",
-                         F.array(*[F.col(f"s{i}") / F.col("n") for i in range(dims)]).alias("centroid"))
+    cluster = ["seed_set", "metric", "cluster_id"]
+    summed = (partial_sums(points, runs, dims, col).repartition(*cluster)
+              .select(*cluster, F.posexplode("totals").alias("place", "value"))
+              .groupBy(*cluster, "place").agg(F.sum("value").alias("value"))
+              .groupBy(*cluster).agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("t")))
+    n = F.col("t")[0]
+    return summed.select(*cluster, n.cast("long").alias("n"), F.col("t")[1].alias("cost"),
+                         F.transform(F.slice("t", 3, dims), lambda v: v / n).alias("centroid"))
 
 
 def assign(points: DataFrame, runs: Sequence[Run], col: str = "features", key: str = "point_id") -> DataFrame:
@@ -181,43 +174,20 @@ def spread_points(points: DataFrame) -> DataFrame:
     return points
 
 
-def _totals_on_driver(points: DataFrame, runs: Sequence[Run], dims: int, col: str) -> dict:
-    """{(seed_set, metric): {cluster_id: (n, cost, sums)}} from collected partial rows."""
-    out: dict = {}
-    for row in partial_sums(points, runs, dims, col).collect():
-        run = out.setdefault((row["seed_set"], row["metric"]), {})
-        n, cost, sums = run.get(row["cluster_id"], (0, 0.0, np.zeros(dims)))
-        run[row["cluster_id"]] = (n + row["n"], cost + row["cost"], sums + np.array(row[5:], dtype=float))
-    return out
-
-
-def _totals_on_spark(points: DataFrame, runs: Sequence[Run], dims: int, col: str) -> dict:
-    out: dict = {}
-    for row in step_totals(points, runs, dims, col).collect():
-        n = row["n"]
-        out.setdefault((row["seed_set"], row["metric"]), {})[row["cluster_id"]] = (
-            n, row["cost"], np.array(row["centroid"], dtype=float) * n)
-    return out
-
-
 def run_kmeans(points: DataFrame, runs: Sequence[Run], iterations: int, dims: int,
                col: str = "features") -> list[Run]:
-    """Advance every run ``iterations`` steps, recording iterations + 1 costs per run.
-
-    Each step's per-cluster totals are added on the driver when the partial rows are few
-    (checked from the partition count, runs and k), otherwise by a Spark aggregate.
-    """
+    """Advance every run ``iterations`` steps, recording iterations + 1 costs per run."""
     cached = spread_points(points.select(col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        partial_rows = cached.rdd.getNumPartitions() * sum(max(len(r.centroids), 1) for r in runs)
-        totals = _totals_on_driver if partial_rows <= DRIVER_MERGE_ROWS else _totals_on_spark
         for it in range(iterations + 1):
-            by_run = totals(cached, runs, dims, col)
+            clusters: dict[tuple[str, str], list] = {}
+            for row in step_totals(cached, runs, dims, col).collect():
+                clusters.setdefault((row["seed_set"], row["metric"]), []).append(row)
             for r in runs:
-                clusters = by_run.get((r.seed_set, r.metric), {})
-                r.costs.append(float(sum(cost for _, cost, _ in clusters.values())))
+                found = sorted(clusters.get((r.seed_set, r.metric), []), key=lambda row: row["cluster_id"])
+                r.costs.append(float(sum(row["cost"] for row in found)))
                 if it < iterations:
-                    r.centroids = {int(j): (sums / n).tolist() for j, (n, _, sums) in sorted(clusters.items())}
+                    r.centroids = {row["cluster_id"]: list(row["centroid"]) for row in found}
     finally:
         cached.unpersist()
     return list(runs)

@@ -14,18 +14,13 @@ from pyspark.sql import functions as F
 from quarry.operators import kmeans as km
 from quarry.session import fresh_dir
 from quarry.sources.files import write_lines
-from quarry.sources.tables import centroid_seeds, fingerprint, kmeans_points
+from quarry.sources.tables import centroid_seeds, kmeans_points
 
 DIMS = 58
 ITERATIONS = 20
 RANDOM_INIT_K = 10
 RANDOM_INIT_SEED = 1337
 
-# Trained seeded models by (application, input folder, input fingerprint): the cost traces,
-# final centroids and final assignments all come from the same 20-step runs, so one
-# application trains them once. Only k centroids and 21 costs per run are kept.
-_TRAINED: dict[tuple, list[km.Run]] = {}
-
 
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points holding exactly 58 finite values."""
@@ -77,17 +72,13 @@ def _trace(spark: SparkSession, runs: list[km.Run]) -> DataFrame:
     return spark.createDataFrame(rows, "seed_set string, metric string, iteration int, cost double")
 
 
-def trained_runs(spark: SparkSession, data_dir: str) -> list[km.Run]:
-    """Both seed sets under both metrics after ITERATIONS steps (copies of the cached runs)."""
-    key = (spark.sparkContext.applicationId, data_dir,
-           fingerprint(spark, data_dir, ["kmeans_points", "centroid_seeds"]), ITERATIONS)
-    if key not in _TRAINED:
-        _TRAINED[key] = km.run_kmeans(valid_points(spark, data_dir), _runs(spark, data_dir), ITERATIONS, DIMS)
-    return [km.Run(r.seed_set, r.metric, dict(r.centroids), list(r.costs)) for r in _TRAINED[key]]
+def trained_runs(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS, metrics=km.METRICS) -> list[km.Run]:
+    """Both seed sets under the given metrics after ``iterations`` steps."""
+    return km.run_kmeans(valid_points(spark, data_dir), _runs(spark, data_dir, metrics), iterations, DIMS)
 
 
-def _costs(spark: SparkSession, data_dir: str, metric: str, out_dir: str | None) -> DataFrame:
-    runs = [r for r in trained_runs(spark, data_dir) if r.metric == metric]
+def _costs(spark: SparkSession, data_dir: str, metric: str, out_dir: str | None, iterations: int) -> DataFrame:
+    runs = trained_runs(spark, data_dir, iterations, [metric])
     trace = _trace(spark, runs).select("seed_set", "iteration", "cost")
     out = out_dir or fresh_dir(spark, f"kmeans_costs_{metric.lower()}")
     for r in runs:
@@ -96,14 +87,16 @@ def _costs(spark: SparkSession, data_dir: str, metric: str, out_dir: str | None)
     return trace
 
 
-def kmeans_euclidean_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Squared-L2 cost before and after each of 20 steps, per seed set; one file per set."""
-    return _costs(spark, data_dir, "L2", out_dir)
+def kmeans_euclidean_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           iterations: int = ITERATIONS) -> DataFrame:
+    """Squared-L2 cost before and after each of 20 steps (``iterations``), per seed set; one file per set."""
+    return _costs(spark, data_dir, "L2", out_dir, iterations)
 
 
-def kmeans_manhattan_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """L1 cost before and after each of 20 steps, per seed set; one file per set."""
-    return _costs(spark, data_dir, "L1", out_dir)
+def kmeans_manhattan_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           iterations: int = ITERATIONS) -> DataFrame:
+    """L1 cost before and after each of 20 steps (``iterations``), per seed set; one file per set."""
+    return _costs(spark, data_dir, "L1", out_dir, iterations)
 
 
 def kmeans_final_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

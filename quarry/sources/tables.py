@@ -24,24 +24,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> tuple:
-    """(files, bytes, newest modification time) of each table, read from the file system; a
-    changed input gives a different fingerprint."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        files = path.getFileSystem(conf).listFiles(path, True)
-        count = size = newest = 0
-        while files.hasNext():
-            status = files.next()
-            count, size = count + 1, size + status.getLen()
-            newest = max(newest, status.getModificationTime())
-        out.append((name, count, size, newest))
-    return tuple(out)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table. Column pruning and filters reach the Parquet scan through Catalyst."""
     return spark.read.parquet(table_path(data_dir, name))

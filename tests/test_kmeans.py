@@ -152,14 +152,19 @@ def test_cluster_sizes_agree_with_assignments(spark, sf001):
     assert all(d >= 0 for *_, d in sizes)
 
 
-def test_driver_and_spark_merges_agree(spark, sf001, monkeypatch):
-    points = pt.valid_points(spark, sf001)
-    seeds = {0: [0.0] * 58, 1: [1.0] * 58, 2: [5.0] * 58}
-    small = km.run_kmeans(points, [km.Run("s", "L2", dict(seeds)), km.Run("s", "L1", dict(seeds))], 3, 58)
-    monkeypatch.setattr(km, "DRIVER_MERGE_ROWS", 0)
-    large = km.run_kmeans(points, [km.Run("s", "L2", dict(seeds)), km.Run("s", "L1", dict(seeds))], 3, 58)
-    for a, b in zip(small, large):
-        assert a.costs == pytest.approx(b.costs, rel=1e-12)
-        assert sorted(a.centroids) == sorted(b.centroids)
-        for j in a.centroids:
-            assert a.centroids[j] == pytest.approx(b.centroids[j], rel=1e-12, abs=1e-12)
+@pytest.mark.parametrize("metric", ["L2", "L1"])
+def test_cost_traces_equal_plain_steps(spark, sf001, tmp_path, metric):
+    job = pt.kmeans_euclidean_costs if metric == "L2" else pt.kmeans_manhattan_costs
+    got = {(r.seed_set, r.iteration): r.cost for r in job(spark, sf001, str(tmp_path / "costs"), iterations=4).collect()}
+    x = np.array([r.features for r in pt.valid_points(spark, sf001).collect()])
+    seeds = spark.read.parquet(f"{sf001}/centroid_seeds.parquet").orderBy("cluster_id").collect()
+    for name in ("random", "spread"):
+        centres = np.array([r.centroid for r in seeds if r.seed_set == name])
+        for i in range(5):
+            gaps = x[:, None, :] - centres[None]
+            far = (gaps**2).sum(2) if metric == "L2" else np.abs(gaps).sum(2)
+            assert got.pop((name, i)) == pytest.approx(far.min(1).sum(), rel=1e-9)
+            near = far.argmin(1)
+            centres = np.array([x[near == j].mean(0) for j in range(len(centres)) if (near == j).any()])
+        assert len(list((tmp_path / "costs" / name).glob("part-*"))) == 1
+    assert not got
