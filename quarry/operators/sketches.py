@@ -18,56 +18,46 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import ship_package
 
 
-def encode_key(c: str | Column) -> Column:
-    """Text key with null kept as its own value: 'v' + text, or 'n' for null."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.concat(F.lit("v"), col), F.lit("n"))
-
-
-def decode_key(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.startswith("v"), F.substring(col, 2, 1 << 30))
-
-
-def _partition_summary(epsilon: float, items_col: str):
+def _partition_summary(epsilon: float):
     width = math.ceil(1.0 / epsilon)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        f = pd.Series(dtype="int64")
-        d = pd.Series(dtype="int64")
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = pd.DataFrame({"f": [], "delta": []}, index=pd.Index([], dtype=object), dtype="int64")
         seen = 0
-        for pdf in batches:
-            lists = pdf[items_col].tolist()
+        for batch in batches:
+            lists = batch.column(0)
             pos = 0
             while pos < len(lists):
-                bucket = seen // width + 1
+                bucket = seen // width
                 take = min(len(lists) - pos, width - seen % width)
-                chunk = [x for row in lists[pos:pos + take] for x in set(row)]
-                counts = pd.Series(chunk, dtype="object").value_counts() if chunk else pd.Series(dtype="int64")
-                new = counts.index.difference(f.index)
-                f = f.add(counts, fill_value=0).astype("int64")
-                d = pd.concat([d, pd.Series(bucket - 1, index=new, dtype="int64")])
+                counts = lists.slice(pos, take).flatten().value_counts()
+                new = pd.DataFrame({"f": counts.field("counts").to_numpy(), "delta": bucket},
+                                   index=counts.field("values").to_pandas().astype(object))
+                new.loc[new.index.isin(kept.index), "delta"] = 0
+                kept = kept.add(new, fill_value=0).astype("int64")
                 pos += take
                 seen += take
                 if seen % width == 0:
-                    keep = (f + d.reindex(f.index)) > bucket
-                    f, d = f[keep], d.reindex(f.index)[keep]
-        yield pd.DataFrame({"item": f.index.astype(str), "f": f.to_numpy(dtype=np.int64)})
+                    kept = kept[kept["f"] + kept["delta"] > bucket + 1]
+        yield pa.record_batch([pa.array(kept.index, pa.string()), pa.array(kept["f"], pa.int64())], names=["item", "f"])
 
     return summarise
 
 
 def lossy_counts(transactions: DataFrame, items_col: str, epsilon: float) -> DataFrame:
-    """(item, estimate) for every item some partition kept; see the module notes for bounds."""
+    """(item, estimate) for every item some partition kept; see the module notes for bounds.
+
+    Null items are not counted, and an item repeated in one transaction counts once.
+    """
     ship_package(transactions.sparkSession)
-    partial = transactions.select(items_col).mapInPandas(_partition_summary(epsilon, items_col),
-                                                          "item string, f long")
+    items = F.array_compact(F.array_distinct(F.col(items_col).cast("array<string>")))
+    partial = transactions.select(items.alias("items")).mapInArrow(_partition_summary(epsilon), "item string, f long")
     return partial.groupBy("item").agg(F.sum("f").alias("estimate"))

@@ -7,13 +7,14 @@ a view named ``service_requests`` and are used by the tests.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
 from quarry.operators.latest import LATEST_COLUMNS, latest_requests, merge_latest
 from quarry.functions.dates import request_time, seconds_between
-from quarry.operators.sketches import decode_key, encode_key, lossy_counts
 from quarry.session import fresh_dir
 from quarry.sources import jdbc, snapshots
 from quarry.sources.exports import null_if_empty, read_request_export
@@ -143,30 +144,31 @@ def merge_request_updates(spark: SparkSession, data_dir: str, table: str | None
 
 
 def database_request_counts(spark: SparkSession, data_dir: str, url: str = EMBEDDED_DATABASE_URL,
-                            table: str = DATABASE_TABLE, key_digits: int = 1) -> DataFrame:
+                            table: str = DATABASE_TABLE, reads: int = 8) -> DataFrame:
     """Top complaint types answered from a database table that the request rows replace.
 
     The load drops and recreates the table and inserts every row (empty text as null); the
-    table is read back in 10^key_digits + 1 parallel partitions split by the key's last
-    characters (11 by default; 3 digits give 1,001 reads for a large table), and the
+    table is read back by ``reads`` parallel queries over ranges of the request number, and the
     counting runs on Spark.
     """
-    jdbc.replace_table(null_if_empty(service_requests(spark, data_dir)), url, table)
-    back = jdbc.read_partitioned(spark, url, table, jdbc.last_character_predicates("unique_key", key_digits))
+    rows = null_if_empty(service_requests(spark, data_dir))
+    jdbc.replace_table(rows, url, table, column_types="unique_key VARCHAR(64)")
+    ranges = jdbc.key_ranges("unique_key", jdbc.digit_bounds(rows, "unique_key", reads))
+    back = jdbc.read_partitioned(spark, url, table, ranges)
     return fq.top_k(fq.value_counts(back, "complaint_type"), "complaint_type", 10)
 
 
 def approx_top_complaint_types(spark: SparkSession, data_dir: str, epsilon: float = APPROX_EPSILON,
                                k: int = 10) -> DataFrame:
-    """The ten most frequent complaint types (null a group) from a one-pass lossy count.
+    """The ten most frequent complaint types (null a group) from a one-pass frequency sketch.
 
-    Counts undercount by at most epsilon times the row count, so every type more than
-    2 epsilon N above the true tenth count is listed and none more than that below it.
+    The sketch tracks enough types that a count is off by at most epsilon times the row count, so
+    every type more than 2 epsilon N above the true tenth count is listed and none more than that
+    below it.
     """
-    keys = service_requests(spark, data_dir).select(F.array(encode_key("complaint_type")).alias("keys"))
-    estimates = lossy_counts(keys, "keys", epsilon).select(
-        decode_key("item").alias("complaint_type"), F.col("estimate").alias("ct"))
-    return estimates.orderBy(*fq.ranking_order("complaint_type")).limit(k)
+    tracked = max(k, math.ceil(4 / epsilon))
+    top = service_requests(spark, data_dir).agg(F.expr(f"approx_top_k(complaint_type, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("complaint_type"), F.col("count").alias("ct"))
 
 
 def complaint_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:

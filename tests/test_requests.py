@@ -162,20 +162,23 @@ def test_resolution_percentiles_close_to_exact(spark, sf001):
             assert low - 1e-9 <= value <= high + 1e-9
 
 
-def test_database_read_with_two_digit_partitions(spark, odd_dir):
-    got = rq.database_request_counts(spark, odd_dir, key_digits=2)
+def test_database_read_in_three_ranges(spark, odd_dir):
+    got = rq.database_request_counts(spark, odd_dir, reads=3)
     assert_same_rows(rows_of(got), oracle(odd_dir, rq.DATABASE_REQUEST_COUNTS_SQL))
 
 
-def test_last_character_predicates_cover_every_key(spark):
-    from quarry.sources.jdbc import last_character_predicates
-    preds = last_character_predicates("k", 2)
-    assert len(preds) == 101
-    keys = ["17", "7", "", None, "ab", "1x", "300"]
-    url = "jdbc:derby:memory:predicates;create=true"
-    spark.createDataFrame([(k,) for k in keys], "k string").write.jdbc(url, "KEYS", mode="overwrite")
-    back = spark.read.jdbc(url, "KEYS", predicates=preds)
-    assert sorted(rows_of(back), key=str) == sorted([(k,) for k in keys], key=str)
+def test_key_ranges_cover_every_key_once(spark):
+    from quarry.sources.jdbc import digit_bounds, key_ranges, replace_table
+    keys = ["17", "7", "", None, "ab", "1x", "300", "300", "\u00e9", " 5", "99999999999999999999"]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    ranges = key_ranges("k", digit_bounds(df, "k", 4))
+    assert len(ranges) > 2 and key_ranges("k", []) == ["1 = 1"]
+    met = [df.where(r.replace('"', "`")).collect() for r in ranges]
+    assert sorted((tuple(r) for rows in met for r in rows), key=str) == sorted([(k,) for k in keys], key=str)
+    url = "jdbc:derby:memory:ranges;create=true"
+    filled = df.where("k is not null")
+    replace_table(filled, url, "KEYS", column_types="k VARCHAR(64)")
+    assert sorted(rows_of(spark.read.jdbc(url, "KEYS", predicates=ranges))) == sorted(rows_of(filled))
 
 
 def test_seconds_between_ignores_daylight_saving(spark):
