@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.combos import DEFAULT_BLOCK, grouped_pairs
-from quarry.session import broadcast_if_small, checkpoint_frame
+from quarry.session import checkpoint_frame, stored_frame
 
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -139,7 +139,7 @@ def recommend_for(accepted: DataFrame, users: DataFrame, n: int = 10) -> DataFra
     Only lists that hold a chosen user are expanded, and only into pairs that involve that
     user, so the work follows the chosen users' neighbourhoods instead of the whole graph.
     """
-    chosen = broadcast_if_small(users.select(F.col("user_id").alias("chosen")).distinct(), 100_000)
+    chosen = stored_frame(users.select(F.col("user_id").alias("chosen")).distinct(), "chosen_users")
     all_links = links(accepted)
     owners = (all_links.join(chosen, all_links["friend"] == chosen["chosen"], "left_semi").select("user_id")
               .union(chosen.select("chosen")).distinct())

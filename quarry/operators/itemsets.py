@@ -4,11 +4,11 @@ A basket is the set of its tokens. The count of an itemset is the number of bask
 all of its items, and an itemset is frequent when its count reaches ``min_count``. Level k only
 looks at items that survived level k-1: baskets are pruned to those items before pairs or
 triples are generated, and a generated triple is dropped before counting when one of its
-pairs is not frequent (when the pair table is small enough to broadcast). Every level is a DataFrame aggregate, so counts combine map-side before shuffling.
+pairs is not frequent. Every level is a DataFrame aggregate, so counts combine map-side before
+shuffling.
 
-A finished level is checkpointed before the next one starts: it is small (only frequent
-itemsets survive), the next level reads it several times (size check, pruning, candidates),
-and the checkpoint keeps the baskets from being rescanned for each read.
+A finished level is stored before the next one starts: only frequent itemsets survive, the next
+level reads them several times, and Spark broadcasts them or not by the size of their files.
 """
 
 from __future__ import annotations
@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.combos import sorted_pairs, sorted_triples
 from quarry.operators.ranking import global_rank
-from quarry.session import broadcast_if_small, checkpoint_frame
-
-# Frequent-itemset tables up to this many rows are broadcast in the joins below.
-BROADCAST_ROWS = 200_000
+from quarry.session import checkpoint_frame, stored_frame
 
 
 def item_counts(baskets: DataFrame, col: str = "basket") -> DataFrame:
@@ -44,7 +41,7 @@ def prune_baskets(baskets: DataFrame, keep_items: DataFrame, col: str = "basket"
     """
     tagged = (baskets.select(F.monotonically_increasing_id().alias("_basket"), col)
               .select("_basket", F.explode(col).alias("item")))
-    kept = tagged.join(broadcast_if_small(keep_items.select("item"), BROADCAST_ROWS), "item", "left_semi")
+    kept = tagged.join(keep_items.select("item"), "item", "left_semi")
     return checkpoint_frame(kept.groupBy("_basket").agg(F.sort_array(F.collect_list("item")).alias(col))
                             .filter(F.size(col) >= 2))
 
@@ -53,7 +50,7 @@ def frequent_pairs(baskets: DataFrame, min_count: int, items: DataFrame | None =
                    col: str = "basket") -> DataFrame:
     """Frequent pairs (item_a < item_b, freq), counted only over frequent items."""
     if items is None:
-        items = checkpoint_frame(frequent_items(baskets, min_count, col))
+        items = stored_frame(frequent_items(baskets, min_count, col), "frequent_items")
     pruned = prune_baskets(baskets, items, col)
     pairs = sorted_pairs(pruned, col, keep=[], a="item_a", b="item_b")
     return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("freq"))
@@ -64,23 +61,19 @@ def frequent_triples(baskets: DataFrame, min_count: int, pairs: DataFrame | None
                      col: str = "basket") -> DataFrame:
     """Frequent triples (item_a < item_b < item_c, freq).
 
-    Baskets are pruned to items that occur in a frequent pair. When the frequent pairs fit
-    a broadcast (checked by counting them), each generated triple is kept only if all three
-    of its pairs are frequent (Apriori's prune, as map-side lookups) before the counts are
-    shuffled. Otherwise the triples are counted directly: a triple that reaches ``min_count``
-    has frequent pairs anyway, so the result is the same either way. No candidate set is
-    built by joining pairs, which would expand every item's partner list against itself.
+    Baskets are pruned to items that occur in a frequent pair, and a generated triple is kept only
+    if all three of its pairs are frequent (Apriori's prune) before the counts are shuffled. No
+    candidate set is built by joining pairs, which would expand every item's partner list
+    against itself.
     """
     if pairs is None:
-        pairs = checkpoint_frame(frequent_pairs(baskets, min_count, col=col))
+        pairs = stored_frame(frequent_pairs(baskets, min_count, col=col), "frequent_pairs")
     pair_items = (pairs.select(F.col("item_a").alias("item"))
                   .union(pairs.select(F.col("item_b").alias("item"))).distinct())
     pruned = prune_baskets(baskets, pair_items, col)
     triples = sorted_triples(pruned, col, a="a", b="b", c="c")
-    if pairs.count() <= BROADCAST_ROWS:
-        for x, y in (("a", "b"), ("a", "c"), ("b", "c")):
-            sub = F.broadcast(pairs.select(F.col("item_a").alias(x), F.col("item_b").alias(y)))
-            triples = triples.join(sub, [x, y], "left_semi")
+    for x, y in (("a", "b"), ("a", "c"), ("b", "c")):
+        triples = triples.join(pairs.select(F.col("item_a").alias(x), F.col("item_b").alias(y)), [x, y], "left_semi")
     return (triples.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("freq"))
             .filter(F.col("freq") >= min_count)
             .select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), F.col("c").alias("item_c"), "freq"))
@@ -91,8 +84,7 @@ def pair_rules(items: DataFrame, pairs: DataFrame) -> DataFrame:
     by confidence descending, antecedent, consequent."""
     both = (pairs.select(F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent"), "freq")
             .union(pairs.select(F.col("item_b").alias("antecedent"), F.col("item_a").alias("consequent"), "freq")))
-    support = broadcast_if_small(items.select(F.col("item").alias("antecedent"), F.col("freq").alias("_base")),
-                                 BROADCAST_ROWS)
+    support = items.select(F.col("item").alias("antecedent"), F.col("freq").alias("_base"))
     rules = both.join(support, "antecedent").select(
         "antecedent", "consequent", (F.col("freq") / F.col("_base")).alias("confidence"))
     order = [F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
@@ -110,9 +102,8 @@ def triple_rules(pairs: DataFrame, triples: DataFrame) -> DataFrame:
                       F.col("item_c").alias("consequent"), "freq", "item_a", "item_b", "item_c")
              .union(t.select("item_a", "item_c", "item_b", "freq", "item_a", "item_b", "item_c"))
              .union(t.select("item_b", "item_c", "item_a", "freq", "item_a", "item_b", "item_c")))
-    support = broadcast_if_small(
-        pairs.select(F.col("item_a").alias("antecedent_1"), F.col("item_b").alias("antecedent_2"),
-                     F.col("freq").alias("_base")), BROADCAST_ROWS)
+    support = pairs.select(F.col("item_a").alias("antecedent_1"), F.col("item_b").alias("antecedent_2"),
+                           F.col("freq").alias("_base"))
     scored = rules.join(support, ["antecedent_1", "antecedent_2"]).select(
         "antecedent_1", "antecedent_2", "consequent", (F.col("freq") / F.col("_base")).alias("confidence"),
         "item_a", "item_b", "item_c")

@@ -14,7 +14,7 @@ from quarry.functions.combos import sorted_pairs
 from quarry.functions.tokens import BLANK_TAB_TOKEN, token_set, tokens
 from quarry.operators import itemsets as its
 from quarry.operators.sketches import lossy_counts
-from quarry.session import checkpoint_frame, fresh_dir
+from quarry.session import checkpoint_frame, fresh_dir, stored_frame
 from quarry.sources.files import write_lines
 from quarry.sources.tables import browse_sessions
 
@@ -33,50 +33,52 @@ def parse_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse_sessions(spark, data_dir).select("session_id", tokens("items").alias("items"))
 
 
-def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_items(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Items held by at least 100 baskets, with their basket counts."""
-    return its.frequent_items(baskets(spark, data_dir), MIN_COUNT)
+    return its.frequent_items(baskets(spark, data_dir), min_count)
 
 
-def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_pairs(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Item pairs held together by at least 100 baskets."""
-    return its.frequent_pairs(baskets(spark, data_dir), MIN_COUNT)
+    return its.frequent_pairs(baskets(spark, data_dir), min_count)
 
 
-def frequent_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_triples(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Item triples held together by at least 100 baskets."""
-    return its.frequent_triples(baskets(spark, data_dir), MIN_COUNT)
+    return its.frequent_triples(baskets(spark, data_dir), min_count)
 
 
-def _levels(spark: SparkSession, data_dir: str):
-    """Baskets, and the frequent items and pairs checkpointed once: both are small next to
+def _levels(spark: SparkSession, data_dir: str, min_count: int):
+    """Baskets, and the frequent items and pairs stored once: both are small next to
     the baskets, and every rule query reuses them several times."""
     b = baskets(spark, data_dir)
-    items = checkpoint_frame(its.frequent_items(b, MIN_COUNT))
-    return b, items, checkpoint_frame(its.frequent_pairs(b, MIN_COUNT, items))
+    items = stored_frame(its.frequent_items(b, min_count), "frequent_items")
+    return b, items, stored_frame(its.frequent_pairs(b, min_count, items), "frequent_pairs")
 
 
-def pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_rules(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Rules x -> y from every frequent pair, ranked by confidence."""
-    _, items, pairs = _levels(spark, data_dir)
+    _, items, pairs = _levels(spark, data_dir, min_count)
     return its.pair_rules(items, pairs)
 
 
-def triple_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def triple_rules(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Rules {x, y} -> z from every frequent triple, ranked by confidence."""
-    b, _, pairs = _levels(spark, data_dir)
-    return its.triple_rules(pairs, checkpoint_frame(its.frequent_triples(b, MIN_COUNT, pairs)))
+    b, _, pairs = _levels(spark, data_dir, min_count)
+    return its.triple_rules(pairs, stored_frame(its.frequent_triples(b, min_count, pairs), "frequent_triples"))
 
 
-def association_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def association_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      min_count: int = MIN_COUNT) -> DataFrame:
     """All pair and triple rules in one table, also written as two ranked text files.
 
     Pair rules are written as ``A [B] confidence`` and triple rules as ``A B [C] confidence``,
     one line per rule in rank order, under ``out_dir`` (a fresh folder by default).
     """
-    b, items, pairs = _levels(spark, data_dir)
+    b, items, pairs = _levels(spark, data_dir, min_count)
     two = checkpoint_frame(its.pair_rules(items, pairs))
-    three = checkpoint_frame(its.triple_rules(pairs, checkpoint_frame(its.frequent_triples(b, MIN_COUNT, pairs))))
+    triples = stored_frame(its.frequent_triples(b, min_count, pairs), "frequent_triples")
+    three = checkpoint_frame(its.triple_rules(pairs, triples))
     out = out_dir or fresh_dir(spark, "association_rules")
     conf = F.col("confidence").cast("string")
     write_lines(two, F.concat_ws(" ", "antecedent", F.concat(F.lit("["), "consequent", F.lit("]")), conf),
@@ -91,9 +93,9 @@ def association_rules(spark: SparkSession, data_dir: str, out_dir: str | None =
     return pair_rows.unionByName(triple_rows)
 
 
-def frequent_itemsets_any_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_itemsets_any_size(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Every itemset held by at least 100 baskets, of any size."""
-    return its.frequent_itemsets(baskets(spark, data_dir), MIN_COUNT)
+    return its.frequent_itemsets(baskets(spark, data_dir), min_count)
 
 
 def item_copurchase_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers: building a session, finding the shared work folder, checked broadcasts."""
+"""Session helpers: building a session, finding the shared work folder, storing intermediate tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job in the package relies on: adaptive execution for runtime re-planning and
 # skew splitting, and a session time zone so calendar functions never depend on the host.
@@ -60,15 +59,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger sides keep a shuffle join.
-
-    The count is one small job. Callers pass frames that are already aggregated (frequent
-    itemsets, filter lists), so it is cheap next to the join it protects.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def stored_frame(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back: this cuts lineage, and Spark picks
+    later joins by the size of the files."""
+    folder = fresh_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def checkpoint_frame(df: DataFrame) -> DataFrame:

@@ -118,10 +118,8 @@ def test_top_partners_tie_break(spark):
     assert got == {"a": ["d", "b"], "b": ["a", "c"], "c": ["a", "b"], "d": ["a"]}
 
 
-def test_triples_without_broadcast_prune_agree(spark, sf001, monkeypatch):
+def test_frequent_triples_equal_counts_of_all_triples(spark, sf001):
     b = bk.baskets(spark, sf001)
-    pairs = its.frequent_pairs(b, 59)
-    pruned = sorted(rows_of(its.frequent_triples(b, 59, pairs)))
-    monkeypatch.setattr(its, "BROADCAST_ROWS", 0)
-    direct = sorted(rows_of(its.frequent_triples(b, 59, pairs)))
-    assert pruned == direct and len(direct) > 0
+    everything = sorted_triples(b, "basket", a="item_a", b="item_b", c="item_c").groupBy("item_a", "item_b", "item_c").count()
+    expected = sorted(rows_of(everything.where("count >= 59")))
+    assert expected and sorted(rows_of(its.frequent_triples(b, 59, its.frequent_pairs(b, 59)))) == expected
