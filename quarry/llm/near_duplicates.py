@@ -11,6 +11,10 @@ from quarry.llm.words import mix, running_hash, shingles, stretch_hash, text_blo
 from quarry.session import fresh_dir, ship_package
 from quarry.sources.tables import read_table
 
+Sets = tuple[np.ndarray, np.ndarray, np.ndarray]  # ids, sizes, and the members of one set after another
+COUNTED = [("first", "long", pa.int64()), ("content", "long", pa.int64()), ("n_links", "long", pa.int64()), ("group", "long", pa.int64()),
+           ("block", "int", pa.int32()), ("blocks", "int", pa.int32()), ("sets", "binary", pa.binary())]
+
 
 def prefix_length(trees: int, deepest: int, similarity: float, recall: float) -> int:
     """How many levels two signatures must share in a tree to meet there.
@@ -192,20 +196,155 @@ def apart(texts: DataFrame, open_texts: DataFrame, similarity: float, size: int)
             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")))
 
 
+def shared_members(rows: np.ndarray, grams: np.ndarray, rows2: np.ndarray, grams2: np.ndarray, n: int, n2: int) -> np.ndarray:
+    """How many members each of ``n`` sets shares with each of ``n2`` others; both come as (set, member) rows.
+
+    Members that many sets hold are counted by matrix products, the others pair by pair.
+    """
+    both = np.intersect1d(grams, grams2)
+    out = np.zeros((n, n2), np.float32)
+    if not len(both):
+        return out
+
+    def columns(rows, grams):
+        at = np.minimum(np.searchsorted(both, grams), len(both) - 1)
+        held = np.flatnonzero(both[at] == grams)
+        held = held[np.argsort(at[held], kind="stable")]
+        return rows[held], at[held]
+
+    (rows, at), (rows2, at2) = columns(rows, grams), columns(rows2, grams2)
+    count, count2 = np.bincount(at), np.bincount(at2)
+    many = count * count2 * 64 > n * n2
+    place = np.cumsum(many) - 1
+    some, some2 = many[at], many[at2]
+    for first in range(0, int(many.sum()), 2048):
+        sides = []
+        for r, c, size in ((rows[some], place[at[some]], n), (rows2[some2], place[at2[some2]], n2)):
+            low, high = np.searchsorted(c, [first, first + 2048])
+            side = np.zeros((size, 2048), np.float32)
+            side[r[low:high], c[low:high] - first] = 1
+            sides.append(side)
+        out += sides[0] @ sides[1].T
+    rows, at = rows[~some], at[~some]
+    begin, pairs = np.cumsum(count2) - count2, count2[at]
+    done = np.cumsum(pairs)
+    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(done >> 22)) + 1):
+        size = pairs[part]
+        other = np.repeat(begin[at[part]] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cells, times = np.unique(np.repeat(rows[part], size) * n2 + rows2[other], return_counts=True)
+        out.ravel()[cells] += times
+    return out
+
+
+def partners(left: Sets, right: Sets, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """In how many sets of ``right`` each of ``left`` has a partner of the similarity, and the reverse.
+
+    Sets with the same id are no partners. Ids may only recur if ``left`` is ``right``.
+    """
+    (ids, sizes, grams), (ids2, sizes2, grams2) = left, right
+    ends, rows2 = np.cumsum(sizes), np.repeat(np.arange(len(ids2)), sizes2)
+    least = np.ceil(np.arange(sizes.max() + sizes2.max() + 1) * similarity / (1 + similarity) - 1e-6).astype(np.float32)
+    found, found2 = np.zeros(len(ids), np.int64), np.zeros(len(ids2), np.int64)
+    for a in range(0, len(ids), 1024):
+        b = min(len(ids), a + 1024)
+        own = grams[ends[a] - sizes[a]: ends[b - 1]]
+        shared = shared_members(np.repeat(np.arange(b - a), sizes[a:b]), own, rows2, grams2, b - a, len(ids2))
+        alike = shared >= least[sizes[a:b, None] + sizes2]
+        if left is right:
+            alike &= ids[a:b, None] != ids2
+        found[a:b] = alike.sum(axis=1)
+        found2 += alike.sum(axis=0)
+    return found, found2
+
+
+def link_counts(texts: DataFrame, originals: DataFrame, similarity: float, size: int, block_texts: int = 4096) -> DataFrame:
+    """(first, content, n_links) for the texts with partners: how many other texts of the class are similar.
+
+    ``originals`` has (first, content, n, group) of each different text. Classes are cut into blocks, and
+    every two blocks of a class meet in a task of their own, which returns sums and no pairs.
+    """
+    block_members = block_texts * 1024
+    classes = (originals.groupBy("group").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("members")).where("texts > 1")
+               .withColumn("blocks", F.ceil(F.greatest(F.col("texts") / block_texts, F.col("members") / block_members)).cast("int")))
+    classes = settle(classes, "classes")
+    lots = 1 + (classes.agg(F.sum("members")).first()[0] or 0) // (1 << 18)
+    block = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
+    lot = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(lots))).otherwise(F.xxhash64("group", "block"))
+    placed = settle(originals.join(classes, "group").withColumn("block", block)
+                    .select(F.col("first").alias("doc_id"), "content", "group", "block", "blocks", lot.alias("lot")), "placed")
+
+    def within(table: pa.Table) -> pa.Table:
+        """The counts inside each block, and the sets of blocks that have others to meet."""
+        sizes, members, content = [], [], []
+        for first, last, data, offsets in text_blocks(table.column("text")):
+            rows, grams = shingle_sets(data, offsets, size)
+            sizes.append(np.bincount(rows, minlength=last - first))
+            members.append(grams)
+            sums = np.append(np.uint64(0), np.cumsum(grams, dtype=np.uint64))
+            ends = np.cumsum(sizes[-1])
+            content.append((sums[ends] - sums[ends - sizes[-1]]).view(np.int64))
+        sizes, members, content = (np.concatenate(x) for x in (sizes, members, content))
+        ids, wanted, group, block, blocks = (table.column(c).to_numpy() for c in ("doc_id", "content", "group", "block", "blocks"))
+        order = np.lexsort([content, ids, block, group])
+        order = order[(content == wanted)[order] & (sizes[order] > 0)]
+        new = np.ones(len(order), bool)
+        new[1:] = np.any([np.diff(x[order]) != 0 for x in (content, ids, block, group)], axis=0)
+        order = order[new]  # rows with the same id may repeat a text
+        begin = np.cumsum(sizes) - sizes
+        cuts = np.flatnonzero((np.diff(group[order]) != 0) | (np.diff(block[order]) != 0)) + 1
+        out = []
+        for some in np.split(order, cuts) if len(order) else []:
+            n = sizes[some]
+            grams = members[np.repeat(begin[some] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            sets = ids[some], n, grams
+            found = partners(sets, sets, similarity)[0]
+            out += [(i, c, k, None, None, None, None) for i, c, k in zip(ids[some].tolist(), content[some].tolist(), found.tolist()) if k]
+            if blocks[some[0]] > 1:
+                packed = [np.array([len(some)]), ids[some], content[some], n, grams.view(np.int64)]
+                out.append((None, None, None, *(int(x[some[0]]) for x in (group, block, blocks)), np.concatenate(packed).tobytes()))
+        return counted(out, COUNTED)
+
+    def across(table: pa.Table) -> pa.Table:
+        """The counts between two blocks."""
+        if table.num_rows < 2:
+            return counted([], COUNTED[:3])
+        sets, content = [], []
+        for packed in table.column("sets"):
+            values = np.frombuffer(packed.as_buffer(), np.int64)
+            ids, own, sizes, grams = np.split(values[1:], values[0] * np.arange(1, 4))
+            sets.append((ids, sizes, grams.view(np.uint64)))
+            content.append(own)
+        found = partners(*sets, similarity)
+        return counted([(i, c, k) for (ids, *_), own, n in zip(sets, content, found)
+                        for i, c, k in zip(ids.tolist(), own.tolist(), n.tolist()) if k], COUNTED[:3])
+
+    known = settle(texts.join(placed, "doc_id").groupBy("lot").applyInArrow(within, ", ".join(f"`{n}` {k}" for n, k, _ in COUNTED)), "counted")
+    meeting = (known.where("sets is not null").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .where("other != block").select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "sets"))
+    more = meeting.groupBy("group", "low", "high").applyInArrow(across, ", ".join(f"`{n}` {k}" for n, k, _ in COUNTED[:3]))
+    return (known.where("sets is null").select("first", "content", "n_links").union(more)
+            .groupBy("first", "content").agg(F.sum("n_links").alias("n_links")))
+
+
+def counted(rows: list[tuple], fields: list[tuple]) -> pa.Table:
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, _, kind) in enumerate(fields)})
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, trees: int = 16, deepest: int = 8,
                     recall: float = 0.99) -> DataFrame:
     """(doc_id, class_id, n_links) for every document with an id.
 
     Two texts are linked when the Jaccard similarity of their sets of ``size``-word runs (case of
     A-Z ignored) is at least ``similarity``. ``class_id`` is the smallest doc_id that a document is
-    connected to by links or copies, ``n_links`` the number of different texts its text is linked to
-    in the list of links. Texts without words are alone; shorter ones match only their copies. Rows
+    connected to by links or copies, ``n_links`` the number of different texts of the class that its
+    text is linked to. Texts without words are alone; shorter ones match only their copies. Rows
     with the same doc_id count as one document with several texts.
 
     Copies collapse into one text first. In each tree, texts that share a path prefix are compared
     with the smallest and the largest id among them, so a group of any size is joined by work that
     grows with its members. Where this leaves several classes under one prefix, their texts are
     joined once more by their rarest shingles, so no link between two of these classes is lost.
+    Links are then counted among all texts of a class.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -220,12 +359,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
     met = settle(prefixes.join(meets, ["tree", "path"]), "met")
     near_ends = met.select(F.col("first").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
     links = alike(texts, near_ends, similarity, size)
-    copies = signed.join(originals.drop("kept"), content).select("doc_id", "first")
+    copies = signed.join(originals.drop("kept"), content).select("doc_id", "first", "content")
     own = copies.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     links = links.union(alike(texts, apart(texts, unsettled(met, connected(links)), similarity, size), similarity, size))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
     groups = connected(links.union(own))
-    linked = copies.join(degrees, "first").groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    different = originals.select("first", "content", "kept.n").join(groups.withColumnRenamed("id", "first"), "first")
+    linked = (copies.join(link_counts(texts, different, similarity, size), ["first", "content"]).distinct()
+              .groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
     return (texts.select("doc_id").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .join(linked, "doc_id", "left")
             .select("doc_id", F.coalesce("group", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))

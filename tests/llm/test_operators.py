@@ -173,6 +173,25 @@ def test_rare_shingles_join_all_similar_variants_of_one_text(spark):
     assert similar and similar <= got and len(got) < len(pairs) / 2
 
 
+def test_links_are_counted_among_all_variants_of_a_text(spark):
+    pick = random.Random(14)
+    base, listed = texts(1, 150, seed=15)[0].split(), []
+    for i in range(70):
+        words = list(base)
+        for k in range(pick.choice([1, 2, 3, 4])):
+            words[pick.randrange(len(words))] = f"own{i}x{k}"
+        listed.append(" ".join(words))
+    runs = [{tuple(t.split()[k: k + 5]) for k in range(146)} for t in listed]
+    expected = {a: sum(a != b and len(r & s) >= 0.8 * len(r | s) for b, s in enumerate(runs)) for a, r in enumerate(runs)}
+    docs = frame(spark, [*enumerate(listed), (100, listed[3]), (100, listed[3])])
+    got = {r["doc_id"]: r["n_links"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == expected | {100: expected[3]} and max(got.values()) > 30
+    different = near_duplicates.signatures(docs, 5, 1, 1).where("doc_id < 100").select(
+        F.col("doc_id").alias("first"), "content", "n", F.lit(0).cast("long").alias("group"))
+    blocks = near_duplicates.link_counts(docs, different, 0.8, 5, block_texts=20).collect()
+    assert {r["first"]: r["n_links"] for r in blocks} == {i: n for i, n in expected.items() if n}
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert near_duplicates.prefix_length(16, 8, 0.8, 0.99) == 6
     assert near_duplicates.prefix_length(1, 8, 0.5, 0.99) == 1
