@@ -7,6 +7,7 @@ smallest hash. So only strings whose anchor occurs twice can be repeats:
    anchors that occur more than once;
 2. the stretches of text around these that hold their strings go to one task for each range of anchors, which sorts their suffixes and
    takes from neighbours' common prefixes which strings are equal, and the first document of each;
+   where too many different stretches surround one anchor, their strings are dealt one by one instead;
 3. the repeated bytes go back to the shard of their document.
 """
 
@@ -164,7 +165,7 @@ def unpack(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(values_of(x.as_buffer(), kind) for x in table.column(name))])
 
 
-SHARED = {"shard": "long", "hashes": "binary"}
+SHARED = {"shard": "long", "hashes": "binary", "crowded": "binary"}
 AROUND = {"range": "long", "row": "binary", "doc": "binary", "start": "binary", "size": "binary", "lot": "binary", "text": "binary", "gone": "binary"}
 GONE = {"shard": "long", "gone": "binary"}
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -202,34 +203,58 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
             yield first, last, data, offsets, *anchors(data, offsets, length)
 
     def listed(table: pa.Table) -> pa.Table:
-        hashes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *(b[-1] for b in blocks(table))]), return_counts=True)
+        """The anchors of a shard; for those that occur again in it, how many different stretches surround them."""
+        found = [np.zeros((2, 0), np.uint64)]
+        for _, _, data, _, start, end, _, hashes in blocks(table):
+            found.append(np.stack([hashes, stretch_hash(running_hash(data), start, end)]))
+        every, content = np.concatenate(found, axis=1)
+        hashes, which, n = np.unique(every, return_inverse=True, return_counts=True)
+        again = np.flatnonzero(n[which] > 1)
+        again = again[np.lexsort([content[again], which[again]])]
+        new = np.ones(len(again), bool)
+        new[1:] = (np.diff(which[again]) != 0) | (content[again][1:] != content[again][:-1])
+        kinds = np.bincount(which[again[new]], minlength=len(hashes)).astype(np.int32)
         at = hashes % ranges
-        out = [(int(r), table.column("shard")[0].as_py(), *pack([hashes[at == r], n[at == r] > 1])) for r in np.unique(at)]
+        out = [(int(r), table.column("shard")[0].as_py(), *pack([hashes[at == r], kinds[at == r]])) for r in np.unique(at)]
         return pa.table({k: pa.array([x[i] for x in out], t) for i, (k, t) in enumerate(
-            {"range": pa.int64(), "shard": pa.int64(), "hashes": pa.binary(), "twice": pa.binary()}.items())})
+            {"range": pa.int64(), "shard": pa.int64(), "hashes": pa.binary(), "kinds": pa.binary()}.items())})
 
     def shared(table: pa.Table) -> pa.Table:
         lists = [values_of(x.as_buffer(), np.uint64) for x in table.column("hashes")]
-        twice = [values_of(x.as_buffer(), bool) for x in table.column("twice")]
+        kinds = [values_of(x.as_buffer(), np.int32) for x in table.column("kinds")]
         merged, n = np.unique(np.concatenate(lists), return_counts=True)
-        for hashes, more in zip(lists, twice):
-            n[np.searchsorted(merged, hashes)] += more
-        kept = pack([x[n[np.searchsorted(merged, x)] > 1] for x in lists])
-        return pa.table([table.column("shard"), pa.array(kept, pa.binary())], schema=packed(SHARED))
+        stretches_ = np.zeros(len(merged), np.int64)  # beyond one from each shard
+        for hashes, more in zip(lists, kinds):
+            at = np.searchsorted(merged, hashes)
+            n[at] += more > 0
+            stretches_[at] += np.maximum(more - 1, 0)
+        crowded = stretches_ * length > shard_bytes // 8
+        kept = [at[n[at] > 1] for at in (np.searchsorted(merged, x) for x in lists)]
+        return pa.table([table.column("shard"), *(pa.array(pack([x[at] for at in kept]), pa.binary()) for x in (merged, crowded))],
+                        schema=packed(SHARED))
 
     def around(table: pa.Table, flags: pa.Table) -> pa.Table:
         """The surroundings of shared anchors, one of each kind in the shard; those of later documents
         that equal another's are repeats already."""
-        wanted = np.sort(unpack(flags, "hashes", np.uint64)) if flags.num_rows else np.zeros(0, np.uint64)
+        wanted, crowded = (unpack(flags, k, t) if flags.num_rows else np.zeros(0, t) for k, t in (("hashes", np.uint64), ("crowded", bool)))
+        order = np.argsort(wanted)
+        wanted, crowded = wanted[order], crowded[order]
         parts = []
         if table.num_rows and len(wanted):
             ids = table.column("doc_id").combine_chunks().fill_null(LAST).to_numpy()
             rows = numbered(table)
             for first, _, data, offsets, start, end, place, hashes in blocks(table):
-                known = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
-                start, end, place, hashes = start[known], end[known], place[known], hashes[known]
+                spot = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+                known = wanted[spot] == hashes
+                start, end, place, hashes, single = start[known], end[known], place[known], hashes[known], crowded[spot[known]]
+                strings = np.where(single, end - start - length + 1, 1)
+                step = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+                start, end, place, hashes, single = (np.repeat(x, strings) for x in (start, end, place, hashes, single))
+                start = start + step
+                end = np.where(single, start + length, end)
                 own = np.searchsorted(offsets, place, side="right") - 1
                 content = stretch_hash(running_hash(data), start, end)
+                hashes = np.where(single, content, hashes)  # equal strings still meet, the others part
                 pick, late = first_of_each(hashes, content, place - start, ids[first + own])
                 size = end - start
                 raw = stretches(data, start[pick], size[pick])
@@ -295,7 +320,7 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
         return pa.table([table.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     by_shard = texts.groupBy("shard")
-    lists = by_shard.applyInArrow(listed, "range long, shard long, hashes binary, twice binary")
+    lists = by_shard.applyInArrow(listed, "range long, shard long, hashes binary, kinds binary")
     flags = lists.groupBy("range").applyInArrow(shared, ddl(SHARED))
     surroundings = by_shard.cogroup(flags.groupBy("shard")).applyInArrow(around, ddl(AROUND))
     removals = surroundings.groupBy("range").applyInArrow(judge, ddl(GONE))

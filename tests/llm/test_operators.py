@@ -224,6 +224,24 @@ def test_repeated_strings_are_cut_like_by_brute_force(spark, shard_bytes):
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == cut_repeats(listed, 50)
 
 
+def test_a_passage_of_many_documents_is_spread_over_tasks(spark, monkeypatch):
+    passage = texts(1, 12, seed=21)[0]
+    listed = [(i, f"{a}{passage}{b}") for i, (a, b) in enumerate(zip(texts(1500, 12, seed=22), texts(1500, 12, seed=23)))]
+    docs, dealt = frame(spark, listed), []
+    group_by = type(docs).groupBy
+
+    def watched(df, *keys):
+        if keys == ("range",) and "text" in df.columns:
+            dealt.append(df)
+        return group_by(df, *keys)
+
+    monkeypatch.setattr(type(docs), "groupBy", watched)
+    got = repeated_passages.remove_repeated(docs, shard_bytes=20_000).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in got} == cut_repeats(listed, 50)
+    sizes = [r["n"] for r in group_by(dealt[0], "range").agg(F.sum(F.octet_length("text")).alias("n")).collect()]
+    assert max(sizes) < 3 * sum(sizes) / len(sizes)
+
+
 def test_repeated_strings_in_odd_rows(spark, odd_docs, no_docs):
     got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in repeated_passages.remove_repeated(odd_docs).collect())
     assert len(got) == odd_docs.count() and (3, 0, 0) in got and got[1][2] == 0 and got[2][1] == got[2][2]
