@@ -41,6 +41,8 @@ PROPOSALS = {
 #: Words that announce a secret or a contact when they stand just before a value.
 NAMES_SECRET = re.compile(r"(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key|private[_-]?key)\W{0,5}\Z", re.I)
 NAMES_CONTACT = re.compile(r"(?:phone|tel|call|mobile|fax|card|account|iban|ssn|mail)\W{0,5}\Z", re.I)
+#: Numbers that are dates, times or decimals.
+PLAIN_NUMBER = re.compile(r"(?:19|20)[0-9]{2}[-. ][0-9]{1,2}[-. ][0-9]{1,2}(?:[ .:0-9-]*)|[0-9]{1,2}[-. ][0-9]{1,2}[-. ](?:19|20)[0-9]{2}|[0-9]+\.[0-9]+")
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -99,19 +101,45 @@ def describe(text: str, span: Span) -> list[float]:
     capitals = sum(c.isupper() for c in value)
     letters = sum(c.isalpha() for c in value)
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
-    counts = [value.count(c) / n for c in set(value)]
     return [kind, min(n, 200), digits, digits / n, capitals / n, letters / n, changes / n, n - digits - letters,
-            -sum(p * math.log2(p) for p in counts), len(re.findall(r"[0-9]+", value)), value.startswith(("+", "(")),
+            entropy(value), len(re.findall(r"[0-9]+", value)), value.startswith(("+", "(")),
             before[-1:] in ("=", ":", '"'), bool(NAMES_SECRET.search(before)), bool(NAMES_CONTACT.search(before)),
             text[end: end + 1].isalnum(), before[-1:].isalnum()]
 
 
-def rule_of_thumb(text: str, span: Span, checked: list[Span]) -> int:
-    """A training label: 1 for a span that a checked format fills or a secret's name announces."""
-    start, _, end = span
+def entropy(value: str) -> float:
+    """Bits a character, from how often each occurs in ``value``."""
+    return -sum(p * math.log2(p) for p in (value.count(c) / len(value) for c in set(value)))
+
+
+def looks_random(value: str) -> bool:
+    """Whether letters and digits alternate as in a generated key, not as in names with a number."""
+    kinds = [c.isdigit() + 2 * c.isupper() for c in value]
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
+    return len(value) >= 20 and 1 in kinds and any(c.isalpha() for c in value) and 4 * changes >= len(value) and entropy(value) >= 3
+
+
+def rule_of_thumb(text: str, span: Span, checked: list[Span]) -> int | None:
+    """A training label: 1 for personal data, 0 for ordinary text, None where no rule can tell.
+
+    Personal are spans that a checked format fills or a name announces, spelled-out mail addresses and
+    random keys. Ordinary are words without digits, dates, decimals, digits inside a
+    longer word and card numbers that fail their check.
+    """
+    start, kind, end = span
     if any(a <= start + 1 and end - 1 <= b and 2 * (end - start) >= b - a for a, _, b in checked):
         return 1
-    return int(bool(NAMES_SECRET.search(text[max(0, start - 24): start])))
+    value, before = text[start:end], text[max(0, start - 24): start]
+    if NAMES_SECRET.search(before):
+        return 1
+    if 12 <= len(NOT_DIGIT.sub("", value)) <= 19 and not any(c.isalpha() for c in value):
+        return 0  # as long as a card number, but its check digit is wrong
+    if KINDS[kind] == "address":
+        return 1 if "(at)" in value or "[at]" in value else None
+    if KINDS[kind] == "number":
+        piece = before[-1:].isalnum() or text[end: end + 1].isalnum()
+        return 0 if piece or PLAIN_NUMBER.fullmatch(value) else 1 if NAMES_CONTACT.search(before) else None
+    return 1 if looks_random(value) else None if any(c.isdigit() for c in value) else 0
 
 
 class Selector:
@@ -159,8 +187,10 @@ def fit_selector(docs: DataFrame, sample: int = 4000, precision: float = 0.95) -
             for text in batch.column("text").drop_null().to_pylist():
                 checked = checked_spans(text)
                 for span in proposals(text):
-                    x.append(describe(text, span))
-                    y.append(rule_of_thumb(text, span, checked))
+                    label = rule_of_thumb(text, span, checked)
+                    if label is not None:
+                        x.append(describe(text, span))
+                        y.append(label)
             keep = sorted(range(len(y)), key=lambda i: (-y[i], x[i]))
             keep = keep[: 2 * sum(y) + 1000]  # few of the many ordinary words are enough
             yield pa.record_batch([pa.array([[float(v) for v in x[i]] for i in keep], pa.list_(pa.float64())),

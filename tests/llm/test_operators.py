@@ -278,6 +278,16 @@ def test_personal_data_is_found_and_redacted(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == personal_data.redact(no_docs).count() == 0
 
 
+def test_unannounced_keys_and_spelled_out_addresses_are_redacted(spark):
+    # Made-up keys and addresses.
+    keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(150)]
+    listed = [(i, f"{t} {k} {t} user{i} (at) mail{i} (dot) org {t} well-known-ordinary-words u{i}@mail.example.com")
+              for i, (t, k) in enumerate(zip(texts(150, 20, seed=31), keys))]
+    cleaned = [r["text"] for r in personal_data.redact(frame(spark, listed)).collect()]
+    assert sum(k in " ".join(cleaned) for k in keys) <= 7 and sum("(at)" in t for t in cleaned) <= 7
+    assert sum("well-known-ordinary-words" in t for t in cleaned) >= 143
+
+
 # Selection and mixing
 
 
