@@ -160,6 +160,31 @@ def recommend_for(accepted: DataFrame, users: DataFrame, n: int = 10) -> DataFra
     return complete_users(recs, listed)
 
 
+def recommendation_quality(link_rows: DataFrame, n: int, hidden: int) -> DataFrame:
+    """(n, recommended, hits, precision, recall) for the first 1 to ``n`` recommendations of all users,
+    made without the friendships whose ids add up to a multiple of ``hidden``.
+
+    A recommendation is a hit if it is a hidden friendship; each can be found from both sides.
+    """
+    def taken(a: str, b: str) -> Column:
+        return (F.col(a) % hidden + F.col(b) % hidden) % hidden == 0
+
+    link_rows = stored_frame(link_rows, "links")
+    shown = link_rows.filter(~taken("user_id", "friend"))
+    missing = stored_frame(friend_edges(link_rows.filter(taken("user_id", "friend"))), "hidden")
+    made = top_candidates(candidates(mutual_counts(shown), friend_edges(shown)), n).select(
+        "user_id", F.posexplode("recommendations").alias("place", "candidate_id"))
+    made = made.select("place", F.least("user_id", "candidate_id").alias("a"), F.greatest("user_id", "candidate_id").alias("b"))
+    by_place = made.join(missing.withColumn("hit", F.lit(1)), ["a", "b"], "left").groupBy("place").agg(
+        F.count(F.lit(1)).alias("recommended"), F.count("hit").alias("hits"))
+    first = (by_place.select(F.explode(F.sequence(F.col("place") + 1, F.lit(n))).alias("n"), "recommended", "hits")
+             .unionByName(link_rows.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("n"), F.lit(0).alias("recommended"),
+                                                                        F.lit(0).alias("hits")))
+             .groupBy("n").agg(F.sum("recommended").alias("recommended"), F.sum("hits").alias("hits")))
+    return first.select("n", "recommended", "hits", F.try_divide("hits", "recommended").alias("precision"),
+                        F.try_divide("hits", F.lit(2 * missing.count())).alias("recall"))
+
+
 def recommendation_lines(recs: DataFrame) -> DataFrame:
     """(user_id, line): the decimal id, a tab, and the ids joined by commas."""
     ids = F.array_join(F.transform("recommendations", lambda x: x.cast("string")), ",")

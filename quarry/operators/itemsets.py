@@ -79,24 +79,24 @@ def frequent_triples(baskets: DataFrame, min_count: int, pairs: DataFrame | None
             .select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), F.col("c").alias("item_c"), "freq"))
 
 
-def pair_rules(items: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Both rules x -> y of every frequent pair with confidence count(x, y) / count(x), ranked
-    by confidence descending, antecedent, consequent."""
+def pair_confidences(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Both rules x -> y of every frequent pair with confidence count(x, y) / count(x)."""
     both = (pairs.select(F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent"), "freq")
             .union(pairs.select(F.col("item_b").alias("antecedent"), F.col("item_a").alias("consequent"), "freq")))
     support = items.select(F.col("item").alias("antecedent"), F.col("freq").alias("_base"))
-    rules = both.join(support, "antecedent").select(
+    return both.join(support, "antecedent").select(
         "antecedent", "consequent", (F.col("freq") / F.col("_base")).alias("confidence"))
-    order = [F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
-    return global_rank(rules, order)
 
 
-def triple_rules(pairs: DataFrame, triples: DataFrame) -> DataFrame:
-    """Rules {x, y} -> z from every frequent triple, confidence count(x, y, z) / count(x, y).
+def pair_rules(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rules of :func:`pair_confidences`, ranked by confidence descending, antecedent, consequent."""
+    order = [F.col("confidence").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
+    return global_rank(pair_confidences(items, pairs), order)
 
-    Ranked by confidence descending, then the triple's items in order (shared by its three
-    rules), then the antecedent.
-    """
+
+def triple_confidences(pairs: DataFrame, triples: DataFrame) -> DataFrame:
+    """Rules {x, y} -> z from every frequent triple, confidence count(x, y, z) / count(x, y), with
+    the triple's items in order."""
     t = triples
     rules = (t.select(F.col("item_a").alias("antecedent_1"), F.col("item_b").alias("antecedent_2"),
                       F.col("item_c").alias("consequent"), "freq", "item_a", "item_b", "item_c")
@@ -104,12 +104,17 @@ def triple_rules(pairs: DataFrame, triples: DataFrame) -> DataFrame:
              .union(t.select("item_b", "item_c", "item_a", "freq", "item_a", "item_b", "item_c")))
     support = pairs.select(F.col("item_a").alias("antecedent_1"), F.col("item_b").alias("antecedent_2"),
                            F.col("freq").alias("_base"))
-    scored = rules.join(support, ["antecedent_1", "antecedent_2"]).select(
+    return rules.join(support, ["antecedent_1", "antecedent_2"]).select(
         "antecedent_1", "antecedent_2", "consequent", (F.col("freq") / F.col("_base")).alias("confidence"),
         "item_a", "item_b", "item_c")
+
+
+def triple_rules(pairs: DataFrame, triples: DataFrame) -> DataFrame:
+    """The rules of :func:`triple_confidences`, ranked by confidence descending, then the triple's items
+    (shared by its three rules), then the antecedent."""
     order = [F.col("confidence").desc(), F.col("item_a"), F.col("item_b"), F.col("item_c"),
              F.col("antecedent_1"), F.col("antecedent_2")]
-    ranked = global_rank(scored, order)
+    ranked = global_rank(triple_confidences(pairs, triples), order)
     return ranked.select("antecedent_1", "antecedent_2", "consequent", "confidence", "rank")
 
 
@@ -144,3 +149,37 @@ def top_partners(pairs: DataFrame, n: int, item: str = "item", partner: str = "r
     best = both.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
     return best.groupBy(item).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_r", partner))), lambda s: s[partner]).alias(partner))
+
+
+def rule_index(items: DataFrame, pairs: DataFrame, triples: DataFrame) -> DataFrame:
+    """All pair and triple rules as (key, other, consequent, confidence).
+
+    ``key`` is the antecedent's rarer item, so a rule is only looked at in the few baskets that hold it;
+    ``other`` is the second item, null for pair rules.
+    """
+    count = items.select(F.col("item"), F.col("freq"))
+    three = (triple_confidences(pairs, triples)
+             .join(count.toDF("antecedent_1", "n1"), "antecedent_1").join(count.toDF("antecedent_2", "n2"), "antecedent_2"))
+    first = F.col("n1") <= F.col("n2")
+    three = three.select(F.when(first, F.col("antecedent_1")).otherwise(F.col("antecedent_2")).alias("key"),
+                         F.when(first, F.col("antecedent_2")).otherwise(F.col("antecedent_1")).alias("other"), "consequent", "confidence")
+    two = pair_confidences(items, pairs).select(F.col("antecedent").alias("key"), F.lit(None).cast("string").alias("other"),
+                                                "consequent", "confidence")
+    return two.unionByName(three)
+
+
+def apply_rules(held: DataFrame, index: DataFrame, n: int, key: str = "session_id", col: str = "basket") -> DataFrame:
+    """(``key``, recommendations): for each row of ``held`` up to ``n`` items it lacks, the most confident first.
+
+    An item counts with the most confident rule that suggests it; ties go to the smaller item. Rows to
+    which no rule applies get an empty list. ``key`` must be unique, ``col`` holds distinct items.
+    """
+    asked = held.select(key, col, F.explode(col).alias("key"))
+    applies = (F.col("other").isNull() | F.array_contains(col, F.col("other"))) & ~F.array_contains(col, F.col("consequent"))
+    scored = (asked.join(index, "key").filter(applies)
+              .groupBy(key, F.col("consequent").alias("item")).agg(F.max("confidence").alias("score")))
+    best = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("item").asc())
+    top = (scored.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= n).groupBy(key)
+           .agg(F.sort_array(F.collect_list(F.struct("_r", "item")))["item"].alias("recommendations")))
+    return held.select(key).join(top, key, "left").select(
+        key, F.coalesce("recommendations", F.array().cast("array<string>")).alias("recommendations"))

@@ -93,6 +93,26 @@ def association_rules(spark: SparkSession, data_dir: str, out_dir: str | None =
     return pair_rows.unionByName(triple_rows)
 
 
+def sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(session_id, basket): the distinct tokens of all lines of each session, in code-point order.
+
+    Tokens are made distinct before they are gathered, so a session with very many lines is merged
+    across tasks and ends as no more than the items there are.
+    """
+    lines = browse_sessions(spark, data_dir).select("session_id", token_set("items").alias("basket"))
+    items = lines.select("session_id", F.explode_outer("basket").alias("item")).distinct()
+    return items.groupBy("session_id").agg(F.sort_array(F.collect_list("item")).alias("basket"))
+
+
+def recommend_items_for_sessions(spark: SparkSession, data_dir: str, n: int = RELATED_ITEMS,
+                                 min_count: int = MIN_COUNT) -> DataFrame:
+    """For every session, the ten items it lacks that its own items most strongly suggest by the mined rules."""
+    b, items, pairs = _levels(spark, data_dir, min_count)
+    triples = stored_frame(its.frequent_triples(b, min_count, pairs), "frequent_triples")
+    index = stored_frame(its.rule_index(items, pairs, triples), "rule_index")
+    return its.apply_rules(sessions(spark, data_dir), index, n)
+
+
 def frequent_itemsets_any_size(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Every itemset held by at least 100 baskets, of any size."""
     return its.frequent_itemsets(baskets(spark, data_dir), min_count)
@@ -197,3 +217,19 @@ c AS (SELECT p.item AS item, q.item AS related, count(*) AS together
 r AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY together DESC, related) AS rn FROM c)
 SELECT item, list(related ORDER BY rn) AS related FROM r WHERE rn <= 10 GROUP BY item
 """
+
+RECOMMEND_ITEMS_FOR_SESSIONS_SQL = f"""
+WITH rules AS MATERIALIZED (SELECT antecedent, consequent, confidence FROM ({ASSOCIATION_RULES_SQL})),
+held AS (SELECT DISTINCT session_id, unnest(regexp_extract_all(items, '{_TOKEN_RE}')) AS item FROM browse_sessions),
+one AS (SELECT h.session_id, r.consequent, r.confidence FROM rules r JOIN held h ON h.item = r.antecedent[1]
+        WHERE len(r.antecedent) = 1),
+two AS (SELECT h.session_id, r.consequent, r.confidence FROM rules r JOIN held h ON h.item = r.antecedent[1]
+        JOIN held g ON g.session_id = h.session_id AND g.item = r.antecedent[2] WHERE len(r.antecedent) = 2),
+scored AS (SELECT session_id, consequent AS item, max(confidence) AS score
+           FROM (FROM one UNION ALL FROM two) GROUP BY 1, 2),
+open AS (SELECT * FROM scored ANTI JOIN held USING (session_id, item)),
+best AS (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY score DESC, item) AS rn FROM open)
+SELECT s.session_id, coalesce(list(item ORDER BY rn) FILTER (WHERE item IS NOT NULL), []) AS recommendations
+FROM (SELECT DISTINCT session_id FROM browse_sessions) s
+LEFT JOIN (SELECT * FROM best WHERE rn <= {RELATED_ITEMS}) USING (session_id) GROUP BY s.session_id
+"""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as g
-from quarry.session import checkpoint_frame, fresh_dir
+from quarry.operators.communities import communities
+from quarry.session import checkpoint_frame, fresh_dir, stored_frame
 from quarry.sources.files import write_lines
 from quarry.sources.tables import friend_lists
 
@@ -88,6 +89,25 @@ def write_friend_recommendations(spark: SparkSession, data_dir: str, out_dir: st
                           F.col("value").alias("line"))
 
 
+def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The community of every user, named by its smallest id: many friendships inside, few between.
+
+    Users without friends are alone.
+    """
+    accepted = accepted_lines(spark, data_dir)
+    found = communities(stored_frame(g.friend_edges(g.links(accepted)), "friendships"))
+    return (g.user_ids(accepted).join(found.withColumnRenamed("id", "user_id"), "user_id", "full_outer")
+            .select("user_id", F.coalesce("community", "user_id").alias("community_id")))
+
+
+def evaluate_friend_recommendations(spark: SparkSession, data_dir: str, n: int = TOP_N, hidden: int = 10) -> DataFrame:
+    """How many hidden friendships the first 1 to ``n`` recommendations bring back, with precision and recall.
+
+    A friendship is hidden from both lists when its two ids add up to a multiple of ``hidden``.
+    """
+    return g.recommendation_quality(g.links(accepted_lines(spark, data_dir)), n, hidden)
+
+
 # DuckDB statements of the same results.
 
 _LISTS = r"""
@@ -154,3 +174,19 @@ WRITE_FRIEND_RECOMMENDATIONS_SQL = f"""
 SELECT user_id, CAST(user_id AS VARCHAR) || chr(9) || array_to_string(recommendations, ',') AS line
 FROM ({RECOMMEND_FRIENDS_SQL})
 """
+
+EVALUATE_FRIEND_RECOMMENDATIONS_SQL = f"""
+WITH {_LISTS},
+edges AS (SELECT DISTINCT least(user_id, f) AS a, greatest(user_id, f) AS b FROM e),
+hidden AS (SELECT * FROM edges WHERE (a + b) % 10 = 0), shown AS (SELECT * FROM edges WHERE (a + b) % 10 <> 0),
+v AS (SELECT * FROM e WHERE (user_id + f) % 10 <> 0),
+m AS (SELECT p.f AS a, q.f AS b, count(*) AS mutual FROM v p JOIN v q ON p.user_id = q.user_id AND p.f < q.f GROUP BY 1, 2),
+k AS (SELECT * FROM m ANTI JOIN shown USING (a, b)),
+c AS (SELECT a, b, a AS user_id, b AS candidate_id, mutual FROM k UNION ALL SELECT a, b, b, a, mutual FROM k),
+r AS (SELECT a, b, row_number() OVER (PARTITION BY user_id ORDER BY mutual DESC, candidate_id) AS rn FROM c),
+h AS (SELECT r.rn, hidden.a IS NOT NULL AS hit FROM r LEFT JOIN hidden USING (a, b) WHERE rn <= {TOP_N}),
+t AS (SELECT n, count(rn) AS recommended, count(rn) FILTER (WHERE hit) AS hits
+      FROM range(1, {TOP_N + 1}) x(n) LEFT JOIN h ON rn <= n GROUP BY n)
+SELECT CAST(n AS INTEGER) AS n, recommended, hits, hits / nullif(recommended, 0) AS precision,
+       hits / nullif(2 * (SELECT count(*) FROM hidden), 0) AS recall FROM t
+"""
