@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import ship_package
 
-MAX_STEPS = 500
+MOST_STEPS = 2**31 - 1  # MLlib wants a number; the fit ends when no centre moves
 
 
 def mllib_day_clusters(days: DataFrame, k: int = 5, seed: int = 1337, features: str = "features",
@@ -34,7 +34,7 @@ def mllib_day_clusters(days: DataFrame, k: int = 5, seed: int = 1337, features:
     stop only once no centre moves, i.e. at a fixed point of Lloyd's steps.
     """
     ordered = days.repartition(1).sortWithinPartitions(order).withColumn("_vec", array_to_vector(features))
-    model = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="cluster_id", maxIter=MAX_STEPS,
+    model = KMeans(k=k, seed=seed, featuresCol="_vec", predictionCol="cluster_id", maxIter=MOST_STEPS,
                    tol=0.0).fit(ordered)
     return model.transform(ordered).drop("_vec").withColumn("cluster_id", F.col("cluster_id").cast("int"))
 
@@ -63,13 +63,12 @@ def _lloyd(x: np.ndarray, k: int, seed: int) -> np.ndarray:
         d2 = np.minimum(d2, ((x - x[pick]) ** 2).sum(axis=1))
     c = np.array(centres)
     labels = None
-    for _ in range(MAX_STEPS):
+    while True:
         new = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
         if labels is not None and np.array_equal(new, labels):
-            break
+            return labels
         labels = new
         c = np.array([x[labels == j].mean(axis=0) if (labels == j).any() else c[j] for j in range(len(c))])
-    return labels
 
 
 def grouped_day_clusters(days: DataFrame, groups: Sequence[str], k: int = 5, seed: int = 1337,

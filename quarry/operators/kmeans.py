@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 from quarry.session import ship_package
 
 METRICS = ("L2", "L1")
-# The centroid table travels to the driver and into every task's closure; refuse anything large.
-MAX_CENTROID_VALUES = 1_000_000
 
 
 def finite_vector(col: str, dims: int) -> tuple[Column, Column]:
@@ -62,11 +60,8 @@ def validate_seeds(seeds: DataFrame, dims: int, col: str = "centroid") -> tuple[
 
 def collect_centroids(seeds: DataFrame, keys: Sequence[str] = ("seed_set",),
                       col: str = "centroid") -> dict[tuple, dict[int, list[float]]]:
-    """Bring the (small, checked) centroid table to the driver: {key: {cluster_id: vector}}."""
+    """Bring the centroid table, which is the model to start from, to the driver: {key: {cluster_id: vector}}."""
     rows = seeds.select(*keys, "cluster_id", col).collect()
-    total = sum(len(r[col]) for r in rows)
-    if total > MAX_CENTROID_VALUES:
-        raise ValueError(f"centroid table holds {total} values, more than {MAX_CENTROID_VALUES}")
     out: dict[tuple, dict[int, list[float]]] = {}
     for r in rows:
         out.setdefault(tuple(r[k] for k in keys), {})[int(r["cluster_id"])] = [float(v) for v in r[col]]
@@ -80,6 +75,7 @@ class Run:
     metric: str
     centroids: dict[int, list[float]]
     costs: list[float] = field(default_factory=list)
+    settled: dict[int, list[float]] = field(default_factory=dict)  # the centroids that the last cost belongs to
 
 
 def _distances(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
@@ -196,3 +192,94 @@ def run_kmeans(points: DataFrame, runs: Sequence[Run], iterations: int, dims: in
 def runs_from_seeds(centroid_sets: Mapping[tuple, Mapping[int, list[float]]],
                     metrics: Sequence[str] = METRICS) -> list[Run]:
     return [Run(key[0], m, dict(cents)) for key, cents in sorted(centroid_sets.items()) for m in metrics]
+
+
+def far_points(points: DataFrame, known: np.ndarray, n: int, seed: int, dims: int, col: str = "features") -> np.ndarray:
+    """``n`` random points, likelier the larger their squared distance to the nearest ``known`` one.
+
+    Each point draws the key log(u) / distance and the highest keys win, so samples of parts merge
+    into a sample of all. The draw depends on the point, not on where it is stored.
+    """
+    ship_package(points.sparkSession)
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = _matrix(pdf, col)
+            if not len(x):
+                continue
+            weight = _nearest(x, np.arange(len(known)), known, "L2")[1] if len(known) else np.ones(len(x))
+            with np.errstate(divide="ignore"):
+                keys = np.log(pdf["u"].to_numpy()) / weight
+            top = np.argsort(-keys, kind="stable")[:n]
+            top = top[weight[top] > 0]
+            yield pd.DataFrame({"key": keys[top], "point": list(x[top])})
+
+    chance = (F.shiftrightunsigned(F.xxhash64(col, F.lit(seed)), 11) + F.lit(1)) / F.lit(2.0**53 + 1)
+    found = points.select(col, chance.alias("u")).mapInPandas(draw, "key double, point array<double>")
+    picked = found.orderBy(F.desc("key"), "point").limit(n).collect()
+    return np.unique(np.array([r["point"] for r in picked], dtype=float).reshape(-1, dims), axis=0)
+
+
+def weighted_start(x: np.ndarray, weight: np.ndarray, k: int, tries: int, rng: np.random.Generator) -> np.ndarray:
+    """The best of ``tries`` weighted k-means runs over the few rows of ``x``, each from a k-means++ start."""
+    best, least = x[:0], math.inf
+    for _ in range(tries):
+        c = x[[rng.choice(len(x), p=weight / weight.sum())]]
+        while len(c) < k:
+            far = _nearest(x, np.arange(len(c)), c, "L2")[1] * weight
+            if far.sum() <= 0:
+                break
+            c = np.vstack([c, x[rng.choice(len(x), p=far / far.sum())]])
+        cost = math.inf
+        while True:
+            pick, d = _nearest(x, np.arange(len(c)), c, "L2")
+            before, cost = cost, float(d @ weight)
+            if cost >= before * (1 - 1e-6):
+                break
+            c = np.array([np.average(x[pick == j], axis=0, weights=weight[pick == j]) for j in np.unique(pick)])
+        if cost < least:
+            best, least = c, cost
+    return best
+
+
+def cost_by_k(points: DataFrame, ks: Sequence[int], dims: int, seed: int = 1337, rounds: int = 5,
+              least_gain: float = 0.01, tries: int = 10, col: str = "features") -> list[Run]:
+    """One finished run for each k: its centroids, and as last cost their own.
+
+    All k start from one random sketch of the points: a few hundred far-apart points, each weighted by
+    how many lie nearest to it. From there every scan of the points advances all k by one step, until a
+    step lowers none of the costs by more than ``least_gain``.
+    """
+    cached = spread_points(points.select(col)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sketch = far_points(cached, np.zeros((0, dims)), 1, seed, dims, col)
+        if not len(sketch):
+            return []
+        for i in range(rounds):
+            more = far_points(cached, sketch, 2 * max(ks), seed + i + 1, dims, col)
+            sketch = np.unique(np.vstack([sketch, more]), axis=0)
+        counts = step_totals(cached, [Run("sketch", "L2", dict(enumerate(sketch)))], dims, col).collect()
+        rows = sorted((r["cluster_id"], r["n"]) for r in counts)
+        x, weight = sketch[[j for j, _ in rows]], np.array([n for _, n in rows], dtype=float)
+        rng = np.random.default_rng(seed)
+        done, open_runs = [], [Run(str(k), "L2", dict(enumerate(weighted_start(x, weight, k, tries, rng)))) for k in ks]
+        while open_runs:
+            moved: dict[str, list] = {r.seed_set: [] for r in open_runs}
+            for row in step_totals(cached, open_runs, dims, col).collect():
+                moved[row["seed_set"]].append(row)
+            going = []
+            for r in open_runs:
+                cost = float(sum(row["cost"] for row in moved[r.seed_set]))
+                if r.costs and cost >= r.costs[-1] * (1 - least_gain):
+                    done.append(r)
+                    continue
+                following = {row["cluster_id"]: list(row["centroid"]) for row in moved[r.seed_set]}
+                r.costs.append(cost)
+                r.settled, r.centroids = r.centroids, following
+                going.append(r)
+            open_runs = going
+        for r in done:
+            r.centroids = r.settled
+        return sorted(done, key=lambda r: int(r.seed_set))
+    finally:
+        cached.unpersist()

@@ -57,6 +57,34 @@ def monthly_normals(readings: DataFrame, keys: Sequence[str] = ("city",), ts: st
     return monthly.groupBy(*keys, "month").agg(*[F.avg(m).alias(m) for m in measures])
 
 
+def complete_days(readings: DataFrame, measures: Sequence[str], key: str = "city", ts: str = "datetime") -> DataFrame:
+    """(``key``, date, means, readings) for every date from a key's first to its last, none missing.
+
+    A date without a mean gets the value on the straight line, by days, between the nearest dates before
+    and after that have one, each measure by itself; before the first and after the last it stays null.
+    Every day adds the empty days up to the next one, so no calendar is joined.
+    """
+    daily = (readings.groupBy(key, F.to_date(ts).alias("date"))
+             .agg(*[F.avg(finite_or_null(m)).alias(m) for m in measures], F.count(F.lit(1)).alias("readings")))
+    days = Window.partitionBy(key).orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(days), 1), F.col("date"))
+    own = F.col("date") == F.col("_first")
+    spread = (daily.withColumn("_until", until).withColumnRenamed("date", "_first")
+              .withColumn("date", F.explode(F.sequence("_first", "_until")))
+              .select(key, "date", *[F.when(own, F.col(m)).alias(m) for m in measures],
+                      F.when(own, F.col("readings")).otherwise(0).alias("readings")))
+    back = Window.partitionBy(key).orderBy(F.desc("date"))  # frames that look ahead take quadratic time, so look back twice
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    filled = []
+    for m in measures:
+        known = F.when(F.col(m).isNotNull(), F.struct("date", F.col(m).alias("v")))
+        before = F.last(known, ignorenulls=True).over(days.rowsBetween(*so_far))
+        after = F.last(known, ignorenulls=True).over(back.rowsBetween(*so_far))
+        share = F.datediff(F.col("date"), before["date"]) / F.nullif(F.datediff(after["date"], before["date"]), F.lit(0))
+        filled.append(F.coalesce(F.col(m), before["v"] + (after["v"] - before["v"]) * share).alias(m))
+    return spread.select(key, "date", *filled, "readings")
+
+
 def day_of_year_normals(daily: DataFrame, keys: Sequence[str] = ("city",),
                         measures: Sequence[str] = NORMAL_MEASURES) -> DataFrame:
     """Mean over years of the daily means, per key and day of year."""

@@ -127,6 +127,14 @@ def kmeans_random_init_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(points).select("point_id", F.col("cluster_id").cast("int").alias("cluster_id"))
 
 
+def kmeans_cost_by_k(spark: SparkSession, data_dir: str, lowest: int = 2, highest: int = 20,
+                     seed: int = RANDOM_INIT_SEED) -> DataFrame:
+    """The cost of clustering the points into 2 to 20 groups, with the centres, to choose the number of groups."""
+    runs = km.cost_by_k(valid_points(spark, data_dir), range(lowest, highest + 1), DIMS, seed)
+    rows = [(int(r.seed_set), r.costs[-1], [[float(v) for v in r.centroids[j]] for j in sorted(r.centroids)]) for r in runs]
+    return spark.createDataFrame(rows, "k int, cost double, centers array<array<double>>")
+
+
 # DuckDB statements of the one-step results.
 
 _DISTANCES = f"""

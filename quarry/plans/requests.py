@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
+from quarry.operators.backlog import backlog
 from quarry.operators.latest import LATEST_COLUMNS, latest_requests, merge_latest
 from quarry.functions.dates import request_time, seconds_between
 from quarry.session import fresh_dir
@@ -152,7 +153,8 @@ def database_request_counts(spark: SparkSession, data_dir: str, url: str = EMBED
     counting runs on Spark.
     """
     rows = null_if_empty(service_requests(spark, data_dir))
-    jdbc.replace_table(rows, url, table, column_types="unique_key VARCHAR(64)")
+    longest = rows.agg(F.max(F.length("unique_key"))).first()[0] or 1
+    jdbc.replace_table(rows, url, table, column_types=f"unique_key VARCHAR({longest})")
     ranges = jdbc.key_ranges("unique_key", jdbc.digit_bounds(rows, "unique_key", reads))
     back = jdbc.read_partitioned(spark, url, table, ranges)
     return fq.top_k(fq.value_counts(back, "complaint_type"), "complaint_type", 10)
@@ -213,6 +215,12 @@ def borough_monthly_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.groupBy("borough", month.alias("month")).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def open_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every agency's requests still open at the end of each month, each request in its latest version."""
+    return backlog(latest_requests(service_requests(spark, data_dir)), "agency", request_time("created_date"),
+                   request_time("closed_date"))
+
+
 # DuckDB statements of the same results.
 
 COMPLAINT_TYPE_COUNTS_SQL = """
@@ -364,3 +372,15 @@ BOROUGH_MONTHLY_COMPLAINTS_SQL = f"""
 SELECT borough, strftime(try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p'), '%Y-%m') AS month, count(*) AS requests
 FROM ({LATEST_REQUESTS_SQL}) GROUP BY 1, 2
 """
+
+OPEN_REQUEST_BACKLOG_SQL = f"""
+WITH r AS (SELECT agency, try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') AS created,
+                  try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') AS closed FROM ({LATEST_REQUESTS_SQL})),
+k AS (SELECT * FROM r WHERE created IS NOT NULL),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(created)), date_trunc('month', max(created)), INTERVAL 1 MONTH)) AS month FROM k),
+a AS (SELECT DISTINCT agency FROM k)
+SELECT a.agency, CAST(m.month AS DATE) AS month, count(k.created) AS open_requests
+FROM a CROSS JOIN m LEFT JOIN k ON k.agency IS NOT DISTINCT FROM a.agency AND k.created < m.month + INTERVAL 1 MONTH
+     AND (k.closed IS NULL OR k.closed >= m.month + INTERVAL 1 MONTH)
+GROUP BY 1, 2
+"""

@@ -37,6 +37,14 @@ def day_of_year_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.day_of_year_normals(wx.daily_means(weather_readings(spark, data_dir)))
 
 
+COMPLETE_MEASURES = ["temperature", "humidity", "pressure", "wind_speed"]
+
+
+def complete_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily means of every city without missing days: gaps are filled between the neighbouring days."""
+    return wx.complete_days(weather_readings(spark, data_dir), COMPLETE_MEASURES)
+
+
 def weather_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical temperature, humidity and wind per city and calendar month (mean of monthly
     means over years)."""
@@ -204,3 +212,20 @@ SELECT day_of_year, [
   CASE WHEN b4 = a4 THEN 0.5 ELSE (wind_speed - a4) / (b4 - a4) END] AS features
 FROM d, m
 """
+
+_FILLED = ", ".join(
+    f"coalesce({m}, b_{m}.v + (a_{m}.v - b_{m}.v) * (date - b_{m}.d) / nullif(a_{m}.d - b_{m}.d, 0)) AS {m}" for m in COMPLETE_MEASURES)
+_KNOWN = ", ".join(
+    f"last_value(CASE WHEN {m} IS NOT NULL THEN {{'d': date, 'v': {m}}} END IGNORE NULLS) OVER "
+    f"(PARTITION BY city ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b_{m}, "
+    f"first_value(CASE WHEN {m} IS NOT NULL THEN {{'d': date, 'v': {m}}} END IGNORE NULLS) OVER "
+    f"(PARTITION BY city ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS a_{m}" for m in COMPLETE_MEASURES)
+_DAY_MEANS = ", ".join(f"avg(CASE WHEN isnan({m}) THEN NULL ELSE {m} END) AS {m}" for m in COMPLETE_MEASURES)
+
+COMPLETE_DAILY_WEATHER_SQL = f"""
+WITH d AS (SELECT city, CAST(datetime AS DATE) AS date, {_DAY_MEANS}, count(*) AS readings FROM weather_readings GROUP BY 1, 2),
+c AS (SELECT city, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM d GROUP BY city),
+w AS (SELECT c.city, c.date, {", ".join(COMPLETE_MEASURES)}, coalesce(readings, 0) AS readings FROM c LEFT JOIN d USING (city, date)),
+k AS (SELECT *, {_KNOWN} FROM w)
+SELECT city, date, {_FILLED}, readings FROM k
+"""
