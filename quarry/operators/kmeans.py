@@ -212,7 +212,8 @@ def far_points(points: DataFrame, known: np.ndarray, n: int, seed: int, dims: in
                 keys = np.log(pdf["u"].to_numpy()) / weight
             top = np.argsort(-keys, kind="stable")[:n]
             top = top[weight[top] > 0]
-            yield pd.DataFrame({"key": keys[top], "point": list(x[top])})
+            if len(top):
+                yield pd.DataFrame({"key": keys[top], "point": list(x[top])})
 
     chance = (F.shiftrightunsigned(F.xxhash64(col, F.lit(seed)), 11) + F.lit(1)) / F.lit(2.0**53 + 1)
     found = points.select(col, chance.alias("u")).mapInPandas(draw, "key double, point array<double>")

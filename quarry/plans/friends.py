@@ -6,6 +6,8 @@ friends they share, and keeps the ten best (ties by smaller id).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +56,14 @@ def _write_recommendations(recommended: DataFrame, out: str) -> None:
     write_lines(g.recommendation_lines(recommended), F.col("line"), out, [F.col("user_id")])
 
 
-def recommend_friends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def recommend_friends(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = TOP_N) -> DataFrame:
     """For every user, the ten non-friends sharing the most friends (ties by smaller id), also
     written as text lines in user order.
 
     The recommendations are checkpointed first: the ordered write samples its input for range
     bounds and then reads it again, which would otherwise compute them twice.
     """
-    recommended = checkpoint_frame(g.recommend(accepted_lines(spark, data_dir), TOP_N))
+    recommended = checkpoint_frame(g.recommend(accepted_lines(spark, data_dir), n))
     _write_recommendations(recommended, out_dir or fresh_dir(spark, "friend_recommendations"))
     return recommended
 
@@ -74,16 +76,17 @@ def friend_recommendations_with_scores(spark: SparkSession, data_dir: str) -> Da
     return g.top_candidates_scored(scored, TOP_N)
 
 
-def recommendations_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations of the spot-check users only, computed from their neighbourhoods, by id."""
-    users = spark.createDataFrame([(u,) for u in SPOT_CHECK_USERS], "user_id bigint")
-    return g.recommend_for(accepted_lines(spark, data_dir), users, TOP_N).orderBy("user_id")
+def recommendations_for_users(spark: SparkSession, data_dir: str, user_ids: Sequence[int] = tuple(SPOT_CHECK_USERS),
+                              n: int = TOP_N) -> DataFrame:
+    """Recommendations of the given users only (the spot-check users), computed from their neighbourhoods, by id."""
+    users = spark.createDataFrame([(u,) for u in user_ids], "user_id bigint")
+    return g.recommend_for(accepted_lines(spark, data_dir), users, n).orderBy("user_id")
 
 
-def write_friend_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_friend_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = TOP_N) -> DataFrame:
     """Write ``user<TAB>id,id`` lines in user order and return (user_id, line) as written."""
     out = out_dir or fresh_dir(spark, "friend_recommendations")
-    recommend_friends(spark, data_dir, out)
+    recommend_friends(spark, data_dir, out, n)
     written = spark.read.text(out)
     return written.select(F.substring_index("value", "\t", 1).cast("bigint").alias("user_id"),
                           F.col("value").alias("line"))

@@ -18,9 +18,9 @@ from quarry.operators.latest import LATEST_COLUMNS, latest_requests, merge_lates
 from quarry.functions.dates import request_time, seconds_between
 from quarry.session import fresh_dir
 from quarry.sources import jdbc, snapshots
-from quarry.sources.exports import null_if_empty, read_request_export
+from quarry.sources.exports import NULL_MARKS, REQUEST_NUMBERS, REQUEST_TIMES, null_if_empty, read_request_export, typed_requests
 from quarry.sources.files import write_csv
-from quarry.sources.tables import service_requests
+from quarry.sources.tables import REQUEST_COLUMNS, service_requests
 
 EXTRACT_COLUMNS = ["unique_key", "agency_name", "complaint_type", "borough"]
 # An embedded, in-memory Derby database (shipped with Spark) used when no database URL is
@@ -115,6 +115,25 @@ def load_request_export(spark: SparkSession, csv_path: str, table: str, multilin
     return snapshots.replace(read_request_export(spark, csv_path, multiline), table)
 
 
+def load_typed_requests(rows: DataFrame, table: str, quarantine_dir: str) -> DataFrame:
+    """Replace the typed request table with ``rows`` (all text, as :func:`read_request_export` gives them).
+
+    The rows are read once: the table keeps each row's unreadable cells in a further column, from which
+    they are copied to ``quarantine_dir`` as (unique_key, column, text). Returns the 41 typed columns.
+    """
+    loaded = snapshots.replace(typed_requests(rows), table)
+    loaded.select("unique_key", F.inline("unreadable")).write.parquet(quarantine_dir)
+    return loaded.select(*REQUEST_COLUMNS)
+
+
+def typed_service_requests(spark: SparkSession, data_dir: str, table: str | None = None,
+                           quarantine_dir: str | None = None) -> DataFrame:
+    """The request table with typed times and coordinates; missing-value marks are null, unreadable
+    cells go to quarantine."""
+    return load_typed_requests(service_requests(spark, data_dir), table or fresh_dir(spark, "typed_requests"),
+                               quarantine_dir or fresh_dir(spark, "unreadable_cells"))
+
+
 def extract_request_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The four-column extract (key, agency name, complaint type, borough), written as a CSV
     folder with a header; values are written exactly, blanks included."""
@@ -384,3 +403,16 @@ FROM a CROSS JOIN m LEFT JOIN k ON k.agency IS NOT DISTINCT FROM a.agency AND k.
      AND (k.closed IS NULL OR k.closed >= m.month + INTERVAL 1 MONTH)
 GROUP BY 1, 2
 """
+
+
+def _typed_sql(column: str) -> str:
+    marks = ", ".join(f"'{m}'" for m in NULL_MARKS)
+    text = f"CASE WHEN {column} NOT IN ({marks}) THEN {column} END"
+    if column in REQUEST_TIMES:
+        return f"try_strptime({text}, '%m/%d/%Y %I:%M:%S %p') AS {column}"
+    if column in REQUEST_NUMBERS:
+        return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+([.][0-9]+)?') THEN CAST({column} AS DOUBLE) END AS {column}"
+    return f"{text} AS {column}"
+
+
+TYPED_SERVICE_REQUESTS_SQL = f"SELECT {', '.join(map(_typed_sql, REQUEST_COLUMNS))} FROM service_requests"

@@ -8,6 +8,8 @@ date. The clustering jobs group the days of a city-year by scaled weather.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import weather as wx
@@ -57,10 +59,11 @@ def comfort_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.comfort_window_sums(normals, COMFORT_DAYS)
 
 
-def comfort_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def comfort_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = COMFORT_DAYS,
+                    year: int = TARGET_YEAR, bounds: Mapping[str, tuple[float, float]] = wx.COMFORT_BOUNDS) -> DataFrame:
     """Start dates of comfortable 21-day stretches, also written as a CSV folder with a header."""
     normals = wx.day_of_year_normals(wx.daily_means(weather_readings(spark, data_dir)))
-    starts = wx.comfort_windows(normals, COMFORT_DAYS, TARGET_YEAR)
+    starts = wx.comfort_windows(normals, days, year, bounds=bounds)
     out = out_dir or fresh_dir(spark, "comfort_windows")
     write_csv(starts.orderBy("city", "start_date"), out)
     return read_csv(spark, out, "city string, start_date date")
@@ -85,35 +88,37 @@ def clean_daily_weather_means(spark: SparkSession, data_dir: str, readings_dir:
     return wx.daily_means(spark.read.parquet(path))
 
 
-def _city_year_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings = wx.city_year_readings(weather_readings(spark, data_dir), CLUSTER_CITY, CLUSTER_YEAR)
+def _city_year_days(spark: SparkSession, data_dir: str, city: str, year: int) -> DataFrame:
+    readings = wx.city_year_readings(weather_readings(spark, data_dir), city, year)
     daily = wx.daily_means(readings)
     kept = daily.dropna(subset=DAY_FEATURES)
     return min_max_scaled(kept, DAY_FEATURES, groups=["city", "year"])
 
 
-def scaled_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_daily_features(spark: SparkSession, data_dir: str, city: str = CLUSTER_CITY, year: int = CLUSTER_YEAR) -> DataFrame:
     """Min-max scaled features of each day of the clustered city-year."""
-    return _city_year_days(spark, data_dir).select("day_of_year", "features")
+    return _city_year_days(spark, data_dir, city, year).select("day_of_year", "features")
 
 
-def weather_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_day_clusters(spark: SparkSession, data_dir: str, city: str = CLUSTER_CITY, year: int = CLUSTER_YEAR,
+                         k: int = CLUSTERS, seed: int = CLUSTER_SEED) -> DataFrame:
     """Each day of the city-year with its cluster (k = 5, seed 1337) and unscaled means."""
-    labelled = mllib_day_clusters(_city_year_days(spark, data_dir), CLUSTERS, CLUSTER_SEED)
+    labelled = mllib_day_clusters(_city_year_days(spark, data_dir, city, year), k, seed)
     return labelled.select("day_of_year", "cluster_id", *WEATHER_MEASURES)
 
 
-def weather_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_cluster_centers(spark: SparkSession, data_dir: str, city: str = CLUSTER_CITY, year: int = CLUSTER_YEAR,
+                            k: int = CLUSTERS, seed: int = CLUSTER_SEED) -> DataFrame:
     """Centre of each non-empty day cluster in scaled units: the mean of its days."""
-    labelled = mllib_day_clusters(_city_year_days(spark, data_dir), CLUSTERS, CLUSTER_SEED)
+    labelled = mllib_day_clusters(_city_year_days(spark, data_dir, city, year), k, seed)
     return cluster_means(labelled, dims=len(DAY_FEATURES))
 
 
-def weather_day_clusters_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_day_clusters_all_cities(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = CLUSTER_SEED) -> DataFrame:
     """Five-way day clusters of every city-year, each fitted on its own."""
     daily = wx.daily_means(weather_readings(spark, data_dir)).dropna(subset=DAY_FEATURES)
     scaled = min_max_scaled(daily, DAY_FEATURES, groups=["city", "year"])
-    return grouped_day_clusters(scaled, ["city", "year"], CLUSTERS, CLUSTER_SEED)
+    return grouped_day_clusters(scaled, ["city", "year"], k, seed)
 
 
 # DuckDB statements of the same results.

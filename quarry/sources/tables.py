@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # The 41 columns of the service-request export, in export order. Every one is text.
 REQUEST_COLUMNS = [
@@ -29,16 +31,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def as_lines(table: DataFrame, column: str, separator: str) -> DataFrame:
+    """``table`` with a list column joined to a line, so that jobs take loaded tables and raw lines alike."""
+    if isinstance(table.schema[column].dataType, ArrayType):
+        return table.withColumn(column, F.array_join(F.col(column).cast("array<string>"), separator))
+    return table
+
+
 def service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "service_requests")
 
 
 def friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "friend_lists")
+    return as_lines(read_table(spark, data_dir, "friend_lists"), "friends", ",")
 
 
 def browse_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "browse_sessions")
+    return as_lines(read_table(spark, data_dir, "browse_sessions"), "items", " ")
 
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:

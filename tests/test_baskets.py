@@ -20,6 +20,7 @@ CASES = [
     (bk.pair_rules, bk.PAIR_RULES_SQL),
     (bk.triple_rules, bk.TRIPLE_RULES_SQL),
     (bk.item_copurchase_recommendations, bk.ITEM_COPURCHASE_RECOMMENDATIONS_SQL),
+    (bk.recommend_items_for_sessions, bk.RECOMMEND_ITEMS_FOR_SESSIONS_SQL),
 ]
 
 

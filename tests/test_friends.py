@@ -20,6 +20,7 @@ CASES = [
     (fr.recommendations_for_users, fr.RECOMMENDATIONS_FOR_USERS_SQL),
     (fr.write_friend_recommendations, fr.WRITE_FRIEND_RECOMMENDATIONS_SQL),
     (fr.friend_recommendations_with_scores, fr.FRIEND_RECOMMENDATIONS_WITH_SCORES_SQL),
+    (fr.evaluate_friend_recommendations, fr.EVALUATE_FRIEND_RECOMMENDATIONS_SQL),
 ]
 
 

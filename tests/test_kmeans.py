@@ -168,3 +168,26 @@ def test_cost_traces_equal_plain_steps(spark, sf001, tmp_path, metric):
             centres = np.array([x[near == j].mean(0) for j in range(len(centres)) if (near == j).any()])
         assert len(list((tmp_path / "costs" / name).glob("part-*"))) == 1
     assert not got
+
+
+def test_costs_of_all_k_belong_to_their_centres(spark, sf001):
+    x = np.array([r[0] for r in pt.valid_points(spark, sf001).select("features").collect()])
+    rows = pt.kmeans_cost_by_k(spark, sf001).collect()
+    assert [r["k"] for r in rows] == list(range(2, 21))
+    for r in rows:
+        c = np.array(r["centers"])
+        assert c.shape == (r["k"], pt.DIMS)
+        away = ((x[:, None] - c) ** 2).sum(axis=2)
+        own = away.argmin(axis=1)
+        assert np.isclose(away.min(axis=1).sum(), r["cost"])
+        moved = np.array([x[own == j].mean(axis=0) if (own == j).any() else c[j] for j in range(len(c))])
+        assert ((x[:, None] - moved) ** 2).sum(axis=2).min(axis=1).sum() >= 0.9 * r["cost"]
+        plain = km.weighted_start(x, np.ones(len(x)), r["k"], 3, np.random.default_rng(0))
+        assert r["cost"] <= 1.5 * ((x[:, None] - plain) ** 2).sum(axis=2).min(axis=1).sum()
+
+
+def test_cost_by_k_with_few_distinct_points(spark):
+    few = spark.createDataFrame([([0.0, 1.0],)] * 5 + [([4.0, 1.0],)] * 2, "features array<double>")
+    runs = km.cost_by_k(few, [2, 3], 2)
+    assert [(len(r.centroids), r.costs[-1]) for r in runs] == [(2, 0.0)] * 2
+    assert km.cost_by_k(few.limit(0), [2, 3], 2) == []

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same_rows, oracle, rows_of
+from pyspark.sql import functions as F
 
 from quarry.operators import frequency as fq
+from quarry.operators.backlog import backlog
 from quarry.plans import requests as rq
+from quarry.sources.exports import NULL_MARKS, read_request_export
+from quarry.sources.tables import REQUEST_COLUMNS
 
 CASES = [
     (rq.complaint_type_counts, rq.COMPLAINT_TYPE_COUNTS_SQL),
@@ -24,6 +28,8 @@ CASES = [
     (rq.top_complaint_types_latest, rq.TOP_COMPLAINT_TYPES_LATEST_SQL),
     (rq.complaint_resolution_hours, rq.COMPLAINT_RESOLUTION_HOURS_SQL),
     (rq.borough_monthly_complaints, rq.BOROUGH_MONTHLY_COMPLAINTS_SQL),
+    (rq.open_request_backlog, rq.OPEN_REQUEST_BACKLOG_SQL),
+    (rq.typed_service_requests, rq.TYPED_SERVICE_REQUESTS_SQL),
 ]
 
 
@@ -192,3 +198,38 @@ def test_seconds_between_ignores_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [7200, 26 * 3600]
+
+
+def test_backlog_of_odd_cases(spark):
+    rows = [("A", "2020-01-05", "2020-03-01"), ("A", "2020-01-09", None), ("A", "2020-02-10", "2020-01-02"),  # closed before it opened
+            ("B", "2020-05-31", "2020-05-31"), (None, "2020-01-31", "2021-07-01"), ("C", None, "2020-02-02")]
+    cases = spark.createDataFrame(rows, "agency string, opened string, closed string")
+    got = backlog(cases, "agency", F.col("opened").cast("date"), F.col("closed").cast("date"))
+    found = {}
+    for agency, month, n in sorted(map(tuple, got.collect()), key=str):
+        found.setdefault(agency, []).append(n)
+    assert found == {"A": [2, 2, 1, 1, 1], "B": [0] * 5, None: [1] * 5}
+    assert backlog(cases.limit(0), "agency", F.col("opened").cast("date"), F.col("closed").cast("date")).count() == 0
+
+
+def test_unreadable_cells_go_to_quarantine(spark, tmp_path):
+    # Made-up cells for the test.
+    cells = {"unique_key": "7", "created_date": "02/30/2020 01:00:00 AM", "closed_date": "N/A", "latitude": "40.5", "longitude": "-74,0",
+             "city": "na", "landmark": "nan"}
+    rows = spark.createDataFrame([tuple(cells.get(c) for c in REQUEST_COLUMNS)] * 2, ", ".join(f"{c} string" for c in REQUEST_COLUMNS))
+    got = rq.load_typed_requests(rows, str(tmp_path / "table"), str(tmp_path / "cells")).collect()
+    assert [(r.created_date, r.closed_date, r.latitude, r.longitude, r.city, r.landmark) for r in got] == [(None, None, 40.5, None, "na", None)] * 2
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "cells")).collect())) == [
+        ("7", "created_date", "02/30/2020 01:00:00 AM")] * 2 + [("7", "longitude", "-74,0")] * 2
+
+
+def test_export_columns_are_found_by_name(spark, tmp_path):
+    names = [c.replace("_", " ").title() for c in reversed(REQUEST_COLUMNS)]
+    path = tmp_path / "export.csv"
+    path.write_text(",".join([*names, "Extra"]) + "\n" + ",".join([*(f"v{i}" for i in range(len(names))), "x"]) + "\n"
+                    + ",".join(["N/A"] * (len(names) + 1)) + "\n", encoding="utf-8")
+    got = read_request_export(spark, str(path), null_marks=NULL_MARKS).collect()
+    assert list(got[0]) == [f"v{len(names) - 1 - i}" for i in range(len(names))] and set(got[1]) == {None}
+    path.write_text("unique_key,city\n1,x\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="has no column created_date"):
+        read_request_export(spark, str(path))

@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 from compare import assert_same_rows, oracle, rows_of
+from pyspark.sql import functions as F
 
 from quarry.operators import weather as wx
 from quarry.operators.day_clusters import cluster_means, grouped_day_clusters
@@ -22,6 +23,7 @@ CASES = [
     (wp.clean_daily_weather_means, wp.CLEAN_DAILY_WEATHER_MEANS_SQL),
     (wp.scaled_daily_features, wp.SCALED_DAILY_FEATURES_SQL),
     (wp.weather_monthly_normals, wp.WEATHER_MONTHLY_NORMALS_SQL),
+    (wp.complete_daily_weather, wp.COMPLETE_DAILY_WEATHER_SQL),
 ]
 
 
@@ -138,3 +140,22 @@ def test_windows_by_length_equal_single_lengths(spark, odd_dir):
     expected = sorted((r.city, days, r.start_date) for days in (2, 7, 21)
                       for r in wx.comfort_windows(normals, days, 2021).collect())
     assert got == expected and expected
+
+
+def test_long_gaps_are_filled_by_days(spark):
+    rows = [("A", "2015-12-30 10:00", 10.0, None), ("A", "2016-03-09 10:00", 80.0, 5.0), ("A", "2016-03-09 11:00", 80.0, float("nan")),
+            ("A", "2016-03-11 01:00", None, None), ("B", "2016-01-01 00:00", None, 1.0)]
+    readings = spark.createDataFrame(rows, "city string, at string, t double, h double").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    got = {(r.city, r.date.isoformat()): (r.t, r.h, r.readings) for r in wx.complete_days(readings, ["t", "h"], ts="at").collect()}
+    assert len(got) == 73 + 1
+    assert got["A", "2015-12-31"] == (11.0, None, 0) and got["A", "2016-02-29"] == (71.0, None, 0)
+    assert got["A", "2016-03-09"] == (80.0, 5.0, 2) and got["A", "2016-03-10"] == got["A", "2016-03-11"][:2] + (0,) == (None, None, 0)
+    assert got["B", "2016-01-01"] == (None, 1.0, 1)
+
+
+def test_jobs_take_other_cities_years_and_bounds(spark, sf001):
+    days = wp.weather_day_clusters(spark, sf001, year=2015, k=3)
+    assert days.select("cluster_id").distinct().count() == 3
+    wide = {m: (-1e9, 1e9) for m in wx.COMFORT_BOUNDS}
+    found = wp.comfort_windows(spark, sf001, days=5, year=2019, bounds=wide).groupBy("city").count().collect()
+    assert found and all(r["count"] == 362 for r in found)
