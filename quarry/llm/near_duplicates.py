@@ -136,9 +136,13 @@ def alike(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) -> D
 
 
 def unsettled(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc_id, group) of the texts that share a path prefix with texts of another group."""
+    """(doc_id, group) of the texts that share a path prefix with texts of another group they were not compared with.
+
+    Every text was compared with the smallest and the largest id under its prefix, which is every pair
+    of up to three texts.
+    """
     group = F.coalesce("group", "first")
-    placed = met.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn("group", group)
+    placed = met.where("texts > 3").join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn("group", group)
     heads = groups.select(F.col("id").alias("low"), F.col("group").alias("main"))
     placed = settle(placed.join(heads, "low", "left").withColumn("main", F.coalesce("main", "low"))
                     .select("tree", "path", "first", "group", "main"), "placed")
@@ -330,31 +334,21 @@ def counted(rows: list[tuple], fields: list[tuple]) -> pa.Table:
     return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, _, kind) in enumerate(fields)})
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, trees: int = 16, deepest: int = 8,
-                    recall: float = 0.99) -> DataFrame:
-    """(doc_id, class_id, n_links) for every document with an id.
+def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int = 5, trees: int = 16, deepest: int = 8,
+                           recall: float = 0.99) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(doc_id, class_id) for every document with an id, and two tables to count links with: the text
+    (first, content) that each document holds, and the different texts of each class of several.
 
-    Two texts are linked when the Jaccard similarity of their sets of ``size``-word runs (case of
-    A-Z ignored) is at least ``similarity``. ``class_id`` is the smallest doc_id that a document is
-    connected to by links or copies, ``n_links`` the number of different texts of the class that its
-    text is linked to. Texts without words are alone; shorter ones match only their copies. Rows
-    with the same doc_id count as one document with several texts.
-
-    Copies collapse into one text first. In each tree, texts that share a path prefix are compared
-    with the smallest and the largest id among them, so a group of any size is joined by work that
-    grows with its members. Where this leaves several classes under one prefix, their texts are
-    joined once more by their rarest shingles, so no link between two of these classes is lost.
-    Links are then counted among all texts of a class.
+    See :func:`near_duplicates` for what makes a class.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     depth = prefix_length(trees, deepest, similarity, recall)
     signed = settle(signatures(texts, size, trees, depth), "signatures")
     content = ["content", "content2"]
     originals = signed.groupBy(*content).agg(F.min("doc_id").alias("first"), F.min(F.struct("paths", "n")).alias("kept"))
     prefixes = originals.select("first", "kept.n", F.posexplode("kept.paths").alias("tree", "path"))
-    meets = (prefixes.groupBy("tree", "path").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+    meets = (prefixes.groupBy("tree", "path").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count(F.lit(1)).alias("texts"))
              .where("low < high"))
     met = settle(prefixes.join(meets, ["tree", "path"]), "met")
     near_ends = met.select(F.col("first").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
@@ -364,11 +358,33 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
     links = links.union(alike(texts, apart(texts, unsettled(met, connected(links)), similarity, size), similarity, size))
     groups = connected(links.union(own))
     different = originals.select("first", "content", "kept.n").join(groups.withColumnRenamed("id", "first"), "first")
+    classes = (texts.select("doc_id").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+               .select("doc_id", F.coalesce("group", "doc_id").alias("class_id")))
+    return classes, copies, different
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, trees: int = 16, deepest: int = 8,
+                    recall: float = 0.99) -> DataFrame:
+    """(doc_id, class_id, n_links) for every document with an id.
+
+    Two texts are linked when the Jaccard similarity of their sets of ``size``-word runs (case of
+    A-Z ignored) is at least ``similarity``. ``class_id`` is the smallest doc_id that a document is
+    connected to by links or copies, ``n_links`` the number of different texts of the class that its
+    text is linked to. Texts without words are alone; shorter ones match only their copies. Texts of any
+    length count whole. Rows with the same doc_id count as one document with several texts. Other
+    columns play no part, whatever their names.
+
+    Copies collapse into one text first. In each tree, texts that share a path prefix are compared
+    with the smallest and the largest id among them, so a group of any size is joined by work that
+    grows with its members. Where this leaves several classes under the prefix of four or more texts,
+    these are joined once more by their rarest shingles, so no link between two of these classes is
+    lost. Links are then counted among all texts of a class.
+    """
+    classes, copies, different = near_duplicate_classes(docs, similarity, size, trees, deepest, recall)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     linked = (copies.join(link_counts(texts, different, similarity, size), ["first", "content"]).distinct()
               .groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
-    return (texts.select("doc_id").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .join(linked, "doc_id", "left")
-            .select("doc_id", F.coalesce("group", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    return classes.join(linked, "doc_id", "left").select("doc_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
