@@ -10,15 +10,16 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.boosting import BoostedTrees
-from quarry.session import ship_package
+from quarry.session import ship_package, stored_frame
 from quarry.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone", "secret", "number", "address"]
@@ -92,6 +93,41 @@ def proposals(text: str) -> Iterator[Span]:
             yield found.start(), KINDS.index(kind), found.end()
 
 
+class Covered:
+    """Stretches of a text in order, none of which touch, with a search that doesn't visit them all."""
+
+    def __init__(self, spans: list[Span] = ()):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, span: Span) -> bool:
+        i = bisect_left(self.starts, span[2]) - 1
+        return i >= 0 and self.ends[i] > span[0]
+
+    def add(self, span: Span) -> None:
+        """Add a span that meets none of the others."""
+        i = bisect_left(self.starts, span[0])
+        self.starts.insert(i, span[0])
+        self.ends.insert(i, span[2])
+
+
+def fills(span: Span, checked: list[Span]) -> bool:
+    """Whether ``span`` lies on one of the sorted ``checked`` spans and fills half of it at least."""
+    start, _, end = span
+    at = bisect_left(checked, (end - 1 - 2 * (end - start),))
+    while at < len(checked) and checked[at][0] <= start + 1:
+        if end - 1 <= checked[at][2] <= checked[at][0] + 2 * (end - start):
+            return True
+        at += 1
+    return False
+
+
 def describe(text: str, span: Span) -> list[float]:
     """Format features of a span and features of the text around it."""
     start, kind, end = span
@@ -127,7 +163,7 @@ def rule_of_thumb(text: str, span: Span, checked: list[Span]) -> int | None:
     longer word and card numbers that fail their check.
     """
     start, kind, end = span
-    if any(a <= start + 1 and end - 1 <= b and 2 * (end - start) >= b - a for a, _, b in checked):
+    if fills(span, checked):
         return 1
     value, before = text[start:end], text[max(0, start - 24): start]
     if NAMES_SECRET.search(before):
@@ -143,9 +179,12 @@ def rule_of_thumb(text: str, span: Span, checked: list[Span]) -> int | None:
 
 
 class Selector:
-    """Trees with a threshold for each kind, set on held-back proposals to reach ``precision``."""
+    """Trees with a threshold for each kind, set on held-back proposals to reach ``precision``.
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, precision: float):
+    ``weight`` is the number of proposals that each row stands for.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray, precision: float):
         self.trees, self.thresholds = None, np.full(len(KINDS), np.inf)
         held = np.arange(len(y)) % 3 == 0
         if len(np.unique(y[~held])) < 2:
@@ -155,57 +194,63 @@ class Selector:
         for kind in np.unique(x[held, 0]):
             own = x[held, 0] == kind
             order = np.argsort(-chance[own], kind="stable")
-            right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
+            stands_for = weight[held][own][order]
+            right = np.cumsum(y[held][own][order] * stands_for) / np.cumsum(stands_for)
             good = np.flatnonzero(right >= precision)
             if len(good):
                 self.thresholds[int(kind)] = max(0.5, chance[own][order][good[-1]])
 
     def add(self, text: str, checked: list[Span]) -> list[Span]:
         """``checked`` and the chosen proposals, likeliest first, that overlap nothing chosen before."""
-        found = [s for s in proposals(text) if not any(s[0] < b and a < s[2] for a, _, b in checked)] if self.trees else []
+        taken = Covered(checked)
+        found = [s for s in proposals(text) if not taken.meets(s)] if self.trees else []
         if not found:
             return checked
         x = np.array([describe(text, s) for s in found], float)
         chance = self.trees.chance(x)
-        out = list(checked)
         extra: list[Span] = []
         for i in np.argsort(-chance, kind="stable"):
-            a, kind, b = found[i]
-            if chance[i] >= self.thresholds[kind] and not any(a < d and c < b for c, _, d in extra):
+            if chance[i] >= self.thresholds[found[i][1]] and not taken.meets(found[i]):
+                taken.add(found[i])
                 extra.append(found[i])
-        return sorted(out + extra)
+        return sorted(checked + extra)
+
 
+def fit_selector(docs: DataFrame, sample: int = 4000, quota: int = 2000, precision: float = 0.95) -> Selector:
+    """Fit on the proposals of about ``sample`` different texts, spread over all by a hash.
 
-def fit_selector(docs: DataFrame, sample: int = 4000, precision: float = 0.95) -> Selector:
-    """Fit on the proposals of about ``sample`` documents, spread over all by a hash of their text."""
+    Of each kind and label at most ``quota`` proposals are used, chosen by a hash of their features,
+    so neither numbers nor words crowd the others out. The result doesn't depend on how the rows are
+    stored.
+    """
+    ship_package(docs.sparkSession)
     step = max(1, docs.count() // sample)
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(step)) == 0).select("text").limit(2 * sample)
+    digest = F.xxhash64("text")
+    some = docs.where("text is not null").where(F.pmod(digest, F.lit(step)) == 0).groupBy(digest).agg(F.min("text").alias("text"))
 
     def examples(batches):
         for batch in batches:
             x, y = [], []
-            for text in batch.column("text").drop_null().to_pylist():
+            for text in batch.column("text").to_pylist():
                 checked = checked_spans(text)
                 for span in proposals(text):
                     label = rule_of_thumb(text, span, checked)
                     if label is not None:
-                        x.append(describe(text, span))
+                        x.append([float(v) for v in describe(text, span)])
                         y.append(label)
-            keep = sorted(range(len(y)), key=lambda i: (-y[i], x[i]))
-            keep = keep[: 2 * sum(y) + 1000]  # few of the many ordinary words are enough
-            yield pa.record_batch([pa.array([[float(v) for v in x[i]] for i in keep], pa.list_(pa.float64())),
-                                   pa.array([y[i] for i in keep], pa.int32())], names=["x", "y"])
-
-    found = some.mapInArrow(examples, "x array<double>, y int").toPandas()
-    if not len(found):
-        return Selector(np.zeros((0, 1)), np.zeros(0), precision)
-    order = np.lexsort([found["x"].map(hash_row), found["y"]])
-    x = np.array(found["x"].tolist(), float)
-    return Selector(x[order], found["y"].to_numpy()[order], precision)
-
-
-def hash_row(x) -> int:
-    return int.from_bytes(hashlib.md5(np.asarray(x, float).tobytes()).digest()[:7], "big")
+            yield pa.record_batch([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int32())], names=["x", "y"])
+
+    kind, place = F.col("x")[0].alias("kind"), F.xxhash64("x")
+    alike = (some.select("text").mapInArrow(examples, "x array<double>, y int").groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
+             .select("x", "y", "n", kind))
+    alike = stored_frame(alike, "proposals")
+    by_hash = Window.partitionBy("kind", "y").orderBy(place, "x")
+    chosen = alike.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= quota)
+    totals = alike.groupBy("kind", "y").agg(F.count(F.lit(1)).alias("all"))
+    rows = chosen.join(totals, ["kind", "y"]).orderBy(place, "x", "y").select(
+        "x", "y", (F.col("n") * F.greatest(F.lit(1.0), F.col("all") / quota)).alias("weight")).collect()
+    x = np.array([r["x"] for r in rows], float) if rows else np.zeros((0, 1))
+    return Selector(x, np.array([r["y"] for r in rows]), np.array([r["weight"] for r in rows]), precision)
 
 
 def map_spans(docs: DataFrame, schema: str, row: Callable[[str, list[Span]], tuple], selector: Selector) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -278,6 +279,55 @@ def test_personal_data_is_found_and_redacted(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == personal_data.redact(no_docs).count() == 0
 
 
+def test_checked_formats_equal_plain_patterns():
+    pick = random.Random(6)
+    pieces = ["a.b", "@", "x-1.org", ".", " ", "-", "10", "255", "256", "4111", "1111", "+", "(", ")", "0049", "7", "%", "é", "1.2.3.4", "+1 988"]
+    plain = {0: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", 1: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", 2: r"[0-9]([\x20-]?[0-9])+",
+             3: r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for _ in range(3000):
+        text = "".join(pick.choices(pieces, k=pick.randint(1, 25)))
+        expected = []
+        for kind, pattern in plain.items():
+            for m in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", m.group())
+                if (kind == 0 or kind == 1 and all(int(p) <= 255 for p in m.group().split("."))
+                        or kind == 2 and 12 <= len(digits) <= 19 and personal_data.luhn(digits) or kind == 3 and 9 <= len(digits) <= 15):
+                    expected.append((m.start(), kind, m.end()))
+        assert personal_data.checked_spans(text) == sorted(expected), text
+
+
+def test_ordinary_numbers_stay_beside_phone_numbers(spark):
+    # Made-up numbers.
+    pick = random.Random(12)
+    def digits(n):
+        return "".join(pick.choices("0123456789", k=n))
+    listed, ordinary = [], []
+    for i, t in enumerate(texts(900, 25, seed=41)):
+        wrong = next(n for n in (f"4{digits(15)}" for _ in range(99)) if not personal_data.luhn(n))
+        plain = [f"2019-{pick.randint(10, 12)}-{pick.randint(10, 28)} 10:15", f"{digits(4)}.{digits(6)}", wrong]
+        ordinary += plain
+        listed.append((i, f"{t} {plain[0]} {t} {plain[1]} ordinary-hyphenated-words {plain[2]} call (0{digits(3)}) 555-{digits(4)} or +1 988 555 {digits(4)} {t}"))
+    docs = frame(spark, listed)
+    cleaned = " ".join(r["text"] for r in personal_data.redact(docs).collect())
+    assert sum(n in cleaned for n in ordinary) >= 0.98 * len(ordinary)
+    assert cleaned.count("<NUMBER>") + cleaned.count("<PHONE>") >= 0.9 * 2 * len(listed)
+    models = [personal_data.fit_selector(docs.repartition(n), quota=300) for n in (2, 7)]
+    assert (models[0].thresholds == models[1].thresholds).all()
+    assert all((a == b).all() for x, y in zip(models[0].trees.trees, models[1].trees.trees) for a, b in zip(x, y))
+
+
+def test_covered_stretches_equal_a_plain_search():
+    pick = random.Random(3)
+    for _ in range(300):
+        spans = sorted((a, 0, a + pick.randint(1, 9)) for a in pick.choices(range(80), k=12))
+        covered = personal_data.Covered(spans)
+        for a in range(0, 90, 3):
+            span = (a, 1, a + pick.randint(1, 12))
+            assert covered.meets(span) == any(span[0] < b and c < span[2] for c, _, b in spans)
+            assert personal_data.fills(span, spans) == any(
+                c <= a + 1 and span[2] - 1 <= b and 2 * (span[2] - a) >= b - c for c, _, b in spans)
+
+
 def test_unannounced_keys_and_spelled_out_addresses_are_redacted(spark):
     # Made-up keys and addresses.
     keys = [hashlib.md5(str(i).encode()).hexdigest() for i in range(150)]
