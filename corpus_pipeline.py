@@ -2,6 +2,9 @@
 
 Each stage is (name, function of (spark, docs, data folder)) and works on all that the one before it
 kept; its result is written as Parquet and read again as the next one's documents.
+
+All stages take empty tables and further columns, which they pass on. Texts of any length are read
+whole. How each treats null and empty texts, null ids and repeated rows is said with it.
 """
 
 from __future__ import annotations
@@ -12,35 +15,43 @@ from pyspark.sql import functions as F
 from quarry.llm.contamination import benchmark_matches
 from quarry.llm.importance import select_by_importance
 from quarry.llm.mixing import TARGET_WEIGHTS, mix_sources
-from quarry.llm.near_duplicates import near_duplicates, settle
+from quarry.llm.near_duplicates import near_duplicate_classes, settle
 from quarry.llm.personal_data import redact
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that read unlike labelled good text."""
+    """Drop documents that read unlike labelled good text. Repeated rows are kept or dropped together."""
     return select_by_importance(docs, read_table(spark, data_dir, "labels")).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near duplicates."""
-    return without(docs, near_duplicates(docs).where("doc_id != class_id"))
+    """Keep the document with the smallest id of every class of near duplicates.
+
+    Texts without words are no copies of each other, and rows without an id are kept. Rows that share
+    an id are kept or dropped together.
+    """
+    classes, *_ = near_duplicate_classes(docs)
+    return without(docs, classes.where("doc_id != class_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold most of a benchmark item."""
+    """Drop documents that hold most of a benchmark item. Rows without an id are kept."""
     return without(docs, benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
+    """Replace personal data in the texts by its kind. A null text becomes an empty one."""
     redacted = redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else redacted
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw documents to the target weights of languages and sources."""
+    """Draw documents to the target weights of languages and sources.
+
+    Null languages and sources count as values of their own; documents without words cost nothing.
+    """
     return mix_sources(docs, TARGET_WEIGHTS)
 
 
