@@ -335,9 +335,9 @@ def counted(rows: list[tuple], fields: list[tuple]) -> pa.Table:
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int = 5, trees: int = 16, deepest: int = 8,
-                           recall: float = 0.99) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(doc_id, class_id) for every document with an id, and two tables to count links with: the text
-    (first, content) that each document holds, and the different texts of each class of several.
+                           recall: float = 0.99) -> tuple[DataFrame, ...]:
+    """(doc_id, class_id) for every document with an id, and three tables to count links with: the text
+    (first, content) that each document holds, the different texts of each class, and their content.
 
     See :func:`near_duplicates` for what makes a class.
     """
@@ -351,6 +351,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int =
     meets = (prefixes.groupBy("tree", "path").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count(F.lit(1)).alias("texts"))
              .where("low < high"))
     met = settle(prefixes.join(meets, ["tree", "path"]), "met")
+    # All later comparisons are among these texts, so the others are read only once more.
+    texts = settle(texts.join(settle(met.select(F.col("first").alias("doc_id")).distinct(), "meeting"), "doc_id"), "texts")
     near_ends = met.select(F.col("first").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
     links = alike(texts, near_ends, similarity, size)
     copies = signed.join(originals.drop("kept"), content).select("doc_id", "first", "content")
@@ -358,9 +360,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, size: int =
     links = links.union(alike(texts, apart(texts, unsettled(met, connected(links)), similarity, size), similarity, size))
     groups = connected(links.union(own))
     different = originals.select("first", "content", "kept.n").join(groups.withColumnRenamed("id", "first"), "first")
-    classes = (texts.select("doc_id").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    classes = (docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct().join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .select("doc_id", F.coalesce("group", "doc_id").alias("class_id")))
-    return classes, copies, different
+    return classes, copies, different, texts
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, trees: int = 16, deepest: int = 8,
@@ -380,8 +382,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, tre
     these are joined once more by their rarest shingles, so no link between two of these classes is
     lost. Links are then counted among all texts of a class.
     """
-    classes, copies, different = near_duplicate_classes(docs, similarity, size, trees, deepest, recall)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    classes, copies, different, texts = near_duplicate_classes(docs, similarity, size, trees, deepest, recall)
     linked = (copies.join(link_counts(texts, different, similarity, size), ["first", "content"]).distinct()
               .groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
     return classes.join(linked, "doc_id", "left").select("doc_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
