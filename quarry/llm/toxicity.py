@@ -1,36 +1,43 @@
 """Toxicity by a support vector machine on a string kernel that tolerates gaps and inserted characters.
 
-Two words are alike as far as they share subsequences of four characters, where a gap lowers the
-weight instead of breaking the match. Landmark words (Nyström's method) turn the kernel into a vector
-space, in which a linear machine is trained. As its decision is a sum over landmarks of sums over
-subsequences, it folds into one weight for each subsequence, and no kernel is evaluated to score.
+Two sentences are alike as far as they share subsequences of four characters, where a gap lowers the
+weight instead of breaking the match. Landmark sentences of both classes (Nyström's method) turn the
+kernel into a vector space, in which a linear machine is trained. As its decision is a sum over landmarks
+of sums over subsequences, it folds into one weight for each subsequence, and no kernel is evaluated to score.
+
+Labels belong to whole texts, of which most sentences are harmless. So the machine learns in rounds: the
+worst sentences of each toxic text, by the last machine, stand for it, and the worst of clean texts are
+counterexamples. Sentences are read in stretches of at most ``WIDTH`` characters, one from each word.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import mix, running_hash, stretch_hash, text_blocks, words
+from quarry.llm.words import mix, text_blocks, words
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 SPAN = 6  # characters from the first to the last of a subsequence
 DECAY = 0.8
-SYMBOLS = 64
+SHAPES = list(combinations(range(1, SPAN), 3))  # places of the other three characters
 CODES = 1 << 20  # subsequences are hashed to so many places
-START, STOP = 62, 63
-LONGEST = 32  # longer words are scored in overlapping pieces
+MARK = 63  # stands between words and around texts
+WIDTH = 16
+WORST = 4  # sentences by which a text is judged
+KEYS = (mix(np.arange(1, 4 * 64 + 1, dtype=np.uint64)) % np.uint64(CODES)).astype(np.int32).reshape(4, 64)
 
 
 def _symbols() -> np.ndarray:
     """Letters without case are 1 to 26, digits and signs that stand for a letter count as it, bytes of
     longer characters share the rest, and anything else is 0, which words are read without."""
-    out = np.zeros(256, np.int64)
+    out = np.zeros(256, np.uint8)
     for b in range(128):
         if chr(b).isalpha():
             out[b] = ord(chr(b).lower()) - 96
@@ -43,85 +50,105 @@ def _symbols() -> np.ndarray:
 SYMBOL = _symbols()
 
 
-def units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, end) of the words of each text; letters that stand alone one after another are one
-    word, and long words are cut to pieces that overlap by half."""
+def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All texts as one run of symbols, and (row, sentence, start, end) of the stretches of their sentences.
+
+    A stretch starts at each word and ends with its sentence or after WIDTH symbols. Letters that stand
+    alone one after another are one word. Within longer words a stretch starts at every WIDTH / 2 symbols.
+    """
     rows, starts, ends, _ = words(data, offsets, lower=False)
+    if not len(rows):
+        return np.zeros(0, np.uint8), rows, rows, rows, rows
     single = ends - starts == 1
     joins = np.zeros(len(rows), bool)
     joins[1:] = single[1:] & single[:-1] & (rows[1:] == rows[:-1]) & (starts[1:] - ends[:-1] <= 2)
     first = np.flatnonzero(~joins)
-    last = np.append(first[1:], len(rows)) - 1 if len(first) else first
-    rows, starts, ends = rows[first], starts[first], ends[last]
-    pieces = np.maximum(1, -(-(ends - starts - LONGEST // 2) // (LONGEST // 2)))
-    step = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * (LONGEST // 2)
-    rows, starts, ends = (np.repeat(x, pieces) for x in (rows, starts, ends))
-    starts = starts + step
-    return rows, starts, np.minimum(ends, starts + LONGEST)
-
-
-def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, code, weight) of every subsequence of four characters within SPAN of each word, which
-    has a mark before its first and after its last character."""
-    sizes = ends - starts + 2
-    word = np.repeat(np.arange(len(sizes)), sizes)
-    begin = np.cumsum(sizes) - sizes
-    place = np.arange(len(word)) - begin[word] - 1
-    text = SYMBOL[data[np.clip(starts[word] + place, 0, max(0, len(data) - 1))]] if len(data) else word
-    text[begin], text[begin + sizes - 1] = START, STOP
-    word, text = word[text > 0], text[text > 0]  # signs between letters don't part them
-    out = []
-    for a, b, c in combinations(range(1, SPAN), 3):
-        fine = np.flatnonzero(word[c:] == word[:-c]) if len(text) > c else word[:0]
-        code = ((text[fine] * SYMBOLS + text[fine + a]) * SYMBOLS + text[fine + b]) * SYMBOLS + text[fine + c]
-        out.append((word[fine], (mix(code.astype(np.uint64)) % np.uint64(CODES)).astype(np.int64), np.full(len(fine), DECAY ** (c + 1))))
-    return tuple(np.concatenate(x) for x in zip(*out))
-
-
-def decisions(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
-    word, code, weight = subsequences(data, starts, ends)
-    length = np.sqrt(np.bincount(word, weight**2, len(starts)))
-    return np.bincount(word, weight * weights[code], len(starts)) / np.maximum(length, 1e-9) + bias
-
-
-def fit_words(positive: dict[str, int], negative: dict[str, int], landmarks: int = 300, penalty: float = 1.0) -> tuple[np.ndarray, float]:
+    rows, starts, ends = rows[first], starts[first], ends[np.append(first[1:], len(rows)) - 1]
+    symbol = SYMBOL[data]
+    kept = np.concatenate([[0], np.cumsum(symbol > 0)])
+    sizes = kept[ends] - kept[starts]
+    begin = kept[starts] + np.arange(len(rows)) + SPAN * rows  # of the mark before each word
+    stream = np.full(begin[-1] + sizes[-1] + 1 + SPAN, MARK, np.uint8)
+    stream[np.arange(kept[-1]) + np.repeat(begin - kept[starts] + 1, sizes)] = symbol[symbol > 0]
+    lines = np.concatenate([[0], np.cumsum(data == 10)])
+    closes = np.isin(data[ends - 1], list(b".!?"))
+    closes[:-1] |= (rows[1:] != rows[:-1]) | (lines[starts[1:]] > lines[ends[:-1]])
+    closes[-1] = True
+    closing = np.flatnonzero(closes)
+    sentence = np.searchsorted(closing, np.arange(len(rows)))
+    stop = (begin + sizes + 2)[closing[sentence]]
+    pieces = np.maximum(1, -(-(sizes + 2 - WIDTH // 2) // (WIDTH // 2)))
+    step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = np.repeat(begin, pieces) + step * (WIDTH // 2)
+    return stream, np.repeat(rows, pieces), np.repeat(sentence, pieces), start, np.minimum(start + WIDTH, np.repeat(stop, pieces))
+
+
+def codes(stream: np.ndarray):
+    """(length - 1, weight, codes at each place) of every shape of subsequence."""
+    keyed = [k[stream] for k in KEYS]
+    for a, b, c in SHAPES:
+        size = max(0, len(stream) - c)
+        yield c, DECAY ** (c + 1), keyed[0][:size] ^ keyed[1][a: a + size] ^ keyed[2][b: b + size] ^ keyed[3][c: c + size]
+
+
+def norms(sizes: np.ndarray) -> np.ndarray:
+    """Root of the summed squared weights of all subsequences of a stretch."""
+    return np.sqrt(np.maximum(1e-9, sum(np.maximum(0, sizes - c) * DECAY ** (2 * c + 2) for _, _, c in SHAPES)))
+
+
+def decisions(stream: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    values: dict[int, np.ndarray] = {}
+    for c, weight, code in codes(stream):
+        values[c] = values.get(c, 0) + np.float32(weight) * weights[code]
+    total = np.zeros(len(starts))
+    for c, value in values.items():
+        running = np.concatenate([[0], np.cumsum(value, dtype=np.float64)])
+        total += running[np.maximum(starts, ends - c)] - running[starts]
+    return total / norms(ends - starts) + bias
+
+
+def fit_stretches(positive: list[bytes], negative: list[bytes], landmarks: int = 400, penalty: float = 10.0) -> tuple[np.ndarray, float]:
     """A weight for each subsequence and a bias, from a squared-hinge machine on Nyström features.
 
-    Both classes are words, most telling first, with the number of their places, which is how
-    much an error on them costs.
+    Both classes are stretches of symbols, in an order that doesn't depend on their content: the first
+    of each become landmarks. Errors on either class cost the same in total.
     """
-    listed = [x.encode() for x in [*positive, *negative]]
-    data = np.frombuffer(b"".join(listed), np.uint8)
-    ends = np.cumsum([len(x) for x in listed])
-    starts = ends - [len(x) for x in listed]
-    word, code, weight = subsequences(data, starts, ends)
-    weight = weight / np.maximum(1e-9, np.sqrt(np.bincount(word, weight**2, len(listed))))[word]
-    half = min(landmarks * 4 // 5, len(positive))
+    listed = [*positive, *negative]
+    stream = np.frombuffer(b"".join(listed) + bytes([MARK]) * SPAN, np.uint8)
+    sizes = np.array([len(x) for x in listed])
+    owner = np.repeat(np.arange(len(listed)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(owner))  # symbols up to the end of the stretch
+    found = [(owner[left > c], code[: len(owner)][left > c], np.full(np.sum(left > c), weight)) for c, weight, code in codes(stream)]
+    piece, code, weight = (np.concatenate(x) for x in zip(*found))
+    weight = (weight / norms(sizes)[piece]).astype(np.float32)
+    half = min(landmarks * 2 // 3, len(positive))
     chosen = np.concatenate([np.arange(half), len(positive) + np.arange(min(landmarks - half, len(negative)))])
     column = np.full(len(listed), -1)
     column[chosen] = np.arange(len(chosen))
-    own = column[word] >= 0
-    codes = np.unique(code[own])  # only these can match a landmark
-    marks = np.zeros((len(codes), len(chosen)))
-    np.add.at(marks, (np.searchsorted(codes, code[own]), column[word[own]]), weight[own])
-    shared = np.flatnonzero(np.isin(code, codes))
-    order, at = shared[np.argsort(word[shared], kind="stable")], np.searchsorted(codes, code)
-    kernel = np.zeros((len(listed), len(chosen)))
-    for some in np.array_split(order, 1 + len(order) // 100_000):
-        first = np.flatnonzero(np.diff(word[some], prepend=-1))
+    own = column[piece] >= 0
+    used = np.unique(code[own])  # only these can match a landmark
+    marks = np.zeros((len(used), len(chosen)), np.float32)
+    np.add.at(marks, (np.searchsorted(used, code[own]), column[piece[own]]), weight[own])
+    place = np.full(CODES, -1, np.int32)
+    place[used] = np.arange(len(used))
+    shared = np.flatnonzero(place[code] >= 0)
+    shared = shared[np.argsort(piece[shared], kind="stable")]
+    kernel = np.zeros((len(listed), len(chosen)), np.float32)
+    for some in np.array_split(shared, 1 + len(shared) // 50_000):
+        first = np.flatnonzero(np.diff(piece[some], prepend=-1))
         if len(first):
-            kernel[word[some][first]] += np.add.reduceat(marks[at[some]] * weight[some, None], first)
+            kernel[piece[some][first]] += np.add.reduceat(marks[place[code[some]]] * weight[some, None], first)
     values, vectors = np.linalg.eigh(kernel[chosen])
     root = vectors / np.sqrt(np.maximum(values, 1e-3))
     x = np.hstack([kernel @ root, np.ones((len(listed), 1))])
     y = np.where(np.arange(len(listed)) < len(positive), 1.0, -1.0)
-    cost = np.concatenate([np.array(list(c.values()), float) / sum(c.values()) for c in (positive, negative)]) * len(y)
+    cost = np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative)) * len(y)
 
     def loss(w: np.ndarray) -> float:
         return float(w @ w / penalty + cost @ np.maximum(0, 1 - y * (x @ w)) ** 2)
 
     w = np.zeros(x.shape[1])
-    for _ in range(40):  # each step solves for the words now inside the margin, and shortens if that overshoots
+    for _ in range(40):  # each step solves for the stretches now inside the margin, and shortens if that overshoots
         inside = y * (x @ w) < 1
         a = x[inside] * cost[inside, None]
         step = np.linalg.solve(a.T @ x[inside] + np.eye(len(w)) / penalty, a.T @ y[inside]) - w
@@ -130,62 +157,89 @@ def fit_words(positive: dict[str, int], negative: dict[str, int], landmarks: int
         if size * np.abs(step).max() < 1e-5:
             break
     weights = np.zeros(CODES, np.float32)
-    weights[codes] = marks @ (root @ w[:-1])
+    weights[used] = marks @ (root @ w[:-1])
     return weights, float(w[-1])
 
 
-def word_labels(docs: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
-    """Words of toxic texts that clean texts hardly use, and words of clean texts, with the numbers
-    of their places, frequent first.
-
-    ``docs`` has ``text`` and ``toxic``. A word counts once for each word that stands before it, so
-    that copies of a text don't make its other words look toxic. At most 2,000 and 20,000 words are returned.
-    """
+def first_weights(docs: DataFrame) -> np.ndarray | None:
+    """How much more often each four characters in a row occur in toxic texts than by chance, in
+    standard deviations (0 below 3): the machine that chooses sentences for the first round. None without
+    both classes."""
     def count(batches):
+        seen = np.zeros((2, CODES + 1), np.int64)  # the last place counts texts
         for batch in batches:
-            toxic = np.asarray(batch.column("toxic").to_numpy(zero_copy_only=False), bool)
+            toxic = np.asarray(batch.column("toxic").to_numpy(zero_copy_only=False), np.int64)
+            seen[:, CODES] += np.bincount(toxic, minlength=2)
             for first, _, data, offsets in text_blocks(batch.column("text")):
-                rows, starts, ends = units(data, offsets)
-                raw = data.tobytes().lower()
-                names = [raw[a:b].decode(errors="ignore") for a, b in zip(starts.tolist(), ends.tolist())]
-                before = [""] + names[:-1]
-                if not names:
+                stream, rows, _, starts, ends = stretches(data, offsets)
+                if not len(rows):
                     continue
-                found = {*zip(names, before, toxic[first + rows].tolist())}
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*found), (pa.string(), pa.string(), pa.bool_()))],
-                                      names=["word", "before", "toxic"])
+                row = np.repeat(rows, np.diff(starts, append=ends[-1]))
+                code = next(code for c, _, code in codes(stream) if c == 3)[starts[0]:][: len(row)]
+                one = np.unique(row[: len(code)] * CODES + code)
+                for k in (0, 1):
+                    seen[k, :CODES] += np.bincount(one[toxic[first + one // CODES] == k] % CODES, minlength=CODES)
+        some = np.flatnonzero(seen.any(0))
+        yield pa.record_batch([pa.array(some), pa.array(seen[0][some]), pa.array(seen[1][some])], names=["code", "clean", "bad"])
+
+    counts = docs.select("text", "toxic").mapInArrow(count, "code long, clean long, bad long")
+    counts = counts.groupBy("code").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad")).toPandas().set_index("code")
+    if counts.empty or not counts.loc[CODES].all():
+        return None
+    total, both = counts.loc[CODES], counts["clean"] + counts["bad"]
+    chance = both / total.sum()
+    value = (counts["bad"] - total["bad"] * chance) / np.sqrt(total["bad"] * chance * (1 - chance) + 1)
+    weights = np.zeros(CODES + 1, np.float32)
+    weights[counts.index] = value.where(value.abs() >= 3, 0)
+    return weights[:CODES]
+
+
+def ranks(groups: np.ndarray) -> np.ndarray:
+    """Place of each item within its group, from 0; ``groups`` is sorted."""
+    begin = np.flatnonzero(np.diff(groups, prepend=-1))
+    return np.arange(len(groups)) - np.repeat(begin, np.diff(begin, append=len(groups)))
+
+
+def worst_stretches(docs: DataFrame, weights: np.ndarray, bias: float, each: int = 3) -> tuple[list[bytes], list[bytes]]:
+    """The ``each`` worst stretches of every toxic text, and those of every clean text."""
+    model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
-    places = docs.select("text", "toxic").mapInArrow(count, "word string, before string, toxic boolean").distinct()
-    seen = places.where("word != ''").groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("clean"))
-    bad = seen.where("bad >= 5 and clean * 20 <= bad").orderBy(F.desc("bad"), "word").limit(2000)
-    clean = seen.where("clean >= 1 and clean * 20 > bad").orderBy(F.desc("clean"), F.xxhash64("word")).limit(20_000)
-    return {r["word"]: r["bad"] for r in bad.collect()}, {r["word"]: r["clean"] for r in clean.collect()}
+    def choose(batches):
+        for batch in batches:
+            toxic = np.asarray(batch.column("toxic").to_numpy(zero_copy_only=False), bool)
+            for first, _, data, offsets in text_blocks(batch.column("text")):
+                stream, rows, _, starts, ends = stretches(data, offsets)
+                order = np.lexsort([-decisions(stream, starts, ends, *model.value), rows])
+                taken = order[ranks(rows) < each]
+                found = [stream[a:b].tobytes() for a, b in zip(starts[taken], ends[taken])]
+                yield pa.record_batch([pa.array(toxic[first + rows[taken]]), pa.array(found, pa.binary())], names=["toxic", "symbols"])
 
+    found = docs.select("text", "toxic").mapInArrow(choose, "toxic boolean, symbols binary").distinct().toPandas()
+    return tuple([bytes(x) for x in found["symbols"][found["toxic"] == kind]] for kind in (True, False))
 
-def top_two(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
-    """Replace ``text`` by ``_first`` and ``_second``: the decisions on its two worst words."""
+
+def judge_texts(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
+    """Replace ``text`` by ``_worst``: the decisions on its WORST worst sentences, from -2 (also for none) to 4."""
     model = docs.sparkSession.sparkContext.broadcast((weights, bias))
     kept = [c for c in docs.columns if c != "text"]
 
     def judge(batches):
         for batch in batches:
-            best = np.full((2, batch.num_rows), -2.0)
-            for first, last, data, offsets in text_blocks(batch.column("text")):
-                rows, starts, ends = units(data, offsets)
+            worst = np.full((batch.num_rows, WORST), -2.0)
+            for first, _, data, offsets in text_blocks(batch.column("text")):
+                stream, rows, sentences, starts, ends = stretches(data, offsets)
                 if not len(rows):
                     continue
-                _, spot, same = np.unique(stretch_hash(running_hash(data), starts, ends), return_index=True, return_inverse=True)
-                value = np.clip(decisions(data, starts[spot], ends[spot], *model.value)[same], -2, 2)
-                order = np.lexsort([-value, rows])
-                rows, value = rows[order], value[order]
-                start = np.flatnonzero(np.diff(rows, prepend=-1))
-                best[0, first + rows[start]] = value[start]
-                more = start[(np.append(start[1:], len(rows)) - start) > 1]
-                best[1, first + rows[more]] = value[more + 1]
-            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(best[0]), pa.array(best[1])], names=[*kept, "_first", "_second"])
+                begin = np.flatnonzero(np.diff(sentences, prepend=-1))
+                value = np.maximum.reduceat(decisions(stream, starts, ends, *model.value), begin)
+                rows = rows[begin]
+                value, rank = value[np.lexsort([-value, rows])], ranks(rows)
+                worst[first + rows[rank < WORST], rank[rank < WORST]] = value[rank < WORST]
+            values = pa.array(np.clip(worst, -2, 4).ravel())
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * WORST), values)
+            yield pa.record_batch([*(batch.column(c) for c in kept), lists], names=[*kept, "_worst"])
 
-    schema = docs.select(*kept, F.lit(0.0).alias("_first"), F.lit(0.0).alias("_second")).schema
-    return docs.select(*kept, "text").mapInArrow(judge, schema)
+    return docs.select(*kept, "text").mapInArrow(judge, docs.select(*kept, F.array(F.lit(0.0)).alias("_worst")).schema)
 
 
 def fit_chance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -198,12 +252,13 @@ def fit_chance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8_000, rounds: int = 4) -> DataFrame:
     """Replace ``text`` by ``score``, the chance from 0 to 1 that its ``toxic`` label is 1.
 
-    Learns from at most ``sample`` rows of ``labels`` (doc_id, toxic): half of their texts give words
-    to tell apart, the other half turns decisions into chances. A text is as toxic as its two worst
-    words. Null and empty texts get the score of a text with nothing toxic; repeated rows score alike.
+    Learns from at most ``sample`` rows of ``labels`` (doc_id, toxic): three quarters of their texts train the
+    machine in ``rounds``, the others turn decisions into chances. A text is judged by its worst sentences;
+    every sentence is read, however long the text. Null and empty texts get the score of a text with nothing
+    toxic; repeated rows score alike. Other columns are kept, but for one named ``score``, which is replaced.
     Without labels of both kinds every score is the share of toxic labels (0 without any).
     """
     spark = docs.sparkSession
@@ -213,16 +268,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16_000) ->
         labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect(),
         "doc_id long, toxic boolean")
     known = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
-    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
-    positive, negative = word_labels(known.where(half == 0))
-    if not positive or not negative:
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
+    lessons = known.where(part > 0)
+    weights, bias = first_weights(lessons), 0.0
+    negative: set[bytes] = set()
+    for _ in range(rounds if weights is not None else 0):
+        positive, more = worst_stretches(lessons, weights, bias)
+        negative.update(more)
+        if not positive or not negative:
+            weights = None
+            break
+        weights, bias = fit_stretches(*(sorted(x, key=lambda y: (crc32(y), y)) for x in (positive, negative)))
+    if weights is None:
         share = some.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
         return docs.drop("text").withColumn("score", F.lit(float(share)))
-    weights, bias = fit_words(positive, negative)
-    judged = top_two(known.where(half == 1), weights, bias).toPandas()
-    a, b, c = map(float, fit_chance(judged[["_first", "_second"]].to_numpy(float), judged["toxic"].to_numpy(float)))
-    chance = 1 / (1 + F.exp(-(F.col("_first") * a + F.col("_second") * b + c)))
-    return top_two(docs, weights, bias).withColumn("score", chance).drop("_first", "_second")
+    judged = judge_texts(known.where(part == 0), weights, bias).toPandas()
+    *slopes, constant = map(float, fit_chance(np.stack(judged["_worst"]), judged["toxic"].to_numpy(float)))
+    total = sum((F.col("_worst")[i] * slope for i, slope in enumerate(slopes)), F.lit(constant))
+    return judge_texts(docs, weights, bias).withColumn("score", 1 / (1 + F.exp(-total))).drop("_worst")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
