@@ -107,54 +107,72 @@ def decisions(stream: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights:
     return total / norms(ends - starts) + bias
 
 
+def subsequences(listed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(stretch, code, weight) of all subsequences; the squares of the weights of a stretch add up to 1."""
+    stream = np.frombuffer(b"".join(listed) + bytes([MARK]) * SPAN, np.uint8)
+    sizes = np.array([len(x) for x in listed])
+    owner = np.repeat(np.arange(len(listed)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(owner))  # symbols up to the end of the stretch
+    length = norms(sizes)
+    found = [(owner[left > c], code[: len(owner)][left > c], weight / length[owner[left > c]]) for c, weight, code in codes(stream)]
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def fit_stretches(positive: list[bytes], negative: list[bytes], landmarks: int = 400, penalty: float = 10.0) -> tuple[np.ndarray, float]:
     """A weight for each subsequence and a bias, from a squared-hinge machine on Nyström features.
 
     Both classes are stretches of symbols, in an order that doesn't depend on their content: the first
-    of each become landmarks. Errors on either class cost the same in total.
+    of each become landmarks. Errors on either class cost the same in total. Stretches are worked off in
+    blocks, so that only their features are in memory at once.
     """
     listed = [*positive, *negative]
-    stream = np.frombuffer(b"".join(listed) + bytes([MARK]) * SPAN, np.uint8)
-    sizes = np.array([len(x) for x in listed])
-    owner = np.repeat(np.arange(len(listed)), sizes)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(owner))  # symbols up to the end of the stretch
-    found = [(owner[left > c], code[: len(owner)][left > c], np.full(np.sum(left > c), weight)) for c, weight, code in codes(stream)]
-    piece, code, weight = (np.concatenate(x) for x in zip(*found))
-    weight = (weight / norms(sizes)[piece]).astype(np.float32)
     half = min(landmarks * 2 // 3, len(positive))
-    chosen = np.concatenate([np.arange(half), len(positive) + np.arange(min(landmarks - half, len(negative)))])
-    column = np.full(len(listed), -1)
-    column[chosen] = np.arange(len(chosen))
-    own = column[piece] >= 0
-    used = np.unique(code[own])  # only these can match a landmark
+    chosen = [*positive[:half], *negative[: landmarks - half]]
+    piece, code, weight = subsequences(chosen)
+    used, at = np.unique(code, return_inverse=True)  # only these can match a landmark
     marks = np.zeros((len(used), len(chosen)), np.float32)
-    np.add.at(marks, (np.searchsorted(used, code[own]), column[piece[own]]), weight[own])
+    np.add.at(marks, (at, piece), weight)
     place = np.full(CODES, -1, np.int32)
     place[used] = np.arange(len(used))
-    shared = np.flatnonzero(place[code] >= 0)
-    shared = shared[np.argsort(piece[shared], kind="stable")]
-    kernel = np.zeros((len(listed), len(chosen)), np.float32)
-    for some in np.array_split(shared, 1 + len(shared) // 50_000):
-        first = np.flatnonzero(np.diff(piece[some], prepend=-1))
+
+    def kernel(some: list[bytes]) -> np.ndarray:
+        piece, code, weight = subsequences(some)
+        shared = np.flatnonzero(place[code] >= 0)
+        shared = shared[np.argsort(piece[shared], kind="stable")]
+        first = np.flatnonzero(np.diff(piece[shared], prepend=-1))
+        out = np.zeros((len(some), len(chosen)))
         if len(first):
-            kernel[piece[some][first]] += np.add.reduceat(marks[place[code[some]]] * weight[some, None], first)
-    values, vectors = np.linalg.eigh(kernel[chosen])
+            out[piece[shared][first]] = np.add.reduceat(marks[place[code[shared]]] * weight[shared, None].astype(np.float32), first)
+        return out
+
+    blocks = [slice(k, k + 500) for k in range(0, len(listed), 500)]
+    values, vectors = np.linalg.eigh(np.vstack([kernel(chosen[b]) for b in blocks if chosen[b]]))
     root = vectors / np.sqrt(np.maximum(values, 1e-3))
-    x = np.hstack([kernel @ root, np.ones((len(listed), 1))])
+    x = np.ones((len(listed), len(chosen) + 1), np.float32)
+    for b in blocks:
+        x[b, :-1] = kernel(listed[b]) @ root
     y = np.where(np.arange(len(listed)) < len(positive), 1.0, -1.0)
     cost = np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative)) * len(y)
 
+    def margins(w: np.ndarray) -> np.ndarray:
+        return y * (x @ w.astype(np.float32))
+
     def loss(w: np.ndarray) -> float:
-        return float(w @ w / penalty + cost @ np.maximum(0, 1 - y * (x @ w)) ** 2)
+        return float(w @ w / penalty + cost @ np.maximum(0, 1 - margins(w)) ** 2)
 
     w = np.zeros(x.shape[1])
     for _ in range(40):  # each step solves for the stretches now inside the margin, and shortens if that overshoots
-        inside = y * (x @ w) < 1
-        a = x[inside] * cost[inside, None]
-        step = np.linalg.solve(a.T @ x[inside] + np.eye(len(w)) / penalty, a.T @ y[inside]) - w
-        size = next((0.5**k for k in range(12) if loss(w + 0.5**k * step) < loss(w) - 1e-9), 0.0)
+        inside = np.flatnonzero(margins(w) < 1)
+        left, right = np.eye(len(w)) / penalty, np.zeros(len(w))
+        for some in np.array_split(inside, 1 + len(inside) // 5000):
+            a = x[some].astype(np.float64)
+            left += (a * cost[some, None]).T @ a
+            right += a.T @ (cost[some] * y[some])
+        step = np.linalg.solve(left, right) - w
+        now = loss(w)
+        size = next((0.5**k for k in range(12) if loss(w + 0.5**k * step) < now * (1 - 1e-6)), 0.0)
         w = w + size * step
-        if size * np.abs(step).max() < 1e-5:
+        if size * np.abs(step).max() < 1e-4:
             break
     weights = np.zeros(CODES, np.float32)
     weights[used] = marks @ (root @ w[:-1])
