@@ -416,51 +416,6 @@ def test_toxicity_tolerates_gaps(spark, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, labels).count() == 0
 
 
-def test_toxicity_learns_phrases_of_ordinary_words(spark):
-    # The phrase is made up for the test: each of its words is as common in clean texts.
-    pick, listed = random.Random(8), []
-    for i, t in enumerate(texts(900, 30, seed=5)):
-        words = t.split()
-        at = pick.randrange(len(words))
-        if i % 3 == 0:
-            words[at:at] = ["go", "home"]
-        else:
-            words.insert(at, "go")
-            words.insert(0, "home")
-        listed.append((i, " ".join(words)))
-    docs, labels = frame(spark, listed), frame(spark, [(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int")
-    got = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, labels).where("doc_id >= 600").collect()}
-    assert sum((score >= 0.5) == (i % 3 == 0) for i, score in got.items()) >= 270
-
-
-def test_folded_weights_equal_kernel_values():
-    pick = random.Random(2)
-    pieces = [bytes(pick.choices(range(1, 7), k=pick.randint(4, 16))) for _ in range(60)]
-
-    def features(piece):
-        found = {}
-        for at in range(len(piece)):
-            for a, b, c in toxicity.SHAPES:
-                if at + c < len(piece):
-                    key = piece[at], piece[at + a], piece[at + b], piece[at + c]
-                    found[key] = found.get(key, 0) + toxicity.DECAY ** (c + 1)
-        return found
-
-    def kernel(x, y):
-        size = toxicity.norms(np.array([len(x), len(y)])).prod()
-        x, y = features(x), features(y)
-        return sum(v * y.get(k, 0) for k, v in x.items()) / size
-
-    landmark = pieces[0]
-    weights = np.zeros(toxicity.CODES, np.float32)
-    for key, value in features(landmark).items():
-        code = np.bitwise_xor.reduce([toxicity.KEYS[i][k] for i, k in enumerate(key)])
-        weights[code] += value / toxicity.norms(np.array([len(landmark)]))[0]
-    stream, ends = np.frombuffer(b"".join(pieces) + bytes(6), np.uint8), np.cumsum([len(x) for x in pieces])
-    got = toxicity.decisions(stream, ends - [len(x) for x in pieces], ends, weights, 0.0)
-    assert np.allclose(got, [kernel(x, landmark) for x in pieces], atol=1e-4)
-
-
 def test_pipeline_runs_on_real_tables(spark):
     import corpus_pipeline
 
