@@ -26,6 +26,7 @@ from quarry.sources.tables import read_table
 
 ANCHOR = 16
 LAST = np.iinfo(np.int64).max
+BYTES = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)  # the least numbers of one byte, two bytes and so on
 LOTS = 64  # parts of a range of anchors whose suffixes are sorted one after another, to hold fewer at once
 
 
@@ -39,6 +40,16 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
+def eights(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number that sorts as they do; zeros follow the text."""
+    out = np.zeros(len(text) + 8, np.uint64)
+    out[: len(text)] = text
+    for step in (1, 2, 4):
+        out[:-step] = out[:-step] << np.uint64(8 * step) | out[step:]
+        out[-step:] <<= np.uint64(8 * step)
+    return out[: len(text)]
+
+
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, place, hash) of every anchor: the piece with the smallest hash, the leftmost if several
     have it, in some string of ``length`` bytes within one text. ``start`` and ``end`` bound the strings whose
@@ -47,7 +58,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if len(data) < length:
         return none, none, none, np.zeros(0, np.uint64)
     starts = np.arange(len(data) - ANCHOR + 1)
-    pieces = stretch_hash(running_hash(data), starts, starts + ANCHOR)
+    halves = eights(data)
+    pieces = mix(mix(halves[: len(starts)]) + halves[ANCHOR // 2:][: len(starts)])
     low = np.uint64(0xFFFFFFFF)
     least = sliding(pieces & ~low | starts.astype(np.uint64), length - ANCHOR + 1, np.minimum)
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
@@ -66,10 +78,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     Larsson and Sadakane's refinement: suffixes sorted by their first h bytes are sorted by 2h with the
     ranks of the suffixes h further on, and only groups of equal ones are sorted again.
     """
-    key = np.zeros(len(text) + 8, np.uint64)
-    key[: len(text)] = text
-    key = sum(key[i: len(text) + i] << np.uint64(56 - 8 * i) for i in range(8))
-    array = np.argsort(key, kind="stable")
+    key = eights(text)
+    array = np.argsort(key)
     rank = np.empty(len(text) + 1, np.int64)
     rank[-1] = -1
 
@@ -88,12 +98,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     have = 8
     while have < depth and len(open_):
         some = array[open_]
-        group, further = rank[some], rank[np.minimum(some + have, len(text))]
-        order = np.lexsort([further, group])
-        some, group, further = some[order], group[order], further[order]
+        pair = rank[some] * (len(text) + 1) + rank[np.minimum(some + have, len(text))] + 1
+        order = np.argsort(pair)
+        some, pair = some[order], pair[order]
         array[open_] = some
         new = np.ones(len(some), bool)
-        new[1:] = (group[1:] != group[:-1]) | (further[1:] != further[:-1])
+        new[1:] = pair[1:] != pair[:-1]
         open_ = open_[number(some, open_, new)]
         have *= 2
     return array
@@ -101,14 +111,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, array: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes each suffix shares with the one before it in ``array``, up to ``limit``."""
-    padded = np.concatenate([text, np.zeros(limit + 1, text.dtype)])
+    eight = eights(np.concatenate([text, np.zeros(limit + 8, text.dtype)]))
     out = np.zeros(len(array), np.int64)
     going = np.arange(1, len(array))
-    for n in range(limit):
-        going = going[padded[array[going] + n] == padded[array[going - 1] + n]]
+    for n in range(0, limit, 8):
+        differ = eight[array[going] + n] ^ eight[array[going - 1] + n]
+        out[going] = np.minimum(n + 8 - np.searchsorted(BYTES, differ, side="right"), limit)
+        going = going[differ == 0]
         if not len(going):
             break
-        out[going] = n + 1
     return out
 
 
@@ -143,6 +154,12 @@ def stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
+def alike(values: np.ndarray) -> list[np.ndarray]:
+    """The places of each different value, by ascending value."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1) if len(order) else []
+
+
 def planes(values: np.ndarray) -> bytes:
     """The first bytes of all values, then all second ones and so on: small numbers shuffle as runs of zeros."""
     return np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T.tobytes()
@@ -166,7 +183,7 @@ def unpack(table: pa.Table, name: str, kind) -> np.ndarray:
 
 
 SHARED = {"shard": "long", "hashes": "binary", "crowded": "binary"}
-AROUND = {"range": "long", "row": "binary", "doc": "binary", "start": "binary", "size": "binary", "lot": "binary", "text": "binary", "gone": "binary"}
+AROUND = {"range": "long", "row": "binary", "doc": "binary", "start": "binary", "lot": "binary", "size": "binary", "text": "binary", "gone": "binary"}
 GONE = {"shard": "long", "gone": "binary"}
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -214,8 +231,9 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
         new = np.ones(len(again), bool)
         new[1:] = (np.diff(which[again]) != 0) | (content[again][1:] != content[again][:-1])
         kinds = np.bincount(which[again[new]], minlength=len(hashes)).astype(np.int32)
-        at = hashes % ranges
-        out = [(int(r), table.column("shard")[0].as_py(), *pack([hashes[at == r], kinds[at == r]])) for r in np.unique(at)]
+        at = (hashes % ranges).astype(np.int64)
+        shard = table.column("shard")[0].as_py()
+        out = [(int(at[some[0]]), shard, *pack([hashes[some], kinds[some]])) for some in alike(at)]
         return pa.table({k: pa.array([x[i] for x in out], t) for i, (k, t) in enumerate(
             {"range": pa.int64(), "shard": pa.int64(), "hashes": pa.binary(), "kinds": pa.binary()}.items())})
 
@@ -239,7 +257,18 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
         wanted, crowded = (unpack(flags, k, t) if flags.num_rows else np.zeros(0, t) for k, t in (("hashes", np.uint64), ("crowded", bool)))
         order = np.argsort(wanted)
         wanted, crowded = wanted[order], crowded[order]
-        parts = []
+        parts, held, texts_, late_ = [], [], [], []
+
+        def deal():
+            """One row for each range, from the blocks held so far."""
+            raw, size = np.concatenate(texts_), np.concatenate([x[-1] for x in held])
+            target, *fields = (np.concatenate(x) for x in zip(*held))
+            before = np.cumsum(size) - size
+            for some in alike(target):
+                parts.append((int(target[some[0]]), *pack([x[some] for x in fields]), planes(stretches(raw, before[some], size[some])), b""))
+            held.clear()
+            texts_.clear()
+
         if table.num_rows and len(wanted):
             ids = table.column("doc_id").combine_chunks().fill_null(LAST).to_numpy()
             rows = numbered(table)
@@ -257,20 +286,18 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
                 hashes = np.where(single, content, hashes)  # equal strings still meet, the others part
                 pick, late = first_of_each(hashes, content, place - start, ids[first + own])
                 size = end - start
-                raw = stretches(data, start[pick], size[pick])
                 at = start - offsets[own]
-                gone = np.stack([rows[first + own[late]], at[late], at[late] + size[late]], axis=1).astype(np.int64)
+                late_.append(np.stack([rows[first + own[late]], at[late], at[late] + size[late]], axis=1).astype(np.int64))
                 target = (hashes[pick] % ranges).astype(np.int64)
                 lot = (hashes[pick] // ranges % np.uint64(LOTS)).astype(np.uint8)
-                of_byte = np.repeat(target, size[pick])
-                order = np.argsort(of_byte, kind="stable")
-                cuts = np.searchsorted(of_byte[order], np.arange(shards + 1))
-                for r in np.unique(target):
-                    t = target == r
-                    parts.append((int(r), *pack([rows[first + own[pick]][t], ids[first + own[pick]][t], at[pick][t], size[pick][t], lot[t],
-                                                 raw[order[cuts[r]: cuts[r + 1]]]]), b""))
-                if len(gone):
-                    parts.append((int(rows[0] % shards), b"", b"", b"", b"", b"", b"", planes(gone)))
+                held.append((target, rows[first + own[pick]], ids[first + own[pick]], at[pick], lot, size[pick]))
+                texts_.append(stretches(data, start[pick], size[pick]))
+                if sum(map(len, texts_)) >= 4 * shard_bytes:
+                    deal()
+            if held:
+                deal()
+            if sum(map(len, late_)):
+                parts.append((int(rows[0] % shards), b"", b"", b"", b"", b"", b"", planes(np.concatenate(late_))))
         return pa.table([pa.array([p[i] for p in parts], f.type) for i, f in enumerate(packed(AROUND))], schema=packed(AROUND))
 
     def judge(table: pa.Table) -> pa.Table:
@@ -295,10 +322,9 @@ def remove_repeated(docs: DataFrame, length: int = 50, shard_bytes: int = 1 << 2
             gone.append(np.stack([row[who], start[who] + at[new], start[who] + at[last] + length], axis=1))
         found = np.concatenate(gone).astype(np.int64)
         home = found[:, 0] % shards
-        order = np.argsort(home, kind="stable")
-        homes, first = np.unique(home[order], return_index=True)
-        parts = pack(np.split(found[order], first[1:])) if len(homes) else []
-        return pa.table([pa.array(homes, pa.int64()), pa.array(parts, pa.binary())], schema=packed(GONE))
+        homes = alike(home)
+        return pa.table([pa.array([home[some[0]] for some in homes], pa.int64()), pa.array(pack([found[some] for some in homes]), pa.binary())],
+                        schema=packed(GONE))
 
     def cut(table: pa.Table, removals: pa.Table) -> pa.Table:
         gone = unpack(removals, "gone", np.int64).reshape(-1, 3) if removals.num_rows else np.zeros((0, 3), np.int64)

@@ -243,6 +243,23 @@ def test_a_passage_of_many_documents_is_spread_over_tasks(spark, monkeypatch):
     assert max(sizes) < 3 * sum(sizes) / len(sizes)
 
 
+def test_a_shard_sends_its_stretches_in_one_row_a_range(spark, monkeypatch):
+    long = [" ".join(texts(400, 400, seed=s)) for s in (31, 32)]
+    docs, dealt = frame(spark, [(i, f"{t} {i}") for i, t in enumerate(long * 2)]), []
+    group_by = type(docs).groupBy
+
+    def watched(df, *keys):
+        if keys == ("range",) and "text" in df.columns:
+            dealt.append(df)
+        return group_by(df, *keys)
+
+    monkeypatch.setattr(type(docs), "groupBy", watched)
+    got = repeated_passages.remove_repeated(docs).collect()
+    assert sum(r["n_bytes"] for r in got) > 3 << 20 and [r["n_removed"] > 0 for r in sorted(got)] == [False, False, True, True]
+    sent = dealt[0].where(F.octet_length("text") > 0)
+    assert sent.count() == sent.select("range").distinct().count() == 1
+
+
 def test_repeated_strings_in_odd_rows(spark, odd_docs, no_docs):
     got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in repeated_passages.remove_repeated(odd_docs).collect())
     assert len(got) == odd_docs.count() and (3, 0, 0) in got and got[1][2] == 0 and got[2][1] == got[2][2]
