@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from quarry.session import ship_package
 
 METRICS = ("L2", "L1")
+DIFFERENCES = 1 << 20  # numbers held at once to find distances
 
 
 def finite_vector(col: str, dims: int) -> tuple[Column, Column]:
@@ -79,9 +80,14 @@ class Run:
 
 
 def _distances(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
-    """(points x centroids) squared-L2 or L1 distances."""
-    diff = x[:, None, :] - c[None, :, :]
-    return (diff * diff).sum(axis=2) if metric == "L2" else np.abs(diff).sum(axis=2)
+    """(points x centroids) squared-L2 or L1 distances, from a few points at a time: their differences
+    from all centroids take as many times the room of a point as there are centroids."""
+    out = np.empty((len(x), len(c)))
+    step = max(1, DIFFERENCES // max(1, c.size))
+    for first in range(0, len(x), step):
+        diff = x[first: first + step, None, :] - c[None, :, :]
+        out[first: first + step] = (np.square(diff, out=diff) if metric == "L2" else np.abs(diff, out=diff)).sum(axis=2)
+    return out
 
 
 def _nearest(x: np.ndarray, ids: np.ndarray, c: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -191,3 +192,16 @@ def test_cost_by_k_with_few_distinct_points(spark):
     runs = km.cost_by_k(few, [2, 3], 2)
     assert [(len(r.centroids), r.costs[-1]) for r in runs] == [(2, 0.0)] * 2
     assert km.cost_by_k(few.limit(0), [2, 3], 2) == []
+
+
+@pytest.mark.parametrize("metric", ["L2", "L1"])
+def test_distances_take_little_room_whatever_the_number_of_points(metric):
+    rng = np.random.default_rng(3)
+    x, c = rng.normal(size=(10_000, 58)), rng.normal(size=(200, 58))
+    tracemalloc.start()
+    got = km._distances(x, c, metric)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    diff = x[::500, None] - c[None]
+    assert (got[::500] == ((diff * diff) if metric == "L2" else abs(diff)).sum(axis=2)).all()
+    assert peak < 2 * got.nbytes + (16 << 20)
