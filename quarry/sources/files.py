@@ -39,8 +39,10 @@ def write_lines(df: DataFrame, line: Column, path: str, order: Sequence[Column]
     out.write.text(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write files of at most ``rows_per_file`` rows: a file with line breaks inside quotes can only be
+    read by one task."""
+    df.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

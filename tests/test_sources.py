@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import global_rank
 from quarry.sources import snapshots
 from quarry.sources.exports import read_weather_export
+from quarry.sources.files import read_csv, write_csv
 
 
 def test_weather_export_casts_and_quarantines(spark, tmp_path):
@@ -102,3 +103,11 @@ def test_adjacency_scan_skips_blank_lines_and_keeps_missing_lists(spark, tmp_pat
     assert sorted(rows_of(raw), key=str) == sorted([(1, "2,3"), (5, ""), (6, None), (7, " 8, 9 ,")], key=str)
     accepted, _ = g.parse_lines(raw)
     assert dict(rows_of(g.merge_lists(accepted))) == {1: [2, 3], 5: [], 6: [], 7: [8, 9]}
+
+
+def test_csv_files_stay_short_enough_for_one_task(spark, tmp_path):
+    rows = spark.range(0, 250_000, 1, 1).select(F.concat_ws("\n", F.lit("line"), "id").alias("text"))
+    write_csv(rows, str(tmp_path / "export"))
+    back = read_csv(spark, str(tmp_path / "export"))
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == back.distinct().count() == 250_000 and max(sizes) <= 100_000
