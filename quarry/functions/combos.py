@@ -105,7 +105,14 @@ def sub_lists(items: DataFrame, group: str, item: str, block: int) -> DataFrame:
 
 def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
                   a: str = "a", b: str = "b", distinct_rows: bool = False) -> DataFrame:
-    """Every pair a < b of distinct items that share a group, from (group, item) rows.
+    """Every pair a < b of distinct items that share a group, from (group, item) rows."""
+    return grouped_partners(df, group, item, block, a, "_rest", distinct_rows).select(group, a, F.explode("_rest").alias(b))
+
+
+def grouped_partners(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
+                     a: str = "a", rest: str = "rest", distinct_rows: bool = False) -> DataFrame:
+    """The pairs of :func:`grouped_pairs` as one row for each item and block: (group, a, the items
+    after it), which takes far less room in a shuffle than a row for each pair.
 
     Group sizes come from a partial aggregate. A group of n items is hashed into
     ceil(n / block) sub-lists, each collected as one short sorted array, and the sub-lists
@@ -129,7 +136,10 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
     across = left.join(right, [group, "_i", "_j"]).select(group, "_i", "_j", "_l", "_r")
     blocks = inner.unionByName(across).repartition(
         _spread_partitions(subs), F.xxhash64(F.col(group), F.col("_i"), F.col("_j")))
-    first = blocks.select(group, "_i", "_j", "_l", "_r", F.posexplode("_l").alias("_p", "_x"))
-    partners = F.when(F.col("_r").isNull(), F.slice("_l", F.col("_p") + 2, F.size("_l"))).otherwise(F.col("_r"))
-    expanded = first.select(group, "_x", F.explode(partners).alias("_y"))
-    return expanded.select(group, F.least("_x", "_y").alias(a), F.greatest("_x", "_y").alias(b))
+    # Two sub-lists meet in both orders, each time for the pairs whose smaller item is on the left.
+    sides = F.when(F.col("_r").isNull(), F.array(F.struct(F.col("_l").alias("own"), F.col("_r").alias("other")))).otherwise(
+        F.array(F.struct(F.col("_l").alias("own"), F.col("_r").alias("other")), F.struct(F.col("_r").alias("own"), F.col("_l").alias("other"))))
+    first = blocks.select(group, F.inline(sides)).select(group, "own", "other", F.posexplode("own").alias("_p", a))
+    partners = F.when(F.col("other").isNull(), F.slice("own", F.col("_p") + 2, F.size("own"))).otherwise(
+        F.filter("other", lambda y: y > F.col(a)))
+    return first.select(group, a, partners.alias(rest)).filter(F.size(rest) > 0)

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.combos import DEFAULT_BLOCK, grouped_pairs
+from quarry.functions.combos import DEFAULT_BLOCK, grouped_partners
 from quarry.session import checkpoint_frame, stored_frame
 
+_FINER = 4  # times the session's shuffle partitions: pairs take far more room once they are counted than in the shuffle
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -75,21 +76,29 @@ def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame
     """(a, b, n) for every pair with a < b listed together by n >= 1 users; ``link_rows``
     must be distinct (user_id, friend) rows as ``links`` gives.
 
-    Each user's list contributes every pair within it. Pairs are generated from the links in
-    sub-list blocks spread over many tasks (``grouped_pairs``) and counted with a map-side
-    partial aggregate before the shuffle.
+    Each user's list contributes every pair within it. They are generated from the links in sub-list
+    blocks spread over many tasks, and shuffled by ``a`` before its partners are unfolded into
+    pairs, so that most of a pair's room is its second id.
     """
-    pairs = grouped_pairs(link_rows, "user_id", "friend", block, a="a", b="b", distinct_rows=True)
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    partners = grouped_partners(link_rows, "user_id", "friend", block, distinct_rows=True).select("a", "rest")
+    return by_first(partners).select("a", F.explode("rest").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def by_first(pairs: DataFrame) -> DataFrame:
+    """``pairs`` dealt by ``a``, always to the same tasks, so that all that is known of a pair meets without another shuffle."""
+    return pairs.repartition(_FINER * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
 
 
 def candidates(mutual: DataFrame, edges: DataFrame) -> DataFrame:
     """Scored non-friend candidates in both directions: (user_id, candidate_id, mutual).
 
     Both directions come from one pass (``inline`` of a two-element array) rather than a
-    union, which would compute the mutual counts twice.
+    union, which would compute the mutual counts twice. Friendships are added as pairs with a count
+    of 0 instead of joined, because a join would shuffle every counted pair again.
     """
-    kept = mutual.join(edges, ["a", "b"], "left_anti")
+    friends = by_first(edges.select("a", "b")).select("a", "b", F.lit(0).cast("long").alias("n"))
+    kept = (mutual.select("a", "b", "n").union(friends).groupBy("a", "b")
+            .agg(F.min("n").alias("least"), F.max("n").alias("n")).filter("least > 0"))
     both = F.array(F.struct(F.col("a").alias("user_id"), F.col("b").alias("candidate_id"), F.col("n").alias("mutual")),
                    F.struct(F.col("b").alias("user_id"), F.col("a").alias("candidate_id"), F.col("n").alias("mutual")))
     return kept.select(F.inline(both))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from compare import assert_same_rows, oracle, rows_of
@@ -141,3 +142,12 @@ def test_recommendations_are_written_in_user_order(spark, odd_dir, tmp_path):
 def test_recommendations_for_users_come_by_id(spark, sf001):
     users = [r["user_id"] for r in fr.recommendations_for_users(spark, sf001).collect()]
     assert users == sorted(users) and users
+
+
+def test_counted_pairs_are_not_shuffled(spark):
+    links = spark.createDataFrame([(u, f) for u in range(6) for f in range(10, 15)], "user_id long, friend long")
+    friends = spark.createDataFrame([(10, 11)], "a long, b long")
+    found = g.candidates(g.mutual_counts(links), friends)
+    assert sorted(rows_of(found)) == sorted((a, b, 6) for a in range(10, 15) for b in range(10, 15) if a != b and {a, b} != {10, 11})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(a#" in plan and not re.search(r"hashpartitioning\(a#\w+, b#", plan)
