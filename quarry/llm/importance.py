@@ -16,6 +16,7 @@ from quarry.session import fresh_dir, ship_package
 from quarry.sources.tables import read_table
 
 BUCKETS = 1 << 16
+BLOCK = 1 << 19  # bytes of text whose words are hashed at once; their numbers take many times that
 PRIOR = 2.0  # occurrences as expected that each bucket counts besides those seen
 
 
@@ -72,7 +73,7 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, sample: int = 20_00
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             chosen = np.isin(batch.column("doc_id").fill_null(-1).to_numpy(), shared.value)
-            for first, last, data, offsets in text_blocks(batch.column("text")):
+            for first, last, data, offsets in text_blocks(batch.column("text"), BLOCK):
                 rows, buckets = features(data, offsets)
                 raw += np.bincount(buckets, minlength=BUCKETS)
                 target += np.bincount(buckets[chosen[first:last][rows]], minlength=BUCKETS)
@@ -90,7 +91,7 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, sample: int = 20_00
         """Add each document's log weight and the weight with its Gumbel noise."""
         for batch in batches:
             weight = np.zeros(batch.num_rows)
-            for first, last, data, offsets in text_blocks(batch.column("text")):
+            for first, last, data, offsets in text_blocks(batch.column("text"), BLOCK):
                 rows, buckets = features(data, offsets)
                 weight[first:last] = np.bincount(rows, ratio.value[buckets], minlength=last - first)
             ids = batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()

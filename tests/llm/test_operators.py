@@ -7,9 +7,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_rows import no_docs, odd_docs
 from pyspark.sql import functions as F
@@ -368,6 +370,15 @@ def test_importance_keeps_good_documents(spark, odd_docs, no_docs):
     assert importance.select_by_importance(no_docs, labels).count() == 0
 
 
+def test_words_of_long_columns_take_little_room():
+    column = pa.array([" ".join(texts(1, 2000, seed=i)) for i in range(300)])
+    tracemalloc.start()
+    found = sum(len(importance.features(data, offsets)[0]) for *_, data, offsets in importance.text_blocks(column, importance.BLOCK))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found >= 300 * (2000 + 1999) and peak < 64 << 20
+
+
 @pytest.mark.parametrize("k", [1, 3, 4, 7])
 def test_kth_largest(spark, k):
     values = [5.0, 1.0, 3.0, 3.0, 3.0, -2.5, 9.0]
