@@ -31,7 +31,7 @@ from quarry.session import checkpoint_frame
 DEFAULT_BLOCK = 256
 
 
-def _spread_partitions(df: DataFrame) -> int:
+def spread_partitions(df: DataFrame) -> int:
     """The session's shuffle partition count. Repartitioning to an explicit count keeps
     adaptive execution from merging the (small) block rows back into a few tasks before they
     expand into many pairs."""
@@ -45,7 +45,7 @@ def _spread(df: DataFrame, big: F.Column, *keys: str) -> DataFrame:
     has no list identifier, and a retried task sees the same placement.
     """
     small_rows = df.filter(~big)
-    big_rows = df.filter(big).repartition(_spread_partitions(df), F.xxhash64(*[F.col(k) for k in keys]))
+    big_rows = df.filter(big).repartition(spread_partitions(df), F.xxhash64(*[F.col(k) for k in keys]))
     return small_rows.unionByName(big_rows)
 
 
@@ -99,7 +99,7 @@ def sub_lists(items: DataFrame, group: str, item: str, block: int) -> DataFrame:
     tagged = (items.join(sizes, group)
               .withColumn("_parts", parts)
               .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
-    return (tagged.repartition(_spread_partitions(items), group, "_sub")
+    return (tagged.repartition(spread_partitions(items), group, "_sub")
             .groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs")))
 
 
@@ -135,7 +135,7 @@ def grouped_partners(df: DataFrame, group: str, item: str, block: int = DEFAULT_
     right = multi.select(group, F.explode(earlier).alias("_i"), F.col("_sub").alias("_j"), F.col("_xs").alias("_r"))
     across = left.join(right, [group, "_i", "_j"]).select(group, "_i", "_j", "_l", "_r")
     blocks = inner.unionByName(across).repartition(
-        _spread_partitions(subs), F.xxhash64(F.col(group), F.col("_i"), F.col("_j")))
+        spread_partitions(subs), F.xxhash64(F.col(group), F.col("_i"), F.col("_j")))
     # Two sub-lists meet in both orders, each time for the pairs whose smaller item is on the left.
     sides = F.when(F.col("_r").isNull(), F.array(F.struct(F.col("_l").alias("own"), F.col("_r").alias("other")))).otherwise(
         F.array(F.struct(F.col("_l").alias("own"), F.col("_r").alias("other")), F.struct(F.col("_r").alias("own"), F.col("_l").alias("other"))))

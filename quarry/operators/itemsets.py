@@ -1,11 +1,10 @@
 """Frequent itemsets and association rules over baskets (Agrawal and Srikant's Apriori).
 
 A basket is the set of its tokens. The count of an itemset is the number of baskets that hold
-all of its items, and an itemset is frequent when its count reaches ``min_count``. Level k only
-looks at items that survived level k-1: baskets are pruned to those items before pairs or
-triples are generated, and a generated triple is dropped before counting when one of its
-pairs is not frequent. Every level is a DataFrame aggregate, so counts combine map-side before
-shuffling.
+all of its items, and an itemset is frequent when its count reaches ``min_count``. Baskets are
+pruned to frequent items before pairs are generated and counted by a DataFrame aggregate. Larger
+itemsets are far too many to be listed basket by basket. They are found where their rarest item is
+dealt to, in what the baskets with that item hold besides it.
 
 A finished level is stored before the next one starts: only frequent itemsets survive, the next
 level reads them several times, and Spark broadcasts them or not by the size of their files.
@@ -13,13 +12,17 @@ level reads them several times, and Spark broadcasts them or not by the size of
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.combos import sorted_pairs, sorted_triples
+from quarry.functions.bits import bit_rows
+from quarry.functions.combos import sorted_pairs, spread_partitions
 from quarry.operators.ranking import global_rank
-from quarry.session import checkpoint_frame, stored_frame
+from quarry.session import checkpoint_frame, ship_package, stored_frame
 
 
 def item_counts(baskets: DataFrame, col: str = "basket") -> DataFrame:
@@ -57,26 +60,89 @@ def frequent_pairs(baskets: DataFrame, min_count: int, items: DataFrame | None =
             .filter(F.col("freq") >= min_count))
 
 
-def frequent_triples(baskets: DataFrame, min_count: int, pairs: DataFrame | None = None,
-                     col: str = "basket") -> DataFrame:
-    """Frequent triples (item_a < item_b < item_c, freq).
+def grown_itemsets(head: tuple[int, ...], items: np.ndarray, held: np.ndarray, counts: np.ndarray, copies: np.ndarray,
+                   min_count: int, largest: int | None) -> Iterator[tuple[tuple[int, ...], np.ndarray, np.ndarray]]:
+    """Frequent itemsets that start with ``head``, as (all items but the last, last items, counts).
 
-    Baskets are pruned to items that occur in a frequent pair, and a generated triple is kept only
-    if all three of its pairs are frequent (Apriori's prune) before the counts are shuffled. No
-    candidate set is built by joining pairs, which would expand every item's partner list
-    against itself.
+    ``held`` has a row of bits for each of ``items``: the baskets that hold it and ``head``. The baskets
+    in one word of a row all count ``copies`` times.
     """
+    yield head, items, counts
+    if largest is not None and len(head) + 1 >= largest:
+        return
+    for i in range(len(items) - 1):
+        both = held[i + 1:] & held[i]
+        found = np.bitwise_count(both) @ copies
+        keep = found >= min_count
+        if keep.any():
+            yield from grown_itemsets((*head, int(items[i])), items[i + 1:][keep], both[keep], found[keep], copies, min_count, largest)
+
+
+def itemsets_of_first(group: pa.Table, min_count: int, least: int, largest: int | None) -> pa.Table:
+    """(codes, freq): the frequent itemsets of two or more items whose first item is that of ``group``.
+
+    ``group`` has one row for each different ``rest`` of a basket after that item, with its ``copies``.
+    """
+    rest, copies = group["rest"].combine_chunks(), group["copies"].to_numpy()
+    basket = np.repeat(np.arange(len(rest)), rest.value_lengths().to_numpy())
+    items, row = np.unique(rest.flatten().to_numpy(), return_inverse=True)
+    counts = np.bincount(row, weights=copies[basket]).astype(np.int64)
+    keep = counts >= min_count
+    basket, row = basket[keep[row]], (np.cumsum(keep) - 1)[row[keep[row]]]
+    blocks, weights = [], []
+    for power in range(int(copies.max()).bit_length()):  # a basket found 5 times stands among those that count 4 and 1
+        chosen = (copies >> power) & 1 == 1
+        column, mine = np.cumsum(chosen) - 1, chosen[basket]
+        blocks.append(bit_rows(row[mine], column[basket[mine]], int(keep.sum()), int(chosen.sum())))
+        weights.append(np.full(blocks[-1].shape[1], 1 << power, np.int64))
+    codes, sizes, freqs = [np.empty(0, np.int32)], [np.zeros(1, np.int32)], [np.empty(0, np.int64)]
+    if keep.any():
+        for head, last, found in grown_itemsets((group["first"][0].as_py(),), items[keep], np.hstack(blocks), counts[keep],
+                                                np.concatenate(weights), min_count, largest):
+            if len(head) + 1 >= least:
+                codes.append(np.column_stack([np.tile(np.array(head, np.int32), (len(last), 1)), last]).ravel())
+                sizes.append(np.full(len(last), len(head) + 1, np.int32))
+                freqs.append(found)
+    ends = np.cumsum(np.concatenate(sizes), dtype=np.int32)
+    return pa.table({"codes": pa.ListArray.from_arrays(ends, np.concatenate(codes).astype(np.int32)), "freq": np.concatenate(freqs)})
+
+
+def larger_itemsets(baskets: DataFrame, items: DataFrame, min_count: int, least: int = 2, largest: int | None = None,
+                    col: str = "basket") -> DataFrame:
+    """Frequent itemsets (items sorted, freq) of ``least`` (two or more) to ``largest`` of ``items`` (item, freq).
+
+    Items are numbered from the rarest on. Each basket goes to each of its items with the more frequent
+    ones it holds, so a frequent item gets many baskets but few different rests, which are counted
+    before they are dealt out.
+    """
+    ship_package(baskets.sparkSession)
+    min_count = max(min_count, 1)
+    coded = stored_frame(global_rank(items.select("item", "freq"), [F.col("freq"), F.col("item")], "code").select("item", "code"), "codes")
+    tagged = (baskets.select(F.monotonically_increasing_id().alias("_basket"), col)
+              .select("_basket", F.explode(col).alias("item")))
+    lists = tagged.join(coded, "item").groupBy("_basket").agg(F.sort_array(F.collect_list("code")).alias("_xs"))
+    rests = (lists.select("_xs", F.posexplode("_xs").alias("_i", "first"))
+             .select("first", F.slice("_xs", F.col("_i") + 2, F.size("_xs")).alias("rest")).filter(F.size("rest") > 0)
+             .groupBy("first", "rest").agg(F.count(F.lit(1)).alias("copies")))
+
+    def find(group: pa.Table) -> pa.Table:
+        return itemsets_of_first(group, min_count, least, largest)
+
+    found = (rests.repartition(4 * spread_partitions(rests), "first").groupBy("first")
+             .applyInArrow(find, "codes array<int>, freq bigint"))
+    return (found.select("codes", "freq", F.explode("codes").alias("code")).join(coded, "code").groupBy("codes", "freq")
+            .agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", "freq"))
+
+
+def frequent_triples(baskets: DataFrame, min_count: int, pairs: DataFrame | None = None,
+                     col: str = "basket") -> DataFrame:
+    """Frequent triples (item_a < item_b < item_c, freq), sought among items that occur in a frequent pair."""
     if pairs is None:
         pairs = stored_frame(frequent_pairs(baskets, min_count, col=col), "frequent_pairs")
-    pair_items = (pairs.select(F.col("item_a").alias("item"))
-                  .union(pairs.select(F.col("item_b").alias("item"))).distinct())
-    pruned = prune_baskets(baskets, pair_items, col)
-    triples = sorted_triples(pruned, col, a="a", b="b", c="c")
-    for x, y in (("a", "b"), ("a", "c"), ("b", "c")):
-        triples = triples.join(pairs.select(F.col("item_a").alias(x), F.col("item_b").alias(y)), [x, y], "left_semi")
-    return (triples.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("freq"))
-            .filter(F.col("freq") >= min_count)
-            .select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), F.col("c").alias("item_c"), "freq"))
+    pair_items = (pairs.select(F.col("item_a").alias("item"), "freq").union(pairs.select("item_b", "freq"))
+                  .groupBy("item").agg(F.sum("freq").alias("freq")))
+    found = larger_itemsets(baskets, pair_items, min_count, 3, 3, col)
+    return found.select(*[F.col("items")[i].alias(name) for i, name in enumerate(("item_a", "item_b", "item_c"))], "freq")
 
 
 def pair_confidences(items: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -119,19 +185,10 @@ def triple_rules(pairs: DataFrame, triples: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int, col: str = "basket") -> DataFrame:
-    """Frequent itemsets of every size (items sorted, size, freq) with MLlib's FP-growth.
-
-    FP-growth takes a fraction and keeps itemsets with count >= ceil(fraction * n). Passing
-    (min_count - 0.5) / n makes that ceiling exactly ``min_count`` despite rounding.
-    """
-    n = baskets.count()
-    if n == 0:
-        spark = baskets.sparkSession
-        return spark.createDataFrame([], "items array<string>, size int, freq bigint")
-    support = min(1.0, max(min_count - 0.5, 0.0) / n)
-    model = FPGrowth(itemsCol=col, minSupport=support, minConfidence=1.0).fit(baskets.select(col))
-    found = model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("long").alias("freq"))
-    return found.filter(F.col("freq") >= min_count).select("items", F.size("items").cast("int").alias("size"), "freq")
+    """Frequent itemsets of every size: (items sorted, size, freq)."""
+    items = stored_frame(frequent_items(baskets, min_count, col), "frequent_items")
+    found = items.select(F.array("item").alias("items"), "freq").union(larger_itemsets(baskets, items, min_count, col=col))
+    return found.select("items", F.size("items").cast("int").alias("size"), "freq")
 
 
 def top_partners(pairs: DataFrame, n: int, item: str = "item", partner: str = "related",

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import os
 
+import random
+from collections import Counter
+from itertools import combinations
+
+import pyarrow as pa
 import pytest
 from compare import assert_same_rows, oracle, rows_of
 
@@ -124,3 +129,21 @@ def test_frequent_triples_equal_counts_of_all_triples(spark, sf001):
     everything = sorted_triples(b, "basket", a="item_a", b="item_b", c="item_c").groupBy("item_a", "item_b", "item_c").count()
     expected = sorted(rows_of(everything.where("count >= 59")))
     assert expected and sorted(rows_of(its.frequent_triples(b, 59, its.frequent_pairs(b, 59)))) == expected
+
+
+def test_itemsets_of_repeated_baskets_equal_brute_force(spark):
+    pick = random.Random(7)
+    kinds = [(sorted(pick.sample("ABCDEFGHIJ", pick.randint(0, 6))), pick.randint(1, 70)) for _ in range(25)]
+    counts = Counter()
+    for basket, copies in kinds:
+        for size in range(1, len(basket) + 1):
+            for items in combinations(basket, size):
+                counts[items] += copies
+    df = spark.createDataFrame([(basket,) for basket, copies in kinds for _ in range(copies)], "basket array<string>")
+    expected = {items: n for items, n in counts.items() if n >= 40}
+    assert max(map(len, expected)) > 3
+    got = rows_of(its.frequent_itemsets(df, 40))
+    assert len(got) == len(expected) and {tuple(items): n for items, _, n in got} == expected
+    one_kind = pa.table({"first": pa.array([1, 1], pa.int32()), "rest": pa.array([[2, 3], [3]], pa.list_(pa.int32())), "copies": [10**9, 7]})
+    assert its.itemsets_of_first(one_kind, 9, 2, None).to_pylist() == [
+        {"codes": [1, 2], "freq": 10**9}, {"codes": [1, 3], "freq": 10**9 + 7}, {"codes": [1, 2, 3], "freq": 10**9}]
