@@ -225,18 +225,89 @@ def rule_index(items: DataFrame, pairs: DataFrame, triples: DataFrame) -> DataFr
     return two.unionByName(three)
 
 
-def apply_rules(held: DataFrame, index: DataFrame, n: int, key: str = "session_id", col: str = "basket") -> DataFrame:
+def suggestions(asked: pa.Table, rules: pa.Table, n: int) -> pa.Table:
+    """(row, item, score): up to ``n`` items for each row of ``asked``, by rules (other, consequent, confidence)
+    whose first antecedent all these rows hold.
+
+    Rules are tried from the most confident on, each for all rows at once. An item that was suggested to
+    a row is closed to it like one that it holds.
+    """
+    order = np.lexsort([rules["consequent"].to_numpy(), -rules["confidence"].to_numpy()])
+    other, item, score = (rules[name].to_numpy()[order] for name in ("other", "consequent", "confidence"))
+    baskets = asked["codes"].combine_chunks()
+    codes, row = baskets.flatten().to_numpy(), np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
+    known = np.unique(np.concatenate([other, item]))
+    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    used = known[place] == codes
+    held = bit_rows(place[used], row[used], len(known), len(baskets))
+    closed = held.copy()
+    everyone = np.arange(len(baskets))
+    waiting = bit_rows(np.zeros_like(everyone), everyone, 1, len(baskets))[0]
+    given = np.zeros(len(baskets), np.int64)
+    found = [(np.empty(0, np.int64), 0, 0.0)]
+    for first, second, confidence in zip(other, item, score):
+        at = np.searchsorted(known, second)
+        hits = waiting & ~closed[at]
+        if first:
+            hits &= held[np.searchsorted(known, first)]
+        if not hits.any():
+            if not waiting.any():
+                break
+            continue
+        who = np.flatnonzero(np.unpackbits(hits.view(np.uint8), bitorder="little"))
+        closed[at] |= hits
+        given[who] += 1
+        full = who[given[who] == n]
+        waiting &= ~bit_rows(np.zeros_like(full), full, 1, len(baskets))[0]
+        found.append((who, second, confidence))
+    sizes = [len(who) for who, _, _ in found]
+    return pa.table({"row": asked["row"].combine_chunks().take(pa.array(np.concatenate([who for who, _, _ in found]))),
+                     "item": np.repeat(np.array([x for _, x, _ in found], np.int32), sizes),
+                     "score": np.repeat(np.array([x for _, _, x in found], np.float64), sizes)})
+
+
+def apply_rules(held: DataFrame, index: DataFrame, n: int, key: str = "session_id", col: str = "basket",
+                together: int = 16_384) -> DataFrame:
     """(``key``, recommendations): for each row of ``held`` up to ``n`` items it lacks, the most confident first.
 
     An item counts with the most confident rule that suggests it; ties go to the smaller item. Rows to
     which no rule applies get an empty list. ``key`` must be unique, ``col`` holds distinct items.
+
+    Rows meet the rules of each item they hold, about ``together`` rows at a time, and take no more than
+    ``n`` suggestions from there: an item behind ``n`` others of one antecedent is behind them in the end.
     """
-    asked = held.select(key, col, F.explode(col).alias("key"))
-    applies = (F.col("other").isNull() | F.array_contains(col, F.col("other"))) & ~F.array_contains(col, F.col("consequent"))
-    scored = (asked.join(index, "key").filter(applies)
-              .groupBy(key, F.col("consequent").alias("item")).agg(F.max("confidence").alias("score")))
-    best = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("item").asc())
-    top = (scored.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= n).groupBy(key)
-           .agg(F.sort_array(F.collect_list(F.struct("_r", "item")))["item"].alias("recommendations")))
+    spark = held.sparkSession
+    ship_package(spark)
+    names = index.select(F.explode(F.array("key", "other", "consequent")).alias("item")).filter("item is not null").distinct()
+    coded = stored_frame(global_rank(names, [F.col("item")], "code"), "codes")  # codes are in the order of items
+    rows = stored_frame(held.select(F.col(key).alias("row"), F.explode(col).alias("item")).join(coded, "item").groupBy("row")
+                        .agg(F.collect_list("code").alias("codes")), "coded_rows")
+
+    def code(name: str) -> DataFrame:
+        return coded.select(F.col("item").alias(name), F.col("code").alias(f"{name}_code"))
+
+    asking = index.select("key").distinct().join(code("key"), "key").select(F.col("key_code").alias("key"))
+    parts = stored_frame(rows.select(F.explode("codes").alias("key")).join(asking, "key", "left_semi").groupBy("key").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(together)).cast("int").alias("parts")), "parts")
+    rules = (index.join(code("key"), "key").join(code("consequent"), "consequent").join(code("other"), "other", "left")
+             .select(F.col("key_code").alias("key"), F.coalesce("other_code", F.lit(0)).alias("other"),
+                     F.col("consequent_code").alias("consequent"), "confidence")
+             .join(parts, "key").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    asked = (rows.select("row", "codes", F.explode("codes").alias("key")).join(parts, "key")
+             .withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")))
+    tasks = 4 * spread_partitions(held)
+
+    def suggest(few: pa.Table, by: pa.Table) -> pa.Table:
+        return suggestions(few, by, n)
+
+    kind = held.select(F.col(key).alias("row")).schema["row"].dataType.simpleString()
+    scored = (asked.select("key", "part", "row", "codes").repartition(tasks, "key", "part").groupBy("key", "part")
+              .cogroup(rules.select("key", "part", "other", "consequent", "confidence").repartition(tasks, "key", "part")
+                       .groupBy("key", "part"))
+              .applyInArrow(suggest, f"row {kind}, item int, score double"))
+    scored = scored.repartition(tasks, "row").groupBy("row", "item").agg(F.max("score").alias("score"))
+    best = Window.partitionBy("row").orderBy(F.col("score").desc(), F.col("item").asc())
+    top = (scored.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= n).join(coded.toDF("name", "item"), "item")
+           .groupBy(F.col("row").alias(key)).agg(F.sort_array(F.collect_list(F.struct("_r", "name")))["name"].alias("recommendations")))
     return held.select(key).join(top, key, "left").select(
         key, F.coalesce("recommendations", F.array().cast("array<string>")).alias("recommendations"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-
 import random
 from collections import Counter
 from itertools import combinations

@@ -95,3 +95,12 @@ def test_rules_are_applied_as_by_trying_all(spark):
             if a in basket and (b is None or b in basket) and c not in basket:
                 score[c] = max(score[c], confidence)
         assert got[session] == sorted(score, key=lambda c: (-score[c], c))[:4]
+
+
+def test_rules_reach_rows_dealt_out_in_many_parts(spark):
+    held = spark.createDataFrame([(k, ["a", "b"] if k % 3 else ["a", "x"]) for k in range(200)], "session_id long, basket array<string>")
+    rules = [("a", None, "x", 0.5), ("a", None, "c", 0.5), ("b", "a", "z", 0.75), ("b", None, "z", 0.25), ("a", "q", "y", 1.0)]
+    index = spark.createDataFrame(rules, "key string, other string, consequent string, confidence double")
+    got = dict(map(tuple, apply_rules(held, index, 2, together=9).collect()))
+    assert got == {k: ["z", "c"] if k % 3 else ["c"] for k in range(200)}
+    assert {tuple(r["recommendations"]) for r in apply_rules(held, index.limit(0), 2).collect()} == {()}
