@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.combos import DEFAULT_BLOCK, grouped_partners
+from quarry.functions.combos import DEFAULT_BLOCK, grouped_partners, spread_partitions
 from quarry.session import checkpoint_frame, stored_frame
 
 _FINER = 4  # times the session's shuffle partitions: pairs take far more room once they are counted than in the shuffle
+_PAIRS_TOGETHER = 4_000_000  # at most about so many pairs are counted in one task, whatever the size of the table
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -68,11 +69,22 @@ def merge_lists(accepted: DataFrame) -> DataFrame:
 
 def friend_edges(link_rows: DataFrame) -> DataFrame:
     """Undirected friendships (a < b); one-sided listing is enough."""
-    return (link_rows.select(F.least("user_id", "friend").alias("a"), F.greatest("user_id", "friend").alias("b"))
-            .distinct())
+    return _ordered(link_rows).distinct()
 
 
-def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def _ordered(link_rows: DataFrame) -> DataFrame:
+    """The two ids of each link as a < b; a friendship that both sides list comes twice."""
+    return link_rows.select(F.least("user_id", "friend").alias("a"), F.greatest("user_id", "friend").alias("b"))
+
+
+def pair_tasks(link_rows: DataFrame) -> int:
+    """Over how many tasks the pairs within all lists are to be counted, so that no task has to spill them."""
+    sizes = link_rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sizes.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    return max(_FINER * spread_partitions(link_rows), -(-pairs // _PAIRS_TOGETHER))
+
+
+def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK, tasks: int | None = None) -> DataFrame:
     """(a, b, n) for every pair with a < b listed together by n >= 1 users; ``link_rows``
     must be distinct (user_id, friend) rows as ``links`` gives.
 
@@ -81,22 +93,24 @@ def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame
     pairs, so that most of a pair's room is its second id.
     """
     partners = grouped_partners(link_rows, "user_id", "friend", block, distinct_rows=True).select("a", "rest")
-    return by_first(partners).select("a", F.explode("rest").alias("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return (by_first(partners, tasks).select("a", F.explode("rest").alias("b")).groupBy("a", "b")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
-def by_first(pairs: DataFrame) -> DataFrame:
+def by_first(pairs: DataFrame, tasks: int | None = None) -> DataFrame:
     """``pairs`` dealt by ``a``, always to the same tasks, so that all that is known of a pair meets without another shuffle."""
-    return pairs.repartition(_FINER * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
+    return pairs.repartition(tasks or _FINER * spread_partitions(pairs), "a")
 
 
-def candidates(mutual: DataFrame, edges: DataFrame) -> DataFrame:
+def candidates(mutual: DataFrame, edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Scored non-friend candidates in both directions: (user_id, candidate_id, mutual).
 
     Both directions come from one pass (``inline`` of a two-element array) rather than a
     union, which would compute the mutual counts twice. Friendships are added as pairs with a count
-    of 0 instead of joined, because a join would shuffle every counted pair again.
+    of 0 instead of joined, because a join would shuffle every counted pair again; they may repeat.
+    ``tasks`` must be the same as for the counts.
     """
-    friends = by_first(edges.select("a", "b")).select("a", "b", F.lit(0).cast("long").alias("n"))
+    friends = by_first(edges.select("a", "b"), tasks).select("a", "b", F.lit(0).cast("long").alias("n"))
     kept = (mutual.select("a", "b", "n").union(friends).groupBy("a", "b")
             .agg(F.min("n").alias("least"), F.max("n").alias("n")).filter("least > 0"))
     both = F.array(F.struct(F.col("a").alias("user_id"), F.col("b").alias("candidate_id"), F.col("n").alias("mutual")),
@@ -104,6 +118,13 @@ def candidates(mutual: DataFrame, edges: DataFrame) -> DataFrame:
     return kept.select(F.inline(both))
 
 
+def scored_candidates(link_rows: DataFrame, friends: DataFrame | None = None) -> DataFrame:
+    """The candidates from the lists in ``link_rows``, which is read several times; friendships are those of the
+    links ``friends``, if given."""
+    tasks = pair_tasks(link_rows)
+    return candidates(mutual_counts(link_rows, tasks=tasks), _ordered(link_rows if friends is None else friends), tasks)
+
+
 def top_candidates(scored: DataFrame, n: int) -> DataFrame:
     """(user_id, recommendations): up to n ids by mutual descending, then id ascending.
 
@@ -128,6 +149,25 @@ def top_candidates_scored(scored: DataFrame, n: int) -> DataFrame:
                                                 e["mutual"].alias("mutual"))).alias("recommendations"))
 
 
+def best_candidates(link_rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best candidates of every user who has one, as ``top_candidates_scored`` gives them.
+
+    Most pairs share a single friend, and few of these are ever recommended. So candidates who share two or
+    more are ranked first. Only users who have less than ``n`` of them are then ranked among all their
+    candidates, from the lists that hold them.
+    """
+    link_rows = stored_frame(link_rows, "links")
+    close = stored_frame(top_candidates_scored(scored_candidates(link_rows).filter("mutual > 1"), n), "close_candidates")
+    full = close.filter(F.size("recommendations") >= n)
+    short = stored_frame(link_rows.select(F.col("friend").alias("user_id")).distinct()
+                         .join(full, "user_id", "left_anti"), "short_of_candidates")
+    listing = stored_frame(link_rows.join(short.toDF("friend"), "friend", "left_semi").select("user_id", "friend"), "listing")
+    around = stored_frame(link_rows.join(listing, "user_id", "left_semi"), "links")
+    friends = listing.unionByName(link_rows.join(short, "user_id", "left_semi"))
+    others = top_candidates_scored(scored_candidates(around, friends), n).join(short, "user_id", "left_semi")
+    return full.unionByName(others)
+
+
 def complete_users(recommendations: DataFrame, users: DataFrame) -> DataFrame:
     """Every user with a line (an empty list when there is no candidate), plus users seen only
     inside lists who have a candidate: a full outer join on the user."""
@@ -137,9 +177,8 @@ def complete_users(recommendations: DataFrame, users: DataFrame) -> DataFrame:
 
 def recommend(accepted: DataFrame, n: int = 10) -> DataFrame:
     """Top-n friend recommendations for every user, from accepted lines."""
-    link_rows = links(accepted)
-    scored = candidates(mutual_counts(link_rows), friend_edges(link_rows))
-    return complete_users(top_candidates(scored, n), user_ids(accepted))
+    best = best_candidates(links(accepted), n)
+    return complete_users(best.select("user_id", F.col("recommendations.candidate_id").alias("recommendations")), user_ids(accepted))
 
 
 def recommend_for(accepted: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:

@@ -42,13 +42,13 @@ def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pair of users, how many users list both of them."""
-    return g.mutual_counts(g.links(accepted_lines(spark, data_dir)))
+    link_rows = stored_frame(g.links(accepted_lines(spark, data_dir)), "links")
+    return g.mutual_counts(link_rows, tasks=g.pair_tasks(link_rows))
 
 
 def friend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-friend sharing at least one friend with a user, with the count, both ways."""
-    link_rows = g.links(accepted_lines(spark, data_dir))
-    return g.candidates(g.mutual_counts(link_rows), g.friend_edges(link_rows))
+    return g.scored_candidates(stored_frame(g.links(accepted_lines(spark, data_dir)), "links"))
 
 
 def _write_recommendations(recommended: DataFrame, out: str) -> None:

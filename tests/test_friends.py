@@ -151,3 +151,27 @@ def test_counted_pairs_are_not_shuffled(spark):
     assert sorted(rows_of(found)) == sorted((a, b, 6) for a in range(10, 15) for b in range(10, 15) if a != b and {a, b} != {10, 11})
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(a#" in plan and not re.search(r"hashpartitioning\(a#\w+, b#", plan)
+
+
+def test_candidates_sharing_one_friend_are_ranked_only_where_needed(spark, monkeypatch):
+    # Made-up circles of twelve who share two friends, and lists that take one of each circle.
+    circles = [[100 * c + i for i in range(12)] for c in range(1, 6)]
+    lists = [circle for circle in circles for _ in range(2)] + [list(mixed) for mixed in zip(*circles)]
+    ranked = []
+    for name in ("top_candidates", "top_candidates_scored"):
+        def spy(scored, n, rank=getattr(g, name)):
+            ranked.append(scored.count())
+            return rank(scored, n)
+        monkeypatch.setattr(g, name, spy)
+    got = _recommend(spark, [(u, ",".join(map(str, xs))) for u, xs in enumerate(lists)])
+    expected = {x: [y for y in circle if y != x][:10] for circle in circles for x in circle}
+    assert got == expected | {u: [] for u in range(len(lists))}
+    assert sum(ranked) == 5 * 12 * 11
+
+
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    links = spark.createDataFrame([(u, f) for u in range(6) for f in range(10, 15)], "user_id long, friend long")
+    few = g.pair_tasks(links)
+    monkeypatch.setattr(g, "_PAIRS_TOGETHER", 2)
+    assert g.pair_tasks(links) == 30 > few
+    assert sorted(rows_of(g.scored_candidates(links))) == sorted((a, b, 6) for a in range(10, 15) for b in range(10, 15) if a != b)
