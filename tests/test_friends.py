@@ -153,19 +153,36 @@ def test_counted_pairs_are_not_shuffled(spark):
     assert "hashpartitioning(a#" in plan and not re.search(r"hashpartitioning\(a#\w+, b#", plan)
 
 
-def test_candidates_sharing_one_friend_are_ranked_only_where_needed(spark, monkeypatch):
-    # Made-up circles of twelve who share two friends, and lists that take one of each circle.
-    circles = [[100 * c + i for i in range(12)] for c in range(1, 6)]
-    lists = [circle for circle in circles for _ in range(2)] + [list(mixed) for mixed in zip(*circles)]
-    ranked = []
+# Made-up circles of twelve who share two friends, and lists that take one of each circle.
+CIRCLES = [[100 * c + i for i in range(12)] for c in range(1, 6)]
+CIRCLE_LISTS = [(u, ",".join(map(str, xs))) for u, xs in enumerate(
+    [circle for circle in CIRCLES for _ in range(2)] + [list(mixed) for mixed in zip(*CIRCLES)])]
+
+
+@pytest.fixture
+def ranked(monkeypatch):
+    """How many candidates each ranking was given."""
+    seen = []
     for name in ("top_candidates", "top_candidates_scored"):
         def spy(scored, n, rank=getattr(g, name)):
-            ranked.append(scored.count())
+            seen.append(scored.count())
             return rank(scored, n)
         monkeypatch.setattr(g, name, spy)
-    got = _recommend(spark, [(u, ",".join(map(str, xs))) for u, xs in enumerate(lists)])
-    expected = {x: [y for y in circle if y != x][:10] for circle in circles for x in circle}
-    assert got == expected | {u: [] for u in range(len(lists))}
+    return seen
+
+
+def test_candidates_sharing_one_friend_are_ranked_only_where_needed(spark, ranked):
+    expected = {x: [y for y in circle if y != x][:10] for circle in CIRCLES for x in circle}
+    assert _recommend(spark, CIRCLE_LISTS) == expected | {u: [] for u, _ in CIRCLE_LISTS}
+    assert sum(ranked) == 5 * 12 * 11
+
+
+@pytest.mark.parametrize("query,more,rows", [
+    (fr.friend_recommendations_with_scores, {}, 60),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_queries_rank_only_close_candidates(spark, tmp_path, ranked, query, more, rows):
+    spark.createDataFrame(CIRCLE_LISTS, "user_id bigint, friends string").write.parquet(str(tmp_path / "friend_lists.parquet"))
+    assert query(spark, str(tmp_path), **more).count() == rows
     assert sum(ranked) == 5 * 12 * 11
 
 
