@@ -220,8 +220,7 @@ def recommendation_quality(link_rows: DataFrame, n: int, hidden: int) -> DataFra
     link_rows = stored_frame(link_rows, "links")
     shown = link_rows.filter(~taken("user_id", "friend"))
     missing = stored_frame(friend_edges(link_rows.filter(taken("user_id", "friend"))), "hidden")
-    made = top_candidates(candidates(mutual_counts(shown), friend_edges(shown)), n).select(
-        "user_id", F.posexplode("recommendations").alias("place", "candidate_id"))
+    made = best_candidates(shown, n).select("user_id", F.posexplode("recommendations.candidate_id").alias("place", "candidate_id"))
     made = made.select("place", F.least("user_id", "candidate_id").alias("a"), F.greatest("user_id", "candidate_id").alias("b"))
     by_place = made.join(missing.withColumn("hit", F.lit(1)), ["a", "b"], "left").groupBy("place").agg(
         F.count(F.lit(1)).alias("recommended"), F.count("hit").alias("hits"))
