@@ -179,6 +179,7 @@ def test_candidates_sharing_one_friend_are_ranked_only_where_needed(spark, ranke
 
 @pytest.mark.parametrize("query,more,rows", [
     (fr.friend_recommendations_with_scores, {}, 60),
+    (fr.write_friend_recommendations, {}, 60 + len(CIRCLE_LISTS)),
     (fr.evaluate_friend_recommendations, {"hidden": 10**6}, 10),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_queries_rank_only_close_candidates(spark, tmp_path, ranked, query, more, rows):
