@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_frame
+from quarry.session import checkpoint_frame, stored_frame
 
 DEFAULT_BLOCK = 256
 
@@ -91,16 +91,19 @@ def sorted_triples(df: DataFrame, col: str, keep: Sequence[str] = (), spread_ove
 def sub_lists(items: DataFrame, group: str, item: str, block: int) -> DataFrame:
     """(group, _parts, _sub, _xs): each group of two or more items cut by hash into short sorted lists.
 
-    The join with the group sizes leaves a whole group in one task, so rows are dealt out by group and
-    sub-list before the lists are collected.
+    Rows are dealt out by group and sub-list before the lists are collected, so no group is in one task.
+    Only groups longer than ``block`` have their sizes joined: they are few, so Spark can usually send them
+    to the items instead of shuffling all items once more.
     """
-    sizes = items.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
-    parts = F.ceil(F.col("_n") / F.lit(block)).cast("int")
-    tagged = (items.join(sizes, group)
-              .withColumn("_parts", parts)
+    items = items.filter(F.col(group).isNotNull())
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int")
+    long_groups = stored_frame(items.groupBy(group).agg(parts.alias("_long")).filter("_long > 1"), "long_groups")
+    tagged = (items.join(long_groups, group, "left")
+              .withColumn("_parts", F.coalesce("_long", F.lit(1)))
               .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
     return (tagged.repartition(spread_partitions(items), group, "_sub")
-            .groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs")))
+            .groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs"))
+            .filter((F.col("_parts") > 1) | (F.size("_xs") > 1)))
 
 
 def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
@@ -118,9 +121,9 @@ def grouped_partners(df: DataFrame, group: str, item: str, block: int = DEFAULT_
     ceil(n / block) sub-lists, each collected as one short sorted array, and the sub-lists
     are checkpointed once. Block rows are then formed: one per sub-list (its inner pairs) and
     one per pair of sub-lists i < j of a large group, matched by an equi-join on
-    (group, i, j) that holds exactly one row per side. The block rows are spread over an
-    explicit number of partitions before they expand, so a hot group's pairs are produced by
-    many tasks. Pass ``distinct_rows`` when (group, item) rows are already unique.
+    (group, i, j) that holds exactly one row per side. Those are spread over an explicit number of
+    partitions before they expand, so a hot group's pairs are produced by many tasks; single
+    sub-lists are spread already. Pass ``distinct_rows`` when (group, item) rows are already unique.
     """
     items = df.select(group, item) if distinct_rows else df.select(group, item).distinct()
     subs = checkpoint_frame(sub_lists(items, group, item, block))
@@ -133,9 +136,9 @@ def grouped_partners(df: DataFrame, group: str, item: str, block: int = DEFAULT_
     earlier = F.when(F.col("_sub") > 0, F.sequence(F.lit(0), F.col("_sub") - 1))
     left = multi.select(group, F.col("_sub").alias("_i"), F.explode(later).alias("_j"), F.col("_xs").alias("_l"))
     right = multi.select(group, F.explode(earlier).alias("_i"), F.col("_sub").alias("_j"), F.col("_xs").alias("_r"))
-    across = left.join(right, [group, "_i", "_j"]).select(group, "_i", "_j", "_l", "_r")
-    blocks = inner.unionByName(across).repartition(
+    across = left.join(right, [group, "_i", "_j"]).select(group, "_i", "_j", "_l", "_r").repartition(
         spread_partitions(subs), F.xxhash64(F.col(group), F.col("_i"), F.col("_j")))
+    blocks = inner.unionByName(across)
     # Two sub-lists meet in both orders, each time for the pairs whose smaller item is on the left.
     sides = F.when(F.col("_r").isNull(), F.array(F.struct(F.col("_l").alias("own"), F.col("_r").alias("other")))).otherwise(
         F.array(F.struct(F.col("_l").alias("own"), F.col("_r").alias("other")), F.struct(F.col("_r").alias("own"), F.col("_l").alias("other"))))

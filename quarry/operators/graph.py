@@ -10,11 +10,13 @@ lists the other. A candidate for a is any b with mutual(a, b) >= 1 who is not a
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.combos import DEFAULT_BLOCK, grouped_partners, spread_partitions
-from quarry.session import checkpoint_frame, stored_frame
+from quarry.session import checkpoint_frame, ship_package, stored_frame
 
 _FINER = 4  # times the session's shuffle partitions: pairs take far more room once they are counted than in the shuffle
 _PAIRS_TOGETHER = 4_000_000  # at most about so many pairs are counted in one task, whatever the size of the table
@@ -90,11 +92,26 @@ def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK, tasks: int |
 
     Each user's list contributes every pair within it. They are generated from the links in sub-list
     blocks spread over many tasks, and shuffled by ``a`` before its partners are unfolded into
-    pairs, so that most of a pair's room is its second id.
+    pairs, so that most of a pair's room is its second id, in no more bytes
+    than the ids of the list need.
     """
-    partners = grouped_partners(link_rows, "user_id", "friend", block, distinct_rows=True).select("a", "rest")
-    return (by_first(partners, tasks).select("a", F.explode("rest").alias("b")).groupBy("a", "b")
-            .agg(F.count(F.lit(1)).alias("n")))
+    partners = grouped_partners(link_rows, "user_id", "friend", block, distinct_rows=True)
+    ship_package(link_rows.sparkSession)
+    low, high = F.col("rest")[0], F.element_at("rest", -1)
+    width = F.when(low < 0, 8).when(high < 2**16, 2).when(high < 2**24, 3).when(high < 2**32, 4).when(high < 2**40, 5).otherwise(8)
+    packed = partners.select("a", "rest", width.alias("width")).select("a", "width", F.arrow_udf(pack_ids, "binary")("rest", "width").alias("ids"))
+    each = by_first(packed, tasks).select("a", "width", "ids", F.explode(F.expr("sequence(1, length(ids), width)")).alias("at"))
+    return each.select("a", F.expr("CAST(conv(hex(substring(ids, at, width)), 16, -10) AS BIGINT)").alias("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def pack_ids(lists: pa.Array, width: pa.Array) -> pa.Array:
+    """Each list of 64-bit ids as one binary value with the lowest ``width`` bytes of every id, highest first."""
+    sizes, width = lists.value_lengths().to_numpy(), width.to_numpy()
+    ids = lists.flatten().to_numpy().astype(">i8").view(np.uint8).reshape(-1, 8)
+    used = np.arange(8) >= 8 - np.repeat(width, sizes)[:, None]
+    ends = np.concatenate([[0], np.cumsum(sizes * width)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids[used])])
 
 
 def by_first(pairs: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -164,7 +181,7 @@ def best_candidates(link_rows: DataFrame, n: int) -> DataFrame:
     listing = stored_frame(link_rows.join(short.toDF("friend"), "friend", "left_semi").select("user_id", "friend"), "listing")
     around = stored_frame(link_rows.join(listing, "user_id", "left_semi"), "links")
     friends = listing.unionByName(link_rows.join(short, "user_id", "left_semi"))
-    others = top_candidates_scored(scored_candidates(around, friends), n).join(short, "user_id", "left_semi")
+    others = top_candidates_scored(scored_candidates(around, friends).join(short, "user_id", "left_semi"), n)
     return full.unionByName(others)
 
 

@@ -188,6 +188,29 @@ def test_queries_rank_only_close_candidates(spark, tmp_path, ranked, query, more
     assert sum(ranked) == 5 * 12 * 11
 
 
+def test_only_users_short_of_candidates_are_ranked_again(spark, ranked):
+    # Made-up list for the test: 999 shares a single friend, and only with 100, who has enough candidates.
+    got = _recommend(spark, [*CIRCLE_LISTS, (50, "100,999")])
+    assert got[999] == [100] and got[100] == list(range(101, 111))
+    assert sum(ranked) == 5 * 12 * 11 + 1
+
+
+@pytest.mark.parametrize("ids,width", [
+    ([3, 70, 65535], 2), ([5, 256, 70000, 2**24 - 1], 3), ([0, 2**32 - 1], 4), ([1, 2**39], 5), ([-(2**63), -1, 0, 2**63 - 1], 8)])
+def test_ids_are_shuffled_in_the_bytes_they_need(spark, monkeypatch, ids, width):
+    dealt = []
+
+    def spy(pairs, tasks=None, deal=g.by_first):
+        dealt.append(pairs)
+        return deal(pairs, tasks)
+
+    monkeypatch.setattr(g, "by_first", spy)
+    links = spark.createDataFrame([(u, x) for u in (7, 8) for x in ids], "user_id long, friend long")
+    assert sorted(rows_of(g.mutual_counts(links))) == [(a, b, 2) for i, a in enumerate(ids) for b in ids[i + 1:]]
+    sizes = [len(r["ids"]) for r in dealt[0].collect()]
+    assert max(sizes) == width * (len(ids) - 1)
+
+
 def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
     links = spark.createDataFrame([(u, f) for u in range(6) for f in range(10, 15)], "user_id long, friend long")
     few = g.pair_tasks(links)
