Quality of friend recommendations (evaluate_friend_recommendations): store links once, split into hidden and shown

Symptom: The query read 37.3 million rows for 178,600 friend lists, which hold 3.9 million links.
Evidence: All links were stored, read twice to part hidden from shown friendships, and the shown ones stored again; list sizes were counted twice, and links were searched twice for the few users ranked again.
Fix: Links are stored once with hidden and shown friendships in separate folders, list sizes are counted once for both uses, and one search finds the lists of users ranked again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1639 -> 1697 s, shuffle 4.95 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.92 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 7942 -> 7949 s, shuffle 30.79 -> 29.77 GB, spill 1.87 -> 1.87 GB, read 18.25 -> 11.68 GB, longest task 58 -> 60 s, peak JVM execution memory of a task 3825 -> 3825 MB; with hot keys, at 1 GB of input CPU 1719 -> 1614 s, shuffle 4.95 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.92 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -88,16 +88,22 @@ def sorted_triples(df: DataFrame, col: str, keep: Sequence[str] = (), spread_ove
     return second.select(*keep, a, b, F.explode(tail).alias(c))
 
 
-def sub_lists(items: DataFrame, group: str, item: str, block: int) -> DataFrame:
+def group_sizes(items: DataFrame, group: str) -> DataFrame:
+    """(group, n): the number of rows of each group."""
+    return items.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+
+
+def sub_lists(items: DataFrame, group: str, item: str, block: int, sizes: DataFrame | None = None) -> DataFrame:
     """(group, _parts, _sub, _xs): each group of two or more items cut by hash into short sorted lists.
 
     Rows are dealt out by group and sub-list before the lists are collected, so no group is in one task.
     Only groups longer than ``block`` have their sizes joined: they are few, so Spark can usually send them
-    to the items instead of shuffling all items once more.
+    to the items instead of shuffling all items once more. ``sizes`` are the :func:`group_sizes`, if known.
     """
     items = items.filter(F.col(group).isNotNull())
-    parts = F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int")
-    long_groups = stored_frame(items.groupBy(group).agg(parts.alias("_long")).filter("_long > 1"), "long_groups")
+    sizes = group_sizes(items, group) if sizes is None else sizes
+    long_groups = stored_frame(sizes.select(group, F.ceil(F.col("n") / F.lit(block)).cast("int").alias("_long"))
+                               .filter("_long > 1"), "long_groups")
     tagged = (items.join(long_groups, group, "left")
               .withColumn("_parts", F.coalesce("_long", F.lit(1)))
               .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
@@ -113,7 +119,8 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
 
 
 def grouped_partners(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
-                     a: str = "a", rest: str = "rest", distinct_rows: bool = False) -> DataFrame:
+                     a: str = "a", rest: str = "rest", distinct_rows: bool = False,
+                     sizes: DataFrame | None = None) -> DataFrame:
     """The pairs of :func:`grouped_pairs` as one row for each item and block: (group, a, the items
     after it), which takes far less room in a shuffle than a row for each pair.
 
@@ -123,10 +130,11 @@ def grouped_partners(df: DataFrame, group: str, item: str, block: int = DEFAULT_
     one per pair of sub-lists i < j of a large group, matched by an equi-join on
     (group, i, j) that holds exactly one row per side. Those are spread over an explicit number of
     partitions before they expand, so a hot group's pairs are produced by many tasks; single
-    sub-lists are spread already. Pass ``distinct_rows`` when (group, item) rows are already unique.
+    sub-lists are spread already. Pass ``distinct_rows`` when (group, item) rows are already unique, and their
+    :func:`group_sizes` as ``sizes`` if they are known.
     """
     items = df.select(group, item) if distinct_rows else df.select(group, item).distinct()
-    subs = checkpoint_frame(sub_lists(items, group, item, block))
+    subs = checkpoint_frame(sub_lists(items, group, item, block, sizes))
     inner = subs.select(group, F.col("_sub").alias("_i"), F.col("_sub").alias("_j"),
                         F.col("_xs").alias("_l"), F.lit(None).cast(subs.schema["_xs"].dataType).alias("_r"))
     multi = subs.filter(F.col("_parts") > 1)

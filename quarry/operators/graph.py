@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.combos import DEFAULT_BLOCK, grouped_partners, spread_partitions
-from quarry.session import checkpoint_frame, ship_package, stored_frame
+from quarry.functions.combos import DEFAULT_BLOCK, group_sizes, grouped_partners, spread_partitions
+from quarry.session import checkpoint_frame, ship_package, split_frame, stored_frame
 
 _FINER = 4  # times the session's shuffle partitions: pairs take far more room once they are counted than in the shuffle
 _PAIRS_TOGETHER = 4_000_000  # at most about so many pairs are counted in one task, whatever the size of the table
@@ -79,23 +79,30 @@ def _ordered(link_rows: DataFrame) -> DataFrame:
     return link_rows.select(F.least("user_id", "friend").alias("a"), F.greatest("user_id", "friend").alias("b"))
 
 
-def pair_tasks(link_rows: DataFrame) -> int:
-    """Over how many tasks the pairs within all lists are to be counted, so that no task has to spill them."""
-    sizes = link_rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+def list_sizes(link_rows: DataFrame) -> DataFrame:
+    """(user_id, n): how many friends each user lists, stored since it is needed before and while pairs are formed."""
+    return stored_frame(group_sizes(link_rows, "user_id"), "list_sizes")
+
+
+def pair_tasks(link_rows: DataFrame, sizes: DataFrame | None = None) -> int:
+    """Over how many tasks the pairs within all lists are to be counted, so that no task has to spill them.
+    ``sizes`` are those of the lists, if known."""
+    sizes = group_sizes(link_rows, "user_id") if sizes is None else sizes
     pairs = sizes.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
     return max(_FINER * spread_partitions(link_rows), -(-pairs // _PAIRS_TOGETHER))
 
 
-def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK, tasks: int | None = None) -> DataFrame:
+def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK, tasks: int | None = None,
+                  sizes: DataFrame | None = None) -> DataFrame:
     """(a, b, n) for every pair with a < b listed together by n >= 1 users; ``link_rows``
-    must be distinct (user_id, friend) rows as ``links`` gives.
+    must be distinct (user_id, friend) rows as ``links`` gives, and ``sizes`` those of ``list_sizes``, if given.
 
     Each user's list contributes every pair within it. They are generated from the links in sub-list
     blocks spread over many tasks, and shuffled by ``a`` before its partners are unfolded into
     pairs, so that most of a pair's room is its second id, in no more bytes
     than the ids of the list need.
     """
-    partners = grouped_partners(link_rows, "user_id", "friend", block, distinct_rows=True)
+    partners = grouped_partners(link_rows, "user_id", "friend", block, distinct_rows=True, sizes=sizes)
     ship_package(link_rows.sparkSession)
     low, high = F.col("rest")[0], F.element_at("rest", -1)
     width = F.when(low < 0, 8).when(high < 2**16, 2).when(high < 2**24, 3).when(high < 2**32, 4).when(high < 2**40, 5).otherwise(8)
@@ -138,8 +145,9 @@ def candidates(mutual: DataFrame, edges: DataFrame, tasks: int | None = None) ->
 def scored_candidates(link_rows: DataFrame, friends: DataFrame | None = None) -> DataFrame:
     """The candidates from the lists in ``link_rows``, which is read several times; friendships are those of the
     links ``friends``, if given."""
-    tasks = pair_tasks(link_rows)
-    return candidates(mutual_counts(link_rows, tasks=tasks), _ordered(link_rows if friends is None else friends), tasks)
+    sizes = list_sizes(link_rows)
+    tasks = pair_tasks(link_rows, sizes)
+    return candidates(mutual_counts(link_rows, tasks=tasks, sizes=sizes), _ordered(link_rows if friends is None else friends), tasks)
 
 
 def top_candidates(scored: DataFrame, n: int) -> DataFrame:
@@ -168,20 +176,20 @@ def top_candidates_scored(scored: DataFrame, n: int) -> DataFrame:
 
 def best_candidates(link_rows: DataFrame, n: int) -> DataFrame:
     """The ``n`` best candidates of every user who has one, as ``top_candidates_scored`` gives them.
+    ``link_rows`` is read several times.
 
     Most pairs share a single friend, and few of these are ever recommended. So candidates who share two or
     more are ranked first. Only users who have less than ``n`` of them are then ranked among all their
-    candidates, from the lists that hold them.
+    candidates, from the lists that hold them. These and their own lists tell all their friendships.
     """
-    link_rows = stored_frame(link_rows, "links")
     close = stored_frame(top_candidates_scored(scored_candidates(link_rows).filter("mutual > 1"), n), "close_candidates")
     full = close.filter(F.size("recommendations") >= n)
     short = stored_frame(link_rows.select(F.col("friend").alias("user_id")).distinct()
                          .join(full, "user_id", "left_anti"), "short_of_candidates")
-    listing = stored_frame(link_rows.join(short.toDF("friend"), "friend", "left_semi").select("user_id", "friend"), "listing")
-    around = stored_frame(link_rows.join(listing, "user_id", "left_semi"), "links")
-    friends = listing.unionByName(link_rows.join(short, "user_id", "left_semi"))
-    others = top_candidates_scored(scored_candidates(around, friends).join(short, "user_id", "left_semi"), n)
+    holders = link_rows.join(short.toDF("friend"), "friend", "left_semi").select("user_id", F.lit(True).alias("holds"))
+    owners = stored_frame(holders.union(short.select("user_id", F.lit(False))).groupBy("user_id").agg(F.max("holds").alias("holds")), "owners")
+    around = stored_frame(link_rows.join(owners, "user_id"), "links")
+    others = top_candidates_scored(scored_candidates(around.filter("holds"), around).join(short, "user_id", "left_semi"), n)
     return full.unionByName(others)
 
 
@@ -194,7 +202,7 @@ def complete_users(recommendations: DataFrame, users: DataFrame) -> DataFrame:
 
 def recommend(accepted: DataFrame, n: int = 10) -> DataFrame:
     """Top-n friend recommendations for every user, from accepted lines."""
-    best = best_candidates(links(accepted), n)
+    best = best_candidates(stored_frame(links(accepted), "links"), n)
     return complete_users(best.select("user_id", F.col("recommendations.candidate_id").alias("recommendations")), user_ids(accepted))
 
 
@@ -231,12 +239,10 @@ def recommendation_quality(link_rows: DataFrame, n: int, hidden: int) -> DataFra
 
     A recommendation is a hit if it is a hidden friendship; each can be found from both sides.
     """
-    def taken(a: str, b: str) -> Column:
-        return (F.col(a) % hidden + F.col(b) % hidden) % hidden == 0
-
-    link_rows = stored_frame(link_rows, "links")
-    shown = link_rows.filter(~taken("user_id", "friend"))
-    missing = stored_frame(friend_edges(link_rows.filter(taken("user_id", "friend"))), "hidden")
+    taken = (F.col("user_id") % hidden + F.col("friend") % hidden) % hidden == 0
+    split = split_frame(link_rows.withColumn("taken", taken), "links", "taken")
+    shown = split.filter("NOT taken").select("user_id", "friend")
+    missing = stored_frame(friend_edges(split.filter("taken")), "hidden")
     made = best_candidates(shown, n).select("user_id", F.posexplode("recommendations.candidate_id").alias("place", "candidate_id"))
     made = made.select("place", F.least("user_id", "candidate_id").alias("a"), F.greatest("user_id", "candidate_id").alias("b"))
     by_place = made.join(missing.withColumn("hit", F.lit(1)), ["a", "b"], "left").groupBy("place").agg(

@@ -71,7 +71,7 @@ def recommend_friends(spark: SparkSession, data_dir: str, out_dir: str | None =
 def friend_recommendations_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten recommendations of every user who has one, with each candidate's number
     of shared friends beside its id."""
-    return g.best_candidates(g.links(accepted_lines(spark, data_dir)), TOP_N)
+    return g.best_candidates(stored_frame(g.links(accepted_lines(spark, data_dir)), "links"), TOP_N)
 
 
 def recommendations_for_users(spark: SparkSession, data_dir: str, user_ids: Sequence[int] = tuple(SPOT_CHECK_USERS),

@@ -67,6 +67,14 @@ def stored_frame(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def split_frame(df: DataFrame, name: str, by: str) -> DataFrame:
+    """Like :func:`stored_frame`, with the rows in a folder for each value of the last column ``by``, so that a
+    filter on it reads only the rows it keeps."""
+    folder = fresh_dir(df.sparkSession, name)
+    df.write.partitionBy(by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared work folder."""
     work_root(df.sparkSession)

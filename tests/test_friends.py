@@ -195,6 +195,34 @@ def test_only_users_short_of_candidates_are_ranked_again(spark, ranked):
     assert sum(ranked) == 5 * 12 * 11 + 1
 
 
+def test_quality_stores_each_link_once_and_counts_lists_once(spark, monkeypatch):
+    stored, counted = [], []
+
+    def spy(name, seen):
+        def call(df, *args, real=getattr(g, name), **kwargs):
+            seen.append((df.count(), *args))
+            return real(df, *args, **kwargs)
+        monkeypatch.setattr(g, name, call)
+
+    spy("stored_frame", stored)
+    spy("split_frame", stored)
+    spy("group_sizes", counted)
+    links = g.links(g.parse_lines(spark.createDataFrame(CIRCLE_LISTS, "user_id bigint, friends string"))[0])
+    assert g.recommendation_quality(links, 10, 10**6).count() == 10
+    assert sum(n for n, name, *_ in stored if name == "links") == links.count()
+    assert [n for n, _ in counted if n] == [links.count()]
+
+
+@pytest.mark.parametrize("lines", [[], [(1, None), (1, ""), (2, "x"), (3, "3")], [(1, "2,2,12"), (1, "2,12"), (9, "1"), (9, None)]])
+def test_quality_of_empty_and_odd_lists(spark, tmp_path, lines):
+    # Made-up lists for the test: without ids, with unreadable or own ids, and with repeats.
+    spark.createDataFrame(lines, "user_id bigint, friends string").write.parquet(str(tmp_path / "friend_lists.parquet"))
+    got = fr.evaluate_friend_recommendations(spark, str(tmp_path))
+    hidden = any(u == 9 for u, _ in lines)
+    made = 2 if hidden else 0  # 2 and 12 share 1
+    assert sorted(rows_of(got)) == [(n, made, 0, 0.0 if made else None, 0.0 if hidden else None) for n in range(1, 11)]
+
+
 @pytest.mark.parametrize("ids,width", [
     ([3, 70, 65535], 2), ([5, 256, 70000, 2**24 - 1], 3), ([0, 2**32 - 1], 4), ([1, 2**39], 5), ([-(2**63), -1, 0, 2**63 - 1], 8)])
 def test_ids_are_shuffled_in_the_bytes_they_need(spark, monkeypatch, ids, width):
