@@ -94,7 +94,7 @@ def group_sizes(items: DataFrame, group: str) -> DataFrame:
 
 
 def sub_lists(items: DataFrame, group: str, item: str, block: int, sizes: DataFrame | None = None) -> DataFrame:
-    """(group, _parts, _sub, _xs): each group of two or more items cut by hash into short sorted lists.
+    """(group, _parts, _sub, _xs): each group cut by hash into short sorted lists.
 
     Rows are dealt out by group and sub-list before the lists are collected, so no group is in one task.
     Only groups longer than ``block`` have their sizes joined: they are few, so Spark can usually send them
@@ -108,8 +108,7 @@ def sub_lists(items: DataFrame, group: str, item: str, block: int, sizes: DataFr
               .withColumn("_parts", F.coalesce("_long", F.lit(1)))
               .withColumn("_sub", F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")))
     return (tagged.repartition(spread_partitions(items), group, "_sub")
-            .groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs"))
-            .filter((F.col("_parts") > 1) | (F.size("_xs") > 1)))
+            .groupBy(group, "_parts", "_sub").agg(F.sort_array(F.collect_list(item)).alias("_xs")))
 
 
 def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
@@ -120,7 +119,7 @@ def grouped_pairs(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLO
 
 def grouped_partners(df: DataFrame, group: str, item: str, block: int = DEFAULT_BLOCK,
                      a: str = "a", rest: str = "rest", distinct_rows: bool = False,
-                     sizes: DataFrame | None = None) -> DataFrame:
+                     sizes: DataFrame | None = None, subs: DataFrame | None = None) -> DataFrame:
     """The pairs of :func:`grouped_pairs` as one row for each item and block: (group, a, the items
     after it), which takes far less room in a shuffle than a row for each pair.
 
@@ -131,10 +130,11 @@ def grouped_partners(df: DataFrame, group: str, item: str, block: int = DEFAULT_
     (group, i, j) that holds exactly one row per side. Those are spread over an explicit number of
     partitions before they expand, so a hot group's pairs are produced by many tasks; single
     sub-lists are spread already. Pass ``distinct_rows`` when (group, item) rows are already unique, and their
-    :func:`group_sizes` as ``sizes`` if they are known.
+    :func:`group_sizes` as ``sizes`` if they are known. Checkpointed ``subs`` are used instead of forming sub-lists.
     """
-    items = df.select(group, item) if distinct_rows else df.select(group, item).distinct()
-    subs = checkpoint_frame(sub_lists(items, group, item, block, sizes))
+    if subs is None:
+        items = df.select(group, item) if distinct_rows else df.select(group, item).distinct()
+        subs = checkpoint_frame(sub_lists(items, group, item, block, sizes))
     inner = subs.select(group, F.col("_sub").alias("_i"), F.col("_sub").alias("_j"),
                         F.col("_xs").alias("_l"), F.lit(None).cast(subs.schema["_xs"].dataType).alias("_r"))
     multi = subs.filter(F.col("_parts") > 1)

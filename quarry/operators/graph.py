@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.combos import DEFAULT_BLOCK, group_sizes, grouped_partners, spread_partitions
+from quarry.functions.combos import DEFAULT_BLOCK, group_sizes, grouped_partners, spread_partitions, sub_lists
 from quarry.session import checkpoint_frame, ship_package, split_frame, stored_frame
 
 _FINER = 4  # times the session's shuffle partitions: pairs take far more room once they are counted than in the shuffle
@@ -59,6 +59,22 @@ def links(accepted: DataFrame) -> DataFrame:
             .filter(F.col("friend") != F.col("user_id")).distinct())
 
 
+def short_lists(accepted: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """The ``sub_lists`` of the ``links``, checkpointed, with most lists shuffled whole instead of friend by friend.
+
+    Users with at most ``block`` ids in all their lines have these lines gathered. The others, who may have any
+    number of lines and friends, are cut link by link, so no user fills a task.
+    """
+    lines = stored_frame(accepted.filter(F.col("user_id").isNotNull() & (F.size("ids") > 0)), "lines")
+    long = stored_frame(lines.groupBy("user_id").agg(F.sum(F.size("ids")).alias("n")).filter(F.col("n") > block).select("user_id"),
+                        "long_lists")
+    cut = sub_lists(stored_frame(links(lines.join(long, "user_id", "left_semi")), "links"), "user_id", "friend", block)
+    friends = F.filter(F.flatten(F.collect_list("ids")), lambda x: x != F.col("user_id"))
+    whole = (lines.join(long, "user_id", "left_anti").repartition(spread_partitions(lines), "user_id").groupBy("user_id")
+             .agg(F.array_sort(F.array_distinct(friends)).alias("_xs")))
+    return checkpoint_frame(whole.select("user_id", F.lit(1).alias("_parts"), F.lit(0).alias("_sub"), "_xs").unionByName(cut))
+
+
 def merge_lists(accepted: DataFrame) -> DataFrame:
     """One row per user: the distinct friend ids in ascending order (the parsed-list output).
 
@@ -93,16 +109,17 @@ def pair_tasks(link_rows: DataFrame, sizes: DataFrame | None = None) -> int:
 
 
 def mutual_counts(link_rows: DataFrame, block: int = DEFAULT_BLOCK, tasks: int | None = None,
-                  sizes: DataFrame | None = None) -> DataFrame:
+                  sizes: DataFrame | None = None, subs: DataFrame | None = None) -> DataFrame:
     """(a, b, n) for every pair with a < b listed together by n >= 1 users; ``link_rows``
-    must be distinct (user_id, friend) rows as ``links`` gives, and ``sizes`` those of ``list_sizes``, if given.
+    must be distinct (user_id, friend) rows as ``links`` gives, and ``sizes`` those of ``list_sizes`` and
+    ``subs`` those of ``short_lists``, if given.
 
     Each user's list contributes every pair within it. They are generated from the links in sub-list
     blocks spread over many tasks, and shuffled by ``a`` before its partners are unfolded into
     pairs, so that most of a pair's room is its second id, in no more bytes
     than the ids of the list need.
     """
-    partners = grouped_partners(link_rows, "user_id", "friend", block, distinct_rows=True, sizes=sizes)
+    partners = grouped_partners(link_rows, "user_id", "friend", block, distinct_rows=True, sizes=sizes, subs=subs)
     ship_package(link_rows.sparkSession)
     low, high = F.col("rest")[0], F.element_at("rest", -1)
     width = F.when(low < 0, 8).when(high < 2**16, 2).when(high < 2**24, 3).when(high < 2**32, 4).when(high < 2**40, 5).otherwise(8)
@@ -142,12 +159,12 @@ def candidates(mutual: DataFrame, edges: DataFrame, tasks: int | None = None) ->
     return kept.select(F.inline(both))
 
 
-def scored_candidates(link_rows: DataFrame, friends: DataFrame | None = None) -> DataFrame:
+def scored_candidates(link_rows: DataFrame, friends: DataFrame | None = None, subs: DataFrame | None = None) -> DataFrame:
     """The candidates from the lists in ``link_rows``, which is read several times; friendships are those of the
-    links ``friends``, if given."""
-    sizes = list_sizes(link_rows)
+    links ``friends``, if given, and ``subs`` the ``short_lists`` of the links."""
+    sizes = list_sizes(link_rows) if subs is None else subs.groupBy("user_id").agg(F.sum(F.size("_xs")).alias("n"))
     tasks = pair_tasks(link_rows, sizes)
-    return candidates(mutual_counts(link_rows, tasks=tasks, sizes=sizes), _ordered(link_rows if friends is None else friends), tasks)
+    return candidates(mutual_counts(link_rows, tasks=tasks, sizes=sizes, subs=subs), _ordered(link_rows if friends is None else friends), tasks)
 
 
 def top_candidates(scored: DataFrame, n: int) -> DataFrame:

@@ -48,7 +48,8 @@ def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-friend sharing at least one friend with a user, with the count, both ways."""
-    return g.scored_candidates(stored_frame(g.links(accepted_lines(spark, data_dir)), "links"))
+    lists = g.short_lists(accepted_lines(spark, data_dir))
+    return g.scored_candidates(lists.select("user_id", F.explode("_xs").alias("friend")), subs=lists)
 
 
 def _write_recommendations(recommended: DataFrame, out: str) -> None:

@@ -245,3 +245,32 @@ def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(g, "_PAIRS_TOGETHER", 2)
     assert g.pair_tasks(links) == 30 > few
     assert sorted(rows_of(g.scored_candidates(links))) == sorted((a, b, 6) for a in range(10, 15) for b in range(10, 15) if a != b)
+
+
+# Made-up lists for the test: a long one, one spread over many lines, repeats, own ids, and lists without friends.
+MIXED_LISTS = [(1, ",".join(map(str, range(10, 22)))), *((2, f"{i},{i + 1}") for i in range(10, 20)), *[(3, "11,12")] * 4,
+               (4, "4,10, 13,13"), (5, "12"), (6, "6"), (7, ""), (8, None), (9, "10,x"), (10, "11"), (None, "10,11,12")]
+
+
+@pytest.mark.parametrize("block", [3, 8, 256])
+def test_short_lists_hold_every_link_once(spark, block):
+    accepted, _ = g.parse_lines(spark.createDataFrame(MIXED_LISTS, "user_id bigint, friends string"))
+    lists = g.short_lists(accepted, block).collect()
+    assert sorted((r["user_id"], x) for r in lists for x in r["_xs"]) == sorted(rows_of(g.links(accepted)))
+    assert all(r["_xs"] == sorted(r["_xs"]) for r in lists)
+
+
+def test_candidates_shuffle_only_long_lists_friend_by_friend(spark, tmp_path, monkeypatch):
+    lines = [*MIXED_LISTS, (50, ",".join(map(str, range(100, 400))))]
+    spark.createDataFrame(lines, "user_id bigint, friends string").write.parquet(str(tmp_path / "friend_lists.parquet"))
+    link_rows = g.links(fr.accepted_lines(spark, str(tmp_path)))
+    expected = sorted(rows_of(g.scored_candidates(link_rows)))
+    one_by_one = []
+
+    def spy(accepted, real=g.links):
+        one_by_one.extend(r["user_id"] for r in accepted.collect())
+        return real(accepted)
+
+    monkeypatch.setattr(g, "links", spy)
+    assert sorted(rows_of(fr.friend_candidates(spark, str(tmp_path)))) == expected
+    assert one_by_one == [50]
